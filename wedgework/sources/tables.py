@@ -104,7 +104,7 @@ class KeyedTable(_VersionedTable):
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Apply rows with distinct keys as ``version``, unless it exists."""
-        deleted = F.lit(False) if delete_where is None else delete_where
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         batch = rows.select(
             *self._typed_columns(), F.lit(version).cast("long").alias("_version"), deleted.alias("_deleted")
         )
