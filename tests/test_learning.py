@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import brute, tables
@@ -33,15 +33,15 @@ def graph_of(spark, pairs) -> Graph:
     return Graph.from_pairs(spark.createDataFrame(list(pairs), "src long, dst long"))
 
 
-def test_spam_model_is_saved_judged_and_blind_to_held_out_labels(spark, medium_dir, tmp_path):
+def test_spam_model_is_saved_measured_and_blind_to_held_out_labels(spark, medium_dir, tmp_path):
     graph, accounts = directed_follow_graph(spark, medium_dir), read_table(spark, medium_dir, "accounts")
     scores = score_spam(graph, accounts, str(tmp_path / "first"))
     tested = scores.join(accounts, "account_id").where("held_out AND spam_label IS NOT NULL").toPandas()
     quality = {row["ranking"]: row["auc"] for row in report(tmp_path / "first" / "quality")}
     assert quality["model"] == pytest.approx(auc(tested.score, tested.spam_label), abs=1e-3)
     assert quality["fewest_triangles"] == pytest.approx(auc(-tested.triangles, tested.spam_label))
-    assert quality["model"] > quality["fewest_triangles"]
-    assert GeneralizedLinearRegressionModel.load(str(tmp_path / "first" / "model")).coefficients.norm(2) > 0
+    assert quality["model"] > quality["fewest_triangles"] + 0.1
+    assert LogisticRegressionModel.load(str(tmp_path / "first" / "model")).coefficients.norm(2) > 0
 
     flipped = accounts.withColumn("spam_label", F.expr("IF(account_id % 5 = 0, NOT spam_label, spam_label)"))
     assert_rows(score_spam(graph, flipped, str(tmp_path / "second")), rows(scores))
@@ -106,11 +106,11 @@ def test_every_open_pair_is_scored(case):
 
 def test_every_follow_is_scored(case):
     graph = brute.follow_graph(case[1])
-    follows = {(x, y) for x, y in tables.read(case[1], "follow_edges", "user_id", "follower_id") if y in graph.get(x, ())}
-    events = set(tables.read(case[1], "follow_events", "user_id", "follower_id", "kind"))
-    expected = [
-        (x, y, len(graph[x] & graph[y]), (y, x) in follows, (x, y, "unfollow") in events, y % 5 == 0) for x, y in follows
-    ]
+    pairs = tables.read(case[1], "follow_edges", "user_id", "follower_id")
+    follows = {(x, y) for x, y in pairs if y in graph.get(x, ())}
+    events = tables.read(case[1], "follow_events", "user_id", "follower_id", "kind")
+    dropped = {(x, y) for x, y, kind in events if kind == "unfollow"}
+    expected = [(x, y, len(graph[x] & graph[y]), (y, x) in follows, (x, y) in dropped, y % 5 == 0) for x, y in follows]
     assert_rows(models.unfollow_risk_scores(*case).where("score BETWEEN 0 AND 1").drop("score"), expected)
 
 
@@ -152,7 +152,7 @@ def test_spectral_clusters_find_planted_groups(spark):
 
 def test_embedding_spans_the_leading_eigenvectors(spark):
     graph = graph_of(spark, PLANTED_PAIRS)
-    embedding = spectral.spectral_embedding(graph, edge_triangles(graph).withColumnRenamed("support", "weight"), 3)
+    embedding = spectral.spectral_embedding(graph, edge_triangles(graph), 3)
     vectors = np.array([row[1:] for row in sorted(rows(embedding))])
     weights = np.zeros((len(vectors), len(vectors)))
     for (u, v), support in brute.supports(brute.adjacency(PLANTED_PAIRS)).items():

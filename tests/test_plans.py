@@ -122,7 +122,8 @@ def test_suggestions_beside_a_hub_with_billions_of_pairs(spark):
 
 
 def test_similar_sets_that_span_unequal_numbers_of_chunks(spark):
-    sets = spark.range(9000).selectExpr("explode(array(1, 2, 3)) AS owner", "id").where("id < 10000 - owner * owner * 500")
+    sets = spark.range(9000).selectExpr("explode(array(1, 2, 3)) AS owner", "id")
+    sets = sets.where("id < element_at(array(9000, 8000, 5500), owner)")
     assert_rows(similar_sets(sets, "owner", "id"), [(1, 2, 8000, 8 / 9)])
 
 

@@ -131,7 +131,8 @@ def window_graphs(slide_hours: int, windows_per_follow: int) -> dict:
 def test_sliding_windows_and_untimely_follows(feed):
     job = feed(WindowTriangles, dies_after=lambda job: (job.edges, "append"))
     graphs = window_graphs(slide_hours=6, windows_per_follow=4)
-    assert_rows(job.read(), [(at, len(brute.supports(graph)), len(brute.triangles(graph))) for at, graph in graphs.items()])
+    expected = [(start, len(brute.supports(graph)), len(brute.triangles(graph))) for start, graph in graphs.items()]
+    assert_rows(job.read(), expected)
     assert_rows(job.set_aside.read(), [event for event in FOLLOWS if event not in TIMELY])
 
 

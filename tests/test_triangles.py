@@ -95,8 +95,8 @@ def test_complete_graphs(spark):
 def test_values_stay_with_their_sides_and_corners(strained, odd_dir):
     expected = brute.follow_graph(odd_dir)
     edges = [(u, v, f"{u}|{v}") for u, v in brute.supports(expected)]
-    found = corners(triangles(Graph.over(strained.createDataFrame(edges, "u long, v long, tag string")), "tag", "degree"))
-    turned = found.collect()
+    graph = Graph.over(strained.createDataFrame(edges, "u long, v long, tag string"))
+    turned = corners(triangles(graph, "tag", "degree")).collect()
     assert len({(row.a, frozenset((row.b, row.c))) for row in turned}) == 3 * len(brute.triangles(expected))
     for row in turned:
         assert all(row[f"{corner}_value"] == len(expected[row[corner]]) for corner in "abc")
@@ -111,5 +111,6 @@ _IDS = st.sampled_from([MIN_ID, -2, -1, 0, 1, 2, 2**32, MAX_ID])
 def test_random_graphs_against_brute_force(strained, graphs):
     pairs = [(number, *pair) for number, graph in enumerate(graphs) for pair in graph]
     scoped = Graph.from_pairs(strained.createDataFrame(pairs, "number long, src long, dst long"), scope=["number"])
-    expected = [(number, *trio) for number, graph in enumerate(graphs) for trio in brute.triangles(brute.adjacency(graph))]
+    found = [brute.triangles(brute.adjacency(graph)) for graph in graphs]
+    expected = [(number, *trio) for number, trios in enumerate(found) for trio in trios]
     assert_rows(in_id_order(triangles(scoped)), expected)

@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.text import tab_line
 from wedgework.operators.graph import SelfLoops, canonical_edges
-from wedgework.operators.triangles import count_stored_triangles
-from wedgework.operators.wedges import EDGE_MARK, as_results, close_wedges, edge_wedge_records, sum_by_key
-from wedgework.plans.checkpoints import materialize, materialize_counted, temporary_checkpoints
+from wedgework.operators.wedges import (
+    EDGE_MARK,
+    as_results,
+    close_wedges,
+    edge_wedge_records,
+    labelled_total,
+    sum_by_key,
+)
+from wedgework.plans.checkpoints import materialize, temporary_checkpoints
 from wedgework.sources.files import require_absent
 from wedgework.sources.text import read_edge_list, read_key_values, write_key_values
 
@@ -42,9 +48,7 @@ def write_triangle_total(spark: SparkSession, source: str, output: str, self_loo
     ``self_loops="keep"`` gives the total of the three stages, in which loops close wedges too.
     """
     require_absent(spark, output)
-    edges, edge_count = materialize_counted(canonical_edges(read_edge_list(spark, source), self_loops="keep"))
-    totals = as_results(count_stored_triangles(edges, self_loops), "triangles")
-    write_key_values(totals.where(F.lit(edge_count > 0)), output)
+    write_key_values(labelled_total(read_edge_list(spark, source), self_loops=self_loops), output)
 
 
 def write_edge_wedge_records(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -128,7 +128,8 @@ def purge_vertices(table: KeyedTable, ids: DataFrame) -> DataFrame:
     edge, nothing is written.
     """
     graph = Graph.over(materialize(table.read()))
-    present, count = materialize_counted(graph.vertices.select("vertex").join(ids.toDF("vertex"), "vertex", "left_semi"))
+    vertices = graph.vertices.select("vertex")
+    present, count = materialize_counted(vertices.join(ids.toDF("vertex"), "vertex", "left_semi"))
     if count:
-        table.replace(table.next_version(), graph.lookup_each(graph.edges, present, how="left_anti"))
+        table.replace(table.next_version(), graph.lookup_ends(graph.edges, present, how="left_anti"))
     return removal_losses(graph, present)

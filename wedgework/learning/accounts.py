@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.learning.models import assign_clusters, fit_and_predict, is_held_out, ranking_quality, write_report
-from wedgework.operators.clustering import local_clustering
+from wedgework.learning.models import assign_clusters, classify, is_held_out, ranking_quality, write_report
+from wedgework.operators.clustering import clustering_coefficient, local_clustering
 from wedgework.operators.directed import tie_counts
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, both_directions
+from wedgework.operators.triangles import edge_triangles
 from wedgework.plans.checkpoints import Checkpoint, materialize
 
 SPAM_FEATURES = (
@@ -18,6 +19,8 @@ SPAM_FEATURES = (
     "log1p(outgoing)",
     "log1p(incoming)",
     "log1p(mutual)",
+    "log1p(bridges)",
+    "(degree - bridges) / greatest(degree, 1)",
     "int(degree < 2)",
 )
 ROLE_FEATURES = {"log_degree": "log1p(degree)", "log_triangles": "log1p(triangles)", "clustering": "clustering"}
@@ -30,13 +33,23 @@ def score_spam(graph: Graph, accounts: DataFrame, path: str) -> DataFrame:
     ``model`` and its held-out ``quality`` are saved under ``path``.
     """
     graph.require_single()
-    structure = local_clustering(graph).join(tie_counts(graph), "vertex").withColumnRenamed("vertex", "account_id")
+    structure = (
+        both_directions(edge_triangles(graph))
+        .groupBy(F.col("vertex").alias("account_id"))
+        .agg(
+            F.count("*").alias("degree"),
+            F.expr("sum(support) div 2 AS triangles"),
+            F.expr("count_if(support = 0) AS bridges"),
+            *tie_counts(),
+        )
+        .withColumn("clustering", clustering_coefficient())
+    )
     labelled = accounts.select("account_id", "spam_label", is_held_out("account_id"))
     rows = materialize(labelled.join(structure, "account_id", "left").fillna(0))
-    scored = fit_and_predict(rows, SPAM_FEATURES, "spam_label", "binomial", path)
-    rankings = {"model": F.col("prediction"), "fewest_triangles": -F.col("triangles")}
+    scored = classify(rows, SPAM_FEATURES, "spam_label", f"{path}/model")
+    rankings = {"model": F.col("score"), "fewest_triangles": -F.col("triangles")}
     write_report(ranking_quality(scored, "spam_label", rankings), f"{path}/quality")
-    return scored.selectExpr("account_id", "degree", "triangles", "held_out", "prediction AS score")
+    return scored.select("account_id", "degree", "triangles", "held_out", "score")
 
 
 def structural_roles(graph: Graph, path: str, roles: int = 6) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.learning.models import fit_and_predict, is_held_out, ranking_quality, write_report
+from wedgework.learning.models import classify, is_held_out, ranking_quality, regress, write_report
 from wedgework.operators.clustering import edge_overlap
 from wedgework.operators.directed import MUTUAL, points_to
 from wedgework.operators.events import PAIR, UNFOLLOW
@@ -40,10 +40,10 @@ def predict_links(edges: DataFrame, cutoff: datetime, path: str) -> DataFrame:
     graph, later = split_in_time(edges, cutoff)
     pairs = graph.with_end_degrees(shared_neighbors(graph, later).where("common_friends > 0 AND linked = 0"))
     rows = materialize(pairs.withColumn("formed", F.col("formed") > 0).select("*", is_held_out("u")))
-    scored = fit_and_predict(rows, LINK_FEATURES, "formed", "binomial", path)
-    rankings = {"model": F.col("prediction"), "common_friends": F.col("common_friends")}
+    scored = classify(rows, LINK_FEATURES, "formed", f"{path}/model")
+    rankings = {"model": F.col("score"), "common_friends": F.col("common_friends")}
     write_report(ranking_quality(scored, "formed", rankings), f"{path}/quality")
-    return scored.selectExpr("u", "v", "common_friends", "formed", "held_out", "prediction AS score")
+    return scored.select("u", "v", "common_friends", "formed", "held_out", "score")
 
 
 def score_unfollow_risk(graph: Graph, events: DataFrame, path: str) -> DataFrame:
@@ -61,22 +61,22 @@ def score_unfollow_risk(graph: Graph, events: DataFrame, path: str) -> DataFrame
     )
     dropped = events.where(F.col("kind") == UNFOLLOW).selectExpr(*PAIR, "true AS unfollowed").distinct()
     rows = materialize(follows.join(dropped, list(PAIR), "left").fillna(False, ["unfollowed"]))
-    scored = fit_and_predict(rows, UNFOLLOW_FEATURES, "unfollowed", "binomial", path)
-    rankings = {"model": F.col("prediction"), "lowest_support": -F.col("support")}
+    scored = classify(rows, UNFOLLOW_FEATURES, "unfollowed", f"{path}/model")
+    rankings = {"model": F.col("score"), "lowest_support": -F.col("support")}
     write_report(ranking_quality(scored, "unfollowed", rankings), f"{path}/quality")
-    return scored.selectExpr(*PAIR, "support", "is_mutual", "unfollowed", "held_out", "prediction AS score")
+    return scored.select(*PAIR, "support", "is_mutual", "unfollowed", "held_out", "score")
 
 
 def predict_tie_strength(graph: Graph, path: str, messages: str = "messages") -> DataFrame:
     """Predict every edge's ``ln(1 + messages)`` from the triangles around it, also where it is unknown."""
     graph.require_single()
     rows = materialize(edge_overlap(graph).select("*", F.log1p(messages).alias("observed"), is_held_out("u")))
-    scored = fit_and_predict(rows, STRENGTH_FEATURES, "observed", "gaussian", path)
+    scored = regress(rows, STRENGTH_FEATURES, "observed", f"{path}/model")
     tested = "IF(held_out, observed, NULL)"
     quality = scored.selectExpr(
         f"count({tested}) AS held_out_edges",
-        f"avg(pow({tested} - prediction, 2)) AS model_error",
+        f"avg(pow({tested} - predicted, 2)) AS model_error",
         f"var_pop({tested}) + pow(avg({tested}) - avg(IF(held_out, NULL, observed)), 2) AS training_mean_error",
     )
     write_report(quality, f"{path}/quality")
-    return scored.selectExpr("u", "v", "support", "observed", "held_out", "prediction AS predicted")
+    return scored.select("u", "v", "support", "observed", "held_out", "predicted")

@@ -30,7 +30,7 @@ def area_summary(graph: Graph, accounts: DataFrame) -> DataFrame:
     """Each area as a community: what lies wholly inside it, and the triangles that its border cuts."""
     located = _with_areas(graph, accounts)
     inner_degrees = (
-        located.lookup_each(graph.edges, located.vertices.select("vertex", "home_area"))
+        located.lookup_ends(graph.edges, located.vertices.select("vertex", "home_area"))
         .where("u_home_area = v_home_area")
         .select(F.col("u_home_area").alias("home_area"), F.explode(F.array("u", "v")).alias("vertex"))
         .groupBy("home_area", "vertex")

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework import settings
-from wedgework.functions.arithmetic import pair_count, ratio_or_zero
-from wedgework.operators.graph import Graph, ordered_ends
+from wedgework.functions.arithmetic import pair_count, ratio_or_zero, total
+from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import (
     closing_vertices,
-    corners,
     edges_with_lists,
     later_neighbors,
-    lookup_later_neighbors,
+    lists_bytes,
+    side_counts,
     triangles,
 )
 from wedgework.plans.checkpoints import Checkpoint
+from wedgework.plans.skew import profiled_join, spread_out
 from wedgework.plans.totals import add_sums, each_of, stack, sum_columns
 
 # How many copies of a shape each denser shape on the same four vertices contains, densest first.
@@ -36,8 +36,9 @@ def _triangles_with_fourths(graph: Graph, lists: DataFrame) -> DataFrame:
     """Each triangle ``a, b, c`` in degree order, with the later vertices linked to all three."""
     fans = edges_with_lists(graph, lists).select(*graph.key("a", "b"), closing_vertices().alias("candidates"))
     # An inner explode would make Spark repeat the intersection in a filter of its own.
-    found = fans.withColumn("c", F.explode_outer("candidates"))
-    extended = lookup_later_neighbors(graph, found.where(F.isnotnull("c")), lists, "c", spread=["a", "b"], how="left")
+    found = fans.withColumn("c", F.explode_outer("candidates")).where(F.isnotnull("c"))
+    of_c, size = lists.withColumnRenamed("vertex", "c"), lists_bytes(graph, lists)
+    extended = profiled_join(found, of_c, graph.key("c"), size=size, spread=["a", "b"], how="left")
     return extended.select(*graph.key("a", "b", "c"), F.coalesce(closing_vertices(), F.array()).alias("fourths"))
 
 
@@ -61,7 +62,7 @@ def _four_cycles(graph: Graph, ranked_lists: DataFrame) -> DataFrame:
     """
     arcs = graph.lookup(graph.arcs(), graph.vertices, "vertex", spread=["neighbor"])
     return (
-        lookup_later_neighbors(graph, arcs, ranked_lists, "neighbor", spread=["vertex"])
+        graph.lookup(arcs, ranked_lists, "neighbor", spread=["vertex"], size=lists_bytes(graph, ranked_lists))
         .selectExpr(*graph.key("vertex", "degree"), "vertex_values", "posexplode(later) AS (position, last)")
         .where("IF(degree = vertex_values[position], vertex < last, degree < vertex_values[position])")
         .groupBy(*graph.key("vertex", "last"))
@@ -78,8 +79,7 @@ def motif_census(graph: Graph) -> DataFrame:
     ranked_lists = later_neighbors(graph, vertex_value="degree")
     lists = ranked_lists.select(*graph.key("vertex", "later"))
     found = edges_with_lists(graph, lists).select(*graph.key("a", "b"), F.explode(closing_vertices()).alias("c"))
-    sides = corners(found).select(*graph.scope, *ordered_ends("b", "c"), F.lit(1).alias("support"))
-    edges = graph.with_end_degrees(add_sums(graph.edges.select(*graph.key("u", "v")), graph.key("u", "v"), sides))
+    edges = graph.with_end_degrees(add_sums(graph.edges, graph.key("u", "v"), side_counts(found, *graph.scope)))
 
     def copies(rows: DataFrame, **counts: Column) -> DataFrame:
         return rows.select(*graph.scope, *(count.cast(WIDE_COUNT).alias(shape) for shape, count in counts.items()))
@@ -115,24 +115,23 @@ def find_maximal_cliques(graph: Graph) -> DataFrame:
     the links among its later neighbours, which are few, and branches are spread anew at every depth.
     A clique that an earlier vertex extends is the tail of another found clique, and is removed as such.
     """
+    links = triangles(graph).select(*graph.key("a"), each_of({"id": "b", "linked": "c"}, {"id": "c", "linked": "b"}))
     branches = (
-        triangles(graph)
-        .select(*graph.key("a"), each_of({"id": "b", "linked": "c"}, {"id": "c", "linked": "b"}))
-        .repartition(*graph.key("a"))
+        spread_out(links, graph.key("a"), 2 * graph.edge_count)
         .groupBy(*graph.key("a", "id"))
         .agg(F.collect_list("linked").alias("links"))
         .groupBy(*graph.key("a"))
         .agg(F.sort_array(F.collect_list(F.struct("id", "links"))).alias("open"))
         .selectExpr("*", "CAST(array() AS array<long>) AS chosen", "CAST(array() AS array<array<long>>) AS passed")
     )
-    partitions = settings.shuffle_partitions(branches.sparkSession)
     finished = []
     while True:
-        depth = Checkpoint(_take_forced_vertices(branches), open=F.count_if(F.size("open") > 0))
+        depth = Checkpoint(_take_forced_vertices(branches), open_pairs=total(F.pow(F.size("open"), 2)))
         finished.append(depth.rows.where("size(open) = 0").selectExpr(*graph.key("a"), "sort_array(chosen) AS tail"))
-        if not depth.metrics["open"]:
+        if not depth.metrics["open_pairs"]:
             break
-        branches = _branch(depth.rows.where("size(open) > 0")).repartition(partitions, "a", "chosen")
+        deeper = _branch(depth.rows.where("size(open) > 0"))
+        branches = spread_out(deeper, graph.key("a", "chosen"), int(depth.metrics["open_pairs"]))
     cliques = stack(*finished)
     extendable = cliques.selectExpr(*graph.scope, "tail AS members").where("size(members) >= 3").distinct()
     whole = cliques.selectExpr(*graph.scope, "sort_array(array_append(tail, a)) AS members")
@@ -146,13 +145,12 @@ def _narrow(branches: DataFrame) -> DataFrame:
     the links of vertices that earlier branches covered. One linked to all that is left ends the branch.
     """
     still_open = "filter(open, it -> array_contains(remaining, it.id))"
+    with_fewer_links = "struct(it.id AS id, array_intersect(it.links, remaining) AS links)"
     still_passed = "filter(passed, links -> size(array_except(taken, links)) = 0)"
     return branches.withColumns(
         {
             "chosen": F.expr("chosen || taken"),
-            "open": F.expr(
-                f"transform({still_open}, it -> named_struct('id', it.id, 'links', array_intersect(it.links, remaining)))"
-            ),
+            "open": F.expr(f"transform({still_open}, it -> {with_fewer_links})"),
             "passed": F.expr(f"transform({still_passed}, links -> array_intersect(links, remaining))"),
         }
     ).drop("taken", "remaining")

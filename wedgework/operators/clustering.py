@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import pair_count, quotient, ratio, ratio_or_zero, total
 from wedgework.operators.graph import Graph, ordered_ends
-from wedgework.operators.triangles import corners, edge_triangles, triangles, vertex_triangles
+from wedgework.operators.triangles import corner_counts, corners, edge_triangles, triangles, vertex_triangles
 from wedgework.plans.ranking import first_per_key, top_places
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
@@ -24,6 +24,35 @@ def local_clustering(graph: Graph) -> DataFrame:
     return vertex_triangles(graph).withColumn("clustering", clustering_coefficient())
 
 
+def local_closure(graph: Graph) -> DataFrame:
+    """The closed share of the two-edge ``paths`` that start at each vertex (Yin, Benson and Leskovec 2019).
+
+    Unlike clustering, it does not fall merely because a vertex has many neighbours.
+    """
+    onward = graph.neighbor_values(graph.vertices.selectExpr(*graph.key("vertex"), "degree - 1 AS paths"))
+    closed = corner_counts(triangles(graph), *graph.scope)
+    counted = add_sums(graph.vertices, graph.key("vertex"), onward.drop("neighbor"), closed)
+    return counted.withColumn("closure", ratio_or_zero(2 * F.col("triangles"), "paths"))
+
+
+def closure_by_strength(graph: Graph, is_strong: str = "is_strong") -> DataFrame:
+    """Two-edge paths by their number of ``strong_ties``, and the share of them that a third edge closes.
+
+    Two strong ties should rarely stay open (Granovetter 1973). Open paths are counted, never listed.
+    """
+    strong, weak = F.count_if(is_strong), F.count_if(~F.col(is_strong))
+    paths = (
+        graph.arcs(is_strong)
+        .groupBy(*graph.key("vertex"))
+        .agg(F.array(pair_count(weak), weak * strong, pair_count(strong)).alias("paths"))
+        .select(*graph.scope, F.posexplode("paths").alias("strong_ties", "paths"))
+    )
+    turned = corners(triangles(graph, is_strong))
+    closed = turned.selectExpr(*graph.scope, "int(ab) + int(ac) AS strong_ties", "1 AS closed_paths")
+    totals = sum_columns(graph.key("strong_ties"), paths, closed).where("paths > 0")
+    return totals.withColumn("closed_share", ratio("closed_paths", "paths"))
+
+
 def weighted_local_clustering(graph: Graph, weight: str = "weight") -> DataFrame:
     """Clustering in which a triangle counts by the vertex's two edges in it (Barrat et al. 2004)."""
     strengths = graph.arcs(weight).select(*graph.key("vertex"), F.col(weight).alias("strength"))
@@ -107,7 +136,7 @@ def hub_removal(graph: Graph, steps: Sequence[int] = (0, 1, 10, 100, 1000)) -> D
         alive = by_place.select("*", every_step).where("place > removed")
         return alive.groupBy("removed", *key).agg(F.sum("count").alias(name))
 
-    edges = placed.lookup_each(graph.edges, placed.vertices.select("vertex", "place"))
+    edges = placed.lookup_ends(graph.edges, placed.vertices.select("vertex", "place"))
     ends = edges.withColumn("vertex", F.explode(F.array("u", "v")))
     degrees = surviving(ends, ["vertex"], ["u_place", "v_place"], "degree")
     totals = sum_columns(

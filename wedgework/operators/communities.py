@@ -1,4 +1,4 @@
-"""Communities and rankings that follow triangles rather than single edges."""
+"""Communities that hold together through triangles rather than single edges."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wedgework.operators.components import connected_components
 from wedgework.operators.graph import Graph, both_directions
 from wedgework.operators.triangles import edge_triangles, triangles
-from wedgework.plans.checkpoints import materialize, repeat
+from wedgework.plans.checkpoints import materialize
 from wedgework.plans.skew import with_key_totals
 from wedgework.plans.totals import stack
 
@@ -46,7 +46,7 @@ def shared_neighbor_clusters(graph: Graph, similarity: float = 0.5, core_edges:
     is_strong = F.pow(F.col("support") + 2, 2) >= similarity**2 * (F.col("u_degree") + 1) * (F.col("v_degree") + 1)
     strong = Graph.over(materialize(graph.with_end_degrees(edge_triangles(graph)).where(is_strong).select("u", "v")))
     cores = strong.vertices.where(F.col("degree") >= core_edges).select("vertex")
-    components = connected_components(materialize(strong.lookup_each(strong.edges, cores)))
+    components = connected_components(materialize(strong.lookup_ends(strong.edges, cores)))
     grouped = materialize(
         cores.join(components, "vertex", "left").selectExpr("vertex", "coalesce(component, vertex) AS component")
     )
@@ -70,48 +70,3 @@ def shared_neighbor_clusters(graph: Graph, similarity: float = 0.5, core_edges:
         .groupBy("vertex")
         .agg(role.alias("vertex_role"), F.min("cluster_id").alias("cluster_id"))
     )
-
-
-def _support_weighted_arcs(graph: Graph) -> DataFrame:
-    weights = edge_triangles(graph).selectExpr(*graph.key("u", "v"), "support + 1 AS weight")
-    return both_directions(materialize(weights))
-
-
-def support_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank ``score`` and ``strength`` where an edge weighs 1 plus its number of triangles."""
-    graph.require_single()
-    arcs = _support_weighted_arcs(graph)
-    uniform = 1 / max(graph.vertex_count, 1)
-    strength = F.sum("weight").alias("strength")
-    score = ((1 - damping) * uniform + damping * F.expr("sum(share * weight)")).alias("score")
-
-    def walk(scores: DataFrame) -> DataFrame:
-        shares = scores.selectExpr("vertex", "score / strength AS share")
-        return graph.lookup(arcs, shares, "neighbor", spread=["vertex"]).groupBy("vertex").agg(strength, score)
-
-    return repeat(walk, arcs.groupBy("vertex").agg(strength, F.lit(uniform).alias("score")), steps)
-
-
-def label_propagation(graph: Graph, steps: int = 10) -> DataFrame:
-    """Each vertex's ``community_id`` and ``community_size`` after synchronous votes on labels.
-
-    An edge votes with 1 plus its number of triangles. A vertex also votes for its own label with the
-    weight of its heaviest edge, which damps oscillation. The smallest label wins a tie.
-    """
-    arcs = _support_weighted_arcs(graph)
-    own_votes = materialize(arcs.groupBy(*graph.key("vertex")).agg(F.max("weight").alias("weight")))
-    voters = stack(arcs, own_votes.withColumn("neighbor", F.col("vertex")))
-    winner = F.expr("min(struct(-votes, community_id)).community_id").alias("community_id")
-
-    def vote(labels: DataFrame) -> DataFrame:
-        return (
-            graph.lookup(voters, labels, "neighbor", spread=["vertex"])
-            .groupBy(*graph.key("vertex", "community_id"))
-            .agg(F.sum("weight").alias("votes"))
-            .groupBy(*graph.key("vertex"))
-            .agg(winner)
-        )
-
-    labels = repeat(vote, graph.vertices.selectExpr(*graph.key("vertex"), "vertex AS community_id"), steps)
-    sized = with_key_totals(labels, graph.key("community_id"), "community_size", spread=["vertex"])
-    return sized.select(*graph.key("vertex", "community_id", "community_size"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.arithmetic import quotient
 from wedgework.operators.graph import Graph, both_directions, canonical_edges
 from wedgework.operators.triangles import vertex_triangles
-from wedgework.plans.checkpoints import Checkpoint, materialize
+from wedgework.plans.checkpoints import CheckpointSeries, materialize
 from wedgework.plans.skew import KeyProfile, count_keys, profiled_join, table_bytes
 
 # Keeping one random order for a few passes lets its first vertices absorb whole regions.
@@ -25,18 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is labelled with the id of one of its vertices, not necessarily the least.
     """
-    passes, previous = [], None
+    passes, series = [], CheckpointSeries()
     while True:
         groups, profile = _merge_nearby(edges, seed=len(passes) // PASSES_PER_ORDER)
         passes.append((groups, table_bytes(groups, profile.keys)))
-        for end, other in ("uv", "vu"):
-            edges = profile.lookup(edges, groups.toDF(end, f"{end}_group"), [end], spread=[other])
-        contracted = Checkpoint(canonical_edges(edges, "u_group", "v_group"), edges=F.count("*"))
-        if previous:
-            previous.discard()
+        grouped = profile.lookup_each(edges, groups, ["vertex"], ["u", "v"])
+        contracted = series.advance(canonical_edges(grouped, "u_group", "v_group"), edges=F.count("*"))
         if not contracted.metrics["edges"]:
             return _unfold(passes)
-        previous, edges = contracted, contracted.rows
+        edges = contracted.rows
 
 
 def _merge_nearby(edges: DataFrame, seed: int) -> tuple[DataFrame, KeyProfile]:

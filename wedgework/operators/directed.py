@@ -6,12 +6,14 @@ is found once, and all its directed patterns are read off the bits of its three
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import one_if, pair_count, ratio_or_zero
 from wedgework.operators.graph import Graph, ordered_ends
-from wedgework.operators.triangles import corners, triangles
+from wedgework.operators.triangles import CORNERS, SIDES, corners, triangles
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
 UPWARD = 1
@@ -55,24 +57,41 @@ def points_to(source: str, target: str, bits: str) -> Column:
     return F.expr(f"{bits} & IF({source} < {target}, {UPWARD}, {DOWNWARD}) != 0")
 
 
+def _side(corner: str, other: str) -> str:
+    return "".join(sorted(corner + other))
+
+
 def _all_of(*links: str) -> Column:
     """Whether a triangle has all these links, each written as two corners: ``ba`` is ``b -> a``."""
     found = F.lit(True)
     for source, target in links:
-        found &= points_to(source, target, "".join(sorted((source, target))))
+        found &= points_to(source, target, _side(source, target))
     return found
 
 
-def _tie(vertex: str, neighbor: str, bits: str) -> Column:
-    outgoing = points_to(vertex, neighbor, bits)
-    return F.when(F.col(bits) == MUTUAL, "mutual").when(outgoing, "outgoing").otherwise("incoming")
+def tie_counts() -> list[Column]:
+    """Aggregate a vertex's arcs into its numbers of only ``outgoing``, only ``incoming`` and ``mutual`` ties."""
+    sends, receives = points_to("vertex", "neighbor", "directions"), points_to("neighbor", "vertex", "directions")
+    ties = {"outgoing": ~receives, "incoming": ~sends, "mutual": sends & receives}
+    return [F.count_if(holds).alias(kind) for kind, holds in ties.items()]
 
 
-def tie_counts(graph: Graph) -> DataFrame:
-    """Each vertex's numbers of only ``outgoing``, only ``incoming`` and ``mutual`` ties."""
-    tie = _tie("vertex", "neighbor", "directions")
-    counts = (F.count_if(tie == kind).alias(kind) for kind in ("outgoing", "incoming", "mutual"))
-    return graph.arcs("directions").groupBy(*graph.key("vertex")).agg(*counts)
+def _ties_by_vertex(graph: Graph) -> DataFrame:
+    return graph.arcs("directions").groupBy(*graph.key("vertex")).agg(*tie_counts())
+
+
+def _closed_type() -> Column:
+    """A triangle's triad type, from its mutual sides and whether a corner only sends or only receives."""
+    mutual_sides = sum(one_if(F.col(side) == MUTUAL) for side in SIDES)
+    links = [(x, y, one_if(_all_of(x + y))) for x, y in permutations(CORNERS, 2)]
+    has_source = F.least(*(sum(link for _, y, link in links if y == corner) for corner in CORNERS)) == 0
+    has_sink = F.least(*(sum(link for x, _, link in links if x == corner) for corner in CORNERS)) == 0
+    return (
+        F.when(mutual_sides == 3, "300")
+        .when(mutual_sides == 2, "210")
+        .when(mutual_sides == 1, F.when(has_source, "120D").when(has_sink, "120U").otherwise("120C"))
+        .otherwise(F.when(has_source, "030T").otherwise("030C"))
+    )
 
 
 def triad_census(graph: Graph) -> DataFrame:
@@ -84,25 +103,11 @@ def triad_census(graph: Graph) -> DataFrame:
     def tie_pairs(first: str, second: str) -> Column:
         return pair_count(first) if first == second else F.col(first) * F.col(second)
 
-    def pattern(ties: list[Column]) -> Column:
-        by_corner = (F.concat_ws("+", F.least(*ties[at : at + 2]), F.greatest(*ties[at : at + 2])) for at in (0, 2, 4))
-        return F.sort_array(F.array(*by_corner))
-
-    def closed_pattern(open_types: tuple[str, ...]) -> Column:
-        return F.lit(sorted("+".join(OPEN_TRIADS[name]) for name in open_types))
-
-    seen_from_corners = ("ab", "ac", "ba", "bc", "ca", "cb")
-    ties = [_tie(x, y, "".join(sorted(x + y))).alias(f"{x}_to_{y}") for x, y in seen_from_corners]
-    shapes = triangles(graph, "directions").groupBy(*graph.scope, *ties).count()
-    shapes = shapes.withColumn("pattern", pattern([F.col(f"{x}_to_{y}") for x, y in seen_from_corners]))
-    closed = (
-        F.when(F.col("pattern") == closed_pattern(open_types), F.col("count")).alias(name)
-        for name, open_types in CLOSED_TRIADS.items()
-    )
+    all_pairs = (tie_pairs(*kinds).alias(name) for name, kinds in OPEN_TRIADS.items())
+    closed = (F.when(F.col("type") == name, F.col("count")).alias(name) for name in CLOSED_TRIADS)
+    by_type = triangles(graph, "directions").groupBy(*graph.scope, _closed_type().alias("type")).count()
     totals = sum_columns(
-        graph.scope,
-        tie_counts(graph).select(*graph.scope, *(tie_pairs(*kinds).alias(name) for name, kinds in OPEN_TRIADS.items())),
-        shapes.select(*graph.scope, *closed),
+        graph.scope, _ties_by_vertex(graph).select(*graph.scope, *all_pairs), by_type.select(*graph.scope, *closed)
     )
     counts = {name: F.col(name) for name in (*OPEN_TRIADS, *CLOSED_TRIADS)}
     for closed_type, open_types in CLOSED_TRIADS.items():
@@ -128,7 +133,7 @@ def triangle_roles(graph: Graph) -> DataFrame:
     by_corner = corners(triangles(graph, "directions")).select(*graph.scope, F.col("a").alias("vertex"), *played)
     links = F.expr("outgoing + incoming + 2 * mutual")
     clustering = ratio_or_zero(F.expr(" + ".join(roles)), links * (links - 1) - 2 * F.col("mutual"))
-    counted = add_sums(tie_counts(graph), graph.key("vertex"), by_corner)
+    counted = add_sums(_ties_by_vertex(graph), graph.key("vertex"), by_corner)
     return counted.select(*graph.key("vertex"), *roles, clustering.alias("clustering"))
 
 

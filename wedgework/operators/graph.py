@@ -134,19 +134,13 @@ class Graph:
         renamed = table.withColumnRenamed("vertex", at)
         return self.profile.lookup(rows, renamed, self.key(at), spread=spread, how=how, size=size)
 
-    def lookup_each(
-        self, rows: DataFrame, table: DataFrame, ends: Sequence[str] = ("u", "v"), how: str = "inner"
-    ) -> DataFrame:
-        """Look up several vertex columns at once; the table's ``x`` arrives as ``u_x``, ``v_x`` and so on."""
-        names = [name for name in table.columns if name not in self.key("vertex")]
-        for end in ends:
-            labelled = table.withColumnsRenamed({name: f"{end}_{name}" for name in names})
-            rows = self.lookup(rows, labelled, end, spread=ends, how=how)
-        return rows
+    def lookup_ends(self, pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Look up both ends of pairs ``(u, v)``; a column ``x`` of the table arrives as ``u_x`` and ``v_x``."""
+        return self.profile.lookup_each(pairs, table, self.key("vertex"), ["u", "v"], how=how)
 
     def with_end_degrees(self, pairs: DataFrame) -> DataFrame:
         """Add ``u_degree`` and ``v_degree`` to pairs of vertices."""
-        return self.lookup_each(pairs, self.vertices.select(*self.key("vertex", "degree")))
+        return self.lookup_ends(pairs, self.vertices.select(*self.key("vertex", "degree")))
 
     def neighbor_values(self, table: DataFrame, size: int | None = None) -> DataFrame:
         """All arcs, each with the row that a per-``vertex`` table has for its ``neighbor``."""

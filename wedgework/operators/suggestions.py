@@ -19,7 +19,7 @@ from wedgework.operators.graph import Graph, both_directions, ordered_ends
 from wedgework.plans.checkpoints import materialize, materialize_counted
 from wedgework.plans.giants import Giants, by_mask
 from wedgework.plans.ranking import top_places
-from wedgework.plans.skew import build_side, count_keys, salted_join, table_bytes
+from wedgework.plans.skew import build_side, profiled_join, salted_join, table_bytes
 from wedgework.plans.tiles import combinations
 from wedgework.plans.totals import each_of, stack, sum_columns
 
@@ -35,7 +35,7 @@ def split_in_time(edges: DataFrame, cutoff: datetime) -> tuple[Graph, DataFrame]
 
 
 def shared_neighbors(graph: Graph, *more_pairs: DataFrame, skipping: Sequence[int] = ()) -> DataFrame:
-    """Pairs ``(u, v)`` with their ``common_friends``, ``rarity_score`` (Adamic and Adar 2003) and ``linked`` as 0 or 1.
+    """Pairs ``(u, v)`` with ``common_friends``, ``rarity_score`` (Adamic and Adar 2003) and ``linked`` (0 or 1).
 
     There is a row for each edge, each pair with a shared neighbour other than those in ``skipping``, and
     each of ``more_pairs``, whose further columns are summed.
@@ -43,7 +43,7 @@ def shared_neighbors(graph: Graph, *more_pairs: DataFrame, skipping: Sequence[in
     graph.require_single()
     apexes = graph.vertices.where(~F.col("vertex").isin(*skipping)).select("vertex", "degree")
     spokes = graph.lookup(graph.arcs(), apexes, "vertex", spread=["neighbor"])
-    paths = combinations(spokes, ["vertex", "degree"], "neighbor", ["u", "v"], largest=graph.profile.largest)
+    paths = combinations(spokes, ["vertex", "degree"], "neighbor", ["u", "v"], profile=graph.profile)
     return sum_columns(
         ["u", "v"],
         paths.selectExpr("u", "v", "1 AS common_friends", "1 / ln(degree) AS rarity_score"),
@@ -55,30 +55,16 @@ def shared_neighbors(graph: Graph, *more_pairs: DataFrame, skipping: Sequence[in
 def suggest_links(graph: Graph, places: int = 10) -> DataFrame:
     """For each ``vertex``, the unlinked ``candidate`` vertices with the most common neighbours."""
     hubs = _giant_hubs(graph)
-    if hubs is None:
-        pairs = shared_neighbors(graph)
-    else:
-        listed = shared_neighbors(graph, _best_through_hubs(graph, hubs, places), skipping=hubs.groups)
-        in_mask = np.arange(len(hubs.mask_sizes))[:, None] >> np.arange(len(hubs.groups)) & 1
-        hub_rarity = in_mask @ (1 / np.log(hubs.mask_sizes @ in_mask))
-        shared = F.expr("u_mask & v_mask")
-        pairs = hubs.with_masks(materialize(listed), "uv").withColumns(
-            {
-                "common_friends": F.col("common_friends") + F.bit_count(shared),
-                "rarity_score": F.col("rarity_score") + by_mask(hub_rarity, shared),
-            }
-        )
+    pairs = _contenders_beside_hubs(graph, hubs, places) if hubs else shared_neighbors(graph)
     offers = both_directions(pairs.where("linked = 0")).withColumnRenamed("neighbor", "candidate")
-    best = top_places(offers, ["vertex"], [F.desc("common_friends"), "candidate"], places)
+    best = materialize(top_places(offers, ["vertex"], [F.desc("common_friends"), "candidate"], places))
     degrees = graph.vertices.select("vertex", "degree")
     size = table_bytes(degrees, graph.vertex_count)
     # Everyone near a hub gets the same candidates, so a candidate can be hot without being a hub.
-    best = best if hubs is None else materialize(best)
-    shards = None if hubs is None else count_keys(best, ["candidate"], "rows")[1].shards(["candidate"])
-    best = best.join(build_side(degrees, size), "vertex")
-    best = salted_join(best, degrees.toDF("candidate", "other"), ["candidate"], size=size, shards=shards, spread=["vertex"])
+    best = profiled_join(best, degrees.toDF("candidate", "other"), ["candidate"], size=size, spread=["vertex"])
     jaccard = "common_friends / (degree + other - common_friends) AS jaccard"
-    return best.selectExpr("vertex", "place", "candidate", "common_friends", jaccard, "rarity_score")
+    columns = ["vertex", "place", "candidate", "common_friends", jaccard, "rarity_score"]
+    return best.join(build_side(degrees, size), "vertex").selectExpr(*columns)
 
 
 def closure_rates(edges: DataFrame, cutoff: datetime) -> DataFrame:
@@ -92,7 +78,7 @@ def closure_rates(edges: DataFrame, cutoff: datetime) -> DataFrame:
         pairs = shared_neighbors(graph, later)
         counts = pairs.selectExpr("common_friends", "1 - linked AS open_pairs", "formed AS closed_pairs")
     else:
-        pairs = hubs.with_masks(materialize(shared_neighbors(graph, later, skipping=hubs.groups)), "uv")
+        pairs = hubs.with_masks(materialize(shared_neighbors(graph, later, skipping=hubs.groups)), ["u", "v"])
         # All pairs are counted by their shared hubs alone. Listed pairs then move to where they belong.
         moves = each_of(
             {"common_friends": "shared_hubs", "open_pairs": -1, "closed_pairs": 0},
@@ -126,6 +112,20 @@ def _pairs_by_shared_hubs(hubs: Giants) -> DataFrame:
     return one_row.select(F.posexplode(F.lit(counts)).alias("common_friends", "open_pairs"))
 
 
+def _contenders_beside_hubs(graph: Graph, hubs: Giants, places: int) -> DataFrame:
+    """The rows of ``shared_neighbors`` that could be among a vertex's first places, with exact values."""
+    listed = shared_neighbors(graph, _best_through_hubs(graph, hubs, places), skipping=hubs.groups)
+    hubs_in_mask = np.arange(len(hubs.mask_sizes))[:, None] >> np.arange(len(hubs.groups)) & 1
+    hub_degrees = hubs.mask_sizes @ hubs_in_mask
+    shared = F.expr("u_mask & v_mask")
+    return hubs.with_masks(materialize(listed), ["u", "v"]).withColumns(
+        {
+            "common_friends": F.col("common_friends") + F.bit_count(shared),
+            "rarity_score": F.col("rarity_score") + by_mask(hubs_in_mask @ (1 / np.log(hub_degrees)), shared),
+        }
+    )
+
+
 def _best_through_hubs(graph: Graph, hubs: Giants, places: int) -> DataFrame:
     """Pairs ``(u, v)`` that include each vertex's best candidates among those it reaches through hubs.
 

@@ -8,18 +8,17 @@ becomes a row (Schank and Wagner 2005; Suri and Vassilvitskii 2011).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework import settings
 from wedgework.functions.arithmetic import total
 from wedgework.operators.graph import Graph, SelfLoops, canonical_edges, keeps_loops, ordered_ends
 from wedgework.plans.checkpoints import materialize
-from wedgework.plans.skew import WORD_BYTES
+from wedgework.plans.skew import WORD_BYTES, KeyProfile, count_keys, spread_out
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
+CORNERS = ("a", "b", "c")
+SIDES = ("ab", "ac", "bc")
 # Where each corner and side of a triangle lands when the triangle is turned by one corner.
 _TURN = {"a": "b", "b": "c", "c": "a", "ab": "bc", "bc": "ac", "ac": "ab"}
 
@@ -31,7 +30,7 @@ def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: s
     ``vertex_values`` and the vertex's ``own_value``.
     """
     carried = [F.col(vertex_value).alias("value")] if vertex_value else []
-    edges = graph.lookup_each(graph.edges, graph.vertices.select(*graph.key("vertex", "degree"), *carried))
+    edges = graph.lookup_ends(graph.edges, graph.vertices.select(*graph.key("vertex", "degree"), *carried))
     u_is_earlier = F.col("u_degree") <= F.col("v_degree")
 
     def either(if_u_is_earlier: str, otherwise: str) -> Column:
@@ -45,23 +44,20 @@ def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: s
         owner["own_value"] = either("u_value", "v_value")
         arrays["vertex_values"] = either("v_value", "u_value")
     entry = F.struct(F.greatest("u_degree", "v_degree"), *(value.alias(name) for name, value in arrays.items()))
+    entries = edges.select(*graph.scope, *(value.alias(name) for name, value in owner.items()), entry.alias("entry"))
     return materialize(
-        edges.select(*graph.scope, *(value.alias(name) for name, value in owner.items()), entry.alias("entry"))
-        .repartition(settings.shuffle_partitions(edges.sparkSession), *graph.key("vertex"))
+        spread_out(entries, graph.key("vertex"), graph.edge_count)
         .groupBy(*graph.key(*owner))
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select(*graph.key(*owner), *(F.col(f"entries.{name}").alias(name) for name in arrays))
     )
 
 
-def lookup_later_neighbors(
-    graph: Graph, rows: DataFrame, lists: DataFrame, at: str, *, spread: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to the ``later_neighbors`` of the vertex in their column ``at``."""
+def lists_bytes(graph: Graph, lists: DataFrame) -> int:
+    """The size in memory of a graph's ``later_neighbors``: one entry per edge in each array."""
     arrays = [field.dataType.elementType for field in lists.schema if field.dataType.typeName() == "array"]
     entry_words = sum(1 if element.typeName() not in ("string", "array", "struct") else 4 for element in arrays)
-    size = WORD_BYTES * (graph.edge_count * entry_words + graph.vertex_count * (len(lists.columns) + 2 * len(arrays)))
-    return graph.lookup(rows, lists, at, spread=spread, how=how, size=size)
+    return WORD_BYTES * (graph.edge_count * entry_words + graph.vertex_count * (len(lists.columns) + 2 * len(arrays)))
 
 
 def edges_with_lists(graph: Graph, lists: DataFrame) -> DataFrame:
@@ -84,7 +80,7 @@ def edges_with_lists(graph: Graph, lists: DataFrame) -> DataFrame:
         .where(position + 1 < F.size("later"))
         .select(*graph.scope, *(value.alias(name) for name, value in columns.items()))
     )
-    return lookup_later_neighbors(graph, starts, lists, "b", spread=["a"])
+    return graph.lookup(starts, lists, "b", spread=["a"], size=lists_bytes(graph, lists))
 
 
 def closing_vertices() -> Column:
@@ -116,7 +112,7 @@ def triangles(graph: Graph, edge_value: str | None = None, vertex_value: str | N
 
 def corners(found: DataFrame) -> DataFrame:
     """Each row of ``triangles`` turned three ways: every corner is ``a`` once, and every side ``b, c`` once."""
-    turn = _TURN | {f"{corner}_value": f"{_TURN[corner]}_value" for corner in "abc"}
+    turn = _TURN | {f"{corner}_value": f"{_TURN[corner]}_value" for corner in CORNERS}
     upright = {name: name for name in found.columns if name in turn}
     once = {name: turn[name] for name in upright}
     twice = {name: turn[turn[name]] for name in upright}
@@ -161,7 +157,20 @@ def triangle_count(pairs: DataFrame, src: str = "src", dst: str = "dst", self_lo
 
 def corner_counts(found: DataFrame, *kept: str, name: str = "triangles") -> DataFrame:
     """One row ``(vertex, 1)`` per corner of each triangle, ready to be summed."""
-    return found.select(*kept, F.explode(F.array("a", "b", "c")).alias("vertex"), F.lit(1).alias(name))
+    return found.select(*kept, F.explode(F.array(*CORNERS)).alias("vertex"), F.lit(1).alias(name))
+
+
+def side_counts(found: DataFrame, *kept: str) -> DataFrame:
+    """One row ``(u, v, support)`` with a support of 1 per side of each triangle, ready to be summed."""
+    return corners(found).select(*kept, *ordered_ends("b", "c"), F.lit(1).alias("support"))
+
+
+def count_corners(found: DataFrame) -> tuple[DataFrame, KeyProfile]:
+    """Each ``vertex``'s stored ``triangles``, and the profile for joining them by a corner.
+
+    A graph's own profile does not serve for that: a vertex can be in most triangles without being a hub.
+    """
+    return count_keys(corner_counts(found), ["vertex"], "triangles")
 
 
 def vertex_triangles(graph: Graph) -> DataFrame:
@@ -171,5 +180,4 @@ def vertex_triangles(graph: Graph) -> DataFrame:
 
 def edge_triangles(graph: Graph) -> DataFrame:
     """The edge table with each edge's ``support``: the number of triangles that hold it."""
-    sides = corners(triangles(graph)).select(*graph.scope, *ordered_ends("b", "c"), F.lit(1).alias("support"))
-    return add_sums(graph.edges, graph.key("u", "v"), sides)
+    return add_sums(graph.edges, graph.key("u", "v"), side_counts(triangles(graph), *graph.scope))

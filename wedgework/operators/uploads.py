@@ -93,7 +93,7 @@ def reconcile_totals(lines: DataFrame) -> DataFrame:
     )
     loop_wedges = F.count_if("u_looped")
     by_apex = (
-        graph.lookup_each(graph.edges, graph.vertices.drop("degree"))
+        graph.lookup_ends(graph.edges, graph.vertices.drop("degree"))
         .groupBy("upload_id", "u")
         .agg(
             loop_wedges.alias("loops_kept_total"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import pair_count
 from wedgework.functions.text import comma_list
-from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import in_id_order, triangles
+from wedgework.operators.graph import Graph, SelfLoops, canonical_edges
+from wedgework.operators.triangles import count_stored_triangles, in_id_order, triangles
+from wedgework.plans.checkpoints import materialize_counted
 from wedgework.plans.tiles import combinations
 from wedgework.plans.totals import add_sums, each_of, stack
 
@@ -85,6 +86,16 @@ def sum_by_key(records: DataFrame) -> DataFrame:
     return records.groupBy("key").agg(F.sum("value").alias("total"))
 
 
+def labelled_total(pairs: DataFrame, src: str = "src", dst: str = "dst", self_loops: SelfLoops = "drop") -> DataFrame:
+    """The row ``("result", total)`` that summing all closures would give, found without listing any wedge.
+
+    There is no row if there is no pair; a lone self-loop is a pair in either mode.
+    """
+    edges, edge_count = materialize_counted(canonical_edges(pairs, src, dst, self_loops="keep"))
+    totals = as_results(count_stored_triangles(edges, self_loops), "triangles").toDF("key", "total")
+    return totals.where(F.lit(edge_count > 0))
+
+
 def wedge_costs(graph: Graph) -> DataFrame:
     """How many wedges the graph has in id order and in degree order, from its degrees alone."""
     earlier_by_degree = F.expr("IF(u_degree <= v_degree, u, v)")

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from wedgework.settings import CHECKPOINT_DIR
 from wedgework.sources.files import PrivateFolder
 
+# Vertex ids have too many distinct values for a dictionary, and nothing looks for a success file.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _block_folder: ContextVar[PrivateFolder | None] = ContextVar("block_folder", default=None)
 
 
@@ -39,8 +42,8 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession) -> PrivateFolder:
-    folder = PrivateFolder(spark, shared_folder(spark), "checkpoints")
+def _application_folder(spark: SparkSession, parent: str) -> PrivateFolder:
+    folder = PrivateFolder(spark, parent, "checkpoints")
     folder.remove_at_exit()
     return folder
 
@@ -65,13 +68,12 @@ class Checkpoint:
 
     def __init__(self, rows: DataFrame, /, **metrics: Column):
         spark = rows.sparkSession
-        parent = _block_folder.get() or _application_folder(spark)
+        parent = _block_folder.get() or _application_folder(spark, shared_folder(spark))
         self._folder = PrivateFolder(spark, parent.path, "table")
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-        # Vertex ids have too many distinct values for dictionary encoding to pay off.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(self._folder.path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._folder.path)
         self.metrics = observation.get if metrics else {}
         self._schema = rows.schema
         self.rows = self.read_in(spark)
@@ -85,6 +87,20 @@ class Checkpoint:
         self._folder.remove()
 
 
+class CheckpointSeries:
+    """The states of an iteration, of which only the newest stays on disk."""
+
+    def __init__(self) -> None:
+        self._newest: Checkpoint | None = None
+
+    def advance(self, rows: DataFrame, /, **metrics: Column) -> Checkpoint:
+        """Store the next state, and remove the one before it."""
+        previous, self._newest = self._newest, Checkpoint(rows, **metrics)
+        if previous:
+            previous.discard()
+        return self._newest
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several later uses."""
     return Checkpoint(rows).rows
@@ -96,17 +112,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint.rows, checkpoint.metrics["count"]
 
 
-def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, cut_every: int = 5) -> DataFrame:
+def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, cut_every: int = 10) -> DataFrame:
     """Apply ``step`` a fixed number of times, keeping only the newest checkpoint.
 
     ``step`` should read its argument once, so that plans grow linearly between the cuts.
     """
-    previous = None
+    series = CheckpointSeries()
     for done in range(1, times + 1):
         state = step(state)
         if done % cut_every == 0 or done == times:
-            current = Checkpoint(state)
-            if previous:
-                previous.discard()
-            previous, state = current, current.rows
+            state = series.advance(state).rows
     return state

@@ -21,6 +21,7 @@ from wedgework.plans.checkpoints import Checkpoint
 HOT_KEYS_PER_PARTITION = 4
 # A hash join cannot spill, so it is asked for only up to this many bytes per task.
 HASH_TABLE_BYTES = 64 << 20
+ROWS_WORTH_A_TASK = 15_000
 WORD_BYTES = 8
 _SHARD_SEED = 11
 
@@ -46,6 +47,15 @@ def build_side(table: DataFrame, size: int) -> DataFrame:
     return table.hint("shuffle_hash" if fits_tasks else "merge")
 
 
+def spread_out(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by ``key`` ahead of a step that multiplies them.
+
+    Spark would size the partitions by their few bytes, and leave the real work to too few tasks.
+    """
+    width = min(settings.shuffle_partitions(rows.sparkSession), 1 + count // ROWS_WORTH_A_TASK)
+    return rows.repartition(width, *key)
+
+
 def shard_of(shards: Column, spread: Sequence[str]) -> Column:
     """A row's shard. It hashes the ``spread`` columns, so a retried task picks the same one."""
     return draw(shards, _SHARD_SEED, *spread).cast("int")
@@ -95,8 +105,9 @@ class KeyProfile:
         """The number of shards of the key in these columns; ``None`` if no key is hot."""
         if not self.hot:
             return None
-        fingerprint = F.xxhash64(*key)
-        return F.coalesce(*(F.when(fingerprint.isin(*hashes), count) for count, hashes in self.hot.items()), F.lit(1))
+        fingerprint = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+        cases = (f"WHEN {fingerprint} IN ({', '.join(map(str, keys))}) THEN {n}" for n, keys in self.hot.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def lookup(
         self,
@@ -112,6 +123,26 @@ class KeyProfile:
         size = table_bytes(table, self.keys) if size is None else size
         return salted_join(rows, table, on, size=size, shards=self.shards(on), spread=spread, how=how)
 
+    def lookup_each(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        key: Sequence[str],
+        columns: Sequence[str],
+        *,
+        how: str = "inner",
+        size: int | None = None,
+    ) -> DataFrame:
+        """Look up each of several ``columns`` in the last column of the table's ``key``.
+
+        Any other column ``x`` of the table arrives as ``u_x`` for the column ``u``, and so on.
+        """
+        values = [name for name in table.columns if name not in key]
+        for column in columns:
+            labelled = table.withColumnsRenamed({key[-1]: column} | {name: f"{column}_{name}" for name in values})
+            rows = self.lookup(rows, labelled, [*key[:-1], column], spread=columns, how=how, size=size)
+        return rows
+
 
 def count_keys(rows: DataFrame, key: Sequence[str], name: str, *aggregates: Column) -> tuple[DataFrame, KeyProfile]:
     """Store each key's row count as ``name``, with any further aggregates, and find the hot keys."""

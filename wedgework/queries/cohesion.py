@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.operators import areas, clustering, egos
+from wedgework.operators import areas, clustering, egos, propagation
 from wedgework.plans.checkpoints import fresh_path
 from wedgework.plans.totals import stack
 from wedgework.queries.inputs import FOLLOW_TABLES, FRIEND_TABLES, follow_graph, friend_graph
@@ -21,6 +21,30 @@ def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 VERTEX_CLUSTERING_SQL = f"WITH {FOLLOW_TABLES} SELECT x AS vertex, degree, triangles, clustering FROM vertex_counts"
 
 
+def vertex_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each account's paths to contacts of contacts end at a contact of its own."""
+    return clustering.local_closure(follow_graph(spark, data_dir))
+
+
+VERTEX_CLOSURE_SQL = f"""WITH {FOLLOW_TABLES},
+walks AS (SELECT p.x, count(*) FILTER (q.y <> p.x) AS paths FROM arcs p JOIN arcs q ON q.x = p.y GROUP BY p.x)
+SELECT x AS vertex, degree, paths, triangles, if(paths > 0, 2 * triangles / paths, 0) AS closure
+FROM vertex_counts JOIN walks USING (x)"""
+
+
+def triangle_centrality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by the share of all triangles that lie around them, with no iteration."""
+    return propagation.triangle_centrality(follow_graph(spark, data_dir))
+
+
+TRIANGLE_CENTRALITY_SCORES_SQL = f"""WITH {FOLLOW_TABLES}
+SELECT own.x AS vertex, own.triangles,
+       (own.triangles / 3 + sum(other.triangles / if(support > 0, 3, 1))) / (SELECT greatest(count(*), 1) FROM trios)
+           AS centrality
+FROM vertex_counts own JOIN arcs USING (x) JOIN vertex_counts other ON other.x = y
+JOIN edge_counts ON u = least(own.x, y) AND v = greatest(own.x, y) GROUP BY own.x, own.triangles"""
+
+
 def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles and overlap of every follow edge, which tell embedded ties from local bridges."""
     edges = clustering.edge_overlap(follow_graph(spark, data_dir))

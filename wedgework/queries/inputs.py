@@ -70,3 +70,33 @@ edges AS (
 
 TRIOS_WITH_SIDES = """trios
 JOIN edges ab ON ab.u = a AND ab.v = b JOIN edges ac ON ac.u = a AND ac.v = c JOIN edges bc ON bc.u = b AND bc.v = c"""
+
+# The follows before any event, the usable events, and the follows and links after all of them.
+EVENT_TABLES = """
+first_follows AS (SELECT DISTINCT user_id, follower_id, true AS held FROM follow_edges WHERE user_id <> follower_id),
+used AS (
+    SELECT *, make_timestamp(epoch_us(event_time))::DATE AS event_date,
+           row_number() OVER (ORDER BY event_time, event_id, kind) AS turn
+    FROM follow_events WHERE user_id <> follower_id AND event_time IS NOT NULL AND kind IN ('follow', 'unfollow')),
+last_follows AS (
+    SELECT user_id, follower_id, event_id AS last_event_id, held IS NOT NULL AS in_snapshot
+    FROM first_follows
+    FULL JOIN (FROM used QUALIFY turn = max(turn) OVER (PARTITION BY user_id, follower_id)) USING (user_id, follower_id)
+    WHERE kind IS DISTINCT FROM 'unfollow'),
+last_links AS (
+    SELECT DISTINCT least(user_id, follower_id) AS u, greatest(user_id, follower_id) AS v FROM last_follows)"""
+
+
+def parsed_lines_sql(table: str) -> str:
+    """A table expression ``parsed``: the table's lines with their ``tokens``, and ``src`` and ``dst`` if valid."""
+    return rf"""
+parsed AS (
+    SELECT *, regexp_extract_all(regexp_replace(line_text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[^ \t-\r]+')
+                  AS tokens,
+           regexp_full_match(tokens[1], '[+-]?[0-9]+') AS src_is_integer,
+           regexp_full_match(tokens[2], '[+-]?[0-9]+') AS dst_is_integer,
+           if(src_is_integer, try_cast(tokens[1] AS BIGINT), NULL) AS src,
+           if(dst_is_integer, try_cast(tokens[2] AS BIGINT), NULL) AS dst,
+           src IS NOT NULL AND dst IS NOT NULL AS is_pair,
+           coalesce(len(tokens) > 1, false) AND NOT is_pair AS is_malformed
+    FROM {table})"""

@@ -19,6 +19,8 @@ from wedgework.queries.inputs import (
 )
 from wedgework.sources.dataset import read_table
 
+STRONG_TIE_MESSAGES = 10
+
 
 def _message_weighted_graph(spark: SparkSession, data_dir: str) -> Graph:
     return friend_graph(spark, data_dir, F.expr("1 + greatest(max(messages), 0) AS weight"))
@@ -97,6 +99,19 @@ SELECT x AS vertex, count(*) AS degree, sum(weight)::BIGINT AS strength, sum(wei
 FROM (SELECT unnest([u, v]) AS x, weight, support FROM edges JOIN edge_counts USING (u, v)) GROUP BY x"""
 
 
+def strong_tie_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether two of an account's friends know each other more often when it talks much to both."""
+    is_strong = F.expr(f"count_if(messages >= {STRONG_TIE_MESSAGES}) > 0 AS is_strong")
+    return clustering.closure_by_strength(friend_graph(spark, data_dir, is_strong))
+
+
+STRONG_TIE_CLOSURE_SQL = f"""WITH {FRIEND_TABLES},
+ties AS (SELECT unnest([u, v]) AS x, unnest([v, u]) AS y, (weight > {STRONG_TIE_MESSAGES})::INT AS strong FROM edges)
+SELECT p.strong + q.strong AS strong_ties, count(*) AS paths, count(u) AS closed_paths,
+       count(u) / count(*) AS closed_share
+FROM ties p JOIN ties q ON p.x = q.x AND p.y < q.y LEFT JOIN edges ON u = p.y AND v = q.y GROUP BY 1"""
+
+
 def heaviest_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 trios of friends whose weakest tie carries the most messages."""
     return layers.strongest_triangles(_message_weighted_graph(spark, data_dir))

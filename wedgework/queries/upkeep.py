@@ -8,25 +8,11 @@ from wedgework.jobs.upkeep import SNAPSHOT, FollowTable, VertexTriangleTable, ed
 from wedgework.operators.events import daily_balance
 from wedgework.operators.graph import canonical_edges
 from wedgework.plans.checkpoints import fresh_path
-from wedgework.queries.inputs import FOLLOW_TABLES
+from wedgework.queries.inputs import EVENT_TABLES, FOLLOW_TABLES
 from wedgework.sources.dataset import read_table
 
 MERGE_BATCHES = 3
 
-# The follows before any event, the usable events, and the follows and links after all of them.
-EVENT_TABLES = """
-first_follows AS (SELECT DISTINCT user_id, follower_id, true AS held FROM follow_edges WHERE user_id <> follower_id),
-used AS (
-    SELECT *, make_timestamp(epoch_us(event_time))::DATE AS event_date,
-           row_number() OVER (ORDER BY event_time, event_id, kind) AS turn
-    FROM follow_events WHERE user_id <> follower_id AND event_time IS NOT NULL AND kind IN ('follow', 'unfollow')),
-last_follows AS (
-    SELECT user_id, follower_id, event_id AS last_event_id, held IS NOT NULL AS in_snapshot
-    FROM first_follows
-    FULL JOIN (FROM used QUALIFY turn = max(turn) OVER (PARTITION BY user_id, follower_id)) USING (user_id, follower_id)
-    WHERE kind IS DISTINCT FROM 'unfollow'),
-last_links AS (SELECT DISTINCT least(user_id, follower_id) AS u, greatest(user_id, follower_id) AS v FROM last_follows)"""
-
 
 def follow_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the follows, merge the change feed into them batch by batch, and return those that hold."""

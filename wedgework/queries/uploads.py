@@ -7,24 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wedgework.jobs.quarantine import UploadStore
 from wedgework.operators import uploads
 from wedgework.plans.checkpoints import fresh_path
+from wedgework.queries.inputs import parsed_lines_sql
 from wedgework.sources.dataset import read_table
 
-
-def parsed_lines_sql(table: str) -> str:
-    """A table expression ``parsed``: the table's lines with their ``tokens``, and ``src`` and ``dst`` if valid."""
-    return rf"""
-parsed AS (
-    SELECT *, regexp_extract_all(regexp_replace(line_text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[^ \t-\r]+')
-                  AS tokens,
-           regexp_full_match(tokens[1], '[+-]?[0-9]+') AS src_is_integer,
-           regexp_full_match(tokens[2], '[+-]?[0-9]+') AS dst_is_integer,
-           if(src_is_integer, try_cast(tokens[1] AS BIGINT), NULL) AS src,
-           if(dst_is_integer, try_cast(tokens[2] AS BIGINT), NULL) AS dst,
-           src IS NOT NULL AND dst IS NOT NULL AS is_pair,
-           coalesce(len(tokens) > 1, false) AND NOT is_pair AS is_malformed
-    FROM {table})"""
-
-
 _UPLOAD_TABLES = f"""{parsed_lines_sql("upload_lines")},
 edges AS (SELECT DISTINCT upload_id, least(src, dst) AS u, greatest(src, dst) AS v FROM parsed WHERE is_pair),
 wedges AS (

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wedgework.sources.files import attempt_folder, finished_attempts, published_folder
 
@@ -36,7 +37,7 @@ class _VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
-        self._empty = spark.read.schema(schema).parquet().limit(0)
+        self._fields = StructType.fromDDL(schema)
 
     def next_version(self) -> int:
         """The version after the last one written; 0 for a new table."""
@@ -52,12 +53,14 @@ class _VersionedTable:
         return [segment for segment in segments if before is None or segment.version < before]
 
     def _scan(self, segments: Sequence[_Segment], more_columns: str = "") -> DataFrame:
+        schema = self.schema + more_columns
         if not segments:
-            return self.spark.read.schema(self.schema + more_columns).parquet().limit(0)
-        return self.spark.read.schema(self.schema + more_columns).parquet(*(segment.path for segment in segments))
+            # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(segment.path for segment in segments))
 
     def _typed_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
+        return [F.col(field.name).cast(field.dataType) for field in self._fields]
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if not self.has(version):
@@ -133,7 +136,7 @@ class KeyedTable(_VersionedTable):
         )
 
     def _overlay(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
-        columns = self._empty.columns
+        columns = self._fields.names
         values = [name for name in (*columns, "_deleted") if name not in self.key]
         latest = changes.groupBy(self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))
         untouched = whole.join(changes, self.key, "left_anti")
