@@ -111,7 +111,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of a small, dirty and skewed set of tables."""
     rng = random.Random(seed)
     midyear = datetime(2024, 7, 1, tzinfo=UTC)
-    farm = [(user, 600 + extra) for extra in range(7) for user in IDS[extra // 2 : 10 + extra]]
+    extras = [*range(7), *[0] * 11, *[1] * 6]
+    farm = [(user, bot) for bot, extra in enumerate(extras, 600) for user in IDS[extra // 2 : 10 + extra]]
     follows = odd_pairs(rng) + farm
     areas = ["North"] * 6 + ["NORTH", " North", "Sør", "～", "\U0001f30d", "", None]
     return {

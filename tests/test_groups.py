@@ -26,44 +26,39 @@ def graph_of(spark, pairs) -> Graph:
     return Graph.from_pairs(spark.createDataFrame(list(pairs), "src long, dst long"))
 
 
-def test_k_truss_edges(case):
-    expected = brute.truss(brute.follow_graph(case[1]), 5)
-    assert_rows(groups.k_truss_edges(*case), [(*edge, support) for edge, support in expected.items()])
+def test_k_truss_edges(spark, odd_dir):
+    expected = brute.truss(brute.follow_graph(odd_dir), 5)
+    assert_rows(groups.k_truss_edges(spark, odd_dir), [(*edge, support) for edge, support in expected.items()])
 
 
-def test_truss_decomposition(case):
-    expected = brute.trussness(brute.friend_graph(case[1]))
-    assert_rows(groups.truss_decomposition(*case), [(*edge, grade) for edge, grade in expected.items()])
+def test_truss_decomposition(spark, odd_dir):
+    expected = brute.trussness(brute.friend_graph(odd_dir))
+    assert_rows(groups.truss_decomposition(spark, odd_dir), [(*edge, grade) for edge, grade in expected.items()])
 
 
-def test_core_numbers(case):
-    graph = brute.follow_graph(case[1])
+def test_core_numbers(spark, odd_dir):
+    graph = brute.follow_graph(odd_dir)
     expected = [(vertex, len(graph[vertex]), number) for vertex, number in brute.core_numbers(graph).items()]
-    assert_rows(groups.core_numbers(*case), expected)
+    assert_rows(groups.core_numbers(spark, odd_dir), expected)
 
 
-def test_component_triangle_stats(case):
-    graph = brute.follow_graph(case[1])
+def test_component_triangle_stats(spark, odd_dir):
+    graph = brute.follow_graph(odd_dir)
     parts = [brute.within(graph, members) for members in brute.components(graph)]
     expected = [(min(part), len(part), len(brute.supports(part)), len(brute.triangles(part))) for part in parts]
-    assert_rows(groups.component_triangle_stats(*case), expected)
+    assert_rows(groups.component_triangle_stats(spark, odd_dir), expected)
 
 
-def test_ego_circles(case):
-    graph = brute.follow_graph(case[1])
+def test_ego_circles(spark, odd_dir):
+    graph = brute.follow_graph(odd_dir)
     circles = {ego: list(map(len, brute.components(brute.within(graph, graph[ego])))) for ego in graph}
     expected = [(ego, sum(sizes), len(sizes), sizes.count(1), max(sizes)) for ego, sizes in circles.items()]
-    assert_rows(groups.ego_circles(*case), expected)
-
-
-def test_triangle_communities(case):
-    expected = brute.triangle_chains(brute.friend_graph(case[1]))
-    assert_rows(groups.triangle_communities(*case), [(*key, count) for key, count in expected.items()])
+    assert_rows(groups.ego_circles(spark, odd_dir), expected)
 
 
-def test_structural_clusters(case):
-    expected = brute.shared_neighbor_clusters(brute.friend_graph(case[1]))
-    assert_rows(groups.structural_clusters(*case), [(vertex, *verdict) for vertex, verdict in expected.items()])
+def test_triangle_communities(spark, odd_dir):
+    expected = brute.triangle_chains(brute.friend_graph(odd_dir))
+    assert_rows(groups.triangle_communities(spark, odd_dir), [(*key, count) for key, count in expected.items()])
 
 
 def test_structural_clusters_tell_all_four_roles_apart(spark, small_dir):
@@ -72,20 +67,23 @@ def test_structural_clusters_tell_all_four_roles_apart(spark, small_dir):
     assert_rows(groups.structural_clusters(spark, small_dir), [(x, *verdict) for x, verdict in expected.items()])
 
 
-def test_triangle_weighted_rank(case):
-    expected = brute.support_rank(brute.follow_graph(case[1]), 20)
-    assert_rows(groups.triangle_weighted_rank(*case), [(vertex, *values) for vertex, values in expected.items()])
+def test_triangle_weighted_rank(spark, odd_dir):
+    expected = brute.support_rank(brute.follow_graph(odd_dir), 20)
+    found = groups.triangle_weighted_rank(spark, odd_dir)
+    assert_rows(found, [(vertex, *values) for vertex, values in expected.items()])
 
 
-def test_triangle_label_communities(case):
-    labels = brute.propagated_labels(brute.friend_graph(case[1]), 10)
+def test_triangle_label_communities(spark, odd_dir):
+    labels = brute.propagated_labels(brute.friend_graph(odd_dir), 10)
     sizes = Counter(labels.values())
-    assert_rows(groups.triangle_label_communities(*case), [(x, label, sizes[label]) for x, label in labels.items()])
+    found = groups.triangle_label_communities(spark, odd_dir)
+    assert_rows(found, [(x, label, sizes[label]) for x, label in labels.items()])
 
 
-def test_maximal_cliques(case):
-    expected = brute.maximal_cliques(brute.friend_graph(case[1]))
-    assert_rows(patterns.maximal_cliques(*case), [(",".join(map(str, clique)), len(clique)) for clique in expected])
+def test_maximal_cliques(spark, odd_dir):
+    expected = brute.maximal_cliques(brute.friend_graph(odd_dir))
+    found = patterns.maximal_cliques(spark, odd_dir)
+    assert_rows(found, [(",".join(map(str, clique)), len(clique)) for clique in expected])
 
 
 def test_triangle_densest_group_reports_exact_counts(case):

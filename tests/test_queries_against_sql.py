@@ -1,24 +1,75 @@
 """Every query that has SQL returns what the SQL does: on real, on odd and on empty tables."""
 
-import importlib
-import pkgutil
-
 import pytest
 
 from tests.support.compare import assert_matches_sql, run_sql
-from wedgework import queries
-
-
-def _queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(getattr(module, name), sql, id=name)
+from wedgework.queries import cohesion, counting, groups, links, patterns, upkeep, uploads
 
+SQL_BY_QUERY = {
+    uploads.upload_triangle_totals: uploads.UPLOAD_TRIANGLE_TOTALS_SQL,
+    uploads.upload_validation_report: uploads.UPLOAD_VALIDATION_REPORT_SQL,
+    uploads.upload_quarantine_load: uploads.UPLOAD_QUARANTINE_LOAD_SQL,
+    uploads.legacy_total_audit: uploads.LEGACY_TOTAL_AUDIT_SQL,
+    counting.follow_triangle_count: counting.FOLLOW_TRIANGLE_COUNT_SQL,
+    counting.closed_wedge_total: counting.CLOSED_WEDGE_TOTAL_SQL,
+    counting.triangle_listing: counting.TRIANGLE_LISTING_SQL,
+    counting.canonical_edge_table: counting.CANONICAL_EDGE_TABLE_SQL,
+    counting.edge_list_export: counting.EDGE_LIST_EXPORT_SQL,
+    counting.follow_table_profile: counting.FOLLOW_TABLE_PROFILE_SQL,
+    counting.forward_adjacency_lists: counting.FORWARD_ADJACENCY_LISTS_SQL,
+    counting.wedge_listing: counting.WEDGE_LISTING_SQL,
+    counting.pair_wedge_stats: counting.PAIR_WEDGE_STATS_SQL,
+    counting.edge_closure_table: counting.EDGE_CLOSURE_TABLE_SQL,
+    counting.wedge_cost_forecast: counting.WEDGE_COST_FORECAST_SQL,
+    counting.copurchase_triangle_count: counting.COPURCHASE_TRIANGLE_COUNT_SQL,
+    counting.copurchase_bundle_gaps: counting.COPURCHASE_BUNDLE_GAPS_SQL,
+    cohesion.vertex_clustering: cohesion.VERTEX_CLUSTERING_SQL,
+    cohesion.vertex_closure: cohesion.VERTEX_CLOSURE_SQL,
+    cohesion.triangle_centrality_scores: cohesion.TRIANGLE_CENTRALITY_SCORES_SQL,
+    cohesion.edge_support: cohesion.EDGE_SUPPORT_SQL,
+    cohesion.triangle_backbone: cohesion.TRIANGLE_BACKBONE_SQL,
+    cohesion.graph_cohesion_summary: cohesion.GRAPH_COHESION_SUMMARY_SQL,
+    cohesion.clustering_by_degree: cohesion.CLUSTERING_BY_DEGREE_SQL,
+    cohesion.hub_removal_curve: cohesion.HUB_REMOVAL_CURVE_SQL,
+    cohesion.top_triangle_accounts: cohesion.TOP_TRIANGLE_ACCOUNTS_SQL,
+    cohesion.area_cohesion: cohesion.AREA_COHESION_SQL,
+    cohesion.area_triangle_mix: cohesion.AREA_TRIANGLE_MIX_SQL,
+    cohesion.ego_network_conductance: cohesion.EGO_NETWORK_CONDUCTANCE_SQL,
+    cohesion.structural_hole_brokers: cohesion.STRUCTURAL_HOLE_BROKERS_SQL,
+    cohesion.ego_anomaly_scores: cohesion.EGO_ANOMALY_SCORES_SQL,
+    patterns.directed_triad_census: patterns.DIRECTED_TRIAD_CENSUS_SQL,
+    patterns.directed_triangle_roles: patterns.DIRECTED_TRIANGLE_ROLES_SQL,
+    patterns.mutual_tie_support: patterns.MUTUAL_TIE_SUPPORT_SQL,
+    patterns.weighted_clustering: patterns.WEIGHTED_CLUSTERING_SQL,
+    patterns.strong_tie_closure: patterns.STRONG_TIE_CLOSURE_SQL,
+    patterns.heaviest_triangles: patterns.HEAVIEST_TRIANGLES_SQL,
+    patterns.two_layer_triangles: patterns.TWO_LAYER_TRIANGLES_SQL,
+    patterns.triangle_growth_by_month: patterns.TRIANGLE_GROWTH_BY_MONTH_SQL,
+    patterns.fast_follow_rings: patterns.FAST_FOLLOW_RINGS_SQL,
+    patterns.four_clique_counts: patterns.FOUR_CLIQUE_COUNTS_SQL,
+    patterns.four_vertex_motif_census: patterns.FOUR_VERTEX_MOTIF_CENSUS_SQL,
+    patterns.maximal_cliques: patterns.MAXIMAL_CLIQUES_SQL,
+    links.friend_suggestions: links.FRIEND_SUGGESTIONS_SQL,
+    links.triadic_closure_rate: links.TRIADIC_CLOSURE_RATE_SQL,
+    links.lookalike_follower_pairs: links.LOOKALIKE_FOLLOWER_PAIRS_SQL,
+    upkeep.follow_table_merge: upkeep.FOLLOW_TABLE_MERGE_SQL,
+    upkeep.vertex_triangle_upsert: upkeep.VERTEX_TRIANGLE_UPSERT_SQL,
+    upkeep.daily_triangle_balance: upkeep.DAILY_TRIANGLE_BALANCE_SQL,
+    upkeep.closed_account_purge: upkeep.CLOSED_ACCOUNT_PURGE_SQL,
+    groups.k_truss_edges: groups.K_TRUSS_EDGES_SQL,
+    groups.truss_decomposition: groups.TRUSS_DECOMPOSITION_SQL,
+    groups.core_numbers: groups.CORE_NUMBERS_SQL,
+    groups.component_triangle_stats: groups.COMPONENT_TRIANGLE_STATS_SQL,
+    groups.ego_circles: groups.EGO_CIRCLES_SQL,
+    groups.triangle_communities: groups.TRIANGLE_COMMUNITIES_SQL,
+    groups.structural_clusters: groups.STRUCTURAL_CLUSTERS_SQL,
+    groups.triangle_weighted_rank: groups.TRIANGLE_WEIGHTED_RANK_SQL,
+    groups.triangle_label_communities: groups.TRIANGLE_LABEL_COMMUNITIES_SQL,
+}
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+pytestmark = pytest.mark.parametrize(
+    ("query", "sql"), [pytest.param(query, sql, id=query.__name__) for query, sql in SQL_BY_QUERY.items()]
+)
 
 
 def test_on_the_small_tables(spark, small_dir, query, sql):

@@ -62,6 +62,15 @@ def test_each_step_from_pairs_to_total(spark):
     assert_rows(wedges.sum_by_key(wedges.as_results(closures, "closed")), [("result", 2)])
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_only_the_final_sum_must_fit_into_64_bits(request, session):
+    values = [("fits", MAX_ID), ("fits", MAX_ID), ("fits", MIN_ID), ("too_large", MAX_ID), ("too_large", 1)]
+    records = request.getfixturevalue(session).createDataFrame(values, "key string, value long").coalesce(1)
+    assert_rows(wedges.sum_by_key(records.where("key = 'fits'")), [("fits", MAX_ID - 1)])
+    with pytest.raises(Exception, match="64 bits"):
+        wedges.sum_by_key(records).collect()
+
+
 def test_a_hub_list_stays_sorted_across_pages(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Operand = Column | str | int | float
+WIDE_INTEGER = "decimal(38,0)"
 
 
 def as_column(value: Operand) -> Column:
@@ -39,6 +40,17 @@ def total(value: Operand) -> Column:
     return F.coalesce(F.sum(as_column(value)), F.lit(0))
 
 
+def wide_sum(value: Operand) -> Column:
+    """A sum of 64-bit integers that cannot overflow on the way, in whatever order they are added."""
+    return F.sum(as_column(value).cast(WIDE_INTEGER))
+
+
+def narrowed(wide: Operand) -> Column:
+    """A wide integer as a 64-bit one. It is an error if it does not fit."""
+    number = as_column(wide)
+    return F.coalesce(number.try_cast("long"), F.raise_error(F.concat(number, F.lit(" does not fit into 64 bits"))))
+
+
 def one_if(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

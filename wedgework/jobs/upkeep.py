@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from wedgework.operators.changes import MARKED, STORED, removal_losses, surroundings, toggled_triangles
 from wedgework.operators.events import PAIR, is_proper_pair, verdicts
-from wedgework.operators.graph import Graph, ordered_ends
+from wedgework.operators.graph import Graph, both_directions, canonical_edges, ordered_ends
 from wedgework.operators.triangles import corners, edge_triangles, vertex_triangles
 from wedgework.plans.batches import batch_number
 from wedgework.plans.checkpoints import materialize, materialize_counted, temporary_checkpoints
-from wedgework.plans.totals import each_of, stack, sum_columns
+from wedgework.plans.totals import stack, sum_columns
 from wedgework.sources.tables import KeyedTable
 
 SNAPSHOT = 0
@@ -42,8 +42,8 @@ class FollowTable:
 
     def merge(self, events: DataFrame, version: int) -> DataFrame:
         """Apply a batch, and return the undirected links ``(u, v)`` that it switches on or off."""
-        arrived = materialize(verdicts(events).groupBy(*PAIR).agg(F.max("verdict").alias("verdict")))
-        either_way = arrived.select(each_of(dict(zip(PAIR, PAIR)), dict(zip(PAIR, reversed(PAIR)))))
+        arrived = verdicts(events)
+        either_way = both_directions(canonical_edges(arrived, *PAIR)).toDF(*PAIR)
         stored = self.table.read(version, among=either_way).withColumn("earlier", F.col("verdict"))
         merged = materialize(
             stack(stored, arrived.withColumn("in_snapshot", F.lit(False)))

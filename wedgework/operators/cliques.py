@@ -1,122 +1,49 @@
-"""Beyond triangles: four-cliques, the six shapes on four vertices, and maximal cliques."""
+"""Maximal cliques by Bron-Kerbosch search with pivots, with one row per branch of the search.
+
+A search starts from each vertex ``a`` and the links among its later neighbours, which are few even for a
+hub (Eppstein, Löffler and Strash 2010). Branches are spread over the tasks anew at every depth. Each has:
+
+- ``chosen``: the vertices that have joined ``a`` in the clique;
+- ``open``: the vertices that may still join, each as its ``id`` and its ``links`` to the other open ones;
+- ``passed``: for each vertex that could join but was tried by an earlier branch, its links to the open ones.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.arithmetic import pair_count, ratio_or_zero, total
+from wedgework.functions.arithmetic import total
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import (
-    closing_vertices,
-    edges_with_lists,
-    later_neighbors,
-    lists_bytes,
-    side_counts,
-    triangles,
-)
+from wedgework.operators.triangles import triangles
 from wedgework.plans.checkpoints import Checkpoint
-from wedgework.plans.skew import profiled_join, spread_out
-from wedgework.plans.totals import add_sums, each_of, stack, sum_columns
-
-# How many copies of a shape each denser shape on the same four vertices contains, densest first.
-COPIES_WITHIN = {
-    "clique": {},
-    "diamond": {"clique": 6},
-    "cycle": {"clique": 3, "diamond": 1},
-    "tailed_triangle": {"clique": 12, "diamond": 4},
-    "star": {"clique": 4, "diamond": 2, "tailed_triangle": 1},
-    "path": {"clique": 12, "diamond": 6, "cycle": 4, "tailed_triangle": 2},
-}
-# A hub with four million neighbours is the centre of more stars than 64 bits can count.
-WIDE_COUNT = "decimal(38,0)"
-
-
-def _triangles_with_fourths(graph: Graph, lists: DataFrame) -> DataFrame:
-    """Each triangle ``a, b, c`` in degree order, with the later vertices linked to all three."""
-    fans = edges_with_lists(graph, lists).select(*graph.key("a", "b"), closing_vertices().alias("candidates"))
-    # An inner explode would make Spark repeat the intersection in a filter of its own.
-    found = fans.withColumn("c", F.explode_outer("candidates")).where(F.isnotnull("c"))
-    of_c, size = lists.withColumnRenamed("vertex", "c"), lists_bytes(graph, lists)
-    extended = profiled_join(found, of_c, graph.key("c"), size=size, spread=["a", "b"], how="left")
-    return extended.select(*graph.key("a", "b", "c"), F.coalesce(closing_vertices(), F.array()).alias("fourths"))
-
-
-def four_cliques(graph: Graph) -> DataFrame:
-    """For each vertex in a triangle, its four-cliques and its higher-order clustering (Yin et al. 2018)."""
-    credits = (
-        _triangles_with_fourths(graph, later_neighbors(graph))
-        .selectExpr(*graph.scope, "size(fourths) AS cliques", "posexplode(array(a, b, c) || fourths) AS (seat, vertex)")
-        .selectExpr(*graph.key("vertex"), "IF(seat < 3, 1, 0) AS triangles", "IF(seat < 3, cliques, 1) AS four_cliques")
-    )
-    closure = ratio_or_zero(3 * F.col("four_cliques"), F.expr("double(triangles) * (degree - 2)"))
-    counted = add_sums(graph.vertices, graph.key("vertex"), credits)
-    return counted.where("triangles > 0").withColumn("clique_closure", closure)
-
-
-def _four_cycles(graph: Graph, ranked_lists: DataFrame) -> DataFrame:
-    """Counts that sum to the number of four-cycles, each found from its last vertex in degree order.
-
-    Only paths that end in a vertex later than their other two are formed, so the work per edge is the
-    smaller of its ends' degrees (Chiba and Nishizeki 1985).
-    """
-    arcs = graph.lookup(graph.arcs(), graph.vertices, "vertex", spread=["neighbor"])
-    return (
-        graph.lookup(arcs, ranked_lists, "neighbor", spread=["vertex"], size=lists_bytes(graph, ranked_lists))
-        .selectExpr(*graph.key("vertex", "degree"), "vertex_values", "posexplode(later) AS (position, last)")
-        .where("IF(degree = vertex_values[position], vertex < last, degree < vertex_values[position])")
-        .groupBy(*graph.key("vertex", "last"))
-        .agg(pair_count(F.count("*")).alias("cycle"))
-        .select(*graph.key("cycle"))
-    )
-
-
-def motif_census(graph: Graph) -> DataFrame:
-    """The ``occurrences`` of each connected shape that four vertices can induce, as 38-digit decimals.
-
-    Only cliques are listed. The rest follow from degrees, edge supports and four-cycles (Ahmed et al. 2015).
-    """
-    ranked_lists = later_neighbors(graph, vertex_value="degree")
-    lists = ranked_lists.select(*graph.key("vertex", "later"))
-    found = edges_with_lists(graph, lists).select(*graph.key("a", "b"), F.explode(closing_vertices()).alias("c"))
-    edges = graph.with_end_degrees(add_sums(graph.edges, graph.key("u", "v"), side_counts(found, *graph.scope)))
-
-    def copies(rows: DataFrame, **counts: Column) -> DataFrame:
-        return rows.select(*graph.scope, *(count.cast(WIDE_COUNT).alias(shape) for shape, count in counts.items()))
-
-    def product(first: Column, second: Column) -> Column:
-        return first.cast("decimal(19,0)") * second.cast("decimal(12,0)")
-
-    u_degree, v_degree, support = F.col("u_degree"), F.col("v_degree"), F.col("support")
-    totals = sum_columns(
-        graph.scope,
-        copies(_triangles_with_fourths(graph, lists), clique=F.size("fourths")),
-        copies(_four_cycles(graph, ranked_lists), cycle=F.col("cycle")),
-        copies(graph.vertices, star=product(pair_count("degree"), F.col("degree") - 2)),
-        copies(
-            edges,
-            diamond=pair_count("support"),
-            tailed_triangle=product(support, u_degree + v_degree - 4),
-            path=product(u_degree - 1, v_degree - 1) - support,
-        ),
-    )
-    times_seen = {"star": 3, "tailed_triangle": 2}
-    for shape, denser in COPIES_WITHIN.items():
-        all_copies = (F.col(shape) / times_seen.get(shape, 1)).cast(WIDE_COUNT)
-        totals = totals.withColumn(shape, all_copies - sum(count * F.col(other) for other, count in denser.items()))
-    rows = ({"motif": F.lit(shape), "occurrences": shape} for shape in COPIES_WITHIN)
-    return totals.select(*graph.scope, each_of(*rows))
+from wedgework.plans.skew import spread_out
+from wedgework.plans.totals import each_of, stack
 
 
 def find_maximal_cliques(graph: Graph) -> DataFrame:
     """The sorted ``members`` of every maximal clique with three or more vertices.
 
-    This is Bron-Kerbosch search with pivots, one row per open branch. A branch starts from a vertex and
-    the links among its later neighbours, which are few, and branches are spread anew at every depth.
-    A clique that an earlier vertex extends is the tail of another found clique, and is removed as such.
+    Searches ignore earlier neighbours, of which a hub has too many. A clique that one of those extends is
+    exactly what another search chose, and is removed by a join at the end.
     """
+    branches, finished = _first_branches(graph), []
+    while True:
+        depth = Checkpoint(_take_forced_vertices(branches), work_left=total(F.pow(F.size("open"), 2)))
+        finished.append(depth.rows.where("size(open) = 0"))
+        if not depth.metrics["work_left"]:
+            break
+        deeper = _branch(depth.rows.where("size(open) > 0"))
+        branches = spread_out(deeper, graph.key("a", "chosen"), int(depth.metrics["work_left"]))
+    cliques = stack(*finished)
+    whole = cliques.selectExpr(*graph.scope, "sort_array(array_append(chosen, a)) AS members")
+    extendable = cliques.where("size(chosen) >= 3").selectExpr(*graph.scope, "sort_array(chosen) AS members")
+    return whole.join(extendable.distinct(), graph.key("members"), "left_anti")
+
+
+def _first_branches(graph: Graph) -> DataFrame:
     links = triangles(graph).select(*graph.key("a"), each_of({"id": "b", "linked": "c"}, {"id": "c", "linked": "b"}))
-    branches = (
+    return (
         spread_out(links, graph.key("a"), 2 * graph.edge_count)
         .groupBy(*graph.key("a", "id"))
         .agg(F.collect_list("linked").alias("links"))
@@ -124,40 +51,13 @@ def find_maximal_cliques(graph: Graph) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("id", "links"))).alias("open"))
         .selectExpr("*", "CAST(array() AS array<long>) AS chosen", "CAST(array() AS array<array<long>>) AS passed")
     )
-    finished = []
-    while True:
-        depth = Checkpoint(_take_forced_vertices(branches), open_pairs=total(F.pow(F.size("open"), 2)))
-        finished.append(depth.rows.where("size(open) = 0").selectExpr(*graph.key("a"), "sort_array(chosen) AS tail"))
-        if not depth.metrics["open_pairs"]:
-            break
-        deeper = _branch(depth.rows.where("size(open) > 0"))
-        branches = spread_out(deeper, graph.key("a", "chosen"), int(depth.metrics["open_pairs"]))
-    cliques = stack(*finished)
-    extendable = cliques.selectExpr(*graph.scope, "tail AS members").where("size(members) >= 3").distinct()
-    whole = cliques.selectExpr(*graph.scope, "sort_array(array_append(tail, a)) AS members")
-    return whole.join(extendable, graph.key("members"), "left_anti")
 
 
-def _narrow(branches: DataFrame) -> DataFrame:
-    """Add the vertices ``taken`` to the clique, and leave only those in ``remaining`` open.
+def _take_forced_vertices(branches: DataFrame) -> DataFrame:
+    """Take the open vertices that are linked to all others: every maximal clique of the branch has them.
 
-    ``open`` holds the vertices that may still join, each with its links to the others. ``passed`` holds
-    the links of vertices that earlier branches covered. One linked to all that is left ends the branch.
+    A branch ends if a passed vertex is linked to all open ones, since it could find nothing new.
     """
-    still_open = "filter(open, it -> array_contains(remaining, it.id))"
-    with_fewer_links = "struct(it.id AS id, array_intersect(it.links, remaining) AS links)"
-    still_passed = "filter(passed, links -> size(array_except(taken, links)) = 0)"
-    return branches.withColumns(
-        {
-            "chosen": F.expr("chosen || taken"),
-            "open": F.expr(f"transform({still_open}, it -> {with_fewer_links})"),
-            "passed": F.expr(f"transform({still_passed}, links -> array_intersect(links, remaining))"),
-        }
-    ).drop("taken", "remaining")
-
-
-def _take_forced_vertices(branches: DataFrame) -> DataFrame:
-    """Take the open vertices that are linked to all others: every maximal clique of the branch has them."""
     alive = branches.where("NOT exists(passed, links -> size(links) = size(open))")
     forced = alive.withColumn("taken", F.expr("filter(open, it -> size(it.links) = size(open) - 1).id"))
     return _narrow(forced.withColumn("remaining", F.expr("array_except(open.id, taken)")))
@@ -165,18 +65,29 @@ def _take_forced_vertices(branches: DataFrame) -> DataFrame:
 
 def _branch(branches: DataFrame) -> DataFrame:
     """One new branch for each open vertex that the best-linked vertex, the pivot, is not linked to."""
-    pivot_links = "array_max(transform(open.links || passed, links -> struct(size(links), sort_array(links) AS links)))"
+    pivot = "array_max(transform(open.links || passed, links -> struct(size(links), sort_array(links) AS links)))"
     tried_before = "slice(choices, 1, turn)"
-    chosen = (
-        branches.withColumn("choices", F.expr(f"explode(array({pivot_links}.links))"))
-        .withColumn("choices", F.expr("filter(open, it -> NOT array_contains(choices, it.id))"))
+    # Exploding the lone pivot keeps Spark from inlining it into the filter, which would repeat it per vertex.
+    children = (
+        branches.withColumn("pivot", F.expr(f"explode(array({pivot}))"))
+        .withColumn("choices", F.expr("filter(open, it -> NOT array_contains(pivot.links, it.id))"))
         .selectExpr("*", "posexplode_outer(choices) AS (turn, choice)")
-        .withColumns(
-            {
-                "taken": F.expr("array(choice.id)"),
-                "remaining": F.expr(f"array_except(choice.links, {tried_before}.id)"),
-                "passed": F.expr(f"passed || {tried_before}.links"),
-            }
-        )
+        .withColumn("taken", F.expr("array(choice.id)"))
+        .withColumn("remaining", F.expr(f"array_except(choice.links, {tried_before}.id)"))
+        .withColumn("passed", F.expr(f"passed || {tried_before}.links"))
     )
-    return _narrow(chosen).drop("choices", "turn", "choice")
+    return _narrow(children).select(branches.columns)
+
+
+def _narrow(branches: DataFrame) -> DataFrame:
+    """Add the vertices ``taken`` to the clique, and leave only those in ``remaining`` open."""
+    still_open = "filter(open, it -> array_contains(remaining, it.id))"
+    with_fewer_links = "struct(it.id AS id, array_intersect(it.links, remaining) AS links)"
+    still_passed = "filter(passed, links -> size(array_except(taken, links)) = 0)"
+    return branches.withColumns(
+        {
+            "chosen": F.expr("chosen || taken"),
+            "open": F.expr(f"transform({still_open}, it -> {with_fewer_links})"),
+            "passed": F.expr(f"transform({still_passed}, links -> array_intersect(links, remaining))"),
+        }
+    ).drop("taken", "remaining")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import materialize
-from wedgework.plans.skew import KeyProfile, count_keys, salted_join, table_bytes
+from wedgework.plans.skew import KeyProfile, count_keys, salted_join, shard_of, spread_out, table_bytes
 from wedgework.plans.totals import each_of
 
 SelfLoops = Literal["drop", "keep"]
@@ -146,6 +146,17 @@ class Graph:
         """All arcs, each with the row that a per-``vertex`` table has for its ``neighbor``."""
         return self.lookup(self.arcs(), table, "neighbor", spread=["vertex"], size=size)
 
+    def store_arcs(self, arcs: DataFrame) -> DataFrame:
+        """Store rows ``(vertex, neighbor, ...)`` that an iteration will sum by ``vertex`` again and again.
+
+        Each vertex's rows lie together, hubs apart, so a scan can finish most sums before any shuffle.
+        """
+        shards = self.profile.shards(self.key("vertex"))
+        key = self.key("vertex") if shards is None else [*self.key("vertex"), shard_of(shards, ["neighbor"])]
+        stored = materialize(spread_out(arcs, key, self.profile.rows).sortWithinPartitions(self.key("vertex")))
+        # Joins would infer this filter for only some steps. Stated once, it lets all steps reuse one shuffle.
+        return stored.where("vertex IS NOT NULL")
+
     def mark_edges(self, pairs: DataFrame, name: str, *, spread: Sequence[str]) -> DataFrame:
         """Add the flag ``name`` to rows ``(u, v, ...)``: whether the pair is an edge.
 

@@ -2,6 +2,7 @@
 
 Two sets that are nearly equal must share one of their rarest members, so only those members propose
 pairs, and a hub that everyone follows proposes none (Bayardo et al. 2007; Xiao et al. 2008).
+Equal sets are compared only once, through one original, however many copies there are.
 """
 
 from __future__ import annotations
@@ -11,14 +12,27 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wedgework import settings
 from wedgework.functions.arithmetic import draw, total
+from wedgework.operators.graph import ordered_ends
 from wedgework.plans.checkpoints import Checkpoint, materialize
-from wedgework.plans.skew import WORD_BYTES, KeyProfile, count_keys, profiled_join, table_bytes
+from wedgework.plans.skew import (
+    WORD_BYTES,
+    KeyProfile,
+    count_keys,
+    profiled_join,
+    spread_out,
+    table_bytes,
+    with_key_totals,
+)
 from wedgework.plans.tiles import combinations
+from wedgework.plans.totals import stack
 
 # Sets are compared in hashed chunks of about this many members, so that no row holds a whole large set.
 CHUNK_MEMBERS = 4096
 _CHUNK_SEED = 17
+# Sets count as equal if they agree in size and in these 128 bits, which do not depend on row order.
+_FINGERPRINT = {"high_bits": "bit_xor(xxhash64(1, member))", "low_bits": "bit_xor(xxhash64(2, member))"}
 
 
 def similar_sets(rows: DataFrame, owner: str, member: str, min_jaccard: float = 0.7, min_size: int = 10) -> DataFrame:
@@ -27,13 +41,39 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_jaccard: float =
     if not 0 < threshold <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     distinct = materialize(rows.select(F.col(owner).alias("owner"), F.col(member).alias("member")).dropna().distinct())
-    sizes, owners = count_keys(distinct, ["owner"], "size")
-    sets = owners.lookup(distinct, sizes.where(F.col("size") >= min_size), ["owner"], spread=["member"])
+    fingerprint = (F.expr(formula).alias(name) for name, formula in _FINGERPRINT.items())
+    sizes, owners = count_keys(distinct, ["owner"], "size", *fingerprint)
+    eligible, first_owner = sizes.where(F.col("size") >= min_size), F.min("owner").alias("original")
+    copies = materialize(with_key_totals(eligible, ["size", *_FINGERPRINT], "copies", first_owner, spread=["owner"]))
+    originals = copies.where("owner = original")
+
+    sets = owners.lookup(distinct, originals.select("owner", "size"), ["owner"], spread=["member"])
     popularity, members = count_keys(sets, ["member"], "popularity")
     sets = materialize(members.lookup(sets, popularity, ["member"], spread=["owner"]))
-    pairs = _count_shared(_candidates(sets, owners, threshold), sets)
-    jaccard = "shared / (u_size + v_size - shared) AS jaccard"
-    return pairs.where(_is_enough(F.col("shared"), threshold)).selectExpr("u", "v", "shared", jaccard)
+    alike = _count_shared(_candidates(sets, owners, threshold), sets).where(_is_enough(F.col("shared"), threshold))
+    pairs = stack(
+        alike.selectExpr("u", "v", "shared", "shared / (u_size + v_size - shared) AS jaccard"),
+        originals.where("copies > 1").selectExpr("owner AS u", "owner AS v", "size AS shared", "1D AS jaccard"),
+    )
+    return _with_all_copies(materialize(pairs), copies, owners.keys)
+
+
+def _with_all_copies(pairs: DataFrame, copies: DataFrame, owner_count: int) -> DataFrame:
+    """Turn each pair of originals into all pairs of their copies, tile by tile."""
+    side = settings.tile_side(pairs.sparkSession)
+    block = draw(F.ceil(F.col("copies") / side), _CHUNK_SEED, "owner")
+    blocks = copies.groupBy("original", block).agg(F.collect_list("owner"))
+    size = 2 * table_bytes(blocks, owner_count)
+    for end in "uv":
+        named = blocks.toDF(end, f"{end}_block", f"{end}_copy")
+        pairs = profiled_join(pairs, named, [end], size=size, spread=["u", "v"])
+    return (
+        spread_out(pairs, ["u", "v", "u_block", "v_block"], side * owner_count)
+        .withColumn("u_copy", F.explode("u_copy"))
+        .withColumn("v_copy", F.explode("v_copy"))
+        .where("u != v OR u_copy < v_copy")
+        .select(*ordered_ends("u_copy", "v_copy"), "shared", "jaccard")
+    )
 
 
 def _is_enough(shared: Column, threshold: Fraction) -> Column:

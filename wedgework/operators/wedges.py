@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.arithmetic import pair_count
+from wedgework.functions.arithmetic import narrowed, pair_count, wide_sum
 from wedgework.functions.text import comma_list
 from wedgework.operators.graph import Graph, SelfLoops, canonical_edges
 from wedgework.operators.triangles import count_stored_triangles, in_id_order, triangles
@@ -83,7 +83,7 @@ def as_results(counts: DataFrame, column: str) -> DataFrame:
 
 def sum_by_key(records: DataFrame) -> DataFrame:
     """The ``total`` of ``value`` for each ``key``. Tasks sum first, so a dominant key costs nothing extra."""
-    return records.groupBy("key").agg(F.sum("value").alias("total"))
+    return records.groupBy("key").agg(narrowed(wide_sum("value")).alias("total"))
 
 
 def labelled_total(pairs: DataFrame, src: str = "src", dst: str = "dst", self_loops: SelfLoops = "drop") -> DataFrame:

@@ -47,7 +47,7 @@ def build_side(table: DataFrame, size: int) -> DataFrame:
     return table.hint("shuffle_hash" if fits_tasks else "merge")
 
 
-def spread_out(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+def spread_out(rows: DataFrame, key: Sequence[Column | str], count: int) -> DataFrame:
     """Shuffle about ``count`` rows by ``key`` ahead of a step that multiplies them.
 
     Spark would size the partitions by their few bytes, and leave the real work to too few tasks.
@@ -160,6 +160,7 @@ def count_keys(rows: DataFrame, key: Sequence[str], name: str, *aggregates: Colu
     if largest > shard_rows:
         power_of_two = F.pow(F.lit(2), F.ceil(F.log2(F.col(name) / shard_rows))).cast("int")
         hot_keys = counts.rows.where(F.col(name) > shard_rows).select(power_of_two, F.xxhash64(*key))
+        # Each of these keys holds more than a fair share, which bounds their number.
         for shards, fingerprint in hot_keys.collect():
             hot.setdefault(shards, []).append(fingerprint)
     return counts.rows, KeyProfile(key_count, row_count, largest, hot)

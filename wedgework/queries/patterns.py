@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.functions.arithmetic import narrowed
 from wedgework.functions.text import comma_list
-from wedgework.operators import cliques, clustering, directed, layers, temporal
+from wedgework.operators import cliques, clustering, directed, layers, motifs, temporal
 from wedgework.operators.graph import Graph
 from wedgework.queries.inputs import (
     FOLLOW_TABLES,
@@ -187,7 +188,7 @@ SELECT a, b, c, span // 1000000 AS span_seconds FROM rings WHERE a < b AND a < c
 
 def four_clique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each account in a triangle, the groups of four it is in that all follow or are followed by each other."""
-    return cliques.four_cliques(follow_graph(spark, data_dir))
+    return motifs.four_cliques(follow_graph(spark, data_dir))
 
 
 FOUR_CLIQUE_COUNTS_SQL = f"""WITH {FOLLOW_TABLES},
@@ -201,7 +202,7 @@ FROM vertex_counts LEFT JOIN seats ON member = x WHERE triangles > 0 GROUP BY x,
 
 def four_vertex_motif_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of the friendship graph: exact counts of the six connected shapes on four vertices."""
-    return cliques.motif_census(friend_graph(spark, data_dir)).selectExpr("motif", "bigint(occurrences) AS occurrences")
+    return motifs.motif_census(friend_graph(spark, data_dir)).withColumn("occurrences", narrowed("occurrences"))
 
 
 FOUR_VERTEX_MOTIF_CENSUS_SQL = f"""WITH {FRIEND_TABLES},
@@ -226,3 +227,14 @@ def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
     """All groups of three or more mutual friends that no further friend could join."""
     found = cliques.find_maximal_cliques(friend_graph(spark, data_dir))
     return found.select(comma_list(F.col("members")).alias("members"), F.size("members").alias("clique_size"))
+
+
+MAXIMAL_CLIQUES_SQL = f"""WITH RECURSIVE {FRIEND_TABLES},
+lists AS (SELECT x, list(y) AS neighbors FROM arcs GROUP BY x),
+grown(ids, joiners) AS (
+    SELECT [x], neighbors FROM lists
+    UNION ALL
+    SELECT list_append(ids, x), list_intersect(joiners, neighbors)
+    FROM (SELECT ids, joiners, unnest(joiners) AS x FROM grown) JOIN lists USING (x) WHERE x > ids[-1])
+SELECT array_to_string(ids, ',') AS members, len(ids)::INT AS clique_size
+FROM grown WHERE len(ids) >= 3 AND len(joiners) = 0"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wedgework.functions.arithmetic import WIDE_INTEGER, narrowed, wide_sum
 from wedgework.operators.changes import MARKED, added_triangles, surroundings
 from wedgework.operators.estimates import is_sampled_edge
 from wedgework.operators.graph import canonical_edges, ordered_ends
@@ -47,8 +48,8 @@ class TriangleTotal(StreamJob):
     """Keeps the triangle total, adding for each batch only the triangles that its new edges complete.
 
     With ``keep_one_in`` above 1, only that share of the edges is held, picked by hash so that repeats
-    cannot bias it, and the total is scaled up to an estimate. After each batch the total is published as
-    ``result<TAB>n`` in a new folder under ``published``.
+    cannot bias it, and the total is scaled up to an estimate. A restart must use the same share. After each
+    batch the total is published as ``result<TAB>n`` in a new folder under ``published``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_one_in: int = 1):
@@ -87,14 +88,15 @@ class KeyTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.totals = KeyedTable(spark, f"{path}/totals", "key string, total long, source_lines long", ["key"])
+        schema = f"key string, total {WIDE_INTEGER}, source_lines long"
+        self.totals = KeyedTable(spark, f"{path}/totals", schema, ["key"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         records = classify_key_value_lines(source).where(is_loaded())
-        return records.groupBy("key").agg(F.sum("value").alias("total"), F.count("*").alias("source_lines"))
+        return records.groupBy("key").agg(wide_sum("value").alias("total"), F.count("*").alias("source_lines"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.totals.upsert(version, batch)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().withColumn("total", narrowed("total"))
