@@ -52,11 +52,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows of the SQL."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The frame has the columns, types and rows of the SQL. Returns the number of rows."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
     _assert_same(_tuples(actual), _tuples(expected))
+    return actual.num_rows
 
 
 def text_lines(folder: Path | str) -> list[str]:

@@ -150,6 +150,11 @@ def test_spectral_clusters_find_planted_groups(spark):
     assert_rows(members.select("members"), [(list(group),) for group in PLANTED])
 
 
+def test_spectral_clusters_of_fewer_vertices_than_clusters(spark):
+    found = spectral.spectral_clusters(graph_of(spark, combinations(range(3), 2)), clusters=8, sweeps=1)
+    assert_rows(found.where("cluster_id < 3").select("vertex", "triangles"), [(0, 1), (1, 1), (2, 1)])
+
+
 def test_embedding_spans_the_leading_eigenvectors(spark):
     graph = graph_of(spark, PLANTED_PAIRS)
     embedding = spectral.spectral_embedding(graph, edge_triangles(graph), 3)

@@ -8,14 +8,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import brute
 from tests.support.compare import assert_rows, rows
 from wedgework import Graph, count_triangles, settings, temporary_checkpoints
 from wedgework.operators.baskets import bundle_gaps, count_basket_triangles
+from wedgework.operators.changes import surroundings, toggled_triangles
 from wedgework.operators.similarity import similar_sets
 from wedgework.operators.suggestions import suggest_links
-from wedgework.plans.checkpoints import materialize, repeat, shared_folder
+from wedgework.operators.triangles import in_id_order
+from wedgework.plans.checkpoints import materialize, repeat, shared_folder, temporary_checkpoints
 from wedgework.plans.ranking import first_per_key, number_per_key, top_places
-from wedgework.plans.skew import build_side, count_keys
+from wedgework.plans.sizes import build_side
+from wedgework.plans.skew import count_keys
 from wedgework.plans.tiles import combinations
 
 ROWS = 30_000
@@ -105,6 +109,23 @@ def test_a_hub_with_billions_of_wedges(spark):
     assert_rows(count_triangles(Graph.from_pairs(wheel)), [(rim,)])
 
 
+def test_a_change_at_a_hub_leaves_its_other_edges_alone(unmerged):
+    fan = {edge for rim in range(1, 5000) for edge in ((0, rim), (rim, rim + 1))}
+    toggled = {(0, 7), (0, 5000), (0, 9999), (20, 22), (40, 8888), (41, 8888), (60, 61)}
+    around = surroundings(*(unmerged.createDataFrame(list(edges) * 2, "u long, v long") for edges in (fan, toggled)))
+    assert around.edge_count < 30
+    before, after = (brute.triangles(brute.adjacency(edges)) for edges in (fan, fan ^ toggled))
+    expected = [(*trio, 1 if trio in after else -1) for trio in before ^ after]
+    assert_rows(in_id_order(toggled_triangles(around)), expected)
+
+
+def test_long_texts_count_towards_the_broadcast_limit(spark, capsys):
+    graph = Graph.from_pairs(spark.range(200).selectExpr("id AS src", "id + 1 AS dst"))
+    for length, join in ((10, "BroadcastHashJoin"), (100_000, "ShuffledHashJoin")):
+        named = graph.with_vertex_values(spark.range(200).selectExpr("id AS vertex", f"repeat('x', {length}) AS name"))
+        assert join in plan_of(named.lookup_ends(named.edges, named.vertices), capsys)
+
+
 def test_a_basket_with_billions_of_pairs(spark):
     size = 100_000
     others = spark.createDataFrame([(1, 0), (1, -1), (2, 1), (2, -1)], "basket long, item long")

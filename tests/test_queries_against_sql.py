@@ -1,8 +1,10 @@
 """Every query that has SQL returns what the SQL does: on real, on odd and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.compare import assert_matches_sql
 from wedgework.queries import cohesion, counting, groups, links, patterns, upkeep, uploads
 
 SQL_BY_QUERY = {
@@ -67,19 +69,24 @@ SQL_BY_QUERY = {
     groups.triangle_label_communities: groups.TRIANGLE_LABEL_COMMUNITIES_SQL,
 }
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"), [pytest.param(query, sql, id=query.__name__) for query, sql in SQL_BY_QUERY.items()]
-)
+# The session and the data folder of each case.
+CASES = {"small": ("spark", "small_dir"), "odd_and_salted": ("strained", "odd_dir"), "empty": ("spark", "empty_dir")}
 
 
-def test_on_the_small_tables(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), sql, small_dir)
+@pytest.fixture(scope="module", params=CASES)
+def checks(request):
+    """Run the selected queries side by side, since one at a time would leave most cores idle."""
+    spark, data_dir = map(request.getfixturevalue, CASES[request.param])
 
+    def check(query):
+        row_count = assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
+        assert row_count or request.param == "empty"
 
-def test_on_odd_rows_with_salting_and_tiles(strained, odd_dir, query, sql):
-    assert run_sql(sql, odd_dir).num_rows
-    assert_matches_sql(query(strained, odd_dir), sql, odd_dir)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.path == request.path}
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(check, query) for query in selected}
 
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(checks, query):
+    checks[query].result()

@@ -27,7 +27,7 @@ def test_a_table_is_written_only_once(spark, tmp_path):
 
 
 def test_a_version_is_appended_only_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "with space"), SCHEMA)
+    table = AppendTable(spark, str(tmp_path / "not a glob [1] {x}*"), SCHEMA)
     assert_rows(table.read(), [])
     for version, value in ((1, 10), (2, 20), (2, 99), (1, 99)):
         table.append(version, frame(spark, (version, value)))

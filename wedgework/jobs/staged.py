@@ -12,7 +12,7 @@ from wedgework.operators.graph import canonical_edges
 from wedgework.operators.wedges import as_results, close_wedges, edge_wedge_records, sum_by_key
 from wedgework.plans.checkpoints import materialize, temporary_checkpoints
 from wedgework.plans.totals import stack
-from wedgework.sources.files import attempt_folder, exists, finished_attempts, require_absent
+from wedgework.sources.files import attempt_folder, exists, finished_attempts, read_folders, require_absent
 from wedgework.sources.text import read_edge_list, write_key_values
 
 STAGE_SCHEMAS = {
@@ -52,7 +52,7 @@ class StagedRun:
         folder = self._folder(stage)
         if not folder:
             raise FileNotFoundError(f"Stage {stage} of {self.source} has not finished in {self.work}")
-        return self.spark.read.schema(STAGE_SCHEMAS[stage]).parquet(folder)
+        return read_folders(self.spark, STAGE_SCHEMAS[stage], folder)
 
     def report(self) -> DataFrame:
         """For each ``stage`` of a finished run, its ``stored_rows`` and the ``wedges`` they stand for."""

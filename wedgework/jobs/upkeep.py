@@ -127,7 +127,7 @@ def purge_vertices(table: KeyedTable, ids: DataFrame) -> DataFrame:
     The table is written anew, so that its current files hold no trace of them. If none of the ids has an
     edge, nothing is written.
     """
-    graph = Graph.over(materialize(table.read()))
+    graph = Graph.over(table.read())
     vertices = graph.vertices.select("vertex")
     present, count = materialize_counted(vertices.join(ids.toDF("vertex"), "vertex", "left_semi"))
     if count:

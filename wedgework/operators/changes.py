@@ -2,37 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wedgework import settings
 from wedgework.functions.arithmetic import one_if
-from wedgework.operators.graph import Graph, ordered_ends
+from wedgework.operators.graph import Graph, both_directions, ordered_ends
 from wedgework.operators.triangles import corners, triangles
 from wedgework.plans.checkpoints import materialize_counted
-from wedgework.plans.skew import profiled_join, table_bytes
+from wedgework.plans.sizes import table_bytes
+from wedgework.plans.skew import count_keys, profiled_join
 from wedgework.plans.totals import add_sums, stack
 
 STORED = 0b01
 MARKED = 0b10
+# Beyond this many stored arcs per marked pair, hubs dominate, and trimming them repays its extra scans.
+ARCS_PER_MARKED_PAIR = 64
 
 
-def surroundings(edges: DataFrame, marked: DataFrame, scope: Sequence[str] = ()) -> Graph:
-    """The ``marked`` pairs and the stored ``edges`` that touch them, each with ``flags`` for its origin.
+def surroundings(edges: DataFrame, marked: DataFrame) -> Graph:
+    """The ``marked`` pairs and the stored ``edges`` around them, each with ``flags`` for its origin.
 
     Both are ``(u, v)`` with ``u < v``, and may repeat. Every triangle on a marked pair lies in this graph.
-    The stored edges are only scanned, not shuffled, while the marked vertices can be broadcast.
+    The stored edges are only scanned, not shuffled, while the vertices looked for can be broadcast.
     """
-    marked, count = materialize_counted(marked.select(*scope, "u", "v", F.lit(MARKED).alias("flags")))
-    touched = marked.select(*scope, F.explode(F.array("u", "v"))).distinct()
-    size = table_bytes(touched, 2 * count)
-    stored = edges.select(*scope, "u", "v", F.lit(STORED).alias("flags"))
-    near = (
-        profiled_join(stored, touched.toDF(*scope, end), [*scope, end], size=size, spread=["u", "v"], how="left_semi")
-        for end in "uv"
-    )
-    return Graph.from_pairs(stack(marked, *near), "u", "v", scope=scope, values=[F.bit_or("flags").alias("flags")])
+    marked, count = materialize_counted(marked.select("u", "v", F.lit(MARKED).alias("flags")).distinct())
+    near = _arcs_at(both_directions(edges.select("u", "v")), _ends(marked), at_most=2 * count)
+    if near.count() > max(ARCS_PER_MARKED_PAIR * count, settings.hot_key_rows(edges.sparkSession)):
+        near = _without_idle_hub_arcs(near, marked, count)
+    stored = near.select(*ordered_ends("vertex", "neighbor"), F.lit(STORED).alias("flags"))
+    return Graph.from_pairs(stack(marked, stored), "u", "v", values=[F.bit_or("flags").alias("flags")])
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("u", "v"))).distinct()
+
+
+def _arcs_at(arcs: DataFrame, vertices: DataFrame, at_most: int, end: str = "vertex") -> DataFrame:
+    size = table_bytes(vertices, at_most)
+    return profiled_join(arcs, vertices.toDF(end), [end], size=size, spread=["vertex", "neighbor"], how="left_semi")
+
+
+def _without_idle_hub_arcs(near: DataFrame, marked: DataFrame, count: int) -> DataFrame:
+    """Keep the arcs to possible third corners: marked vertices, and neighbours of a pair's end of lower degree.
+
+    Otherwise a single new follower of a hub would pull all the hub's edges into the batch.
+    """
+    degrees, profile = count_keys(near, ["vertex"], "degree")
+    pairs, size = marked, table_bytes(degrees, profile.keys)
+    for end in "uv":
+        named = degrees.toDF(end, f"{end}_degree")
+        pairs = profiled_join(pairs, named, [end], size=size, spread=["u", "v"], how="left")
+    lesser_ends = pairs.fillna(0).selectExpr("IF(u_degree <= v_degree, u, v)").distinct()
+    spokes = _arcs_at(near, lesser_ends, at_most=count).toDF("u", "v")
+    region, region_count = materialize_counted(_ends(stack(spokes, marked)))
+    return _arcs_at(near, region, at_most=region_count, end="neighbor")
 
 
 def is_stored(flags: str) -> Column:
@@ -46,13 +72,13 @@ def _on_all_sides(condition: Callable[[str], Column]) -> Column:
 
 def added_triangles(around: Graph) -> DataFrame:
     """The triangles that appear when the marked pairs are added to the stored graph."""
-    return triangles(around, "flags").where(~_on_all_sides(is_stored)).select(around.key("a", "b", "c"))
+    return triangles(around, "flags").where(~_on_all_sides(is_stored)).select("a", "b", "c")
 
 
 def toggled_triangles(around: Graph) -> DataFrame:
     """The triangles that appear (``change`` 1) or vanish (-1) when each marked pair is switched on or off."""
     change = one_if(_on_all_sides(lambda side: F.col(side) != STORED | MARKED)) - one_if(_on_all_sides(is_stored))
-    return triangles(around, "flags").select(*around.key("a", "b", "c"), change.alias("change")).where("change != 0")
+    return triangles(around, "flags").select("a", "b", "c", change.alias("change")).where("change != 0")
 
 
 def common_neighbors(edges: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from wedgework.functions.arithmetic import quotient
 from wedgework.operators.graph import Graph, both_directions, canonical_edges
 from wedgework.operators.triangles import vertex_triangles
 from wedgework.plans.checkpoints import CheckpointSeries, materialize
-from wedgework.plans.skew import KeyProfile, count_keys, profiled_join, table_bytes
+from wedgework.plans.sizes import table_bytes
+from wedgework.plans.skew import KeyProfile, count_keys, profiled_join
 
 # Keeping one random order for a few passes lets its first vertices absorb whole regions.
 PASSES_PER_ORDER = 3

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import materialize
-from wedgework.plans.skew import KeyProfile, count_keys, salted_join, shard_of, spread_out, table_bytes
+from wedgework.plans.sizes import materialize_sized, table_bytes
+from wedgework.plans.skew import KeyProfile, count_keys, salted_join, shard_of, spread_out
 from wedgework.plans.totals import each_of
 
 SelfLoops = Literal["drop", "keep"]
@@ -61,13 +62,15 @@ class Graph:
 
     ``edges`` has one row ``(u, v, ...)`` per edge with ``u < v``, and ``vertices`` one row
     ``(vertex, degree, ...)`` per id with an edge. ``profile`` knows the hubs, so every join made
-    through this class is salted where it has to be.
+    through this class is salted where it has to be. ``value_bytes`` is the size of any text or arrays
+    among the vertices' values.
     """
 
     edges: DataFrame
     vertices: DataFrame
     profile: KeyProfile
     scope: tuple[str, ...] = ()
+    value_bytes: int = 0
 
     @classmethod
     def from_pairs(
@@ -114,7 +117,8 @@ class Graph:
 
     def with_vertex_values(self, values: DataFrame) -> Graph:
         """Add the columns of a table with at most one row per ``vertex``; null where it has none."""
-        return replace(self, vertices=materialize(self.vertices.join(values, self.key("vertex"), "left")))
+        vertices, size = materialize_sized(self.vertices.join(values, self.key("vertex"), "left"))
+        return replace(self, vertices=vertices, value_bytes=size - table_bytes(vertices, self.vertex_count))
 
     def with_edge_ids(self) -> Graph:
         """Give each edge a unique non-negative ``edge_id``. Ids are stored, but differ between runs."""
@@ -132,11 +136,16 @@ class Graph:
     ) -> DataFrame:
         """Join rows, by their column ``at``, to a table with at most one row per ``vertex``."""
         renamed = table.withColumnRenamed("vertex", at)
+        size = self._bytes_of(table) if size is None else size
         return self.profile.lookup(rows, renamed, self.key(at), spread=spread, how=how, size=size)
 
     def lookup_ends(self, pairs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Look up both ends of pairs ``(u, v)``; a column ``x`` of the table arrives as ``u_x`` and ``v_x``."""
-        return self.profile.lookup_each(pairs, table, self.key("vertex"), ["u", "v"], how=how)
+        size = self._bytes_of(table)
+        return self.profile.lookup_each(pairs, table, self.key("vertex"), ["u", "v"], how=how, size=size)
+
+    def _bytes_of(self, table: DataFrame) -> int:
+        return table_bytes(table, self.vertex_count) + self.value_bytes
 
     def with_end_degrees(self, pairs: DataFrame) -> DataFrame:
         """Add ``u_degree`` and ``v_degree`` to pairs of vertices."""

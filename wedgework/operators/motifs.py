@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import WIDE_INTEGER, pair_count, ratio_or_zero
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import closing_vertices, edges_with_lists, later_neighbors, lists_bytes, side_counts
+from wedgework.operators.triangles import closing_vertices, edges_with_lists, later_neighbors, side_counts
+from wedgework.plans.sizes import SizedTable
 from wedgework.plans.skew import profiled_join
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
@@ -22,13 +23,13 @@ COPIES_WITHIN = {
 }
 
 
-def _triangles_with_fourths(graph: Graph, lists: DataFrame) -> DataFrame:
+def _triangles_with_fourths(graph: Graph, lists: SizedTable) -> DataFrame:
     """Each triangle ``a, b, c`` in degree order, with the later vertices linked to all three."""
     fans = edges_with_lists(graph, lists).select(*graph.key("a", "b"), closing_vertices().alias("candidates"))
     # An inner explode would make Spark repeat the intersection in a filter of its own.
     found = fans.withColumn("c", F.explode_outer("candidates")).where(F.isnotnull("c"))
-    of_c, size = lists.withColumnRenamed("vertex", "c"), lists_bytes(graph, lists)
-    extended = profiled_join(found, of_c, graph.key("c"), size=size, spread=["a", "b"], how="left")
+    of_c = lists.rows.withColumnRenamed("vertex", "c")
+    extended = profiled_join(found, of_c, graph.key("c"), size=lists.size, spread=["a", "b"], how="left")
     return extended.select(*graph.key("a", "b", "c"), F.coalesce(closing_vertices(), F.array()).alias("fourths"))
 
 
@@ -44,7 +45,7 @@ def four_cliques(graph: Graph) -> DataFrame:
     return counted.where("triangles > 0").withColumn("clique_closure", closure)
 
 
-def _four_cycles(graph: Graph, ranked_lists: DataFrame) -> DataFrame:
+def _four_cycles(graph: Graph, ranked_lists: SizedTable) -> DataFrame:
     """Counts that sum to the number of four-cycles, each found from its last vertex in degree order.
 
     Only paths that end in a vertex later than their other two are formed, so the work per edge is the
@@ -52,7 +53,7 @@ def _four_cycles(graph: Graph, ranked_lists: DataFrame) -> DataFrame:
     """
     arcs = graph.lookup(graph.arcs(), graph.vertices, "vertex", spread=["neighbor"])
     return (
-        graph.lookup(arcs, ranked_lists, "neighbor", spread=["vertex"], size=lists_bytes(graph, ranked_lists))
+        graph.lookup(arcs, ranked_lists.rows, "neighbor", spread=["vertex"], size=ranked_lists.size)
         .selectExpr(*graph.key("vertex", "degree"), "vertex_values", "posexplode(later) AS (position, last)")
         .where("IF(degree = vertex_values[position], vertex < last, degree < vertex_values[position])")
         .groupBy(*graph.key("vertex", "last"))
@@ -68,7 +69,7 @@ def motif_census(graph: Graph) -> DataFrame:
     Counts are wide integers: a hub with four million neighbours centres more stars than 64 bits can hold.
     """
     ranked_lists = later_neighbors(graph, vertex_value="degree")
-    lists = ranked_lists.select(*graph.key("vertex", "later"))
+    lists = SizedTable(ranked_lists.rows.select(*graph.key("vertex", "later")), ranked_lists.size)
     found = edges_with_lists(graph, lists).select(*graph.key("a", "b"), F.explode(closing_vertices()).alias("c"))
     edges = graph.with_end_degrees(add_sums(graph.edges, graph.key("u", "v"), side_counts(found, *graph.scope)))
 

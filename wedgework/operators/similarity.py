@@ -13,18 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.arithmetic import draw, total
+from wedgework.functions.arithmetic import draw
 from wedgework.operators.graph import ordered_ends
-from wedgework.plans.checkpoints import Checkpoint, materialize
-from wedgework.plans.skew import (
-    WORD_BYTES,
-    KeyProfile,
-    count_keys,
-    profiled_join,
-    spread_out,
-    table_bytes,
-    with_key_totals,
-)
+from wedgework.plans.checkpoints import materialize
+from wedgework.plans.sizes import materialize_sized, table_bytes
+from wedgework.plans.skew import KeyProfile, count_keys, profiled_join, spread_out, with_key_totals
 from wedgework.plans.tiles import combinations
 from wedgework.plans.totals import stack
 
@@ -40,7 +33,8 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_jaccard: float =
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
     if not 0 < threshold <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    distinct = materialize(rows.select(F.col(owner).alias("owner"), F.col(member).alias("member")).dropna().distinct())
+    ids = rows.select(F.col(owner).cast("long").alias("owner"), F.col(member).cast("long").alias("member"))
+    distinct = materialize(ids.dropna().distinct())
     fingerprint = (F.expr(formula).alias(name) for name, formula in _FINGERPRINT.items())
     sizes, owners = count_keys(distinct, ["owner"], "size", *fingerprint)
     eligible, first_owner = sizes.where(F.col("size") >= min_size), F.min("owner").alias("original")
@@ -113,18 +107,15 @@ def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def chunk_count(size: Column | str) -> Column:
         return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(size, F.lit(CHUNK_MEMBERS)) / CHUNK_MEMBERS))).cast("long")
 
-    chunks = Checkpoint(
+    chunks, size = materialize_sized(
         sets.where("popularity > 1")
         .groupBy("owner", draw(chunk_count("size"), _CHUNK_SEED, "member").alias("chunk"))
-        .agg(F.collect_list("member").alias("members")),
-        rows=F.count("*"),
-        members=total(F.size("members")),
+        .agg(F.collect_list("member").alias("members"))
     )
-    size = table_bytes(chunks.rows, 2 * chunks.metrics["rows"]) + WORD_BYTES * chunks.metrics["members"]
     pairs = pairs.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count(F.greatest("u_size", "v_size")) - 1)))
     for end in "uv":
         key = [end, f"{end}_chunk"]
         pairs = pairs.withColumn(key[1], F.col("chunk") % chunk_count(f"{end}_size"))
-        pairs = profiled_join(pairs, chunks.rows.toDF(*key, f"{end}_members"), key, size=size, spread=["u", "v"])
+        pairs = profiled_join(pairs, chunks.toDF(*key, f"{end}_members"), key, size=size, spread=["u", "v"])
     shared = F.sum(F.size(F.array_intersect("u_members", "v_members")))
     return pairs.groupBy("u", "v", "u_size", "v_size").agg(shared.alias("shared"))

@@ -19,7 +19,8 @@ from wedgework.operators.graph import Graph, both_directions, ordered_ends
 from wedgework.plans.checkpoints import materialize, materialize_counted
 from wedgework.plans.giants import Giants, by_mask
 from wedgework.plans.ranking import top_places
-from wedgework.plans.skew import build_side, profiled_join, salted_join, table_bytes
+from wedgework.plans.sizes import build_side, table_bytes
+from wedgework.plans.skew import profiled_join, salted_join
 from wedgework.plans.tiles import combinations
 from wedgework.plans.totals import each_of, stack, sum_columns
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from wedgework.functions.arithmetic import total
 from wedgework.operators.graph import Graph, SelfLoops, canonical_edges, keeps_loops, ordered_ends
 from wedgework.plans.checkpoints import materialize
-from wedgework.plans.skew import WORD_BYTES, KeyProfile, count_keys, spread_out
+from wedgework.plans.sizes import SizedTable, materialize_sized
+from wedgework.plans.skew import KeyProfile, count_keys, spread_out
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
 CORNERS = ("a", "b", "c")
@@ -23,7 +24,7 @@ SIDES = ("ab", "ac", "bc")
 _TURN = {"a": "b", "b": "c", "c": "a", "ab": "bc", "bc": "ac", "ac": "ab"}
 
 
-def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: str | None = None) -> DataFrame:
+def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: str | None = None) -> SizedTable:
     """Store each ``vertex``'s ``later`` neighbours in degree order; a vertex with none has no row.
 
     ``edge_value`` adds the parallel array ``edge_values``. ``vertex_value`` adds the parallel array
@@ -45,7 +46,7 @@ def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: s
         arrays["vertex_values"] = either("v_value", "u_value")
     entry = F.struct(F.greatest("u_degree", "v_degree"), *(value.alias(name) for name, value in arrays.items()))
     entries = edges.select(*graph.scope, *(value.alias(name) for name, value in owner.items()), entry.alias("entry"))
-    return materialize(
+    return materialize_sized(
         spread_out(entries, graph.key("vertex"), graph.edge_count)
         .groupBy(*graph.key(*owner))
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
@@ -53,14 +54,7 @@ def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: s
     )
 
 
-def lists_bytes(graph: Graph, lists: DataFrame) -> int:
-    """The size in memory of a graph's ``later_neighbors``: one entry per edge in each array."""
-    arrays = [field.dataType.elementType for field in lists.schema if field.dataType.typeName() == "array"]
-    entry_words = sum(1 if element.typeName() not in ("string", "array", "struct") else 4 for element in arrays)
-    return WORD_BYTES * (graph.edge_count * entry_words + graph.vertex_count * (len(lists.columns) + 2 * len(arrays)))
-
-
-def edges_with_lists(graph: Graph, lists: DataFrame) -> DataFrame:
+def edges_with_lists(graph: Graph, lists: SizedTable) -> DataFrame:
     """One row per edge ``a, b`` in degree order that can start a triangle.
 
     ``candidates`` are the neighbours of ``a`` after ``b``, and the columns of ``lists`` are those of ``b``.
@@ -71,16 +65,16 @@ def edges_with_lists(graph: Graph, lists: DataFrame) -> DataFrame:
         return F.slice(array, position + 2, F.size(array))
 
     columns = {"a": F.col("vertex"), "b": F.col("b"), "candidates": after_b("later")}
-    if "edge_values" in lists.columns:
+    if "edge_values" in lists.rows.columns:
         columns |= {"ab": F.get("edge_values", position), "candidate_values": after_b("edge_values")}
-    if "own_value" in lists.columns:
+    if "own_value" in lists.rows.columns:
         columns["a_value"] = F.col("own_value")
     starts = (
-        lists.select("*", F.posexplode("later").alias("position", "b"))
+        lists.rows.select("*", F.posexplode("later").alias("position", "b"))
         .where(position + 1 < F.size("later"))
         .select(*graph.scope, *(value.alias(name) for name, value in columns.items()))
     )
-    return graph.lookup(starts, lists, "b", spread=["a"], size=lists_bytes(graph, lists))
+    return graph.lookup(starts, lists.rows, "b", spread=["a"], size=lists.size)
 
 
 def closing_vertices() -> Column:

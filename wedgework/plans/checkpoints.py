@@ -16,10 +16,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.settings import CHECKPOINT_DIR
-from wedgework.sources.files import PrivateFolder
+from wedgework.sources.files import PrivateFolder, read_folders
 
-# Vertex ids have too many distinct values for a dictionary, and nothing looks for a success file.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {
+    # Vertex ids have too many distinct values for a dictionary.
+    "parquet.enable.dictionary": "false",
+    # Small row groups let a later scan be split finely.
+    "parquet.block.size": str(32 << 20),
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _block_folder: ContextVar[PrivateFolder | None] = ContextVar("block_folder", default=None)
 
@@ -80,7 +85,7 @@ class Checkpoint:
 
     def read_in(self, spark: SparkSession) -> DataFrame:
         """The stored rows as a DataFrame of this session."""
-        return spark.read.schema(self._schema).parquet(self._folder.path)
+        return read_folders(spark, self._schema, self._folder.path)
 
     def discard(self) -> None:
         """Remove the table once no plan will read it again."""
@@ -112,7 +117,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint.rows, checkpoint.metrics["count"]
 
 
-def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, cut_every: int = 10) -> DataFrame:
+def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int, cut_every: int = 4) -> DataFrame:
     """Apply ``step`` a fixed number of times, keeping only the newest checkpoint.
 
     ``step`` should read its argument once, so that plans grow linearly between the cuts.

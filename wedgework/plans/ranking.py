@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import quotient
-from wedgework.plans.skew import KeyProfile, build_side, shard_of, table_bytes
+from wedgework.plans.sizes import build_side, table_bytes
+from wedgework.plans.skew import KeyProfile, shard_of
 
 SHARDS_PER_MERGE = 32
 

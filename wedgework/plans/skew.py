@@ -16,37 +16,14 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.arithmetic import draw, total
 from wedgework.plans.checkpoints import Checkpoint
+from wedgework.plans.sizes import build_side, fits_broadcast, table_bytes
 
 # A key is hot above a quarter of an average partition, so at most this many per partition are hot.
 HOT_KEYS_PER_PARTITION = 4
-# A hash join cannot spill, so it is asked for only up to this many bytes per task.
-HASH_TABLE_BYTES = 64 << 20
 ROWS_WORTH_A_TASK = 15_000
-WORD_BYTES = 8
 _SHARD_SEED = 11
 
 
-def table_bytes(table: DataFrame, rows: int) -> int:
-    """The size in memory of ``rows`` rows of a table with fixed-width columns."""
-    return rows * WORD_BYTES * (len(table.columns) + 1)
-
-
-def fits_broadcast(table: DataFrame, size: int) -> bool:
-    """Whether a table of ``size`` bytes is within the session's broadcast limit."""
-    return size <= settings.broadcast_bytes(table.sparkSession)
-
-
-def build_side(table: DataFrame, size: int) -> DataFrame:
-    """Hint the join that suits a table of ``size`` bytes: broadcast, hash, or else sort-merge.
-
-    Left alone, Spark may broadcast the other side, since its estimates ignore what ``explode`` adds.
-    """
-    if fits_broadcast(table, size):
-        return F.broadcast(table)
-    fits_tasks = size <= HASH_TABLE_BYTES * settings.shuffle_partitions(table.sparkSession)
-    return table.hint("shuffle_hash" if fits_tasks else "merge")
-
-
 def spread_out(rows: DataFrame, key: Sequence[Column | str], count: int) -> DataFrame:
     """Shuffle about ``count`` rows by ``key`` ahead of a step that multiplies them.
 

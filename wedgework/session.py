@@ -11,8 +11,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative jobs cycle through more generated classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These let the passes of an iterative job reuse each other's generated and compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

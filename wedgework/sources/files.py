@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _FINISHED_MARK = "_FINISHED"
 
@@ -35,6 +37,16 @@ class PrivateFolder:
         file_system.deleteOnExit(location)
 
 
+def _literal(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_folders(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read Parquet folders by their exact paths, which Spark would otherwise take as globs."""
+    return spark.read.schema(schema).parquet(*map(_literal, paths))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)
@@ -82,6 +94,6 @@ def attempt_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str
 
 def finished_attempts(spark: SparkSession, parent: str) -> dict[str, str]:
     """The finished attempt folders under ``parent``, by label."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{_FINISHED_MARK}")
+    file_system, pattern = _locate(spark, f"{_literal(parent)}/*/{_FINISHED_MARK}")
     folders = sorted(mark.getPath().getParent().toString() for mark in file_system.globStatus(pattern) or ())
     return {folder.rpartition("/")[2].rpartition("-")[0]: folder for folder in folders}

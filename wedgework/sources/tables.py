@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wedgework.sources.files import attempt_folder, finished_attempts, published_folder
+from wedgework.sources.files import attempt_folder, finished_attempts, published_folder, read_folders
 
 _WHOLE = "whole"
 _CHANGES = "changes"
@@ -19,7 +19,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, all or nothing, and return its rows as read from there."""
     with published_folder(rows.sparkSession, path) as draft:
         rows.write.parquet(draft)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_folders(rows.sparkSession, rows.schema, path)
 
 
 class _Segment(NamedTuple):
@@ -57,7 +57,7 @@ class _VersionedTable:
         if not segments:
             # The limit tells the optimizer that there are no rows, so it drops the joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(segment.path for segment in segments))
+        return read_folders(self.spark, schema, *(segment.path for segment in segments))
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self._fields]

@@ -10,7 +10,8 @@ from wedgework.operators.changes import common_neighbors
 from wedgework.operators.events import FOLLOW, PAIR, is_proper_pair
 from wedgework.operators.graph import ordered_ends
 from wedgework.plans.checkpoints import materialize_counted
-from wedgework.plans.skew import profiled_join, table_bytes
+from wedgework.plans.sizes import table_bytes
+from wedgework.plans.skew import profiled_join
 from wedgework.sources.tables import AppendTable
 from wedgework.streaming.base import StreamJob
 
