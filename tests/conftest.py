@@ -11,6 +11,7 @@ from wedgework import build_session, settings
 # What a cluster would do to large data, forced onto small data, in a session with unusual defaults.
 STRAIN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    settings.CHUNK_ROWS: "120",
     settings.HOT_KEY_ROWS: "3",
     settings.TILE_ROWS: "27",
     "spark.sql.ansi.enabled": "false",
@@ -28,7 +29,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that broadcasts nothing, and salts and tiles even small groups."""
+    """A session that broadcasts nothing, and salts, tiles and chunks even small groups."""
     session = spark.newSession()
     for name, value in STRAIN.items():
         session.conf.set(name, value)

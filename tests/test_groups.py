@@ -12,7 +12,7 @@ from wedgework import Graph
 from wedgework.operators.cliques import find_maximal_cliques
 from wedgework.operators.components import connected_components
 from wedgework.operators.partition import cohesive_partition
-from wedgework.operators.peeling import densest_group, k_truss
+from wedgework.operators.peeling import core_decomposition, densest_group, k_truss, truss_numbers
 from wedgework.queries import groups, patterns
 
 
@@ -131,6 +131,22 @@ def test_components_of_long_paths(spark):
         assert label in path
 
 
+def test_components_of_a_path_scattered_over_many_chunks(strained):
+    steps = random.Random(6).sample(list(pairwise(range(3000))), 2999)
+    labels = dict(rows(connected_components(strained.createDataFrame([*steps, (-1, -2)], "u long, v long"))))
+    assert sorted(Counter(labels.values()).values()) == [2, 3000]
+    assert labels[-1] == labels[-2] < 0
+
+
+def test_cascades_thousands_of_steps_long(spark):
+    clique, tail = range(-4, 1), range(5000)
+    found = core_decomposition(graph_of(spark, [*combinations(clique, 2), *pairwise(tail)]))
+    assert_rows(found.groupBy("core_number").count(), [(1, len(tail) - 1), (4, len(clique))])
+    # The faces of a tube each share all their sides, except at its two open ends.
+    tube = [(step, step + gap) for step in range(3000) for gap in (1, 5, 6)]
+    assert_rows(truss_numbers(graph_of(spark, tube)).agg({"trussness": "max"}), [(3,)])
+
+
 def test_a_truss_unravels_from_one_weak_edge(spark):
     ladder = [(step, step + gap) for step in range(8) for gap in (1, 2)]
     graph = graph_of(spark, [*ladder, *combinations(range(100, 104), 2)])

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and behave alike with ANSI mode on or off."""
+"""Column expressions, which behave alike with ANSI mode on or off, and the NumPy steps that tasks take."""

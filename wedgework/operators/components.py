@@ -1,61 +1,51 @@
-"""Connected components by randomised contraction (after Bögeholz, Brand and Todor 2020).
+"""Connected components by randomised contraction.
 
-Each pass merges nearby vertices and rewrites the edges between the merged groups. The vertices shrink
-by a constant factor in expectation, so even a long path takes only logarithmically many passes, each
-on a smaller graph than the last.
+Every task merges the linked vertices of its own edges into groups. A vertex that lands in several groups
+links these, and the next pass works on those links alone. Groups are named after their first vertex in a
+random order, so nearby groups often agree on a name and merge at once: even a long path shrinks by a
+constant factor per pass (after Bögeholz, Brand and Todor 2020).
+
+Hubs need no salting, because a vertex leaves each chunk of edges as a single row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import quotient
-from wedgework.operators.graph import Graph, both_directions, canonical_edges
+from wedgework.functions.arrays import group_linked
+from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import vertex_triangles
-from wedgework.plans.checkpoints import CheckpointSeries, materialize
-from wedgework.plans.sizes import table_bytes
-from wedgework.plans.skew import KeyProfile, count_keys, profiled_join
-
-# Keeping one random order for a few passes lets its first vertices absorb whole regions.
-PASSES_PER_ORDER = 3
+from wedgework.plans.checkpoints import Checkpoint
+from wedgework.plans.chunks import map_chunks
+from wedgework.plans.sizes import SizedTable, table_bytes
+from wedgework.plans.skew import profiled_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(vertex, component)`` for every end of the stored edges ``(u, v)``.
+    """``(vertex, component)`` for every end of the edges ``(u, v)``, which are read once and may repeat.
 
-    A component is labelled with the id of one of its vertices, not necessarily the least.
+    A component is labelled with the id of one of its vertices, not necessarily the least, nor the same on
+    every run. The more a component's edges lie together, the fewer passes it takes.
     """
-    passes, series = [], CheckpointSeries()
+    passes = []
     while True:
-        groups, profile = _merge_nearby(edges, seed=len(passes) // PASSES_PER_ORDER)
-        passes.append((groups, table_bytes(groups, profile.keys)))
-        grouped = profile.lookup_each(edges, groups, ["vertex"], ["u", "v"])
-        contracted = series.advance(canonical_edges(grouped, "u_group", "v_group"), edges=F.count("*"))
-        if not contracted.metrics["edges"]:
+        merged = map_chunks(edges.select("u", "v"), group_linked, ["vertex", "group"], seed=len(passes))
+        stored = Checkpoint(
+            merged.groupBy("vertex").agg(F.sort_array(F.collect_set("group")).alias("groups")),
+            vertices=F.count("*"),
+            torn=F.count_if(F.size("groups") > 1),
+        )
+        groups = stored.rows.selectExpr("vertex", "groups[0] AS group")
+        passes.append(SizedTable(groups, table_bytes(groups, stored.metrics["vertices"])))
+        if not stored.metrics["torn"]:
             return _unfold(passes)
-        edges = contracted.rows
-
-
-def _merge_nearby(edges: DataFrame, seed: int) -> tuple[DataFrame, KeyProfile]:
-    """Assign each ``vertex`` to the ``group`` of a vertex at most two edges away.
-
-    In a random order, every vertex points to its first neighbour, and joins the first of that neighbour
-    and the one it points to. The second hop folds a whole star in a single pass.
-    """
-
-    def ticket(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
-
-    first_neighbor = F.min_by("neighbor", ticket("neighbor")).alias("first")
-    pointers, profile = count_keys(both_directions(edges.select("u", "v")), ["vertex"], "degree", first_neighbor)
-    pointers = pointers.select("vertex", "first")
-    hops = profile.lookup(pointers, pointers.toDF("first", "second"), ["first"], spread=["vertex"])
-    group = F.when(ticket("first") < ticket("second"), F.col("first")).otherwise(F.col("second"))
-    return materialize(hops.select("vertex", group.alias("group"))), profile
+        torn = stored.rows.where("size(groups) > 1").select("groups").distinct()
+        edges = torn.selectExpr("groups[0] AS u", "explode(slice(groups, 2, size(groups))) AS v")
 
 
-def _unfold(passes: list[tuple[DataFrame, int]]) -> DataFrame:
+def _unfold(passes: list[SizedTable]) -> DataFrame:
     """Carry the final labels back through the passes, from the smallest table to the largest."""
     labels, size = passes[-1]
     for groups, groups_size in reversed(passes[:-1]):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wedgework.functions.arithmetic import one_if, ratio
 from wedgework.operators.components import connected_components
 from wedgework.operators.graph import Graph, both_directions, ordered_ends
-from wedgework.operators.triangles import corner_counts, corners, triangles, vertex_triangles
+from wedgework.operators.triangles import corner_counts, corners, count_corners, triangles, vertex_triangles
 from wedgework.plans.checkpoints import Checkpoint, materialize
 from wedgework.plans.totals import add_sums, each_of
 
@@ -82,22 +82,23 @@ def social_circles(graph: Graph) -> DataFrame:
     """The connected components among each vertex's neighbours: how many, how many of one, and the largest.
 
     Every end of an edge is a node, and a triangle links the two ends that meet at each corner. One run
-    of connected components over these nodes splits all neighbourhoods, including those of hubs.
+    of connected components over these nodes splits all neighbourhoods. A vertex's links are brought together
+    first, so only the hubs, whose links are spread over many tasks, need more than one pass.
     """
     numbered = graph.with_edge_ids()
+    found = materialize(triangles(numbered, "edge_id"))
+    _, by_corner = count_corners(found)
 
     def end_id(edge_id: str, near: str, far: str) -> Column:
         return 2 * F.col(edge_id) + one_if(F.col(near) > F.col(far))
 
-    links = corners(triangles(numbered, "edge_id")).select(
-        *ordered_ends(end_id("ab", "a", "b"), end_id("ac", "a", "c"))
-    )
+    links = corners(found).select("a", end_id("ab", "a", "b").alias("u"), end_id("ac", "a", "c").alias("v"))
     ends = each_of(
         {"ego": "u", "vertex": end_id("edge_id", "u", "v")}, {"ego": "v", "vertex": end_id("edge_id", "v", "u")}
     )
     return (
         numbered.edges.select(*graph.scope, ends)
-        .join(connected_components(materialize(links)), "vertex", "left")
+        .join(connected_components(by_corner.cluster(links, ["a"], spread=["u", "v"])), "vertex", "left")
         .groupBy(*graph.key("ego"), F.coalesce("component", "vertex"))
         .agg(F.count("*").alias("members"))
         .groupBy(*graph.scope, F.col("ego").alias("vertex"))

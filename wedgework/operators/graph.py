@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wedgework.plans.checkpoints import materialize
 from wedgework.plans.sizes import materialize_sized, table_bytes
-from wedgework.plans.skew import KeyProfile, count_keys, salted_join, shard_of, spread_out
+from wedgework.plans.skew import KeyProfile, count_keys, salted_join
 from wedgework.plans.totals import each_of
 
 SelfLoops = Literal["drop", "keep"]
@@ -160,9 +160,7 @@ class Graph:
 
         Each vertex's rows lie together, hubs apart, so a scan can finish most sums before any shuffle.
         """
-        shards = self.profile.shards(self.key("vertex"))
-        key = self.key("vertex") if shards is None else [*self.key("vertex"), shard_of(shards, ["neighbor"])]
-        stored = materialize(spread_out(arcs, key, self.profile.rows).sortWithinPartitions(self.key("vertex")))
+        stored = materialize(self.profile.cluster(arcs, self.key("vertex"), spread=["neighbor"]))
         # Joins would infer this filter for only some steps. Stated once, it lets all steps reuse one shuffle.
         return stored.where("vertex IS NOT NULL")
 

@@ -86,6 +86,12 @@ class KeyProfile:
         cases = (f"WHEN {fingerprint} IN ({', '.join(map(str, keys))}) THEN {n}" for n, keys in self.hot.items())
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
+    def cluster(self, rows: DataFrame, key: Sequence[str], *, spread: Sequence[str]) -> DataFrame:
+        """Lay each key's rows side by side in one partition, and those of a hot key in one per shard."""
+        shards = self.shards(key)
+        split_key = key if shards is None else [*key, shard_of(shards, spread)]
+        return spread_out(rows, split_key, self.rows).sortWithinPartitions(*key)
+
     def lookup(
         self,
         rows: DataFrame,

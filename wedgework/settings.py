@@ -7,12 +7,18 @@ import re
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+CHUNK_ROWS = "spark.wedgework.chunkRows"
 HOT_KEY_ROWS = "spark.wedgework.hotKeyRows"
 TILE_ROWS = "spark.wedgework.tileRows"
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
+def chunk_rows(spark: SparkSession) -> int:
+    """The most rows that a task holds in NumPy arrays at a time."""
+    return int(spark.conf.get(CHUNK_ROWS, "2000000"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Keys with no more rows than this are never split, however large their share."""
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
