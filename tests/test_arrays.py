@@ -2,6 +2,7 @@
 
 import numpy as np
 from hypothesis import given, strategies
+from pyspark.sql import functions as F
 
 from tests.support import brute, tables
 from tests.support.compare import rows
@@ -43,11 +44,15 @@ def test_a_level_is_peeled_to_the_end(cells, own_level):
     assert dict(zip(*found)) == {member: reached(member, fallen) for member in fallen}
 
 
-def test_no_chunk_exceeds_the_limit(spark):
+def test_chunks_are_bounded_and_do_not_depend_on_row_order(spark):
     session = spark.newSession()
     session.conf.set(settings.CHUNK_ROWS, "25000")
-    path = session.range(60_000, numPartitions=1).selectExpr("id", "id + 1")
-    groups = map_chunks(path, group_linked, ["vertex", "group"], seed=0).groupBy("group").count()
-    edges_per_chunk = [vertices - 1 for _, vertices in rows(groups)]
+    path = session.range(60_000, numPartitions=1).selectExpr("id AS u", "id + 1 AS v")
+    in_order, shuffled = (
+        rows(map_chunks(edges, ["u", "v"], group_linked, ["vertex", "group"], seed=0).groupBy("group").count())
+        for edges in (path, path.sortWithinPartitions(F.hash("u")))
+    )
+    assert in_order == shuffled
+    edges_per_chunk = [vertices - 1 for _, vertices in in_order]
     assert sum(edges_per_chunk) == 60_000
     assert 10_000 < max(edges_per_chunk) <= 25_000

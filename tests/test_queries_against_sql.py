@@ -46,8 +46,11 @@ SQL_BY_QUERY = {
     patterns.strong_tie_closure: patterns.STRONG_TIE_CLOSURE_SQL,
     patterns.heaviest_triangles: patterns.HEAVIEST_TRIANGLES_SQL,
     patterns.two_layer_triangles: patterns.TWO_LAYER_TRIANGLES_SQL,
+    patterns.signed_triangle_balance: patterns.SIGNED_TRIANGLE_BALANCE_SQL,
     patterns.triangle_growth_by_month: patterns.TRIANGLE_GROWTH_BY_MONTH_SQL,
     patterns.fast_follow_rings: patterns.FAST_FOLLOW_RINGS_SQL,
+    patterns.referred_follower_shares: patterns.REFERRED_FOLLOWER_SHARES_SQL,
+    patterns.follow_butterfly_counts: patterns.FOLLOW_BUTTERFLY_COUNTS_SQL,
     patterns.four_clique_counts: patterns.FOUR_CLIQUE_COUNTS_SQL,
     patterns.four_vertex_motif_census: patterns.FOUR_VERTEX_MOTIF_CENSUS_SQL,
     patterns.maximal_cliques: patterns.MAXIMAL_CLIQUES_SQL,

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -136,6 +136,17 @@ def test_sliding_windows_and_untimely_follows(feed):
     assert_rows(job.set_aside.read(), [event for event in FOLLOWS if event not in TIMELY])
 
 
+def test_edges_expire_when_no_follow_can_reach_their_windows(spark, tmp_path):
+    job, midnight = BurstAlerts(spark, str(tmp_path)), datetime(2025, 1, 1, tzinfo=UTC)
+    assert job.expired_folders(midnight) == []
+    for version, hours in enumerate(([0], [0, 5], [0]), 1):
+        starts = [(int(midnight.timestamp() + 3600 * hour) * 10**6, 1, 2) for hour in hours]
+        job.edges.append(version, spark.createDataFrame(starts, job.edges.schema))
+    first, second, _ = (f"file:{folder}" for folder in sorted(tmp_path.glob("edges/*")))
+    expired = [job.expired_folders(midnight + timedelta(hours=hours)) for hours in (48.9, 49, 54)]
+    assert expired == [[], [first], [first, second]]
+
+
 def test_burst_alerts(feed):
     job = feed(BurstAlerts, dies_after=lambda job: (job.results, "upsert"))
     expected = [

@@ -18,6 +18,8 @@ PAIR_LINES = {
     "\t5\x0b\x0c6": (5, 6),
     "7 8 0.5 x": (7, 8),
     "+9 010": (9, 10),
+    "007 " + "9" * 18: (7, 10**18 - 1),
+    f"0\t{MAX_ID}": (0, MAX_ID),
     "-0 " + "0" * 30 + "7": (0, 7),
     "\x00\x0113 14\x01": (13, 14),
     f"{MAX_ID} {MIN_ID}": (MAX_ID, MIN_ID),

@@ -1,22 +1,56 @@
-"""Run a text job from the command line or with spark-submit. The exit code is 0 on success, else 1."""
+"""Run a job from the command line or with spark-submit. The exit code is 0 if the job succeeds, else 1."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from wedgework.jobs import staged, text_jobs
 from wedgework.operators.graph import SELF_LOOP_MODES
+from wedgework.queries.catalog import QUERIES, write_query
 from wedgework.session import build_session
+from wedgework.streaming.base import watch_events, watch_lines
+from wedgework.streaming.follows import EdgeSupportUpkeep, FollowTagger
+from wedgework.streaming.line_files import EdgeIngest, KeyTotals, TriangleTotal
+from wedgework.streaming.windows import BurstAlerts, WindowTriangles
 
+# Each stream's job, and the reader of the files that it takes.
+STREAMS = {
+    "edges": (EdgeIngest, watch_lines),
+    "total": (TriangleTotal, watch_lines),
+    "sum": (KeyTotals, watch_lines),
+    "supports": (EdgeSupportUpkeep, watch_events),
+    "tags": (FollowTagger, watch_events),
+    "windows": (WindowTriangles, watch_events),
+    "alerts": (BurstAlerts, watch_events),
+}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wedgework", description="Count the triangles of a text edge list.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+_AddParser = Callable[..., argparse.ArgumentParser]
+
+
+def run_stream(
+    spark: SparkSession, name: str, inbox: str, state: str, every: str | None, files_per_batch: int | None, **options
+) -> None:
+    """Feed the files in ``inbox`` to a stream: ``every`` interval, or else until none is left."""
+    job_type, watch = STREAMS[name]
+    if "snapshot" in options:
+        options["snapshot"] = spark.read.parquet(options["snapshot"])
+    job_type(spark, state, **options).start(watch(spark, inbox, files_per_batch), every).awaitTermination()
 
+
+def _add_documented(add_parser: _AddParser, name: str, subject: object) -> argparse.ArgumentParser:
+    """Add a command whose help is the docstring of its ``subject``."""
+    text = inspect.getdoc(subject).replace("``", "")
+    return add_parser(name, help=text.partition("\n")[0].replace("%", "%%"), description=text)
+
+
+def _add_text_jobs(add_parser: _AddParser) -> None:
     def command(name: str, job: Callable[..., object], summary: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary)
+        added = add_parser(name, help=summary, description=summary)
         added.add_argument("source", help="a file, folder or glob of plain or compressed text")
         added.add_argument("output", help="a folder that does not exist yet")
         added.set_defaults(job=job)
@@ -30,6 +64,37 @@ def _parser() -> argparse.ArgumentParser:
     stages = command("staged", staged.run_stages, "all three stages, resuming an earlier run")
     stages.add_argument("--work", required=True, help="the folder that holds the stages' results")
     stages.add_argument("--stop-after", choices=staged.STAGES, default=staged.STAGES[-1])
+
+
+def _add_queries(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(job=write_query)
+    names = command.add_subparsers(dest="name", required=True, metavar="name")
+    for name, query in QUERIES.items():
+        added = _add_documented(names.add_parser, name, query)
+        added.add_argument("data_dir", help="the folder of input tables")
+        added.add_argument("output", help="a folder that does not exist yet")
+
+
+def _add_streams(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(job=run_stream)
+    names = command.add_subparsers(dest="name", required=True, metavar="name")
+    streams = {name: _add_documented(names.add_parser, name, job_type) for name, (job_type, _) in STREAMS.items()}
+    for added in streams.values():
+        added.add_argument("inbox", help="the folder in which files land")
+        added.add_argument("state", help="the folder for the checkpoint and the tables; reuse it to resume")
+        added.add_argument("--every", help='keep running, with a batch per interval such as "5 minutes"')
+        added.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    for name in ("supports", "tags"):
+        streams[name].add_argument("--snapshot", required=True, help="a Parquet table of the follows before any event")
+    streams["total"].add_argument("--keep-one-in", type=int, default=1, help="estimate from this share of the edges")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wedgework", description="Triangle analytics for large graphs.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_text_jobs(commands.add_parser)
+    _add_queries(commands.add_parser("query", help="a folder of tables to the Parquet result of a ready-made query"))
+    _add_streams(commands.add_parser("stream", help="keep a result current as files land in a folder"))
     return parser
 
 

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 PADDING = "".join(map(chr, range(0x21)))
 SEPARATOR = r"[ \t-\r]+"
 INTEGER = r"\A[+-]?[0-9]+\z"
+# What most edge lists consist of: two ids that surely fit 64 bits, with one space or tab between them.
+PLAIN_PAIR = r"\A[0-9]{1,18}+[ \t][0-9]{1,18}+\z"
+
+
+def plain_pair(line: Column) -> Column:
+    """The two ids of a plain line as an array, else null. This takes half the time of tokenising it."""
+    tabbed = F.replace(line, F.lit(" "), F.lit("\t"))
+    return F.when(line.rlike(PLAIN_PAIR), F.array(*(F.substring_index(tabbed, "\t", n).cast("long") for n in (1, -1))))
 
 
 def leading_tokens(line: Column | str) -> Column:

@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every end of the edges ``(u, v)``, which are read once and may repeat.
 
     A component is labelled with the id of one of its vertices, not necessarily the least, nor the same on
-    every run. The more a component's edges lie together, the fewer passes it takes.
+    every run. It takes fewer passes if a component's edges share a partition and their leading columns.
     """
     passes = []
     while True:
-        merged = map_chunks(edges.select("u", "v"), group_linked, ["vertex", "group"], seed=len(passes))
+        merged = map_chunks(edges, ["u", "v"], group_linked, ["vertex", "group"], seed=len(passes))
         stored = Checkpoint(
             merged.groupBy("vertex").agg(F.sort_array(F.collect_set("group")).alias("groups")),
             vertices=F.count("*"),

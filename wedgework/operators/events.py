@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import one_if
 from wedgework.functions.utc import day_number
-from wedgework.operators.graph import Graph, ordered_ends
+from wedgework.operators.graph import Graph, canonical_edges, ordered_ends
 from wedgework.operators.triangles import triangles
 from wedgework.plans.checkpoints import materialize
 from wedgework.plans.totals import stack, sum_columns
@@ -20,6 +20,7 @@ from wedgework.plans.totals import stack, sum_columns
 PAIR = ("user_id", "follower_id")
 FOLLOW = "follow"
 UNFOLLOW = "unfollow"
+MUTE = "mute"
 # The snapshot counts as a day before any date that a timestamp can have.
 _SNAPSHOT_DAY = -(1 << 30)
 
@@ -36,6 +37,14 @@ def verdicts(events: DataFrame) -> DataFrame:
     return usable.select(*PAIR, verdict.alias("verdict"))
 
 
+def signed_graph(snapshot: DataFrame, events: DataFrame) -> Graph:
+    """The snapshot's links. One ``is_negative`` if either end has since muted or unfollowed the other."""
+    rebuffs = events.where(F.col("kind").isin(MUTE, UNFOLLOW)).selectExpr(*PAIR, "true AS is_rebuff")
+    rows = stack(snapshot.selectExpr(*PAIR, "false AS is_rebuff"), rebuffs)
+    flags = [F.expr("bool_or(is_rebuff) AS is_negative"), F.expr("bool_or(NOT is_rebuff) AS is_linked")]
+    return Graph.over(materialize(canonical_edges(rows, *PAIR, values=flags).where("is_linked").drop("is_linked")))
+
+
 def link_history(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """For each pair ``(u, v)`` that is ever linked at a day's end, the days on which it ``switches`` on or off."""
     start = snapshot.where(is_proper_pair()).select(

@@ -1,14 +1,17 @@
-"""Triangles whose sides differ in weight or come from different networks."""
+"""Triangles whose sides differ in weight or sign, or come from different networks."""
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.arithmetic import one_if
+from wedgework.functions.arithmetic import one_if, ratio_or_zero
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import in_id_order, triangles
+from wedgework.operators.triangles import SIDES, in_id_order, triangles
 from wedgework.plans.ranking import top_places
+from wedgework.plans.totals import each_of, sum_columns
 
 
 def strongest_triangles(graph: Graph, places: int = 100, weight: str = "weight") -> DataFrame:
@@ -27,7 +30,30 @@ def layered_triangles(first: DataFrame, second: DataFrame) -> DataFrame:
         second.withColumn("layer", F.lit(kinds["second_only"]))
     )
     graph = Graph.from_pairs(pairs, *first.columns, values=[F.bit_or("layer").alias("layers")])
-    sides = (
-        sum(one_if(F.col(side) == layers) for side in ("ab", "ac", "bc")).alias(kind) for kind, layers in kinds.items()
-    )
+    sides = (sum(one_if(F.col(side) == layers) for side in SIDES).alias(kind) for kind, layers in kinds.items())
     return triangles(graph, "layers").groupBy(*sides).agg(F.count("*").alias("triangles"))
+
+
+def signed_census(graph: Graph, is_negative: str = "is_negative") -> DataFrame:
+    """The ``triangles`` with 0 to 3 ``negative_sides``, and the number ``expected`` if signs fell at random.
+
+    A triangle ``is_balanced`` if an even number of its sides are negative (Cartwright and Harary 1956).
+    """
+    negative_sides = sum(one_if(F.col(side)) for side in SIDES)
+    by_kind = (one_if(negative_sides == count).alias(f"with_{count}") for count in range(4))
+    totals = sum_columns(
+        graph.scope,
+        graph.edges.select(*graph.scope, F.lit(1).alias("edges"), one_if(F.col(is_negative)).alias("negative_edges")),
+        triangles(graph, is_negative).select(*graph.scope, *by_kind),
+    )
+    share, all_triangles = ratio_or_zero("negative_edges", "edges"), F.expr("with_0 + with_1 + with_2 + with_3")
+    kinds = (
+        {
+            "negative_sides": count,
+            "is_balanced": count % 2 == 0,
+            "triangles": f"with_{count}",
+            "expected": all_triangles * comb(3, count) * share**count * (1 - share) ** (3 - count),
+        }
+        for count in range(4)
+    )
+    return totals.select(*graph.scope, each_of(*kinds))

@@ -1,4 +1,4 @@
-"""One vertex beyond triangles: four-cliques, and the six connected shapes on four vertices."""
+"""One vertex beyond triangles: four-cliques, butterflies, and the six connected shapes on four vertices."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import WIDE_INTEGER, pair_count, ratio_or_zero
+from wedgework.operators.directed import points_to
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import closing_vertices, edges_with_lists, later_neighbors, side_counts
+from wedgework.plans.checkpoints import materialize
 from wedgework.plans.sizes import SizedTable
-from wedgework.plans.skew import profiled_join
+from wedgework.plans.skew import count_keys, profiled_join
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
 # How many copies of a shape each denser shape on the same four vertices contains, densest first.
@@ -45,20 +47,53 @@ def four_cliques(graph: Graph) -> DataFrame:
     return counted.where("triangles > 0").withColumn("clique_closure", closure)
 
 
-def _four_cycles(graph: Graph, ranked_lists: SizedTable) -> DataFrame:
-    """Counts that sum to the number of four-cycles, each found from its last vertex in degree order.
+def _rising_paths(graph: Graph, ranked_lists: SizedTable, *edge_columns: str) -> DataFrame:
+    """The paths ``vertex, neighbor, last`` that end in the latest of the three in degree order.
 
-    Only paths that end in a vertex later than their other two are formed, so the work per edge is the
-    smaller of its ends' degrees (Chiba and Nishizeki 1985).
+    Two such paths with the same ends are a four-cycle, and every four-cycle is one such pair. The work per
+    edge is the smaller of its ends' degrees (Chiba and Nishizeki 1985).
     """
-    arcs = graph.lookup(graph.arcs(), graph.vertices, "vertex", spread=["neighbor"])
+    degrees = graph.vertices.select(*graph.key("vertex", "degree"))
+    arcs = graph.lookup(graph.arcs(*edge_columns), degrees, "vertex", spread=["neighbor"])
     return (
         graph.lookup(arcs, ranked_lists.rows, "neighbor", spread=["vertex"], size=ranked_lists.size)
-        .selectExpr(*graph.key("vertex", "degree"), "vertex_values", "posexplode(later) AS (position, last)")
+        .selectExpr("*", "posexplode(later) AS (position, last)")
         .where("IF(degree = vertex_values[position], vertex < last, degree < vertex_values[position])")
-        .groupBy(*graph.key("vertex", "last"))
-        .agg(pair_count(F.count("*")).alias("cycle"))
-        .select(*graph.key("cycle"))
+    )
+
+
+def _four_cycles(graph: Graph, ranked_lists: SizedTable) -> DataFrame:
+    """Counts that sum to the number of four-cycles."""
+    by_ends = _rising_paths(graph, ranked_lists).groupBy(*graph.key("vertex", "last"))
+    return by_ends.agg(pair_count(F.count("*")).alias("cycle")).select(*graph.key("cycle"))
+
+
+def butterflies(graph: Graph) -> DataFrame:
+    """The butterflies that each vertex of a ``directed_graph`` is in, ``as_source`` and ``as_target``.
+
+    A butterfly is two sources that both point to the same two targets. It is to a two-sided group what the
+    triangle is to a circle. Butterflies are counted from shared paths, never listed (Wang et al. 2019).
+    """
+    lists = later_neighbors(graph, edge_value="directions", vertex_value="degree")
+    ends = {"vertex": "directions", "last": "edge_values[position]"}
+    inward = [points_to(end, "neighbor", bits) for end, bits in ends.items()]
+    outward = [points_to("neighbor", end, bits) for end, bits in ends.items()]
+    readings = each_of({"inward": 1, "holds": inward[0] & inward[1]}, {"inward": 0, "holds": outward[0] & outward[1]})
+    either_way = _rising_paths(graph, lists, "directions").select(*graph.key("vertex", "neighbor", "last"), readings)
+    paths = materialize(either_way.where("holds").drop("holds"))
+    key = graph.key("vertex", "last", "inward")
+    counts, profile = count_keys(paths, key, "paths")
+    shared = counts.where("paths > 1")
+
+    def credits(rows: DataFrame, vertex: str, count: str, is_source: str) -> DataFrame:
+        roles = f"IF({is_source}, {count}, 0) AS as_source", f"IF({is_source}, 0, {count}) AS as_target"
+        return rows.selectExpr(*graph.scope, f"{vertex} AS vertex", *roles)
+
+    return add_sums(
+        graph.vertices.select(*graph.key("vertex")),
+        graph.key("vertex"),
+        credits(shared, "explode(array(vertex, last))", "paths * (paths - 1) div 2", "inward = 1"),
+        credits(profile.lookup(paths, shared, key, spread=["neighbor"]), "neighbor", "paths - 1", "inward = 0"),
     )
 
 

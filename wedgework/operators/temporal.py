@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.arithmetic import quotient
+from wedgework.functions.arithmetic import quotient, ratio
 from wedgework.functions.utc import MICROS_PER_SECOND, micros_between, month_start, seconds_between
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import corners, middle, triangles
@@ -59,20 +59,48 @@ def closure_delays(graph: Graph) -> DataFrame:
     )
 
 
-def quick_cycles(links: DataFrame, src: str, dst: str, time: str, within_seconds: int = 3600) -> DataFrame:
-    """Cycles ``a -> b -> c -> a`` whose links first appeared within a short span; ``a`` is the smallest id."""
+def _two_way_timed_graph(links: DataFrame, src: str, dst: str, time: str) -> Graph:
+    """The graph of the links with a time, whose edges hold when each direction was ``first_seen``."""
     points_up = F.col(src).cast("long") < F.col(dst).cast("long")
     first_seen = F.struct(
         F.min(F.when(points_up, F.col(time))).alias("up"), F.min(F.when(~points_up, F.col(time))).alias("down")
     )
-    graph = Graph.from_pairs(links.where(F.isnotnull(time)), src, dst, values=[first_seen.alias("first_seen")])
+    return Graph.from_pairs(links.where(F.isnotnull(time)), src, dst, values=[first_seen.alias("first_seen")])
+
+
+def _time_of(source: str, target: str) -> Column:
+    """When one corner of a triangle first linked to another; null if it never did."""
+    side = "".join(sorted(source + target))
+    return F.expr(f"IF({source} < {target}, {side}.up, {side}.down)")
+
+
+def referred_links(links: DataFrame, src: str, dst: str, time: str) -> DataFrame:
+    """Each ``target``'s incoming ``links``, and those that were ``referred`` (Romero and Kleinberg 2010).
 
-    def time_of(source: str, target: str) -> Column:
-        side = "".join(sorted(source + target))
-        return F.expr(f"IF({source} < {target}, {side}.up, {side}.down)")
+    A link is referred if, strictly before it appeared, its source linked to a vertex that linked to its target.
+    """
+    graph = _two_way_timed_graph(links, src, dst, time)
+
+    def by_way_of_a(source: str, target: str) -> dict[str, Column | str]:
+        made = _time_of(source, target)
+        holds = (_time_of(source, "a") < made) & (_time_of("a", target) < made)
+        return {"source": source, "target": target, "holds": holds}
+
+    shortcuts = corners(triangles(graph, "first_seen")).select(each_of(by_way_of_a("b", "c"), by_way_of_a("c", "b")))
+    either_way = each_of({"target": "v", "time": "first_seen.up"}, {"target": "u", "time": "first_seen.down"})
+    return sum_columns(
+        ["target"],
+        graph.edges.select(either_way).where("time IS NOT NULL").selectExpr("target", "1 AS links"),
+        shortcuts.where("holds").distinct().selectExpr("target", "1 AS referred"),
+    ).withColumn("referred_share", ratio("referred", "links"))
+
+
+def quick_cycles(links: DataFrame, src: str, dst: str, time: str, within_seconds: int = 3600) -> DataFrame:
+    """Cycles ``a -> b -> c -> a`` whose links first appeared within a short span; ``a`` is the smallest id."""
+    graph = _two_way_timed_graph(links, src, dst, time)
 
     def cycle_through(second: str, third: str) -> dict[str, Column | str]:
-        times = {"t1": time_of("a", second), "t2": time_of(second, third), "t3": time_of(third, "a")}
+        times = {"t1": _time_of("a", second), "t2": _time_of(second, third), "t3": _time_of(third, "a")}
         return {"b": second, "c": third, **times}
 
     span = micros_between(F.least("t1", "t2", "t3"), F.greatest("t1", "t2", "t3"))

@@ -16,8 +16,13 @@ from wedgework import settings
 ArrayFunction = Callable[..., Sequence[np.ndarray]]
 
 
-def map_chunks(rows: DataFrame, function: ArrayFunction, names: Sequence[str], **arguments: int) -> DataFrame:
-    """Apply ``function`` to the rows where they lie, a chunk of bounded size at a time. Nothing is shuffled."""
+def map_chunks(
+    rows: DataFrame, inputs: Sequence[str], function: ArrayFunction, names: Sequence[str], **arguments: int
+) -> DataFrame:
+    """Apply ``function`` to the ``inputs`` of each partition, a chunk of bounded size at a time.
+
+    Nothing is shuffled. A partition is sorted by all its columns, so a retried task cuts the same chunks.
+    """
     apply, limit = _on_tables(function, names, arguments), settings.chunk_rows(rows.sparkSession)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +36,7 @@ def map_chunks(rows: DataFrame, function: ArrayFunction, names: Sequence[str], *
         if chunk:
             yield from apply(pa.Table.from_batches(chunk)).to_batches()
 
-    return rows.mapInArrow(on_batches, _schema(names))
+    return rows.sortWithinPartitions(rows.columns).select(*inputs).mapInArrow(on_batches, _schema(names))
 
 
 def map_groups(rows: DataFrame, key: str, function: ArrayFunction, names: Sequence[str], **arguments: int) -> DataFrame:

@@ -1,5 +1,9 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
+The *follower graph* links two accounts if either follows the other in ``follow_edges``. The *friendship graph*
+does the same for ``friend_edges``. Unless a query says otherwise, rows with a null id, self-loops and repeats
+are ignored, and an account is in a graph if it has an edge there.
+
 Where SQL can state a query's result, a constant ``<QUERY>_SQL`` beside it does so in the plainest way, in
 DuckDB's dialect. The tests hold each query to its SQL. Queries that store tables or models put them in a
 fresh folder under ``spark.checkpoint.dir``; call the jobs directly to choose the place.

@@ -14,7 +14,10 @@ from wedgework.sources.tables import write_table
 
 
 def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangles and the local clustering coefficient of every account in the follower graph."""
+    """The triangles and the local clustering coefficient of every account in the follower graph.
+
+    ``clustering`` is the share of an account's pairs of neighbours that are linked, and 0 with a single neighbour.
+    """
     return clustering.local_clustering(follow_graph(spark, data_dir))
 
 
@@ -22,7 +25,11 @@ VERTEX_CLUSTERING_SQL = f"WITH {FOLLOW_TABLES} SELECT x AS vertex, degree, trian
 
 
 def vertex_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each account's paths to contacts of contacts end at a contact of its own."""
+    """How many of each account's paths to contacts of contacts end at a contact of its own.
+
+    Each triangle closes two of the account's ``paths``. Unlike clustering, ``closure`` does not punish a high
+    degree.
+    """
     return clustering.local_closure(follow_graph(spark, data_dir))
 
 
@@ -33,7 +40,11 @@ FROM vertex_counts JOIN walks USING (x)"""
 
 
 def triangle_centrality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts ranked by the share of all triangles that lie around them, with no iteration."""
+    """Accounts ranked by the share of all triangles that lie around them, with no iteration.
+
+    ``centrality`` lies between 0 and 1. An account scores for its neighbours' triangles too, so one that joins
+    dense groups ranks high.
+    """
     return propagation.triangle_centrality(follow_graph(spark, data_dir))
 
 
@@ -46,7 +57,11 @@ JOIN edge_counts ON u = least(own.x, y) AND v = greatest(own.x, y) GROUP BY own.
 
 
 def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangles and overlap of every follow edge, which tell embedded ties from local bridges."""
+    """The triangles and overlap of every follow edge, which tell embedded ties from local bridges.
+
+    ``support`` counts the ends' common neighbours, and ``overlap`` is their share of all other neighbours of either
+    end. An edge with none ``is_local_bridge``.
+    """
     edges = clustering.edge_overlap(follow_graph(spark, data_dir))
     return edges.selectExpr("u", "v", "support", "overlap", "support = 0 AS is_local_bridge")
 
@@ -55,7 +70,11 @@ EDGE_SUPPORT_SQL = f"WITH {FOLLOW_TABLES} SELECT *, support = 0 AS is_local_brid
 
 
 def triangle_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the follower graph thinned to each account's best-embedded edges."""
+    """Store the follower graph thinned to each account's best-embedded edges.
+
+    An account keeps the square root of its degree, rounded up, by highest overlap and then smallest neighbour. An
+    edge stays if one end keeps it, so communities survive at a fraction of the size.
+    """
     return write_table(clustering.backbone(follow_graph(spark, data_dir)), fresh_path(spark, "backbone"))
 
 
@@ -68,7 +87,11 @@ SELECT u, v, support, overlap, count(*)::INT AS picked_by FROM picks GROUP BY AL
 
 
 def graph_cohesion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follower and friendship graphs side by side: size, transitivity and triangles against chance."""
+    """The follower and friendship graphs side by side: size, transitivity and triangles against chance.
+
+    ``transitivity`` weighs each pair of neighbours alike, so hubs dominate it; ``mean_clustering`` weighs each
+    account alike. ``chance_triangles`` is what a random graph of the same mean degree would have.
+    """
     graphs = {"follow": follow_graph(spark, data_dir), "friend": friend_graph(spark, data_dir)}
     summaries = {name: clustering.cohesion_summary(graph) for name, graph in graphs.items()}
     return stack(*(summary.select(F.lit(name).alias("graph_name"), "*") for name, summary in summaries.items()))
@@ -87,7 +110,11 @@ UNION ALL
 
 
 def clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follower graph's degree distribution, and how clustering falls as degree grows."""
+    """The follower graph's degree distribution, and how clustering falls as degree grows.
+
+    One row per degree that occurs, with its accounts, those in no triangle, and their summed triangles and mean
+    clustering.
+    """
     return clustering.degree_profile(follow_graph(spark, data_dir))
 
 
@@ -98,7 +125,11 @@ FROM vertex_counts GROUP BY degree"""
 
 
 def hub_removal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of the follower graph without its 0, 1, 10, 100 and 1,000 best-connected accounts."""
+    """What is left of the follower graph without its 0, 1, 10, 100 and 1,000 best-connected accounts.
+
+    Five rows that show how much of the triangle total hangs on a few hubs. Accounts are ranked once, by degree in
+    the whole graph and then by smaller id.
+    """
     return clustering.hub_removal(follow_graph(spark, data_dir))
 
 
@@ -120,7 +151,11 @@ FROM counted LEFT JOIN kept_degrees ON step = removed GROUP BY removed, triangle
 
 
 def top_triangle_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten open accounts of each home area that lie in the most triangles."""
+    """The ten open accounts of each home area that lie in the most triangles.
+
+    Triangles count across the whole graph, and ties go to the smaller id. Accounts without an area are ranked as
+    one group, and accounts without a triangle not at all.
+    """
     return areas.area_leaders(follow_graph(spark, data_dir), read_table(spark, data_dir, "accounts"))
 
 
@@ -131,7 +166,11 @@ FROM accounts JOIN vertex_counts ON x = account_id WHERE closed_at IS NULL AND t
 
 
 def area_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each home area works as a community: inner triangles against those its border cuts."""
+    """How well each home area works as a community: inner triangles against those its border cuts.
+
+    A triangle is cut if the area holds one or two of its corners. ``transitivity`` looks at the area's inner edges
+    alone. Accounts with no known area stay in the graph, but form no row.
+    """
     return areas.area_summary(follow_graph(spark, data_dir), read_table(spark, data_dir, "accounts"))
 
 
@@ -154,7 +193,10 @@ FROM inner_degrees LEFT JOIN cuts USING (home_area) GROUP BY home_area, whole, c
 
 
 def area_triangle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triangles by the home areas of their three corners, to see which areas mix."""
+    """Triangles by the home areas of their three corners, to see which areas mix.
+
+    The three areas are sorted, so each triangle is in one row. An unknown area is the empty string.
+    """
     return areas.area_mix(follow_graph(spark, data_dir), read_table(spark, data_dir, "accounts"))
 
 
@@ -167,7 +209,11 @@ SELECT areas[1] AS area_1, areas[2] AS area_2, areas[3] AS area_3, count(*) AS t
 
 
 def ego_network_conductance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's neighbourhood scored as a community, with the locally best marked as seeds."""
+    """Every account's neighbourhood scored as a community, with the locally best marked as seeds.
+
+    Low ``conductance`` means that few edges leave the account and its neighbours. It is null where they are the
+    whole graph. A seed has no neighbour with a lower value.
+    """
     return egos.ego_conductance(follow_graph(spark, data_dir))
 
 
@@ -185,7 +231,11 @@ FROM scores p JOIN arcs USING (x) JOIN scores q ON q.x = y GROUP BY 1, 2, 3, 4""
 
 
 def structural_hole_brokers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effective network size and constraint, which single out accounts whose contacts are strangers."""
+    """Effective network size and constraint, which single out accounts whose contacts are strangers.
+
+    ``effective_size`` discounts each contact by its ties to the others. ``network_constraint`` is high where an
+    account's contacts lead back to each other. Brokers are large in the first and small in the second.
+    """
     return egos.structural_holes(follow_graph(spark, data_dir))
 
 
@@ -198,7 +248,11 @@ GROUP BY x, degree, triangles"""
 
 
 def ego_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more each account's neighbourhood looks like a star or a clique than its degree suggests."""
+    """How much more each account's neighbourhood looks like a star or a clique than its degree suggests.
+
+    A power law from degree to ``ego_edges`` is fitted over all accounts with two or more neighbours. ``score``
+    grows with both the ratio and the gap to the ``expected_edges``.
+    """
     return egos.ego_anomalies(follow_graph(spark, data_dir))
 
 

@@ -10,7 +10,11 @@ from wedgework.sources.dataset import read_table
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each account, the ten friends of friends that would close the most triangles."""
+    """For each account, the ten friends of friends that would close the most triangles.
+
+    Candidates are ranked by ``common_friends``, then by smaller id. ``jaccard`` and ``rarity_score``, which prefers
+    common friends who have few friends, come along for a later re-ranking.
+    """
     return suggestions.suggest_links(friend_graph(spark, data_dir))
 
 
@@ -25,7 +29,11 @@ FROM candidates JOIN degrees p ON p.x = vertex JOIN degrees q ON q.x = candidate
 
 
 def triadic_closure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the chance of a new friendship rises with the number of common friends."""
+    """How the chance of a new friendship rises with the number of common friends.
+
+    The graph is frozen at ``FRIENDSHIP_CUTOFF``. Its unlinked pairs are grouped by their common friends, and a pair
+    counts as closed if it became a friendship afterwards. Undated friendships are left out.
+    """
     return suggestions.closure_rates(friendships(spark, data_dir), FRIENDSHIP_CUTOFF)
 
 
@@ -40,7 +48,10 @@ FROM pairs LEFT JOIN dated USING (u, v) WHERE is_old IS NOT true GROUP BY common
 
 
 def lookalike_follower_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of accounts with ten or more follows that are at least 70% alike, the mark of follower farms."""
+    """All pairs of accounts with ten or more follows that are at least 70% alike, the mark of follower farms.
+
+    ``jaccard`` is the ``shared`` follows over those of either account. The search is exact, so no pair is missed.
+    """
     follows = read_table(spark, data_dir, "follow_edges").where("user_id != follower_id")
     return similarity.similar_sets(follows, "follower_id", "user_id", min_jaccard=0.7, min_size=10)
 

@@ -1,4 +1,4 @@
-"""Triangles with directions, weights, layers and times, and the shapes that grow out of them."""
+"""Triangles with directions, weights, signs, layers and times, and the shapes that grow out of them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import narrowed
 from wedgework.functions.text import comma_list
-from wedgework.operators import cliques, clustering, directed, layers, motifs, temporal
+from wedgework.operators import cliques, clustering, directed, events, layers, motifs, temporal
 from wedgework.operators.graph import Graph
 from wedgework.queries.inputs import (
     FOLLOW_TABLES,
@@ -32,7 +32,11 @@ def _timed_follow_graph(spark: SparkSession, data_dir: str) -> Graph:
 
 
 def directed_triad_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All connected triples of accounts, counted by the pattern of follows among them."""
+    """All connected triples of accounts, counted by the pattern of follows among them.
+
+    Always 13 rows. The digits of a ``triad_type`` count the mutual, one-way and absent pairs, and the letter stands
+    for down, up, cyclic or transitive.
+    """
     return directed.triad_census(directed_follow_graph(spark, data_dir))
 
 
@@ -53,7 +57,11 @@ SELECT triad_type, coalesce(found, 0) // symmetries AS triads FROM shapes LEFT J
 
 
 def directed_triangle_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's directed triangles by the role it plays, and its directed clustering coefficient."""
+    """Each account's directed triangles by the role it plays, and its directed clustering coefficient.
+
+    In a cycle all three are alike. Otherwise the source follows both others, the sink is followed by both, and the
+    middle lies between. Mutual follows let one trio count in several roles.
+    """
     return directed.triangle_roles(directed_follow_graph(spark, data_dir))
 
 
@@ -73,7 +81,10 @@ FROM roles"""
 
 
 def mutual_tie_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mutual follows with the third accounts that back them: the strongest ties."""
+    """Mutual follows with the third accounts that back them: the strongest ties.
+
+    One row per mutual pair, with the accounts that follow both, that both follow, and that are mutual with both.
+    """
     return directed.mutual_ties(directed_follow_graph(spark, data_dir))
 
 
@@ -90,7 +101,11 @@ FROM mutual LEFT JOIN thirds USING (u, v) GROUP BY u, v"""
 
 
 def weighted_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clustering weighted by messages: whether an account talks mostly inside its closed circles."""
+    """Clustering weighted by messages: whether an account talks mostly inside its closed circles.
+
+    A friendship weighs 1 plus its highest message count. ``closed_weight`` adds up the account's two edges in each
+    of its triangles. With equal weights this is plain clustering.
+    """
     return clustering.weighted_local_clustering(_message_weighted_graph(spark, data_dir))
 
 
@@ -101,7 +116,11 @@ FROM (SELECT unnest([u, v]) AS x, weight, support FROM edges JOIN edge_counts US
 
 
 def strong_tie_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether two of an account's friends know each other more often when it talks much to both."""
+    """Whether two of an account's friends know each other more often when it talks much to both.
+
+    Paths of two friendships are grouped by how many of the two carry ten or more messages, each group with the
+    share that a third friendship closes.
+    """
     is_strong = F.expr(f"count_if(messages >= {STRONG_TIE_MESSAGES}) > 0 AS is_strong")
     return clustering.closure_by_strength(friend_graph(spark, data_dir, is_strong))
 
@@ -114,7 +133,11 @@ FROM ties p JOIN ties q ON p.x = q.x AND p.y < q.y LEFT JOIN edges ON u = p.y AN
 
 
 def heaviest_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 trios of friends whose weakest tie carries the most messages."""
+    """The 100 trios of friends whose weakest tie carries the most messages.
+
+    A friendship weighs 1 plus its highest message count. Ties go to the larger ``total_weight``, then to smaller
+    ids.
+    """
     return layers.strongest_triangles(_message_weighted_graph(spark, data_dir))
 
 
@@ -128,7 +151,11 @@ FROM weighed QUALIFY place <= 100"""
 
 
 def two_layer_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triangles across follows and friendships together, by the networks their sides belong to."""
+    """Triangles across follows and friendships together, by the networks their sides belong to.
+
+    One row per mix of sides. A mix with both a ``follow_only`` and a ``friend_only`` side holds triangles that
+    neither network shows alone.
+    """
     follows = read_table(spark, data_dir, "follow_edges").select("user_id", "follower_id")
     friends = read_table(spark, data_dir, "friend_edges").select("user_id", "friend_id")
     return layers.layered_triangles(follows, friends).toDF("follow_only", "friend_only", "in_both", "triangles")
@@ -148,8 +175,34 @@ mixes AS (
 SELECT follow_only, friend_only, in_both, count(*) AS triangles FROM mixes GROUP BY ALL"""
 
 
+def signed_triangle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ties that turn sour avoid triangles, or gather in them.
+
+    A follow edge is negative if the change feed has a ``mute`` or ``unfollow`` between its ends. There are four
+    rows, for triangles with 0 to 3 negative sides, each beside the count that random signs would give.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("follow_edges", "follow_events"))
+    return layers.signed_census(events.signed_graph(*tables))
+
+
+SIGNED_TRIANGLE_BALANCE_SQL = f"""WITH {FOLLOW_TABLES},
+signs AS (
+    SELECT u, v, EXISTS (FROM follow_events WHERE kind IN ('mute', 'unfollow')
+                         AND least(user_id, follower_id) = u AND greatest(user_id, follower_id) = v)::INT AS negative
+    FROM edges),
+mixes AS (SELECT sum(negative) AS found FROM corners JOIN signs USING (u, v) GROUP BY list_sort([x, u, v])),
+chance AS (SELECT coalesce(avg(negative), 0) AS p FROM signs)
+SELECT k::INT AS negative_sides, k % 2 = 0 AS is_balanced, (SELECT count(*) FROM mixes WHERE found = k) AS triangles,
+       (SELECT count(*) FROM trios) * [1, 3, 3, 1][k + 1] * pow(p, k) * pow(1 - p, 3 - k) AS expected
+FROM range(4) kinds(k), chance"""
+
+
 def triangle_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of the follower graph's edges and triangles, month by month."""
+    """The history of the follower graph's edges and triangles, month by month.
+
+    An edge dates from its earliest follow, and a triangle from its last edge. Undated edges are left out. Each UTC
+    month with a new edge has what it added and the running totals.
+    """
     return temporal.monthly_growth(_timed_follow_graph(spark, data_dir))
 
 
@@ -169,12 +222,20 @@ FROM monthly"""
 
 
 def closure_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long wedges of follows stay open before they close: the median and 90th percentile by month."""
+    """How long wedges of follows stay open before they close: the median and 90th percentile by month.
+
+    The delay is the whole seconds from a triangle's second edge to its third, in whose UTC month it counts.
+    ``triangles`` is exact; the quantiles come from a sketch and are delays that really occur.
+    """
     return temporal.closure_delays(_timed_follow_graph(spark, data_dir))
 
 
 def fast_follow_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three accounts that followed each other in a cycle within one hour, a sign of coordination."""
+    """Three accounts that followed each other in a cycle within one hour, a sign of coordination.
+
+    ``a`` is the smallest id and follows ``b``, who follows ``c``. A follow dates from its earliest row, and
+    ``span_seconds`` runs from the first of the three to the last.
+    """
     return temporal.quick_cycles(read_table(spark, data_dir, "follow_edges"), "follower_id", "user_id", "followed_at")
 
 
@@ -186,8 +247,53 @@ rings AS (
 SELECT a, b, c, span // 1000000 AS span_seconds FROM rings WHERE a < b AND a < c AND span <= 3600000000"""
 
 
+def referred_follower_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts grow by word of mouth, and which by reaching strangers.
+
+    One row per account with a dated follow. A follower counts as referred if it already followed one of the
+    account's followers when it joined them.
+    """
+    follows = read_table(spark, data_dir, "follow_edges")
+    found = temporal.referred_links(follows, "follower_id", "user_id", "followed_at")
+    return found.toDF("user_id", "followers", "referred_followers", "referred_share")
+
+
+REFERRED_FOLLOWER_SHARES_SQL = f"""WITH {FOLLOW_TABLES},
+referrals AS (
+    SELECT DISTINCT r.src, r.dst, true AS is_referred
+    FROM follows p JOIN follows q ON q.src = p.dst JOIN follows r ON r.src = p.src AND r.dst = q.dst
+    WHERE p.since < r.since AND q.since < r.since)
+SELECT dst AS user_id, count(*) AS followers, count(is_referred) AS referred_followers,
+       count(is_referred) / count(*) AS referred_share
+FROM follows LEFT JOIN referrals USING (src, dst) WHERE since IS NOT NULL GROUP BY dst"""
+
+
+def follow_butterfly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each account is one of two that follow the same two accounts, or one of the two followed.
+
+    Bought followers act in step without following each other, so they show up in these butterflies while they
+    have no triangles. One row per account with a follow in either direction.
+    """
+    return motifs.butterflies(directed_follow_graph(spark, data_dir)).toDF("vertex", "as_follower", "as_followed")
+
+
+FOLLOW_BUTTERFLY_COUNTS_SQL = f"""WITH {FOLLOW_TABLES},
+roles AS (
+    SELECT src AS x, dst AS y, true AS is_follower FROM follows UNION ALL SELECT dst, src, false FROM follows),
+twins AS (
+    SELECT p.x, is_follower, count(*) * (count(*) - 1) // 2 AS found
+    FROM roles p JOIN roles q USING (y, is_follower) WHERE p.x <> q.x GROUP BY p.x, q.x, is_follower)
+SELECT x AS vertex, coalesce(sum(found) FILTER (is_follower), 0)::BIGINT AS as_follower,
+       coalesce(sum(found) FILTER (NOT is_follower), 0)::BIGINT AS as_followed
+FROM degrees LEFT JOIN twins USING (x) GROUP BY x"""
+
+
 def four_clique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each account in a triangle, the groups of four it is in that all follow or are followed by each other."""
+    """For each account in a triangle, the groups of four it is in that all follow or are followed by each other.
+
+    ``clique_closure`` is the chance that one of the account's triangles and one more of its neighbours make such a
+    group.
+    """
     return motifs.four_cliques(follow_graph(spark, data_dir))
 
 
@@ -201,7 +307,11 @@ FROM vertex_counts LEFT JOIN seats ON member = x WHERE triangles > 0 GROUP BY x,
 
 
 def four_vertex_motif_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fingerprint of the friendship graph: exact counts of the six connected shapes on four vertices."""
+    """A fingerprint of the friendship graph: exact counts of the six connected shapes on four vertices.
+
+    Always six rows: path, star, cycle, tailed triangle, diamond and clique. A set of four counts once, under the
+    shape of all edges among it.
+    """
     return motifs.motif_census(friend_graph(spark, data_dir)).withColumn("occurrences", narrowed("occurrences"))
 
 
@@ -224,7 +334,10 @@ SELECT motif, count(number) AS occurrences FROM shapes LEFT JOIN found USING (si
 
 
 def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All groups of three or more mutual friends that no further friend could join."""
+    """All groups of three or more mutual friends that no further friend could join.
+
+    ``members`` lists the ids in ascending order, separated by commas. Groups may overlap, and have no size limit.
+    """
     found = cliques.find_maximal_cliques(friend_graph(spark, data_dir))
     return found.select(comma_list(F.col("members")).alias("members"), F.size("members").alias("clique_size"))
 

@@ -15,7 +15,11 @@ MERGE_BATCHES = 3
 
 
 def follow_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the follows, merge the change feed into them batch by batch, and return those that hold."""
+    """Store the follows, merge the change feed into them batch by batch, and return those that hold.
+
+    The latest event of a pair decides, whenever it arrives, so the result does not depend on the batches. Each
+    follow has its ``last_event_id``, if any, and tells whether it was ``in_snapshot``.
+    """
     follows = FollowTable(spark, fresh_path(spark, "follows"))
     follows.load_snapshot(read_table(spark, data_dir, "follow_edges"))
     follows.merge_by_arrival(read_table(spark, data_dir, "follow_events"), MERGE_BATCHES)
@@ -26,7 +30,11 @@ FOLLOW_TABLE_MERGE_SQL = f"WITH {EVENT_TABLES} SELECT * FROM last_follows"
 
 
 def vertex_triangle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each account's triangles, update them from the change feed, and report who gained or lost."""
+    """Store each account's triangles, update them from the change feed, and report who gained or lost.
+
+    Only the surroundings of changed links are searched. Triangles that came and went within the feed do not count,
+    and unaffected accounts have no row.
+    """
     counts = VertexTriangleTable(spark, fresh_path(spark, "vertex_triangles"))
     counts.load_snapshot(read_table(spark, data_dir, "follow_edges"))
     return counts.apply(read_table(spark, data_dir, "follow_events"), SNAPSHOT + 1)
@@ -45,7 +53,11 @@ FROM fates GROUP BY vertex HAVING gained + lost > 0"""
 
 
 def daily_triangle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact edges and triangles at the end of each day, as follows come and go."""
+    """The exact edges and triangles at the end of each day, as follows come and go.
+
+    One row per UTC date with an event, by when it happened rather than when it arrived. ``formed`` and ``broken``
+    compare with the row before, or with the snapshot.
+    """
     return daily_balance(read_table(spark, data_dir, "follow_edges"), read_table(spark, data_dir, "follow_events"))
 
 
@@ -72,7 +84,11 @@ FROM dates"""
 
 
 def closed_account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the follow edges, delete those of closed accounts, and report what each neighbour loses."""
+    """Store the follow edges, delete those of closed accounts, and report what each neighbour loses.
+
+    One row per remaining account that had a closed neighbour, with the edges and triangles it lost and has left. An
+    id that ``accounts`` does not know counts as open.
+    """
     table = edge_table(spark, fresh_path(spark, "edges"))
     table.replace(SNAPSHOT, canonical_edges(read_table(spark, data_dir, "follow_edges"), "user_id", "follower_id"))
     closed = read_table(spark, data_dir, "accounts").where("closed_at IS NOT NULL")

@@ -19,7 +19,11 @@ wedges AS (
 
 
 def upload_triangle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict triangle job on every upload at once; a malformed line fails only its own upload."""
+    """The strict triangle job on every upload at once; a malformed line fails only its own upload.
+
+    One row per upload. A clean one has ``exit_code`` 0 and its edges and triangles. A failed one has 1 and its
+    ``first_bad_line`` in place of any counts.
+    """
     return uploads.strict_totals(read_table(spark, data_dir, "upload_lines"))
 
 
@@ -32,7 +36,11 @@ FROM runs"""
 
 
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each upload, the lines that a run would skip or fail on, and the edges that remain."""
+    """For each upload, the lines that a run would skip or fail on, and the edges that remain.
+
+    Every line falls into exactly one of six counts. Many ``one_token_lines`` usually mean a comma-separated file,
+    which a run would silently take for an empty graph.
+    """
     return uploads.line_report(read_table(spark, data_dir, "upload_lines"))
 
 
@@ -48,7 +56,11 @@ FROM parsed GROUP BY upload_id"""
 
 
 def upload_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the uploads into a typed edge table and a quarantine, and return the rows of both."""
+    """Load the uploads into a typed edge table and a quarantine, and return the rows of both.
+
+    A line is ``loaded`` with its two ids, or kept as ``bad_text`` with the reason ``not_integer`` or
+    ``out_of_range``. Lines of fewer than two tokens go to neither table.
+    """
     store = UploadStore(spark, fresh_path(spark, "uploads"))
     store.load(read_table(spark, data_dir, "upload_lines"))
     return store.read()
@@ -63,7 +75,11 @@ FROM parsed WHERE len(tokens) > 1"""
 
 
 def legacy_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload's true count beside the text stages' total, which self-loops and the id -1 distort."""
+    """Each upload's true count beside the text stages' total, which self-loops and the id -1 distort.
+
+    It explains why old results differ from new ones: ``loops_kept_total`` shows the effect of loops alone, and
+    ``legacy_total`` that of both. Uploads that are malformed or have no pair are left out.
+    """
     return uploads.reconcile_totals(read_table(spark, data_dir, "upload_lines"))
 
 

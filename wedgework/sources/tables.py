@@ -79,6 +79,16 @@ class AppendTable(_VersionedTable):
         """Add rows as ``version``, unless it exists."""
         self._write(version, _CHANGES, rows.select(self._typed_columns()))
 
+    def folders_without(self, needed: Column) -> list[str]:
+        """The folders with no ``needed`` row, for a retention job to remove. The newest is never among them."""
+        older = self._segments()[:-1]
+        if not older:
+            return []
+        folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        # At most one row per folder is collected.
+        in_use = {name for (name,) in self._scan(older).where(needed).select(folder_name).distinct().collect()}
+        return [segment.path for segment in older if segment.path.rpartition("/")[2] not in in_use]
+
 
 class KeyedTable(_VersionedTable):
     """A table with one row per key, which takes inserts, updates and deletes.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.functions.text import is_integer, leading_tokens, tab_line, to_long
+from wedgework.functions.text import is_integer, leading_tokens, plain_pair, tab_line, to_long
 from wedgework.sources.files import published_folder
 
 BLANK = "blank"
@@ -28,16 +28,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def classify_edge_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line_text``'s ``status``, and ``src`` and ``dst`` where it is ``loaded``. Never fails."""
     first, second = F.get("tokens", 0), F.get("tokens", 1)
-    return _classify(lines, {"src": to_long(first), "dst": to_long(second)}, is_integer(first) & is_integer(second))
+    split = lines.withColumn("plain", plain_pair(F.col("line_text")))
+    split = split.withColumn("tokens", F.when(F.isnull("plain"), leading_tokens("line_text")))
+    ids = {"src": F.coalesce(F.get("plain", 0), to_long(first)), "dst": F.coalesce(F.get("plain", 1), to_long(second))}
+    return _classify(split, lines.columns, ids, is_integer(first) & is_integer(second))
 
 
 def classify_key_value_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line_text``'s ``status``, and ``key`` and ``value`` where it is ``loaded``. Never fails."""
     first, second = F.get("tokens", 0), F.get("tokens", 1)
-    return _classify(lines, {"key": first, "value": to_long(second)}, is_integer(second))
+    split = lines.withColumn("tokens", leading_tokens("line_text"))
+    return _classify(split, lines.columns, {"key": first, "value": to_long(second)}, is_integer(second))
 
 
-def _classify(lines: DataFrame, fields: dict[str, Column], well_spelled: Column) -> DataFrame:
+def _classify(split: DataFrame, kept: list[str], fields: dict[str, Column], well_spelled: Column) -> DataFrame:
     first, second = fields
     status = (
         F.when(F.isnotnull(first) & F.isnotnull(second), LOADED)
@@ -48,10 +52,9 @@ def _classify(lines: DataFrame, fields: dict[str, Column], well_spelled: Column)
     )
     # Filters are not pushed through a generator, so a later filter on status does not parse again.
     return (
-        lines.withColumn("tokens", leading_tokens("line_text"))
-        .withColumns(fields)
+        split.withColumns(fields)
         .withColumn("status", F.explode(F.array(status)))
-        .select(*lines.columns, "status", *(F.when(is_loaded(), F.col(name)).alias(name) for name in fields))
+        .select(*kept, "status", *(F.when(is_loaded(), F.col(name)).alias(name) for name in fields))
     )
 
 

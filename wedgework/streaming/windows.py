@@ -2,13 +2,14 @@
 
 A follow counts if it arrives within ``max_delay`` of its event time. That rule looks at the row alone.
 A watermark would depend on where batches are cut, drop late rows unseen, and hold back the last windows.
-Each batch recounts just the windows it adds to, so a window is final once the delay has passed.
+Each batch recounts just the windows it adds to, so a window is final once the delay has passed. Its edges
+are then no longer needed, which keeps the state to a few days of follows.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ class _WindowedGraphs(StreamJob):
         self.results = results
         self.edges = AppendTable(spark, f"{path}/edges", "start_micros long, u long, v long")
         self.set_aside = AppendTable(spark, f"{path}/set_aside", SCHEMAS["follow_events"])
+        self._lifetime = length + max_delay
         self._window = F.window("event_time", f"{_micros(length)} microseconds", f"{_micros(slide)} microseconds")
         self._is_timely = micros_between("event_time", "arrived_at").between(0, _micros(max_delay)).eqNullSafe(True)
 
@@ -71,6 +73,11 @@ class _WindowedGraphs(StreamJob):
     def read(self) -> DataFrame:
         return self.results.read()
 
+    def expired_folders(self, caught_up_to: datetime) -> list[str]:
+        """The folders of edges that a retention job may remove, once all arrivals up to this time are processed."""
+        is_open = F.timestamp_micros("start_micros") > F.lit(caught_up_to - self._lifetime)
+        return self.edges.folders_without(is_open)
+
 
 class WindowTriangles(_WindowedGraphs):
     """Keeps the ``edges`` and ``triangles`` of each sliding window."""
