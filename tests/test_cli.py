@@ -12,8 +12,7 @@ from wedgework.streaming.follows import FollowTagger
 
 @pytest.mark.parametrize(("command", "names"), [("query", QUERIES), ("stream", STREAMS)])
 def test_the_help_lists_every_name(capsys, command, names):
-    with pytest.raises(SystemExit, match="0"):
-        main([command, "--help"])
+    assert [main([command, "--help"]), main([command, "unknown"])] == [0, 1]
     assert set(names) <= set(capsys.readouterr().out.split())
 
 

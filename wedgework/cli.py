@@ -100,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Parse the arguments, run the job, and return its exit code."""
-    arguments = vars(_parser().parse_args(argv))
+    try:
+        arguments = vars(_parser().parse_args(argv))
+    except SystemExit as help_or_misuse:
+        return 1 if help_or_misuse.code else 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     return text_jobs.exit_code(arguments.pop("job"), build_session(), **arguments)

@@ -15,7 +15,7 @@ PLAIN_PAIR = r"\A[0-9]{1,18}+[ \t][0-9]{1,18}+\z"
 
 
 def plain_pair(line: Column) -> Column:
-    """The two ids of a plain line as an array, else null. This takes half the time of tokenising it."""
+    """The two ids of a plain line as an array, else null. This is much faster than tokenising it."""
     tabbed = F.replace(line, F.lit(" "), F.lit("\t"))
     return F.when(line.rlike(PLAIN_PAIR), F.array(*(F.substring_index(tabbed, "\t", n).cast("long") for n in (1, -1))))
 

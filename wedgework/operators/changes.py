@@ -26,11 +26,12 @@ def surroundings(edges: DataFrame, marked: DataFrame) -> Graph:
     """The ``marked`` pairs and the stored ``edges`` around them, each with ``flags`` for its origin.
 
     Both are ``(u, v)`` with ``u < v``, and may repeat. Every triangle on a marked pair lies in this graph.
-    The stored edges are only scanned, not shuffled, while the vertices looked for can be broadcast.
+    The stored edges are read once, and not shuffled as long as the vertices looked for can be broadcast.
     """
     marked, count = materialize_counted(marked.select("u", "v", F.lit(MARKED).alias("flags")).distinct())
-    near = _arcs_at(both_directions(edges.select("u", "v")), _ends(marked), at_most=2 * count)
-    if near.count() > max(ARCS_PER_MARKED_PAIR * count, settings.hot_key_rows(edges.sparkSession)):
+    arcs = both_directions(edges.select("u", "v"))
+    near, near_count = materialize_counted(_arcs_at(arcs, _ends(marked), at_most=2 * count))
+    if near_count > max(ARCS_PER_MARKED_PAIR * count, settings.hot_key_rows(edges.sparkSession)):
         near = _without_idle_hub_arcs(near, marked, count)
     stored = near.select(*ordered_ends("vertex", "neighbor"), F.lit(STORED).alias("flags"))
     return Graph.from_pairs(stack(marked, stored), "u", "v", values=[F.bit_or("flags").alias("flags")])

@@ -1 +1 @@
-"""Plan patterns that keep jobs safe at scale: checkpoints, salted joins, tiles and bounded rankings."""
+"""Plan patterns that keep jobs safe at scale: checkpoints, salted joins, tiles, chunks and bounded rankings."""
