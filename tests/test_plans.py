@@ -1,6 +1,7 @@
 """Hot keys are spread, broadcasts are checked, and checkpoints go to the shared folder."""
 
 import itertools
+import random
 import re
 from math import comb
 from types import SimpleNamespace
@@ -85,6 +86,13 @@ def test_tiles_give_each_combination_once(strained, names):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_only_chosen_members_lead_a_combination(request, session):
+    members = request.getfixturevalue(session).range(60).selectExpr("id div 40 AS key", "id")
+    found = combinations(members, ["key"], "id", ["x", "y"], may_lead=F.expr("key = 0 AND id % 3 = 0"))
+    assert_rows(found, [(0, x, y) for x in range(0, 40, 3) for y in range(x + 1, 40)])
+
+
 def test_top_places_are_cut_before_the_shuffle(spark, capsys):
     plan = plan_of(top_places(skewed(spark), ["key"], ["member"], 10), capsys)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
@@ -148,6 +156,26 @@ def test_similar_sets_that_span_unequal_numbers_of_chunks(spark):
     assert_rows(similar_sets(sets, "owner", "id"), [(1, 2, 8000, 8 / 9)])
 
 
+def test_billions_of_pairs_that_share_only_hubs_are_never_formed(spark):
+    # Each owner has the same ten hubs and three members of its own, which leaves any two at 10 / 16.
+    sets = spark.range(60_000).selectExpr("id AS owner", "explode(sequence(-10, 2)) AS slot")
+    sets = sets.selectExpr("owner", "IF(slot < 0, slot, 3 * owner + slot) AS member")
+    found = similar_sets(sets.union(spark.createDataFrame([(1, 0), (1, 1)], sets.schema)), "owner", "member")
+    assert_rows(found, [(0, 1, 12, 0.75)])
+
+
+@pytest.mark.parametrize("min_jaccard", [0.25, 0.75, 1.0])
+def test_similar_sets_miss_no_pair(spark, min_jaccard):
+    rng = random.Random(8)
+    models = [set(rng.sample(range(150), size)) for size in (2, 5, 9, 12, 20, 120)]
+    sets = [rng.choice(models) ^ set(rng.sample(range(150), rng.randrange(5))) for _ in range(150)]
+    pairs = ((u, v, sets[u], sets[v]) for u, v in itertools.combinations(range(len(sets)), 2))
+    scored = [(u, v, len(one & other), len(one & other) / len(one | other)) for u, v, one, other in pairs]
+    table = spark.createDataFrame([(owner, x) for owner, xs in enumerate(sets) for x in xs], "owner long, x long")
+    found = similar_sets(table, "owner", "x", min_jaccard, min_size=1)
+    assert_rows(found, [row for row in scored if row[-1] >= min_jaccard])
+
+
 def test_checkpoints_use_the_configured_folder_and_remove_only_their_own(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.arithmetic import draw
 from wedgework.operators.graph import ordered_ends
-from wedgework.plans.checkpoints import materialize
+from wedgework.plans.checkpoints import materialize, materialize_counted
 from wedgework.plans.sizes import materialize_sized, table_bytes
-from wedgework.plans.skew import KeyProfile, count_keys, profiled_join, spread_out, with_key_totals
+from wedgework.plans.skew import KeyProfile, count_keys, profiled_join, salted_join, spread_out, with_key_totals
 from wedgework.plans.tiles import combinations
 from wedgework.plans.totals import stack
 
@@ -26,6 +26,10 @@ CHUNK_MEMBERS = 4096
 _CHUNK_SEED = 17
 # Sets count as equal if they agree in size and in these 128 bits, which do not depend on row order.
 _FINGERPRINT = {"high_bits": "bit_xor(xxhash64(1, member))", "low_bits": "bit_xor(xxhash64(2, member))"}
+# Each member flips one of the 64 bits of its set's signature.
+_SIGNATURE = "bit_xor(shiftleft(1L, int(xxhash64(3, member) & 63))) AS signature"
+# Members are ordered by popularity, and a few hashed bits split those that tie.
+_TIER = "popularity * 64 + (xxhash64(4, member) & 63)"
 
 
 def similar_sets(rows: DataFrame, owner: str, member: str, min_jaccard: float = 0.7, min_size: int = 10) -> DataFrame:
@@ -36,15 +40,16 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_jaccard: float =
     ids = rows.select(F.col(owner).cast("long").alias("owner"), F.col(member).cast("long").alias("member"))
     distinct = materialize(ids.dropna().distinct())
     fingerprint = (F.expr(formula).alias(name) for name, formula in _FINGERPRINT.items())
-    sizes, owners = count_keys(distinct, ["owner"], "size", *fingerprint)
+    sizes, owners = count_keys(distinct, ["owner"], "size", F.expr(_SIGNATURE), *fingerprint)
     eligible, first_owner = sizes.where(F.col("size") >= min_size), F.min("owner").alias("original")
     copies = materialize(with_key_totals(eligible, ["size", *_FINGERPRINT], "copies", first_owner, spread=["owner"]))
     originals = copies.where("owner = original")
 
-    sets = owners.lookup(distinct, originals.select("owner", "size"), ["owner"], spread=["member"])
+    sets = owners.lookup(distinct, originals.select("owner", "size", "signature"), ["owner"], spread=["member"])
     popularity, members = count_keys(sets, ["member"], "popularity")
     sets = materialize(members.lookup(sets, popularity, ["member"], spread=["owner"]))
-    alike = _count_shared(_candidates(sets, owners, threshold), sets).where(_is_enough(F.col("shared"), threshold))
+    candidates = materialize(_candidates(sets, owners, threshold))
+    alike = _count_shared(candidates, sets).where(_is_enough(F.col("shared"), threshold))
     pairs = stack(
         alike.selectExpr("u", "v", "shared", "shared / (u_size + v_size - shared) AS jaccard"),
         originals.where("copies > 1").selectExpr("owner AS u", "owner AS v", "size AS shared", "1D AS jaccard"),
@@ -70,32 +75,46 @@ def _with_all_copies(pairs: DataFrame, copies: DataFrame, owner_count: int) -> D
     )
 
 
-def _is_enough(shared: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= threshold.numerator * (F.expr("u_size + v_size") - shared)
+def _is_enough(shared: Column, threshold: Fraction, sizes: str = "u_size + v_size") -> Column:
+    """Whether two sets whose ``sizes`` add up to this reach the threshold, in exact arithmetic."""
+    return shared * threshold.denominator >= threshold.numerator * (F.expr(sizes) - shared)
 
 
 def _candidates(sets: DataFrame, owners: KeyProfile, threshold: Fraction) -> DataFrame:
-    """Pairs that share a rare member, and would qualify if they also shared all members not yet compared.
+    """Pairs that share a rare member, and would qualify if they also shared all that come after it.
 
-    A set's members are rare up to the ``cutoff`` popularity beyond which the ``rest`` is too few to qualify.
+    The smaller set must share more of its members than the larger, so fewer of them may lead a pair. Each
+    bit in which two signatures differ proves one more member that is not shared (Sandes et al. 2020). Both
+    tests run inside the tiles, so the pairs that fail them are never shuffled.
     """
-    so_far = F.sum("count").over(Window.partitionBy("owner").orderBy("popularity"))
-    cutoffs = materialize(
-        sets.groupBy("owner", "size", "popularity")
+    entries = _rare_members(sets, owners, threshold).withColumn("entry", F.struct("size", "owner", "rest", "signature"))
+    may_lead = _is_enough(F.col("rest"), threshold, sizes="2 * size")
+    differing = "bit_count(u.signature ^ v.signature)"
+    return (
+        combinations(entries, ["member"], "entry", ["u", "v"], may_lead=may_lead)
+        .withColumn("at_most", F.expr(f"least(u.rest, v.rest, (u.size + v.size - {differing}) div 2)"))
+        .where(_is_enough(F.col("at_most"), threshold, sizes="u.size + v.size"))
+        .selectExpr("u.owner AS u", "v.owner AS v", "u.size AS u_size", "v.size AS v_size")
+        .distinct()
+    )
+
+
+def _rare_members(sets: DataFrame, owners: KeyProfile, threshold: Fraction) -> DataFrame:
+    """The members that could be the rarest one a set shares with a lookalike, each with the ``rest`` from it on.
+
+    Members are counted by tier first, so the window of a huge set holds one row per tier.
+    """
+    tiered = sets.where("popularity > 1").withColumn("tier", F.expr(_TIER))
+    rest = F.sum("count").over(Window.partitionBy("owner").orderBy(F.desc("tier")))
+    tiers, count = materialize_counted(
+        tiered.groupBy("owner", "size", "tier")
         .count()
-        .withColumn("rest", F.col("size") - so_far)
-        .where(F.col("rest") * threshold.denominator < F.col("size") * threshold.numerator)
-        .groupBy("owner", "size")
-        .agg(F.min("popularity").alias("cutoff"), F.max("rest").alias("rest"))
+        .withColumn("rest", rest)
+        .where(_is_enough(F.col("rest"), threshold, sizes="size + rest"))
+        .select("owner", "tier", "rest")
     )
-    with_cutoffs = owners.lookup(sets, cutoffs.select("owner", "cutoff"), ["owner"], spread=["member"])
-    rare = with_cutoffs.where("popularity BETWEEN 2 AND cutoff")
-    pairs = materialize(combinations(rare, ["member"], "owner", ["u", "v"]).groupBy("u", "v").count())
-    for end in "uv":
-        named = cutoffs.toDF(end, f"{end}_size", f"{end}_cutoff", f"{end}_rest")
-        pairs = profiled_join(pairs, named, [end], size=table_bytes(named, owners.keys), spread=["u", "v"])
-    at_most = F.expr("least(count + IF(u_cutoff <= v_cutoff, u_rest, v_rest), u_size, v_size)")
-    return materialize(pairs.where(_is_enough(at_most, threshold)).select("u", "v", "u_size", "v_size"))
+    size, shards = table_bytes(tiers, count), owners.shards(["owner"])
+    return salted_join(tiered, tiers, ["owner", "tier"], size=size, shards=shards, spread=["member"])
 
 
 def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -27,11 +27,13 @@ _TURN = {"a": "b", "b": "c", "c": "a", "ab": "bc", "bc": "ac", "ac": "ab"}
 def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: str | None = None) -> SizedTable:
     """Store each ``vertex``'s ``later`` neighbours in degree order; a vertex with none has no row.
 
+    Vertices with a single edge lie on no cycle, and are left out.
     ``edge_value`` adds the parallel array ``edge_values``. ``vertex_value`` adds the parallel array
     ``vertex_values`` and the vertex's ``own_value``.
     """
     carried = [F.col(vertex_value).alias("value")] if vertex_value else []
-    edges = graph.lookup_ends(graph.edges, graph.vertices.select(*graph.key("vertex", "degree"), *carried))
+    vertices = graph.vertices.where("degree > 1").select(*graph.key("vertex", "degree"), *carried)
+    edges = graph.lookup_ends(graph.edges, vertices)
     u_is_earlier = F.col("u_degree") <= F.col("v_degree")
 
     def either(if_u_is_earlier: str, otherwise: str) -> Column:
@@ -168,8 +170,18 @@ def count_corners(found: DataFrame) -> tuple[DataFrame, KeyProfile]:
 
 
 def vertex_triangles(graph: Graph) -> DataFrame:
-    """The vertex table with the number of ``triangles`` that hold each vertex."""
-    return add_sums(graph.vertices, graph.key("vertex"), corner_counts(triangles(graph), *graph.scope))
+    """The vertex table with the number of ``triangles`` that hold each vertex.
+
+    The ends of an edge are credited once for all the triangles that it starts.
+    """
+    credits = (
+        edges_with_lists(graph, later_neighbors(graph))
+        .withColumn("thirds", closing_vertices())
+        .withColumn("found", F.size("thirds"))
+        .selectExpr(*graph.key("found"), "posexplode(array(a, b) || thirds) AS (seat, vertex)")
+        .selectExpr(*graph.key("vertex"), "IF(seat < 2, found, 1) AS triangles")
+    )
+    return add_sums(graph.vertices, graph.key("vertex"), credits.where("triangles > 0"))
 
 
 def edge_triangles(graph: Graph) -> DataFrame:
