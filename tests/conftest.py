@@ -8,6 +8,14 @@ import pytest
 from tests.support import tables
 from wedgework import build_session, settings
 
+LOCAL = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Every sort and aggregate clears a whole memory page, however few its rows.
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
+}
 # What a cluster would do to large data, forced onto small data, in a session with unusual defaults.
 STRAIN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,8 +29,7 @@ STRAIN = {
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("wedgework-tests", {**local, "spark.ui.showConsoleProgress": "false"})
+    session = build_session("wedgework-tests", LOCAL)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,6 +14,7 @@ from tests.support.compare import assert_rows, rows
 from wedgework import Graph, count_triangles, settings, temporary_checkpoints
 from wedgework.operators.baskets import bundle_gaps, count_basket_triangles
 from wedgework.operators.changes import surroundings, toggled_triangles
+from wedgework.operators.layers import strongest_triangles
 from wedgework.operators.similarity import similar_sets
 from wedgework.operators.suggestions import suggest_links
 from wedgework.operators.triangles import in_id_order
@@ -127,6 +128,18 @@ def test_a_change_at_a_hub_leaves_its_other_edges_alone(unmerged):
     assert_rows(in_id_order(toggled_triangles(around)), expected)
 
 
+@pytest.mark.parametrize("places", [3, 500])
+def test_searching_heavy_edges_first_changes_no_place(unmerged, places):
+    rng = random.Random(9)
+    weights = {edge: rng.randrange(20) for edge in itertools.combinations(range(45), 2)}
+    edges = unmerged.createDataFrame([(*edge, weight) for edge, weight in weights.items()], ["u", "v", "weight"])
+    trios = itertools.combinations(range(45), 3)
+    sides = {trio: [weights[edge] for edge in itertools.combinations(trio, 2)] for trio in trios}
+    best = sorted(sides, key=lambda trio: (-min(sides[trio]), -sum(sides[trio]), trio))[:places]
+    expected = [(place, *trio, min(sides[trio]), sum(sides[trio])) for place, trio in enumerate(best, 1)]
+    assert_rows(strongest_triangles(Graph.over(materialize(edges)), places), expected)
+
+
 def test_long_texts_count_towards_the_broadcast_limit(spark, capsys):
     graph = Graph.from_pairs(spark.range(200).selectExpr("id AS src", "id + 1 AS dst"))
     for length, join in ((10, "BroadcastHashJoin"), (100_000, "ShuffledHashJoin")):

@@ -27,7 +27,7 @@ class UploadStore:
             bad_text = F.when(is_malformed(), F.col("line_text"))
             classified = materialize(classify_edge_lines(lines).withColumn("bad_text", bad_text).drop("line_text"))
             for table, belongs in ((self.edges, is_loaded()), (self.quarantine, is_malformed())):
-                table.append(table.next_version(), classified.where(belongs).join(table.read(), POSITION, "left_anti"))
+                table.append(table.next_version(), table.absent(classified.where(belongs), POSITION))
 
     def read(self) -> DataFrame:
         """The lines of both tables, each with its ``status``."""

@@ -7,20 +7,41 @@ from math import comb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wedgework import settings
 from wedgework.functions.arithmetic import one_if, ratio_or_zero
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import SIDES, in_id_order, triangles
+from wedgework.plans.checkpoints import materialize, materialize_counted
 from wedgework.plans.ranking import top_places
 from wedgework.plans.totals import each_of, sum_columns
 
+# The shares of the heaviest edges that are searched, in turn, before the whole graph is.
+HEAVY_SHARES = (1 / 512, 1 / 64, 1 / 8)
+
 
 def strongest_triangles(graph: Graph, places: int = 100, weight: str = "weight") -> DataFrame:
-    """The triangles with the heaviest weakest side; ties go to the larger total, then the smaller ids."""
+    """The triangles with the heaviest weakest side; ties go to the larger total, then the smaller ids.
+
+    If the heavy edges alone fill all places, no other triangle can beat theirs (Kumar et al. 2020).
+    """
+    graph.require_single()
+    worthwhile = settings.hot_key_rows(graph.edges.sparkSession)
+    quantiles = [1 - share for share in HEAVY_SHARES if share * graph.edge_count >= worthwhile]
+    floors = graph.edges.agg(F.percentile_approx(weight, quantiles)).first()[0] if quantiles else []
+    for floor in dict.fromkeys(floors):
+        heavy = Graph.over(materialize(graph.edges.where(F.col(weight) >= floor)))
+        best, count = materialize_counted(_best_triangles(heavy, places, weight))
+        if count == places:
+            return best
+    return _best_triangles(graph, places, weight)
+
+
+def _best_triangles(graph: Graph, places: int, weight: str) -> DataFrame:
     weighed = in_id_order(triangles(graph, weight)).selectExpr(
-        *graph.key("a", "b", "c"), "least(ab, ac, bc) AS min_weight", "ab + ac + bc AS total_weight"
+        "a", "b", "c", "least(ab, ac, bc) AS min_weight", "ab + ac + bc AS total_weight"
     )
     order = [F.desc("min_weight"), F.desc("total_weight"), "a", "b", "c"]
-    return top_places(weighed, graph.scope, order, places).select("place", *weighed.columns)
+    return top_places(weighed, [], order, places).select("place", *weighed.columns)
 
 
 def layered_triangles(first: DataFrame, second: DataFrame) -> DataFrame:

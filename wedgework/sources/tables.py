@@ -75,6 +75,11 @@ class AppendTable(_VersionedTable):
         """All rows, or those of the versions below ``before``."""
         return self._scan(self._segments(before))
 
+    def absent(self, rows: DataFrame, key: list[str], before: int | None = None) -> DataFrame:
+        """The ``rows`` whose key the table lacks. For a small batch the table is only scanned, not shuffled."""
+        present = self.read(before).select(key).join(rows.select(key), key, "left_semi")
+        return rows.join(present, key, "left_anti")
+
     def append(self, version: int, rows: DataFrame) -> None:
         """Add rows as ``version``, unless it exists."""
         self._write(version, _CHANGES, rows.select(self._typed_columns()))

@@ -47,7 +47,7 @@ class FollowTagger(StreamJob):
         return source.where((F.col("kind") == FOLLOW) & is_proper_pair()).select("event_id", *PAIR)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        unseen = batch.distinct().join(self.tagged.read(version), batch.columns, "left_anti")
+        unseen = self.tagged.absent(batch.distinct(), batch.columns, version)
         follows, count = materialize_counted(unseen.select("*", *ordered_ends(*PAIR)))
         tags = common_neighbors(self.edges, follows)
         size = table_bytes(tags, count)
