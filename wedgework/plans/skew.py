@@ -127,11 +127,16 @@ class KeyProfile:
         return rows
 
 
-def count_keys(rows: DataFrame, key: Sequence[str], name: str, *aggregates: Column) -> tuple[DataFrame, KeyProfile]:
-    """Store each key's row count as ``name``, with any further aggregates, and find the hot keys."""
+def count_keys(
+    rows: DataFrame, key: Sequence[str], name: str, *aggregates: Column, at_least: int = 1
+) -> tuple[DataFrame, KeyProfile]:
+    """Store each key's row count as ``name``, with any further aggregates, and find the hot keys.
+
+    Keys with fewer rows than ``at_least`` are left out, also from the profile.
+    """
     spark = rows.sparkSession
     counts = Checkpoint(
-        rows.groupBy(*key).agg(F.count("*").alias(name), *aggregates),
+        rows.groupBy(*key).agg(F.count("*").alias(name), *aggregates).where(F.col(name) >= at_least),
         keys=F.count("*"),
         total=total(name),
         largest=F.coalesce(F.max(name), F.lit(0)),

@@ -53,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if an output path is taken."""
     if exists(spark, path):
