@@ -71,6 +71,11 @@ def text_weights(batch: pa.RecordBatch) -> np.ndarray:
     return byte_lengths(batch["text"]) + ROW_BYTES
 
 
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``limit`` bytes at a time."""
+    return (part["text"] for part in chunks([pa.record_batch({"text": texts})], text_weights, limit))
+
+
 def over_texts(function: TextFunction, schema: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A struct with the fields of ``schema``, which ``function`` computes from the ``text`` column.
 
@@ -80,8 +85,7 @@ def over_texts(function: TextFunction, schema: str, slice_bytes: int = SLICE_BYT
     fields = arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
-        slices = chunks([pa.record_batch({"text": texts})], text_weights, slice_bytes)
-        results = [pa.RecordBatch.from_pydict(function(part["text"]), fields) for part in slices]
+        results = [pa.RecordBatch.from_pydict(function(part), fields) for part in text_slices(texts, slice_bytes)]
         return pa.concat_batches(results).to_struct_array()
 
     return F.arrow_udf(apply, schema).asNondeterministic()(whole_text())

@@ -10,8 +10,9 @@ mixes the sources, and gives the same sequences on every run and every cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import draw, total
 from wedgework.llm.arrays import ID_BYTES, ID_TYPE, byte_lengths, from_binary, run_sums, to_binary
-from wedgework.llm.batches import arrow_schema, chunks, over_texts, runs
+from wedgework.llm.batches import RowMeasure, arrow_schema, chunks, over_texts, runs, whole_text
 from wedgework.llm.tokenizer import shared_encoder
 
 # The expected tokens of a pool. Each example counts for some more, which also bounds their number.
@@ -84,40 +85,56 @@ def pack_examples(examples: DataFrame, key: Sequence[str], pools: int, limits: L
     Sequence ids are unique but not consecutive. Every id lies in exactly one piece, so null or empty ``ids`` give
     no row, and each of several equal examples gets pieces of its own. A null mask means that all ids bear loss.
     """
-    schema = f"{examples.select(*key).schema.toNullable().toDDL()}, {_PIECE}, ids binary, loss_mask binary"
-    fields = arrow_schema(schema)
 
-    def weights(batch: pa.RecordBatch) -> np.ndarray:
-        return byte_lengths(batch["loss_mask"]) + EXAMPLE_TOKENS
+    def tokens(batch: pa.RecordBatch) -> _Tokens:
+        (ids, offsets), mask = from_binary(batch["ids"], ID_TYPE), from_binary(batch["loss_mask"], np.uint8)
+        if not np.array_equal(offsets, mask[1]) or mask[0].max() > 1:
+            raise ValueError("A loss mask must hold one byte, 0 or 1, for each id")
+        return _Tokens(ids, offsets, mask[0])
+
+    loss_mask = F.coalesce("loss_mask", _mask(F.col("ids"), F.lit(True))).alias("loss_mask")
+    filled = examples.select(*key, "ids", loss_mask).where(F.length("ids") > 0)
+    return _pack(filled, key, pools, limits, lambda batch: byte_lengths(batch["loss_mask"]), tokens)
+
+
+class _Tokens(NamedTuple):
+    """The ``ids`` and ``loss_mask`` of consecutive examples, and their ``offsets``."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+    loss_mask: np.ndarray
+
+
+def _pack(
+    rows: DataFrame,
+    key: Sequence[str],
+    pools: int,
+    limits: Limits,
+    expected_tokens: RowMeasure,
+    tokens: Callable[[pa.RecordBatch], _Tokens],
+) -> DataFrame:
+    schema = f"{rows.select(*key).schema.toNullable().toDDL()}, {_PIECE}, ids binary, loss_mask binary"
+    fields = arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, members in runs(batches, lambda batch: batch["_pool"].to_numpy()):
             first_sequence = pool << 32
-            for chunk in chunks(members, weights, 2 * POOL_TOKENS):
-                pieces = _pack_chunk(chunk, key, limits, first_sequence)
+            for chunk in chunks(members, lambda batch: expected_tokens(batch) + EXAMPLE_TOKENS, 2 * POOL_TOKENS):
+                pieces = _pieces(chunk.select(key), tokens(chunk), limits, first_sequence)
                 first_sequence = pieces["sequence_id"].max() + 1
                 yield pa.RecordBatch.from_pydict(pieces, fields)
 
-    loss_mask = F.coalesce("loss_mask", _mask(F.col("ids"), F.lit(True))).alias("loss_mask")
-    return (
-        examples.select(*key, "ids", loss_mask, draw(pools, _POOL_SEED, *key, "ids").alias("_pool"))
-        .where(F.length("ids") > 0)
-        .repartition("_pool")
-        .sortWithinPartitions("_pool", *key, "ids", "loss_mask")
-        .mapInArrow(pack, schema)
-    )
+    pooled = rows.withColumn("_pool", draw(pools, _POOL_SEED, *rows.columns))
+    return pooled.repartition("_pool").sortWithinPartitions("_pool", *rows.columns).mapInArrow(pack, schema)
 
 
-def _pack_chunk(examples: pa.RecordBatch, key: Sequence[str], limits: Limits, first_sequence: int) -> dict:
-    ids, offsets = from_binary(examples["ids"], ID_TYPE)
-    loss_mask, mask_offsets = from_binary(examples["loss_mask"], np.uint8)
-    if not np.array_equal(offsets, mask_offsets) or loss_mask.max() > 1:
-        raise ValueError("A loss mask must hold one byte, 0 or 1, for each id")
+def _pieces(keys: pa.RecordBatch, tokens: _Tokens, limits: Limits, first_sequence: int) -> dict:
+    ids, offsets, loss_mask = tokens
     bounds = cut(loss_mask, offsets, limits)
     owners = offsets.searchsorted(bounds[:-1], "right") - 1
     lengths, losses = np.diff(bounds), run_sums(loss_mask, bounds)
     sequences, places = place(lengths, losses, limits)
-    return {name: examples[name].take(owners) for name in key} | {
+    return {name: keys[name].take(owners) for name in keys.column_names} | {
         "start": bounds[:-1] - offsets[owners],
         "length": lengths,
         "loss_tokens": losses,
@@ -143,18 +160,23 @@ def _pool_count(rows: DataFrame) -> int:
     return rows.agg(total(estimate)).first()[0] // (POOL_TOKENS * BYTES_PER_TOKEN) + 1
 
 
-def _token_ids(rows: DataFrame, tokenizer: str, end_id: int) -> Column:
-    encoder = shared_encoder(rows.sparkSession, tokenizer)
-    return over_texts(lambda texts: {"ids": encoder().encode(texts, end_id)}, "ids binary")["ids"].alias("ids")
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()) -> DataFrame:
     """``pack_examples`` by ``doc_id``, where an example is a text's ids and ``end_id``, all bearing loss.
 
-    A null or empty text is the end id alone. Rows with a null or repeated id are packed like any other.
+    A null or empty text is the end id alone. Rows with a null or repeated id are packed like any other. Texts are
+    smaller than their ids, so they are shuffled first, and encoded in their pool.
     """
-    examples = docs.select("doc_id", _token_ids(docs, tokenizer, end_id), F.lit(None).cast("binary").alias("loss_mask"))
-    return pack_examples(examples, ["doc_id"], _pool_count(docs), limits)
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
+
+    def expected_tokens(batch: pa.RecordBatch) -> np.ndarray:
+        return byte_lengths(batch["text"]) // BYTES_PER_TOKEN
+
+    def tokens(batch: pa.RecordBatch) -> _Tokens:
+        ids, offsets = from_binary(encoder().encode(batch["text"], end_id), ID_TYPE)
+        return _Tokens(ids, offsets, np.ones(len(ids), np.uint8))
+
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return _pack(texts, ["doc_id"], _pool_count(docs), limits, expected_tokens, tokens)
 
 
 def pack_conversations(
@@ -173,7 +195,9 @@ def pack_conversations(
     null role bears no loss, and a turn with a null ``conv_id`` or ``turn`` is an example by itself.
     """
     stray = F.col("conv_id").isNull() | F.col("turn").isNull()
-    encoded = turns.select("conv_id", "turn", "role", _token_ids(turns, tokenizer, end_id))
+    encoder = shared_encoder(turns.sparkSession, tokenizer)
+    ids = over_texts(lambda texts: {"ids": encoder().encode(texts, end_id)}, "ids binary")["ids"]
+    encoded = turns.select("conv_id", "turn", "role", ids.alias("ids"))
     turn = F.struct("turn", "ids", _mask(F.col("ids"), F.col("role").isin(*loss_roles)).alias("loss_mask"), "role")
     examples = (
         encoded.groupBy("conv_id", F.floor(F.col("turn") / turns_per_example), F.when(stray, turn))

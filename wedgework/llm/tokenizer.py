@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,17 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wedgework.llm.arrays import ID_TYPE, to_binary
-from wedgework.llm.batches import per_worker
+from wedgework.llm.arrays import ID_BYTES, ID_TYPE
+from wedgework.llm.batches import per_worker, text_slices
 from wedgework.llm.words import Words
 
 # About 100 MB in each Python worker.
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 256
-# A rare word that is put between others, so that one call can encode many.
-_DIVIDER = "~"
-_PROBE_WORDS = ("The", "it's", "(naïve)", "́x", "12,5", "...", "東京", "'s", _DIVIDER)
+# Latin, Greek and Cyrillic letters. No normal form joins one of these to its neighbour.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_PROBE_WORDS = ("The", "it's", "(naïve)", "́x", "12,5", "...", "東京", "'s", "McCoy,", "ΟΔΟΣ", "Straße!?")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -69,35 +71,49 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider = self._ids(_DIVIDER)
-        self._cache = WordCache(self._encode_words) if len(self._divider) == 1 and self._drops_space() else None
+        self._spelling = {ord(letter): spelled for letter in _LETTERS if (spelled := self._spell(letter))}
+        letters = "".join(map(chr, self._spelling))
+        self._plain_word = re.compile(f"([a{letters}]++)([{re.escape(string.punctuation)}]*+)")
+        self._marks = lru_cache(4096)(self._ids)
+        self._cache = WordCache(self._encode_words) if self._encodes_words_alone() else None
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The packed ids of each text, followed by ``end_id``."""
-        if self._cache:
-            ids = self._cache.ids(Words.of(texts))
-        else:
-            ids = pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
-        return pc.binary_join_element_wise(ids, np.array(end_id, ID_TYPE).tobytes(), b"")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _drops_space(self) -> bool:
-        alone = np.concatenate([self._ids(word) for word in _PROBE_WORDS])
-        spaced = (space + space.join(_PROBE_WORDS) + space for space in [*" \t\n\v\f\r", " \n  "])
-        return all(np.array_equal(self._ids(text), alone) for text in spaced)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            ids = self._ids(f" {_DIVIDER} ".join(["", *some, ""]))
-            dividers = np.flatnonzero(ids == self._divider)
-            if len(dividers) == len(some) + 1:
-                packed = to_binary(np.delete(ids, dividers), dividers - np.arange(len(dividers)))
-                yield from packed.to_numpy(zero_copy_only=False)
+        end, parts = np.array(end_id, ID_TYPE).tobytes(), map(self._encode_texts, text_slices(texts))
+        return pa.concat_arrays(pc.binary_join_element_wise(ids, end, b"") for ids in parts)
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        return self._cache.ids(Words.of(texts)) if self._cache else pa.array(map(self._ids, texts.to_pylist()))
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE).tobytes()
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = text if normalizer is None else normalizer.normalize_str(text)
+        return [normalized] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+
+    def _spell(self, letter: str) -> str | None:
+        """The letter as the tokenizer's model gets to see it, if it stays within a run of letters."""
+        spelled = "".join(self._pre_tokens(letter))
+        return spelled if self._pre_tokens(f"a{letter}a") == [f"a{spelled}a"] else None
+
+    def _encode_words(self, words: Iterable[str]) -> Iterator[bytes]:
+        """A run of letters is one pre-token, so it goes straight to the model, which is several times faster."""
+        tokenize, plain_word, spelling = self._tokenizer.model.tokenize, self._plain_word.fullmatch, self._spelling
+        for word in words:
+            if parts := plain_word(word):
+                letters, marks = parts.groups()
+                ids = [token.id.to_bytes(ID_BYTES, "little") for token in tokenize(letters.translate(spelling))]
+                yield b"".join(ids) + self._marks(marks)
             else:
-                yield from (self._ids(word).tobytes() for word in some)
+                yield self._ids(word)
+
+    def _encodes_words_alone(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        words = [*_PROBE_WORDS, *(f"a{content}" for content in added)]
+        alone = b"".join(self._encode_words(" ".join(words).split(" ")))
+        return all(self._ids(space + space.join(words) + space) == alone for space in [*" \t\n\v\f\r", " \n  "])
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
