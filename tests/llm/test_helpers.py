@@ -12,7 +12,8 @@ from tests.llm.corpus import unpacked, words
 from tests.support.compare import assert_rows
 from wedgework.llm.batches import chunks
 from wedgework.llm.line_rules import line_report
-from wedgework.llm.tokenizer import Encoder, WordCache, tokenizer_path
+from wedgework.llm.tokenizer import Encoder, tokenizer_path
+from wedgework.llm.word_cache import WordCache
 from wedgework.llm.words import Words
 
 PIECES = [*"aAbéJİẞЖ東🙂~'s1.,!<Σ́\xa0\x85\x1c \t\n\r\v\f", "<|endoftext|>", "the"]
@@ -61,10 +62,11 @@ def test_a_full_cache_keeps_its_earliest_words():
         asked.extend(unknown)
         return [np.uint32(word).tobytes() for word in unknown]
 
-    cache = WordCache(encode, capacity=4)
-    for text in ("1 2 1", "3 4", "5 6", "1 2 3 5"):
+    # Room for five of these words.
+    cache = WordCache(encode, capacity=140)
+    for text in ("1 2 1", "3 4", "5 6", "1 2 3 4 6"):
         assert unpacked(cache.ids(Words.of(pa.array([text])))[0].as_py()) == list(map(int, text.split()))
-    assert "".join(asked) == "1234563"
+    assert "".join(asked) == "12345646"
 
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):

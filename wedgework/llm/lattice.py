@@ -97,12 +97,14 @@ class Lattice:
                         break
             path.append(node)
 
-    def packed(self, piece: str) -> bytes:
-        """The packed id of a piece, or the ids of an unknown character."""
-        if ids := self._packed.get(piece):
-            return ids
+    def packed(self, pieces: list[str]) -> bytes:
+        """The packed ids of pieces and unknown characters."""
+        known = self._packed.get
+        return b"".join([known(piece) or self._unknown_ids(piece) for piece in pieces])
+
+    def _unknown_ids(self, character: str) -> bytes:
         if self.processor.is_byte(self._byte_ids[0]):
-            return _pack([self._byte_ids[byte] for byte in piece.encode()])
+            return _pack([self._byte_ids[byte] for byte in character.encode()])
         return _pack([self.processor.unk_id()])
 
     def _forget(self) -> None:
@@ -123,7 +125,7 @@ class Lattice:
 
     def _edge(self, piece: str) -> Edge:
         self._use_room(16)
-        score, tokens = self._scores.get(piece, self._unknown_score), len(self.packed(piece)) // ID_BYTES
+        score, tokens = self._scores.get(piece, self._unknown_score), len(self.packed([piece])) // ID_BYTES
         return piece, -len(piece), score, tokens, _Lazy(partial(self._may_follow, piece))
 
     def _may_follow(self, right: str, left: str) -> bool:

@@ -17,11 +17,9 @@ from tokenizers import Tokenizer
 
 from wedgework.llm.arrays import ID_BYTES, ID_TYPE
 from wedgework.llm.batches import per_worker, text_slices
+from wedgework.llm.word_cache import WordCache
 from wedgework.llm.words import Words
 
-# About 100 MB in each Python worker.
-CACHED_WORDS = 600_000
-LONGEST_CACHED_WORD = 48
 # Latin, Greek and Cyrillic letters. No normal form joins one of these to its neighbour.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _PROBE_WORDS = ("The", "it's", "(naïve)", "́x", "12,5", "...", "東京", "'s", "McCoy,", "ΟΔΟΣ", "Straße!?")
@@ -32,32 +30,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCache:
-    """Remembers the packed ids that ``encode`` gives for words.
-
-    When it is full, it forgets the newer half: frequent words arrive early, and the rest can follow the data.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = CACHED_WORDS):
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[str, bytes] = {}
-
-    def ids(self, words: Words) -> pa.Array:
-        """The packed ids of each text."""
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, vocabulary))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > self._capacity:
-            for _ in range(len(self._known) - self._capacity // 2):
-                self._known.popitem()
-        unknown = vocabulary[missing].tolist()
-        for at, word, ids in zip(missing, unknown, self._encode(unknown), strict=True):
-            found[at] = ids
-            if len(word) <= LONGEST_CACHED_WORD:
-                self._known[word] = ids
-        return words.concatenate(found)
-
-
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 

@@ -8,7 +8,7 @@ memory than a word. Texts are independent, so nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wedgework.llm.arrays import from_binary, offsets_of, to_binary
 from wedgework.llm.batches import SLICE_BYTES, chunks, over_texts, per_worker, report
 from wedgework.llm.lattice import CONTEXT, PIECE, SPACE, START, Lattice
-from wedgework.llm.tokenizer import WordCache
+from wedgework.llm.word_cache import WordCache
 
 
 class ViterbiStream:
@@ -49,22 +49,22 @@ class ViterbiStream:
         return self._commit(len(self.window) - 1)
 
     def _commit(self, boundary: int) -> list[str]:
-        pieces, at = [], boundary
+        window, pieces, at = self.window, [], boundary
         while at:
-            pieces.append(piece := self.window[at][PIECE])
+            pieces.append(piece := window[at][PIECE])
             at -= len(piece)
-        del self.window[:boundary]
+        del window[:boundary]
         return pieces[::-1]
 
 
-def stream_pieces(lattice: Lattice, characters: str) -> Iterator[str]:
+def stream_pieces(lattice: Lattice, characters: str) -> list[str]:
     """The best pieces for normalised characters."""
-    stream, start = ViterbiStream(lattice), 0
+    stream, pieces, start, stop = ViterbiStream(lattice), [], 0, lattice.longest_piece
     # Paths can stay apart for long, as in a run of one letter. Looking less often then keeps the work linear.
-    while (stop := start + max(lattice.longest_piece, len(stream.window))) < len(characters):
-        yield from stream.push(characters[start:stop])
-        start = stop
-    yield from stream.finish(characters[start:])
+    while stop < len(characters):
+        pieces += stream.push(characters[start:stop])
+        start, stop = stop, stop + max(lattice.longest_piece, len(stream.window))
+    return pieces + stream.finish(characters[start:])
 
 
 class PieceCodec:
@@ -72,7 +72,7 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._lattice = lattice = Lattice(model)
-        self._cache = WordCache(lambda words: (b"".join(map(lattice.packed, stream_pieces(lattice, w))) for w in words))
+        self._cache = WordCache(lambda words: (lattice.packed(stream_pieces(lattice, word)) for word in words))
         self._surfaces = pa.array(map(self._surface, range(len(lattice.processor))), pa.large_binary())
         self._added_space = b" " if lattice.processor.normalize("a").startswith(SPACE) else b""
 

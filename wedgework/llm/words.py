@@ -50,9 +50,9 @@ class Words:
         """Sum over each text's words a value that is given per vocabulary entry."""
         return run_sums(self.spread(values), self.offsets)
 
-    def concatenate(self, values: list[bytes]) -> pa.Array:
+    def concatenate(self, values: pa.Array) -> pa.Array:
         """Join over each text's words the bytes that are given per vocabulary entry."""
-        content, offsets = from_binary(pa.array(values, pa.large_binary()).take(self.ids), np.uint8)
+        content, offsets = from_binary(values.take(self.ids), np.uint8)
         return to_binary(content, offsets[self.offsets])
 
 
