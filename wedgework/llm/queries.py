@@ -6,8 +6,6 @@ They read ``documents`` ``(doc_id, text)``, ``embeddings`` ``(vec_id, embedding)
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,6 @@ QUERY_EVERY = 100
 # A cap on loss-bearing tokens bounds the logits that a training step must hold.
 INSTRUCTION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1792)
 
-_log = logging.getLogger(__name__)
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with all its columns."""
@@ -96,7 +92,6 @@ def stored_token_ids(spark: SparkSession, data_dir: str, folder: str | None = No
     """Write all token ids to a store in ``folder``, and read back each document's place, length and checksum."""
     store = folder or fresh_path(spark, "token-store")
     write_token_store(_documents(spark, data_dir), store, tokenizer_path(WORD_TOKENIZER), END_ID)
-    _log.info("Wrote the token store %s", store)
     n_tokens = quotient(F.length("ids"), ID_BYTES).alias("n_tokens")
     return read_token_store(spark, store).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
