@@ -8,13 +8,15 @@ becomes a row (Schank and Wagner 2005; Suri and Vassilvitskii 2011).
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import total
 from wedgework.operators.graph import Graph, SelfLoops, canonical_edges, keeps_loops, ordered_ends
 from wedgework.plans.checkpoints import materialize
-from wedgework.plans.sizes import SizedTable, materialize_sized
+from wedgework.plans.sizes import SizedTable, build_side, materialize_sized
 from wedgework.plans.skew import KeyProfile, count_keys, spread_out
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
@@ -56,10 +58,13 @@ def later_neighbors(graph: Graph, edge_value: str | None = None, vertex_value: s
     )
 
 
-def edges_with_lists(graph: Graph, lists: SizedTable) -> DataFrame:
+def edges_with_lists(
+    graph: Graph, lists: SizedTable, by_id: bool = False, skipping: SizedTable | None = None
+) -> DataFrame:
     """One row per edge ``a, b`` in degree order that can start a triangle.
 
     ``candidates`` are the neighbours of ``a`` after ``b``, and the columns of ``lists`` are those of ``b``.
+    With ``by_id``, the arrays of ``b`` are in id order. The vertices in ``skipping`` start no edge.
     """
     position = F.col("position")
 
@@ -71,12 +76,20 @@ def edges_with_lists(graph: Graph, lists: SizedTable) -> DataFrame:
         columns |= {"ab": F.get("edge_values", position), "candidate_values": after_b("edge_values")}
     if "own_value" in lists.rows.columns:
         columns["a_value"] = F.col("own_value")
+    starters = lists.rows
+    if skipping:
+        starters = starters.join(build_side(*skipping).toDF(*graph.key("vertex")), graph.key("vertex"), "left_anti")
     starts = (
-        lists.rows.select("*", F.posexplode("later").alias("position", "b"))
+        starters.select("*", F.posexplode("later").alias("position", "b"))
         .where(position + 1 < F.size("later"))
         .select(*graph.scope, *(value.alias(name) for name, value in columns.items()))
     )
-    return graph.lookup(starts, lists.rows, "b", spread=["a"], size=lists.size)
+    looked_up = lists.rows
+    if by_id:
+        arrays = [name for name in ("later", "edge_values", "vertex_values") if name in looked_up.columns]
+        entries = looked_up.withColumn("entries", F.sort_array(F.arrays_zip(*arrays)))
+        looked_up = entries.withColumns({name: F.col("entries")[name] for name in arrays}).drop("entries")
+    return graph.lookup(starts, looked_up, "b", spread=["a"], size=lists.size)
 
 
 def closing_vertices() -> Column:
@@ -91,19 +104,24 @@ def triangles(graph: Graph, edge_value: str | None = None, vertex_value: str | N
     ``vertex_value`` names a column of the vertices, which arrives as ``a_value``, ``b_value`` and
     ``c_value``. Both travel inside the neighbour lists, so the triangles need no further join.
     """
-    starts = edges_with_lists(graph, later_neighbors(graph, edge_value, vertex_value))
-
-    def entry_of_c(values: str, ids: str) -> Column:
-        return F.element_at(values, F.array_position(ids, F.col("c")).cast("int"))
-
-    columns = graph.key("a", "b", "c")
+    lists, columns = later_neighbors(graph, edge_value, vertex_value), graph.key("a", "b", "c")
+    if not (edge_value or vertex_value):
+        return edges_with_lists(graph, lists).withColumn("c", F.explode(closing_vertices())).select(columns)
     if edge_value:
-        ac, bc = entry_of_c("candidate_values", "candidates"), entry_of_c("edge_values", "later")
-        columns += ["ab", ac.alias("ac"), bc.alias("bc")]
+        columns += ["ab", F.expr("get(candidate_values, in_a) AS ac"), F.expr("get(edge_values, in_b) AS bc")]
     if vertex_value:
-        b_value, c_value = F.col("own_value"), entry_of_c("vertex_values", "later")
-        columns += ["a_value", b_value.alias("b_value"), c_value.alias("c_value")]
-    return starts.withColumn("c", F.explode(closing_vertices())).select(columns)
+        columns += ["a_value", F.expr("own_value AS b_value"), F.expr("get(vertex_values, in_b) AS c_value")]
+    longest_list = min(graph.profile.largest, isqrt(2 * graph.edge_count))
+    return _locate_candidates(edges_with_lists(graph, lists, by_id=True), longest_list).select(columns)
+
+
+def _locate_candidates(starts: DataFrame, longest_list: int) -> DataFrame:
+    """One row per closing vertex ``c``, with its positions ``in_a`` and ``in_b``, by a binary search in ``later``."""
+    rows = starts.selectExpr("*", "posexplode(candidates) AS (in_a, c)", "0 AS in_b")
+    for bit in reversed(range(longest_list.bit_length())):
+        rows = rows.withColumn("in_b", F.expr(f"IF(get(later, in_b | {1 << bit}) <= c, in_b | {1 << bit}, in_b)"))
+    # Spark would copy all steps of the search into a filter, but not into a generator.
+    return rows.withColumn("in_b", F.expr("explode(IF(get(later, in_b) = c, array(in_b), NULL))"))
 
 
 def corners(found: DataFrame) -> DataFrame:
@@ -135,11 +153,12 @@ def count_triangles(graph: Graph) -> DataFrame:
 def count_stored_triangles(edges: DataFrame, self_loops: SelfLoops = "drop") -> DataFrame:
     """``triangle_count`` for a stored table of canonical edges, which may hold self-loops."""
     counts_loops = keeps_loops(self_loops)
-    proper = count_triangles(Graph.over(edges.where("u < v")))
+    graph = Graph.over(edges.where("u < v"))
     if not counts_loops:
-        return proper
-    larger = edges.groupBy("u").agg(F.expr("count_if(u < v) AS triangles"), F.expr("bool_or(u = v) AS is_looped"))
-    return sum_columns([], proper, larger.where("is_looped").select("triangles"))
+        return count_triangles(graph)
+    looped, size = materialize_sized(edges.where("u = v").select("u"))
+    larger = graph.lookup(graph.edges, looped, "u", spread=["v"], how="left_semi", size=size)
+    return sum_columns([], count_triangles(graph), larger.selectExpr("1 AS triangles"))
 
 
 def triangle_count(pairs: DataFrame, src: str = "src", dst: str = "dst", self_loops: SelfLoops = "drop") -> DataFrame:
