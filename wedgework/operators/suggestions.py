@@ -1,31 +1,26 @@
 """Friends of friends: pairs that are not linked, but share a neighbour.
 
 Pairs that share only giant hubs are too many to list. Suggestions and closure rates get them exactly
-from the vertices' hub masks instead; see ``wedgework.plans.giants``.
+from classes of vertices with the same hubs instead; see ``wedgework.plans.giants``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.arithmetic import ratio
+from wedgework.functions.arithmetic import pair_count, ratio
 from wedgework.operators.graph import Graph, both_directions, ordered_ends
-from wedgework.plans.checkpoints import materialize, materialize_counted
-from wedgework.plans.giants import Giants, by_mask
-from wedgework.plans.ranking import top_places
-from wedgework.plans.sizes import build_side, table_bytes
-from wedgework.plans.skew import profiled_join, salted_join
+from wedgework.plans.checkpoints import materialize
+from wedgework.plans.giants import Giants
+from wedgework.plans.ranking import first_for_each, top_places
+from wedgework.plans.sizes import build_side, materialize_sized, table_bytes
+from wedgework.plans.skew import profiled_join
 from wedgework.plans.tiles import combinations
-from wedgework.plans.totals import each_of, stack, sum_columns
-
-# A shortlist holds this many times the wanted suggestions, to leave room for existing neighbours.
-SHORTLIST_FACTOR = 3
+from wedgework.plans.totals import add_sums, each_of, stack, sum_columns
 
 
 def split_in_time(edges: DataFrame, cutoff: datetime) -> tuple[Graph, DataFrame]:
@@ -35,14 +30,14 @@ def split_in_time(edges: DataFrame, cutoff: datetime) -> tuple[Graph, DataFrame]
     return Graph.over(stored.where(is_old).select("u", "v")), stored.where(~is_old).selectExpr("u", "v", "1 AS formed")
 
 
-def shared_neighbors(graph: Graph, *more_pairs: DataFrame, skipping: Sequence[int] = ()) -> DataFrame:
+def shared_neighbors(graph: Graph, *more_pairs: DataFrame, max_degree: int | None = None) -> DataFrame:
     """Pairs ``(u, v)`` with ``common_friends``, ``rarity_score`` (Adamic and Adar 2003) and ``linked`` (0 or 1).
 
-    There is a row for each edge, each pair with a shared neighbour other than those in ``skipping``, and
+    There is a row for each edge, each pair with a shared neighbour of at most ``max_degree``, and
     each of ``more_pairs``, whose further columns are summed.
     """
     graph.require_single()
-    apexes = graph.vertices.where(~F.col("vertex").isin(*skipping)).select("vertex", "degree")
+    apexes = graph.vertices.where(F.col("degree") <= (max_degree or graph.profile.largest)).select("vertex", "degree")
     spokes = graph.lookup(graph.arcs(), apexes, "vertex", spread=["neighbor"])
     paths = combinations(spokes, ["vertex", "degree"], "neighbor", ["u", "v"], profile=graph.profile)
     return sum_columns(
@@ -79,18 +74,19 @@ def closure_rates(edges: DataFrame, cutoff: datetime) -> DataFrame:
         pairs = shared_neighbors(graph, later)
         counts = pairs.selectExpr("common_friends", "1 - linked AS open_pairs", "formed AS closed_pairs")
     else:
-        pairs = hubs.with_masks(materialize(shared_neighbors(graph, later, skipping=hubs.groups)), ["u", "v"])
+        pairs = _listed_beside_hubs(graph, hubs, later)
         # All pairs are counted by their shared hubs alone. Listed pairs then move to where they belong.
         moves = each_of(
-            {"common_friends": "shared_hubs", "open_pairs": -1, "closed_pairs": 0},
+            {"common_friends": "shared", "open_pairs": -1, "closed_pairs": 0},
             {
-                "common_friends": F.expr("common_friends + shared_hubs"),
+                "common_friends": F.expr("common_friends + shared"),
                 "open_pairs": 1 - F.col("linked"),
                 "closed_pairs": "formed",
             },
         )
-        listed = pairs.withColumn("shared_hubs", F.expr("bit_count(u_mask & v_mask)")).select(moves)
-        counts = stack(_pairs_by_shared_hubs(hubs), listed)
+        between = F.when(F.expr("u = v"), pair_count("u_size")).otherwise(F.expr("u_size * v_size"))
+        through_hubs = hubs.links.rows.select("shared", between).toDF("common_friends", "open_pairs")
+        counts = stack(through_hubs, pairs.select(moves))
     return (
         sum_columns(["common_friends"], counts)
         .where("common_friends > 0 AND open_pairs > 0")
@@ -98,63 +94,47 @@ def closure_rates(edges: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _listed_degree(graph: Graph) -> int:
+    """The largest degree whose pairs of neighbours fit one tile."""
+    return settings.tile_side(graph.edges.sparkSession)
+
+
 def _giant_hubs(graph: Graph) -> Giants | None:
-    limit = settings.tile_side(graph.edges.sparkSession)
-    if graph.profile.largest <= limit:
+    if graph.profile.largest <= _listed_degree(graph):
         return None
-    return Giants.find(graph.arcs(), graph.vertices.select("vertex", "degree"), above=limit)
+    hubs = graph.vertices.where(F.col("degree") > _listed_degree(graph)).select("vertex", "degree")
+    spokes = graph.lookup(graph.arcs(), hubs, "vertex", spread=["neighbor"])
+    return Giants.of(materialize(spokes.selectExpr("vertex AS group", "degree AS group_size", "neighbor AS member")))
 
 
-def _pairs_by_shared_hubs(hubs: Giants) -> DataFrame:
-    sizes, shared_hubs = hubs.mask_sizes, np.bitwise_count(hubs.shared)
-    ordered_pairs = np.outer(sizes, sizes) - np.diag(sizes)
-    counts = np.array([ordered_pairs[shared_hubs == count].sum() // 2 for count in range(len(hubs.groups) + 1)])
-    one_row = hubs.members.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.posexplode(F.lit(counts)).alias("common_friends", "open_pairs"))
+def _listed_beside_hubs(graph: Graph, hubs: Giants, more_pairs: DataFrame) -> DataFrame:
+    """``shared_neighbors`` without the hubs, and with the number of hubs ``shared`` and their ``rarity``."""
+    return hubs.with_shared(materialize(shared_neighbors(graph, more_pairs, max_degree=_listed_degree(graph))))
 
 
 def _contenders_beside_hubs(graph: Graph, hubs: Giants, places: int) -> DataFrame:
     """The rows of ``shared_neighbors`` that could be among a vertex's first places, with exact values."""
-    listed = shared_neighbors(graph, _best_through_hubs(graph, hubs, places), skipping=hubs.groups)
-    hubs_in_mask = np.arange(len(hubs.mask_sizes))[:, None] >> np.arange(len(hubs.groups)) & 1
-    hub_degrees = hubs.mask_sizes @ hubs_in_mask
-    shared = F.expr("u_mask & v_mask")
-    return hubs.with_masks(materialize(listed), ["u", "v"]).withColumns(
-        {
-            "common_friends": F.col("common_friends") + F.bit_count(shared),
-            "rarity_score": F.col("rarity_score") + by_mask(hubs_in_mask @ (1 / np.log(hub_degrees)), shared),
-        }
+    return _listed_beside_hubs(graph, hubs, _best_through_hubs(graph, hubs, places)).selectExpr(
+        "u", "v", "linked", "common_friends + shared AS common_friends", "rarity_score + rarity AS rarity_score"
     )
 
 
 def _best_through_hubs(graph: Graph, hubs: Giants, places: int) -> DataFrame:
     """Pairs ``(u, v)`` that include each vertex's best candidates among those it reaches through hubs.
 
-    All vertices with one mask rank such candidates alike, so they share a shortlist. The few that are
-    already linked to most of their shortlist are paired with every neighbour of their hubs instead.
+    All vertices of a class rank such candidates alike. Each takes as many from the top of that ranking as it has
+    places, and one more for itself and for each neighbour that could be among them.
     """
-    length = SHORTLIST_FACTOR * places + 1
-    masks = np.flatnonzero(hubs.mask_sizes).astype(np.int32)
-    seekers = hubs.members.toDF("vertex", "own_mask")
-
-    def offered(members: DataFrame) -> DataFrame:
-        offers = members.toDF("neighbor", "mask").withColumn("own_mask", F.explode(F.lit(masks)))
-        return offers.withColumn("shared_hubs", F.expr("bit_count(own_mask & mask)")).where("shared_hubs > 0")
-
-    least_ids = top_places(hubs.members, ["mask"], ["member"], length).drop("place")
-    shortlists = top_places(offered(least_ids), ["own_mask"], [F.desc("shared_hubs"), "neighbor"], length)
-    shortlists = build_side(materialize(shortlists), table_bytes(shortlists, length * len(masks)))
-    crowded, crowded_count = materialize_counted(
-        graph.lookup(graph.arcs(), seekers, "vertex", spread=["neighbor"])
-        .join(shortlists, ["own_mask", "neighbor"])
-        .groupBy("vertex", "own_mask")
-        .count()
-        .where(F.col("count") >= length - places)
-    )
-    partitions = settings.shuffle_partitions(crowded.sparkSession)
-    size = table_bytes(crowded, crowded_count)
-    everyone = salted_join(
-        offered(hubs.members), crowded, ["own_mask"], size=size, shards=F.lit(partitions), spread=["neighbor"]
-    )
-    pairs = stack(seekers.join(shortlists, "own_mask"), everyone)
-    return pairs.where("vertex != neighbor").select(*ordered_ends("vertex", "neighbor"))
+    members = hubs.members.rows.toDF("vertex", "class_id")
+    taken = both_directions(hubs.with_shared(graph.edges.select("u", "v")).where("shared > 0"))
+    wanted = (members.selectExpr("vertex", f"{places + 1} AS wanted"), taken.selectExpr("vertex", "1 AS wanted"))
+    seekers = materialize(add_sums(members.toDF("vertex", "own_class"), ["vertex"], *wanted))
+    lengths, size = materialize_sized(seekers.groupBy("own_class").agg(F.max("wanted").alias("wanted")))
+
+    either_way = "inline(array_distinct(array((u AS own_class, v AS class_id), (v AS own_class, u AS class_id))))"
+    links = hubs.links.rows.selectExpr(either_way, "shared")
+    requests = profiled_join(links, lengths, ["own_class"], size=size, spread=["class_id"])
+    offers = first_for_each(requests, hubs.members.rows, "class_id", ["member"], spread=["own_class"])
+    ranking = materialize(offers.drop("class_id"))
+    pairs = first_for_each(seekers, ranking, "own_class", [F.desc("shared"), "member"], spread=["vertex"])
+    return pairs.where("vertex != member").select(*ordered_ends("vertex", "member"))

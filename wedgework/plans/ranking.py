@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import quotient
-from wedgework.plans.sizes import build_side, table_bytes
-from wedgework.plans.skew import KeyProfile, shard_of
+from wedgework.plans.checkpoints import materialize
+from wedgework.plans.sizes import build_side, materialize_sized, table_bytes
+from wedgework.plans.skew import KeyProfile, profiled_join, shard_of
 
 SHARDS_PER_MERGE = 32
+# A long run of row numbers is spelled out this many at a time.
+NUMBERS_PER_PAGE = 1 << 16
+# Spark's increasing ids count each task's rows in this many bits, below the number of the task.
+_ROW_BITS = 33
 
 
 def first_per_key(
@@ -72,6 +78,40 @@ def number_per_key(
     )
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """Number all rows from 0 in a total ``order``, and also give their number. The rows are read twice.
+
+    Each task numbers one range of the order, which is then shifted by the sizes of the ranges before it.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored, task = materialize(ranged.withColumn(name, F.monotonically_increasing_id())), F.shiftright(name, _ROW_BITS)
+    # One row per task is collected.
+    sizes = dict(stored.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    start = F.get(F.expr(f"array({', '.join(map(str, starts))})"), task.cast("int"))
+    return stored.withColumn(name, start + F.col(name) % (1 << _ROW_BITS)), starts[-1]
+
+
+def first_for_each(
+    requests: DataFrame, rows: DataFrame, key: str, order: Sequence[Column | str], *, spread: Sequence[str]
+) -> DataFrame:
+    """Join each stored request to the first rows of its ``key`` in a total ``order``, as many as it has ``wanted``.
+
+    The work follows the result: no request meets a row beyond those, and no task sorts all rows of a key.
+    """
+    numbered, count = number_rows(rows, [key, *order], "_number")
+    bounds = materialize_sized(numbered.groupBy(key).agg(F.min("_number").alias("_from"), F.max("_number").alias("_to")))
+    numbers = (
+        profiled_join(requests, bounds.rows, [key], size=bounds.size, spread=spread)
+        .withColumn("_to", F.expr("least(_to, _from + wanted - 1)"))
+        .withColumn("_from", F.expr(f"explode(sequence(_from, _to, {NUMBERS_PER_PAGE}))"))
+        .repartition(*spread, "_from")
+        .withColumn("_number", F.expr(f"explode(sequence(_from, least(_to, _from + {NUMBERS_PER_PAGE - 1})))"))
+    )
+    found = profiled_join(numbers, numbered.drop(key), ["_number"], size=table_bytes(numbered, count), spread=spread)
+    return found.drop("wanted", "_number", "_from", "_to")
+
+
 def top_places(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
     """Each key's first rows, with their ``place`` from 1. An empty key ranks the whole table.
 
