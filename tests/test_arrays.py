@@ -1,5 +1,7 @@
 """The NumPy steps against brute force, and the chunks that tasks hand to them."""
 
+from collections import Counter
+
 import numpy as np
 from hypothesis import given, strategies
 from pyspark.sql import functions as F
@@ -39,9 +41,10 @@ def test_a_level_is_peeled_to_the_end(cells, own_level):
     members, fallen = set().union(*(trio for trio, _ in cells)), set()
     for _ in members:
         fallen = {member for member in members if reached(member, fallen) < own_level}
-    table = [(own_level, member, min(level, own_level), *trio - {member}) for trio, level in cells for member in trio]
-    found = peel_level(*np.array(table, dtype=np.int64).T)
-    assert dict(zip(*found)) == {member: reached(member, fallen) for member in fallen}
+    table = Counter((member, min(level, own_level), *trio - {member}) for trio, level in cells for member in trio)
+    counted = [(own_level, 0, member, level, count, *mates) for (member, level, *mates), count in table.items()]
+    found = peel_level(*np.array(counted, dtype=np.int64).T)
+    assert sorted(zip(*found)) == sorted((member, reached(member, fallen), member) for member in fallen)
 
 
 def test_chunks_are_bounded_and_do_not_depend_on_row_order(spark):

@@ -25,17 +25,24 @@ def group_linked(u: np.ndarray, v: np.ndarray, seed: int) -> tuple[np.ndarray, n
 
 
 def peel_level(
-    own_level: np.ndarray, member: np.ndarray, level: np.ndarray, *mates: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The members that cannot hold their common ``own_level``, and the level that each falls to.
+    own_level: np.ndarray,
+    _shard: np.ndarray,
+    member: np.ndarray,
+    level: np.ndarray,
+    cells: np.ndarray,
+    *mates: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows ``(member, lower, cause)``: who falls from the common ``own_level`` to which level, if the cause does.
 
-    There is a row for each cell of each member, with the cell's ``level`` and its other members. A member
-    needs as many cells at its level as that level is high. One that falls takes its cells along, which may
-    fell its mates in turn; each wave looks only at the rows it hits.
+    Each input row stands for some ``cells`` of a member, with their ``level`` and their other members at this level;
+    the member itself fills the place of any others. A member needs as many cells at its level as that level is
+    high. One that falls takes its cells along, which may fell its mates in turn; each wave looks only at the rows
+    it hits. A member that falls here is its own cause. If some mates lie in other shards, each member that is
+    left without a spare cell also gets a row for every mate that it depends on.
     """
     needed, level = own_level[0], level.copy()
     members, owner = np.unique(member, return_inverse=True)
-    held = np.bincount(owner[level == needed], minlength=len(members))
+    held = np.bincount(owner, cells * (level == needed))
     by_mate = np.argsort(mate := np.concatenate(mates))
     mate, row_of_mate = mate[by_mate], by_mate % len(member)
     falling = members[held < needed]
@@ -43,10 +50,15 @@ def peel_level(
         rows = row_of_mate[_ranges(mate.searchsorted(falling), mate.searchsorted(falling, "right"))]
         rows = np.unique(rows[level[rows] == needed])
         level[rows] -= 1
-        hit, lost = np.unique(owner[rows], return_counts=True)
-        falling = members[hit[(held[hit] >= needed) & (held[hit] - lost < needed)]]
-        held[hit] -= lost
-    return members[held < needed], _h_indexes(owner, level)[held < needed]
+        standing = np.unique(owner[rows][held[owner[rows]] >= needed])
+        np.subtract.at(held, owner[rows], cells[rows])
+        falling = members[standing[held[standing] < needed]]
+    fallen, lower = members[held < needed], _h_indexes(owner, level, cells)[held < needed]
+
+    depends = (held[owner] == needed) & (level == needed) & (not np.isin(mate, members).all())
+    depends = depends[row_of_mate] & (member[row_of_mate] != mate)
+    endangered = (member[row_of_mate[depends]], own_level[row_of_mate[depends]] - 1, mate[depends])
+    return tuple(map(np.concatenate, zip((fallen, lower, fallen), endangered, strict=True)))
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -55,9 +67,10 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.repeat(stops - lengths.cumsum(), lengths) + np.arange(lengths.sum())
 
 
-def _h_indexes(owner: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For the owners 0, 1, ..., the largest ``h`` such that ``h`` of their values reach ``h``."""
+def _h_indexes(owner: np.ndarray, values: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """For the owners 0, 1, ..., the largest ``h`` such that ``h`` of their repeated values reach ``h``."""
     order = np.lexsort((-values, owner))
-    owner, values = owner[order], values[order]
-    rank = np.arange(len(owner)) - owner.searchsorted(owner) + 1
-    return np.bincount(owner[values >= rank], minlength=owner[-1] + 1)
+    owner, values, repeats = owner[order], values[order], repeats[order]
+    firsts = owner.searchsorted(np.arange(owner[-1] + 1))
+    as_high = repeats.cumsum() - (repeats.cumsum() - repeats)[firsts][owner]
+    return np.maximum.reduceat(np.minimum(values, as_high), firsts)
