@@ -1,22 +1,24 @@
-"""Maximal cliques by Bron-Kerbosch search with pivots, with one row per branch of the search.
+"""Maximal cliques by Bron-Kerbosch search with pivots, one depth of the search per pass.
 
 A search starts from each vertex ``a`` and the links among its later neighbours, which are few even for a
-hub (Eppstein, Löffler and Strash 2010). Branches are spread over the tasks anew at every depth. Each has:
+hub (Eppstein, Löffler and Strash 2010). Those links are stored with one row per start and neighbour. A branch
+is a row that only shares out some of these neighbours, so no row outgrows a neighbour list:
 
 - ``chosen``: the vertices that have joined ``a`` in the clique;
-- ``open``: the vertices that may still join, each as its ``id`` and its ``links`` to the other open ones;
-- ``passed``: for each vertex that could join but was tried by an earlier branch, its links to the open ones.
+- ``open``: the vertices that may still join;
+- ``passed``: the vertices that could join, but were tried by an earlier branch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import total
 from wedgework.operators.graph import Graph
-from wedgework.operators.triangles import triangles
+from wedgework.operators.triangles import closing_vertices, edges_with_lists, later_neighbors
 from wedgework.plans.checkpoints import Checkpoint
+from wedgework.plans.sizes import SizedTable, build_side, materialize_sized
 from wedgework.plans.skew import spread_out
 from wedgework.plans.totals import each_of, stack
 
@@ -25,69 +27,88 @@ def find_maximal_cliques(graph: Graph) -> DataFrame:
     """The sorted ``members`` of every maximal clique with three or more vertices.
 
     Searches ignore earlier neighbours, of which a hub has too many. A clique that one of those extends is
-    exactly what another search chose, and is removed by a join at the end.
+    the tail of a clique from another search, and is removed by a join at the end.
     """
-    branches, finished = _first_branches(graph), []
+    lists = later_neighbors(graph)
+    links, nobody = _links_by_start(graph, lists), F.array().cast("array<long>")
+    branches = links.rows.groupBy(*graph.key("a")).agg(_ids_where("true").alias("open"))
+    branches, finished, work = branches.withColumns({"chosen": nobody, "passed": nobody}), [], links.size
     while True:
-        depth = Checkpoint(_take_forced_vertices(branches), work_left=total(F.pow(F.size("open"), 2)))
+        examined = _examine(graph, spread_out(branches, graph.key("a", "chosen"), work), links)
+        depth = Checkpoint(examined, work_left=total(F.pow(F.size("open"), 2)))
         finished.append(depth.rows.where("size(open) = 0"))
-        if not depth.metrics["work_left"]:
+        if not (work := int(depth.metrics["work_left"])):
             break
-        deeper = _branch(depth.rows.where("size(open) > 0"))
-        branches = spread_out(deeper, graph.key("a", "chosen"), int(depth.metrics["work_left"]))
-    cliques = stack(*finished)
-    whole = cliques.selectExpr(*graph.scope, "sort_array(array_append(chosen, a)) AS members")
-    extendable = cliques.where("size(chosen) >= 3").selectExpr(*graph.scope, "sort_array(chosen) AS members")
-    return whole.join(extendable.distinct(), graph.key("members"), "left_anti")
+        branches = _branch(graph, depth.rows.where("size(open) > 0"), links)
+    in_degree_order = "array(a) || array_intersect(later, chosen) AS members"
+    cliques = graph.lookup(stack(*finished), lists.rows, "a", spread=["chosen"], size=lists.size)
+    cliques = cliques.selectExpr(*graph.scope, in_degree_order)
+    tails = (
+        cliques.where("size(members) > 3")
+        .withColumn("length", F.expr("explode(sequence(3, size(members) - 1))"))
+        .selectExpr(*graph.scope, "slice(members, -length, length) AS members")
+    )
+    maximal = cliques.join(tails.distinct(), graph.key("members"), "left_anti")
+    return maximal.withColumn("members", F.sort_array("members"))
 
 
-def _first_branches(graph: Graph) -> DataFrame:
-    links = triangles(graph).select(*graph.key("a"), each_of({"id": "b", "linked": "c"}, {"id": "c", "linked": "b"}))
-    return (
-        spread_out(links, graph.key("a"), 2 * graph.edge_count)
-        .groupBy(*graph.key("a", "id"))
-        .agg(F.collect_list("linked").alias("links"))
-        .groupBy(*graph.key("a"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", "links"))).alias("open"))
-        .selectExpr("*", "CAST(array() AS array<long>) AS chosen", "CAST(array() AS array<array<long>>) AS passed")
-    )
+def _ids_where(condition: str) -> Column:
+    return F.expr(f"sort_array(collect_list(IF({condition}, id, NULL)))")
+
+
+def _links_by_start(graph: Graph, lists: SizedTable) -> SizedTable:
+    """For each start ``a`` and later neighbour ``id``, its ``links`` to other later neighbours of ``a``.
+
+    A vertex needs no search if it heads a list that also holds all its own later neighbours.
+    """
+    heads = lists.rows.selectExpr(*graph.key("vertex"), "later[0] AS a", "later AS around")
+    covered = graph.lookup(heads, lists.rows, "a", spread=["vertex"], size=lists.size)
+    idle = materialize_sized(covered.where("size(array_except(later, around)) = 0").select(graph.key("a")).distinct())
+    starts = edges_with_lists(graph, lists, skipping=idle).withColumn("c", F.explode(closing_vertices()))
+    links = starts.select(*graph.key("a"), each_of({"id": "b", "linked": "c"}, {"id": "c", "linked": "b"}))
+    by_neighbor = spread_out(links, graph.key("a", "id"), 2 * graph.edge_count).groupBy(*graph.key("a", "id"))
+    return materialize_sized(by_neighbor.agg(F.collect_list("linked").alias("links")))
 
 
-def _take_forced_vertices(branches: DataFrame) -> DataFrame:
+def _examine(graph: Graph, branches: DataFrame, links: SizedTable) -> DataFrame:
     """Take the open vertices that are linked to all others: every maximal clique of the branch has them.
 
-    A branch ends if a passed vertex is linked to all open ones, since it could find nothing new.
+    A branch ends if a passed vertex is linked to all open ones, since it could find nothing new. Otherwise its
+    ``choices`` are the open vertices that the best-linked of them, the pivot, is not linked to.
     """
-    alive = branches.where("NOT exists(passed, links -> size(links) = size(open))")
-    forced = alive.withColumn("taken", F.expr("filter(open, it -> size(it.links) = size(open) - 1).id"))
-    return _narrow(forced.withColumn("remaining", F.expr("array_except(open.id, taken)")))
+    # The last chosen vertex only keeps a branch from vanishing when nothing else is left in it.
+    return (
+        branches.selectExpr("*", "posexplode(open || passed || slice(chosen, -1, 1)) AS (seat, id)")
+        .join(build_side(*links), graph.key("a", "id"))
+        .selectExpr(
+            *graph.key("a", "chosen", "id"),
+            "seat < size(open) AS is_open",
+            "seat >= size(open) AND size(array_except(chosen, links)) = 0 AS is_passed",
+            "array_except(open, links) AS strangers",
+        )
+        .groupBy(*graph.key("a", "chosen"))
+        .agg(
+            _ids_where("is_open AND size(strangers) = 1").alias("taken"),
+            _ids_where("is_open AND size(strangers) > 1").alias("open"),
+            _ids_where("is_passed").alias("passed"),
+            F.expr("min(IF(is_open AND size(strangers) > 1, (size(strangers), strangers), NULL)) AS pivot"),
+            F.expr("bool_or(is_passed AND size(strangers) = 0) AS is_spent"),
+        )
+        .where("NOT is_spent")
+        .selectExpr(*graph.key("a", "open", "passed"), "chosen || taken AS chosen", "pivot.strangers AS choices")
+    )
 
 
-def _branch(branches: DataFrame) -> DataFrame:
-    """One new branch for each open vertex that the best-linked vertex, the pivot, is not linked to."""
-    pivot = "array_max(transform(open.links || passed, links -> struct(size(links), sort_array(links) AS links)))"
+def _branch(graph: Graph, branches: DataFrame, links: SizedTable) -> DataFrame:
+    """One new branch for each choice, in which the choices before it have been passed."""
     tried_before = "slice(choices, 1, turn)"
-    # Exploding the lone pivot keeps Spark from inlining it into the filter, which would repeat it per vertex.
-    children = (
-        branches.withColumn("pivot", F.expr(f"explode(array({pivot}))"))
-        .withColumn("choices", F.expr("filter(open, it -> NOT array_contains(pivot.links, it.id))"))
-        .selectExpr("*", "posexplode_outer(choices) AS (turn, choice)")
-        .withColumn("taken", F.expr("array(choice.id)"))
-        .withColumn("remaining", F.expr(f"array_except(choice.links, {tried_before}.id)"))
-        .withColumn("passed", F.expr(f"passed || {tried_before}.links"))
+    return (
+        branches.selectExpr("*", "posexplode(choices) AS (turn, id)")
+        .join(build_side(*links), graph.key("a", "id"))
+        .selectExpr(
+            *graph.key("a"),
+            "array_append(chosen, id) AS chosen",
+            f"array_intersect(array_except(open, {tried_before}), links) AS open",
+            f"array_intersect(passed || {tried_before}, links) AS passed",
+        )
     )
-    return _narrow(children).select(branches.columns)
-
-
-def _narrow(branches: DataFrame) -> DataFrame:
-    """Add the vertices ``taken`` to the clique, and leave only those in ``remaining`` open."""
-    still_open = "filter(open, it -> array_contains(remaining, it.id))"
-    with_fewer_links = "struct(it.id AS id, array_intersect(it.links, remaining) AS links)"
-    still_passed = "filter(passed, links -> size(array_except(taken, links)) = 0)"
-    return branches.withColumns(
-        {
-            "chosen": F.expr("chosen || taken"),
-            "open": F.expr(f"transform({still_open}, it -> {with_fewer_links})"),
-            "passed": F.expr(f"transform({still_passed}, links -> array_intersect(links, remaining))"),
-        }
-    ).drop("taken", "remaining")
