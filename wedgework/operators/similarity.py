@@ -24,8 +24,8 @@ from wedgework.plans.totals import stack
 # Sets are compared in hashed chunks of about this many members, so that no row holds a whole large set.
 CHUNK_MEMBERS = 4096
 _CHUNK_SEED = 17
-# Sets count as equal if they agree in size and in these 128 bits, which do not depend on row order.
-_FINGERPRINT = {"high_bits": "bit_xor(xxhash64(1, member))", "low_bits": "bit_xor(xxhash64(2, member))"}
+# Sets that agree in size and in this hash, which does not depend on row order, are checked for being equal.
+_FINGERPRINT = "bit_xor(xxhash64(1, member)) AS fingerprint"
 # Each member flips one of the 64 bits of its set's signature.
 _SIGNATURE = "bit_xor(shiftleft(1L, int(xxhash64(3, member) & 63))) AS signature"
 # Members are ordered by popularity, and a few hashed bits split those that tie.
@@ -39,10 +39,8 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_jaccard: float =
         raise ValueError("min_jaccard must be above 0 and at most 1")
     ids = rows.select(F.col(owner).cast("long").alias("owner"), F.col(member).cast("long").alias("member"))
     distinct = materialize(ids.dropna().distinct())
-    fingerprint = (F.expr(formula).alias(name) for name, formula in _FINGERPRINT.items())
-    sizes, owners = count_keys(distinct, ["owner"], "size", F.expr(_SIGNATURE), *fingerprint)
-    eligible, first_owner = sizes.where(F.col("size") >= min_size), F.min("owner").alias("original")
-    copies = materialize(with_key_totals(eligible, ["size", *_FINGERPRINT], "copies", first_owner, spread=["owner"]))
+    sizes, owners = count_keys(distinct, ["owner"], "size", F.expr(_SIGNATURE), F.expr(_FINGERPRINT))
+    copies = _find_copies(distinct, sizes.where(F.col("size") >= min_size), owners)
     originals = copies.where("owner = original")
 
     sets = owners.lookup(distinct, originals.select("owner", "size", "signature"), ["owner"], spread=["member"])
@@ -57,6 +55,23 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_jaccard: float =
     return _with_all_copies(materialize(pairs), copies, owners.keys)
 
 
+def _find_copies(rows: DataFrame, sizes: DataFrame, owners: KeyProfile) -> DataFrame:
+    """Add to each owner's row of ``sizes`` an ``original`` with the same members, and that one's number of ``copies``.
+
+    An owner with a member that the first set of its fingerprint lacks is its own original.
+    """
+    first_owner = F.min("owner").alias("original")
+    alleged = materialize(with_key_totals(sizes, ["size", "fingerprint"], "alike", first_owner, spread=["owner"]))
+    claims = alleged.where("owner != original").select("owner", "original")
+    claimed = owners.lookup(rows, claims, ["owner"], spread=["member"])
+    copied = alleged.where("owner = original AND alike > 1").select("owner")
+    held, size = materialize_sized(owners.lookup(rows, copied, ["owner"], spread=["member"]).toDF("original", "member"))
+    lacking = profiled_join(claimed, held, held.columns, size=size, spread=["owner"], how="left_anti")
+    refuted = lacking.selectExpr("owner", "owner AS own").distinct()
+    verified = materialize(alleged.join(refuted, "owner", "left").withColumn("original", F.coalesce("own", "original")))
+    return materialize(with_key_totals(verified, ["original"], "copies", spread=["owner"]))
+
+
 def _with_all_copies(pairs: DataFrame, copies: DataFrame, owner_count: int) -> DataFrame:
     """Turn each pair of originals into all pairs of their copies, tile by tile."""
     side = settings.tile_side(pairs.sparkSession)
