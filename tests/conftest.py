@@ -21,6 +21,7 @@ STRAIN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     settings.CHUNK_ROWS: "120",
     settings.HOT_KEY_ROWS: "3",
+    settings.PART_ROWS: "100",
     settings.TILE_ROWS: "27",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -43,14 +44,20 @@ def strained(spark):
     return session
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import brute, tables
 from tests.support.compare import assert_rows, rows, text_lines
+from wedgework import settings
 from wedgework.operators.estimates import sparsified_count
 from wedgework.sources.dataset import SCHEMAS, read_table
 from wedgework.streaming.base import watch_events, watch_lines
@@ -119,6 +121,61 @@ def test_each_follow_is_tagged_once(spark, odd_dir, feed):
     assert_rows(job.read(), {(number, x, y, len(graph[x] & graph[y]), y in graph[x]) for number, x, y, *_ in FOLLOWS})
 
 
+def break_parts_away_from(spark, table, near: list[int]) -> None:
+    """Damage all parts that neither these vertices nor their pairs hash to, so that reading one would fail."""
+    pairs = spark.createDataFrame(permutations(near, 2), "u long, v long")
+    hashes = [value for row in pairs.selectExpr("xxhash64(u)", "xxhash64(u, v)").collect() for value in row]
+    parts = list(table.glob("*/_part=*"))
+    far = [part for part in parts if part.name not in {f"_part={value % len(parts)}" for value in hashes}]
+    assert len(far) > 0.7 * len(parts)
+    for file in (file for part in far for file in part.glob("*.parquet")):
+        file.write_text("made-up damage")
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.PART_ROWS, 100)
+    path = session.range(3000).selectExpr("id AS user_id", "id + 1 AS follower_id")
+    total, ingest = TriangleTotal(session, f"{tmp_path}/total"), EdgeIngest(session, f"{tmp_path}/ingest")
+    upkeep = EdgeSupportUpkeep(session, f"{tmp_path}/upkeep", path)
+    tagger = FollowTagger(session, f"{tmp_path}/tagger", path)
+
+    def add_edges(pairs, version: int) -> None:
+        total.apply(pairs.toDF("u", "v"), version)
+        ingest.apply(ingest.prepare(pairs.selectExpr("concat_ws(' ', *) AS line_text")), version)
+
+    add_edges(path, 1)
+    for table in ("total/edges", "ingest/edges", "upkeep/follows", "upkeep/supports", "tagger/edges"):
+        break_parts_away_from(session, tmp_path / table, [10, 11, 12])
+    now = datetime(2025, 1, 1, tzinfo=UTC)
+    event = session.createDataFrame([(1, 10, 12, "follow", now, now)], SCHEMAS["follow_events"])
+    add_edges(event.select("user_id", "follower_id"), 2)
+    upkeep.apply(event, 1)
+    tagger.apply(tagger.prepare(event), 1)
+
+    sides = session.createDataFrame([(10, 11), (10, 12)], "u long, v long")
+    assert text_lines(total.published_path(2)) == ["result\t1"]
+    assert_rows(ingest.edges.read(among=sides), [(10, 11, 1), (10, 12, 1)])
+    assert_rows(upkeep.tables.supports.read(among=sides), [(10, 11, 1), (10, 12, 1)])
+    assert_rows(tagger.read(), [(1, 10, 12, 1, False)])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "other_type", "changed"),
+    [
+        (TriangleTotal, TriangleTotal, {"keep_one_in": 4}),
+        (WindowTriangles, WindowTriangles, {"slide": timedelta(hours=1)}),
+        (BurstAlerts, BurstAlerts, {"min_triangles": 2}),
+        (EdgeIngest, TriangleTotal, {}),
+    ],
+)
+def test_a_restart_with_other_settings_is_refused(spark, tmp_path, job_type, other_type, changed):
+    job_type(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="belongs to"):
+        other_type(spark, str(tmp_path), **changed)
+    job_type(spark, str(tmp_path))
+
+
 def window_graphs(slide_hours: int, windows_per_follow: int) -> dict:
     pairs = defaultdict(list)
     for _, user, follower, _, time, _ in TIMELY:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import brute
 from tests.support.compare import assert_rows, rows
+from wedgework import settings
 from wedgework.jobs.quarantine import UploadStore
 from wedgework.jobs.upkeep import FollowTable, VertexTriangleTable, edge_table, purge_vertices
 from wedgework.sources.dataset import SCHEMAS, read_table
-from wedgework.sources.tables import AppendTable, KeyedTable, write_table
+from wedgework.sources.tables import BY_EITHER_END, AppendTable, KeyedTable, write_table
 
 SCHEMA = "id long, value long"
 
@@ -48,12 +49,39 @@ def test_inserts_updates_and_deletes_across_compaction(spark, tmp_path):
     assert [int(Path(folder).name[:10]) for folder in table.superseded_folders()] == [0, 1, 2]
 
 
+def test_compaction_bounds_the_folders_read_and_spares_a_large_one(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long", compact_after=3)
+    table.append(0, spark.range(1000))
+    for version in range(1, 10):
+        table.append(version, spark.range(-version, 1 - version))
+        versions = {int(Path(file).parents[1].name[:10]) for file in table.read().inputFiles()}
+        assert 0 in versions
+        assert len(versions) <= 4
+    assert_rows(table.read(), [(number,) for number in range(-9, 1000)])
+    assert_rows(table.read(before=5).where("id < 0"), [(number,) for number in range(-4, 0)])
+
+
+def test_a_delete_outlives_the_compaction_of_later_batches_and_hides_both_copies(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.PART_ROWS, 50)
+    table = KeyedTable(session, str(tmp_path), "u long, v long, value long", ["u", "v"], BY_EITHER_END, compact_after=2)
+    table.replace(0, session.range(200).selectExpr("id AS u", "id + 1 AS v", "0 AS value"))
+    for version, (edges, value) in enumerate([(range(0, 40, 2), -1), ([1, 3], 5), ([3], 6)], 1):
+        batch = session.createDataFrame([(u, u + 1, value) for u in edges], table.schema)
+        table.upsert(version, batch, delete_where=F.col("value") < 0)
+    current = {(u, u + 1, {1: 5, 3: 6}.get(u, 0)) for u in range(200) if u % 2 or u >= 40}
+    assert_rows(table.read(), current)
+    near = set(rows(table.around(session.createDataFrame([(2, 4)], "u int, v int"))))
+    assert {(1, 2, 5), (3, 4, 6)} <= near <= current
+    assert len(near) < 80
+
+
 def test_an_interrupted_write_leaves_the_last_version_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.replace(0, frame(spark, (1, 1)))
     with pytest.raises(Exception, match="made-up failure"):
         table.upsert(1, frame(spark, (1, 2)).withColumn("value", F.raise_error("made-up failure")))
-    frame(spark, (1, 3)).write.parquet(str(tmp_path / "0000000001-whole-killed"))
+    frame(spark, (1, 3)).write.parquet(str(tmp_path / "0000000001-0-1-1-killed"))
     assert_rows(table.read(), [(1, 1)])
     table.upsert(1, frame(spark, (1, 4)))
     assert_rows(table.read(), [(1, 4)])

@@ -18,8 +18,9 @@ class UploadStore:
 
     def __init__(self, spark: SparkSession, path: str):
         position = "upload_id long, line_no long"
-        self.edges = AppendTable(spark, f"{path}/edges", f"{position}, src long, dst long")
-        self.quarantine = AppendTable(spark, f"{path}/quarantine", f"{position}, status string, bad_text string")
+        self.edges = AppendTable(spark, f"{path}/edges", f"{position}, src long, dst long", [POSITION])
+        reasons = f"{position}, status string, bad_text string"
+        self.quarantine = AppendTable(spark, f"{path}/quarantine", reasons, [POSITION])
 
     def load(self, lines: DataFrame) -> None:
         """Add rows ``(upload_id, line_no, line_text)``. A line that is stored already is not added again."""

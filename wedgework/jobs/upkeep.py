@@ -16,7 +16,7 @@ from wedgework.operators.triangles import corners, edge_triangles, vertex_triang
 from wedgework.plans.batches import batch_number
 from wedgework.plans.checkpoints import materialize, materialize_counted, temporary_checkpoints
 from wedgework.plans.totals import stack, sum_columns
-from wedgework.sources.tables import KeyedTable
+from wedgework.sources.tables import BY_EITHER_END, KeyedTable, Layouts
 
 SNAPSHOT = 0
 
@@ -24,10 +24,10 @@ SNAPSHOT = 0
 class FollowTable:
     """Who follows whom. Ended follows stay as rows, so that a late older follow cannot revive them."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layouts: Layouts = ()):
         verdict = "struct<event_time: timestamp, event_id: long, ended: boolean>"
         schema = f"user_id long, follower_id long, verdict {verdict}, in_snapshot boolean"
-        self.table = KeyedTable(spark, path, schema, PAIR)
+        self.table = KeyedTable(spark, path, schema, PAIR, layouts)
 
     def load_snapshot(self, follows: DataFrame) -> None:
         """Start the table from raw rows ``(user_id, follower_id)``, unless it has been started."""
@@ -66,7 +66,7 @@ class VertexTriangleTable:
     """The number of triangles of every vertex that has any, beside the follows they come from."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.follows = FollowTable(spark, f"{path}/follows")
+        self.follows = FollowTable(spark, f"{path}/follows", [[end] for end in PAIR])
         self.counts = KeyedTable(spark, f"{path}/counts", "vertex long, triangles long", ["vertex"])
 
     def load_snapshot(self, follows: DataFrame) -> None:
@@ -79,7 +79,8 @@ class VertexTriangleTable:
     def apply(self, events: DataFrame, version: int) -> DataFrame:
         """Apply a batch, and return the triangles that each affected vertex had, gained, lost and has."""
         switched = self.follows.merge(events, version)
-        around = surroundings(self.follows.read(version).select(*ordered_ends(*PAIR)), switched)
+        nearby = self.follows.table.around(switched, version).where("NOT verdict.ended")
+        around = surroundings(nearby.select(*ordered_ends(*PAIR)), switched)
         changes = materialize(
             toggled_triangles(around)
             .select(F.explode(F.array("a", "b", "c")).alias("vertex"), "change")
@@ -98,7 +99,7 @@ class EdgeSupportTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.follows = FollowTable(spark, f"{path}/follows")
-        self.supports = KeyedTable(spark, f"{path}/supports", "u long, v long, support long", ["u", "v"])
+        self.supports = KeyedTable(spark, f"{path}/supports", "u long, v long, support long", ["u", "v"], BY_EITHER_END)
 
     def load_snapshot(self, follows: DataFrame) -> None:
         """Start both tables from raw follows, unless they have been started."""
@@ -109,7 +110,8 @@ class EdgeSupportTable:
 
     def apply(self, events: DataFrame, version: int) -> None:
         """Insert new links, delete ended ones, and update the links whose triangles changed."""
-        around = surroundings(self.supports.read(version), self.follows.merge(events, version))
+        switched = self.follows.merge(events, version)
+        around = surroundings(self.supports.around(switched, version), switched)
         sides = corners(toggled_triangles(around)).select(*ordered_ends("b", "c"), F.col("change").alias("support"))
         changes = materialize(sum_columns(["u", "v"], sides, around.edges.where(F.col("flags") != STORED)))
         updated = sum_columns(["u", "v"], changes, self.supports.read(version, among=changes))

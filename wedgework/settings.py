@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CHUNK_ROWS = "spark.wedgework.chunkRows"
 HOT_KEY_ROWS = "spark.wedgework.hotKeyRows"
+PART_ROWS = "spark.wedgework.partRows"
 TILE_ROWS = "spark.wedgework.tileRows"
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
@@ -24,6 +25,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def part_rows(spark: SparkSession) -> int:
+    """About the most rows in one part of a stored table, which is the least that a lookup reads."""
+    return int(spark.conf.get(PART_ROWS, "500000"))
+
+
 def tile_side(spark: SparkSession, axes: int = 2) -> int:
     """Members per side of a tile of pairs (two axes) or triples (three), given the rows it may yield."""
     return max(1, round(int(spark.conf.get(TILE_ROWS, "262144")) ** (1 / axes)))

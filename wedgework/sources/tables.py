@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wedgework import settings
+from wedgework.plans.checkpoints import Checkpoint
 from wedgework.sources.files import attempt_folder, finished_attempts, published_folder, read_folders
 
-_WHOLE = "whole"
-_CHANGES = "changes"
+MOST_PARTS = 1 << 16
+# The layouts of a table of edges that is searched from either end.
+BY_EITHER_END = (("u",), ("v",))
+
+Layouts = Sequence[Sequence[str]]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -22,9 +28,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_folders(rows.sparkSession, rows.schema, path)
 
 
-class _Segment(NamedTuple):
+class _Folder(NamedTuple):
+    """The ``rows`` that the versions from ``since`` to ``version`` added or changed, hashed into ``parts``."""
+
     version: int
-    kind: str
+    since: int
+    rows: int
+    parts: int
     path: str
 
 
@@ -33,126 +43,168 @@ class _VersionedTable:
 
     A version is visible only when it is complete, and writing it again does nothing. A job that
     derives version ``n`` from ``read(before=n)`` can therefore be replayed after any failure.
+
+    A folder is partitioned by a hash of the columns of each of the ``layouts``, with one copy of a row per layout,
+    so a lookup reads only the parts that its keys hash to. Once a read needs more than ``compact_after`` folders,
+    the next version takes in the newest of them, up to the first that is much larger. A row is thus rewritten
+    only a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-        self._fields = StructType.fromDDL(schema)
+    _hidden_columns = ""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, layouts: Layouts = (), compact_after: int = 16):
+        self.spark, self.path, self.schema, self.compact_after = spark, path, schema, compact_after
+        self._types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        self._layouts = layouts or [list(self._types)]
 
     def next_version(self) -> int:
         """The version after the last one written; 0 for a new table."""
-        return max((segment.version + 1 for segment in self._segments()), default=0)
+        return max((folder.version + 1 for folder in self._folders()), default=0)
 
     def has(self, version: int) -> bool:
         """Whether this version, or a later one, has been written."""
         return version < self.next_version()
 
-    def _segments(self, before: int | None = None) -> list[_Segment]:
-        labelled = ((*label.split("-"), path) for label, path in finished_attempts(self.spark, self.path).items())
-        segments = sorted(_Segment(int(version), kind, path) for version, kind, path in labelled)
-        return [segment for segment in segments if before is None or segment.version < before]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood below version ``before``."""
+        return self._current([self._scan(folder).where("_copy = 0") for folder in self._live(before)])
 
-    def _scan(self, segments: Sequence[_Segment], more_columns: str = "") -> DataFrame:
-        schema = self.schema + more_columns
-        if not segments:
-            # The limit tells the optimizer that there are no rows, so it drops the joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return read_folders(self.spark, schema, *(segment.path for segment in segments))
+    def around(self, pairs: DataFrame, before: int | None = None) -> DataFrame:
+        """Of a table with a layout for each end, some rows that include all at the ends of the pairs ``(u, v)``."""
+        ends = pairs.selectExpr("bigint(u) AS u", "bigint(v) AS v")
+        return self._current(self._touched(ends, BY_EITHER_END, before))
 
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self._fields]
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither a read nor a replay of the last batch needs, for a retention job to remove."""
+        folders = self._folders()
+        needed = {*self._live(folders[-1].version), folders[-1]} if folders else set()
+        return [folder.path for folder in folders if folder not in needed]
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        if not self.has(version):
-            with attempt_folder(self.spark, self.path, f"{version:010d}-{kind}") as folder:
-                rows.write.parquet(folder)
+    def _folders(self) -> list[_Folder]:
+        attempts = finished_attempts(self.spark, self.path)
+        return sorted(_Folder(*map(int, label.split("-")), path) for label, path in attempts.items())
 
+    def _live(self, before: int | None) -> list[_Folder]:
+        live = []
+        for folder in reversed(self._folders()):
+            if before is None or folder.version < before:
+                live, before = [folder, *live], folder.since
+        return live
 
-class AppendTable(_VersionedTable):
-    """A table that only grows, by one folder of rows per version."""
+    def _scan(self, folder: _Folder) -> DataFrame:
+        return read_folders(self.spark, f"{self.schema}{self._hidden_columns}, _copy int, _part long", folder.path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the versions below ``before``."""
-        return self._scan(self._segments(before))
+    def _parts(self, layouts: Layouts, parts: int) -> Column:
+        return F.array(*(F.pmod(F.xxhash64(*columns), parts) for columns in layouts))
+
+    def _touched(self, wanted: DataFrame, layouts: Layouts, before: int | None) -> list[DataFrame]:
+        """Each live folder's rows in the parts that the ``wanted`` rows hash to, by the columns of these layouts."""
+        live = self._live(before)
+        finest = max((folder.parts for folder in live), default=1)
+        if finest == 1:
+            return [self._scan(folder).where("_copy = 0") for folder in live]
+        # At most MOST_PARTS rows are collected.
+        touched = [part for (part,) in wanted.select(F.explode(self._parts(layouts, finest))).distinct().collect()]
+
+        def listed(parts: int) -> str:
+            return ", ".join(map(str, {part % parts for part in touched})) or "NULL"
+
+        # All folders are cut to the same keys, or an old row could come without the change that replaced it.
+        return [
+            self._scan(folder)
+            .where(f"_part IN ({listed(folder.parts)}) AND _copy < {len(layouts)}")
+            .withColumn("_part", F.get(self._parts(self._layouts, finest), "_copy"))
+            .where(f"_part IN ({listed(finest)})")
+            for folder in live
+        ]
+
+    def _among(self, wanted: DataFrame, key: list[str], before: int | None) -> DataFrame:
+        keys = wanted.select(*(F.col(name).cast(self._types[name]) for name in key))
+        return self._current(self._touched(keys, self._layouts[:1], before)).join(keys, key, "left_semi")
+
+    def _current(self, layers: Sequence[DataFrame]) -> DataFrame:
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        merged = self._merge(layers, whole=True) if layers else self.spark.createDataFrame([], self.schema).limit(0)
+        return merged.select(*self._types)
+
+    def _merge(self, layers: Sequence[DataFrame], whole: bool) -> DataFrame:
+        """The rows of consecutive folders as those of one, which may be the ``whole`` table."""
+        return reduce(DataFrame.unionByName, (layer.drop("_copy", "_part") for layer in layers))
+
+    def _typed_columns(self) -> list[Column]:
+        return [F.col(name).cast(kind) for name, kind in self._types.items()]
+
+    def _write(self, version: int, rows: DataFrame, replacing: bool = False) -> None:
+        if self.has(version):
+            return
+        batch = Checkpoint(rows, rows=F.count("*"))
+        live, layers, count = [] if replacing else self._live(version), [batch.rows], batch.metrics["rows"]
+        while live and (len(live) > self.compact_after or len(layers) > 1 and live[-1].rows <= 2 * count):
+            layers, count = [self._scan(live[-1]), *layers], count + live.pop().rows
+        copies = count * len(self._layouts)
+        parts = min(1 << (copies // settings.part_rows(self.spark)).bit_length(), MOST_PARTS)
+        placed = F.posexplode(self._parts(self._layouts, parts)).alias("_copy", "_part")
+        filed = self._merge(layers, whole=not live).select("*", placed)
+        label = f"{version:010d}-{live[-1].version + 1 if live else 0}-{count}-{parts}"
+        with attempt_folder(self.spark, self.path, label) as folder:
+            (filed.hint("rebalance", "_part") if parts > 1 else filed).write.partitionBy("_part").parquet(folder)
+        batch.discard()
+
+
+class AppendTable(_VersionedTable):
+    """A table that only grows."""
 
     def absent(self, rows: DataFrame, key: list[str], before: int | None = None) -> DataFrame:
-        """The ``rows`` whose key the table lacks. For a small batch the table is only scanned, not shuffled."""
-        present = self.read(before).select(key).join(rows.select(key), key, "left_semi")
-        return rows.join(present, key, "left_anti")
+        """The ``rows`` whose key, which includes the columns of the first layout, the table lacks."""
+        return rows.join(self._among(rows, key, before).select(key), key, "left_anti")
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add rows as ``version``, unless it exists."""
-        self._write(version, _CHANGES, rows.select(self._typed_columns()))
+        self._write(version, rows.select(self._typed_columns()))
 
     def folders_without(self, needed: Column) -> list[str]:
         """The folders with no ``needed`` row, for a retention job to remove. The newest is never among them."""
-        older = self._segments()[:-1]
-        if not older:
-            return []
-        folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        # At most one row per folder is collected.
-        in_use = {name for (name,) in self._scan(older).where(needed).select(folder_name).distinct().collect()}
-        return [segment.path for segment in older if segment.path.rpartition("/")[2] not in in_use]
+        unneeded = (folder.path for folder in self._live(None)[:-1] if self._scan(folder).where(needed).isEmpty())
+        return sorted([*self.superseded_folders(), *unneeded])
 
 
 class KeyedTable(_VersionedTable):
     """A table with one row per key, which takes inserts, updates and deletes.
 
-    A batch writes only the rows it changes, and readers lay those over the last whole version. After
-    ``compact_after`` such batches the next one writes a whole version, so reads stay cheap.
+    A batch writes only the rows it changes, and readers lay those over the older ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path, schema)
-        self.key, self.compact_after = list(key), compact_after
+    _hidden_columns = ", _deleted boolean"
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood below version ``before``.
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        layouts: Layouts = (),
+        compact_after: int = 16,
+    ):
+        super().__init__(spark, path, schema, layouts or [key], compact_after)
+        self.key = list(key)
 
-        ``among`` narrows the read to its keys before any versions are merged.
-        """
-        whole, changes = self._layers(before)
-        if among is not None:
-            whole, changes = (layer.join(among.select(self.key), self.key, "left_semi") for layer in (whole, changes))
-        return self._overlay(whole, changes)
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood below version ``before``; ``among`` narrows them to its keys."""
+        return super().read(before) if among is None else self._among(among, self.key, before)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content as ``version``, unless it exists."""
-        self._write(version, _WHOLE, rows.select(self._typed_columns()))
+        self._write(version, rows.select(*self._typed_columns(), F.lit(False).alias("_deleted")), replacing=True)
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Apply rows with distinct keys as ``version``, unless it exists."""
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        batch = rows.select(
-            *self._typed_columns(), F.lit(version).cast("long").alias("_version"), deleted.alias("_deleted")
-        )
-        if sum(segment.kind == _CHANGES for segment in self._live(version)) < self.compact_after:
-            self._write(version, _CHANGES, batch)
-        else:
-            whole, changes = self._layers(version)
-            self._write(version, _WHOLE, self._overlay(whole, changes.unionByName(batch)))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a read nor a replay of the last batch needs, for a retention job to remove."""
-        segments = self._segments()
-        needed = {*self._live(segments[-1].version), segments[-1]} if segments else set()
-        return [segment.path for segment in segments if segment not in needed]
-
-    def _live(self, before: int | None) -> list[_Segment]:
-        segments = self._segments(before)
-        start = max((index for index, segment in enumerate(segments) if segment.kind == _WHOLE), default=0)
-        return segments[start:]
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        live = self._live(before)
-        return (
-            self._scan([segment for segment in live if segment.kind == _WHOLE]),
-            self._scan([segment for segment in live if segment.kind == _CHANGES], ", _version long, _deleted boolean"),
-        )
-
-    def _overlay(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
-        columns = self._fields.names
-        values = [name for name in (*columns, "_deleted") if name not in self.key]
-        latest = changes.groupBy(self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))
-        untouched = whole.join(changes, self.key, "left_anti")
-        return untouched.select(columns).unionByName(latest.where(~F.col("_deleted")).select(columns))
+        self._write(version, rows.select(*self._typed_columns(), deleted.alias("_deleted")))
+
+    def _merge(self, layers: Sequence[DataFrame], whole: bool) -> DataFrame:
+        merged, *newer = (layer.select(*self._types, "_deleted") for layer in layers)
+        if newer:
+            changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(newer)))
+            values = (F.min_by(name, "_age").alias(name) for name in merged.columns if name not in self.key)
+            merged = merged.join(changes, self.key, "left_anti").unionByName(changes.groupBy(self.key).agg(*values))
+        return merged.where(~F.col("_deleted")) if whole else merged

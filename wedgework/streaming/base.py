@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wedgework.plans.checkpoints import Checkpoint, temporary_checkpoints
 from wedgework.sources.dataset import SCHEMAS
+from wedgework.sources.files import attempt_folder, finished_attempts
 
 
 def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -32,12 +33,21 @@ class StreamJob(ABC):
     Spark repeats a micro-batch that was cut short, with the same rows and number. A job reads its tables
     as they stood before that batch and writes one version of each, so the repeat completes what is
     missing and doubles nothing.
+
+    The ``settings`` that shape the state are stored with it, and a restart with others is refused.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **settings: int):
         self.spark, self.path = spark, path
+        wanted = ",".join([type(self).__name__, *(f"{name}={value}" for name, value in settings.items())])
+        stored = list(finished_attempts(spark, f"{path}/settings"))
+        if not stored:
+            with attempt_folder(spark, f"{path}/settings", wanted):
+                stored = [wanted]
+        if stored != [wanted]:
+            raise ValueError(f"The state in {path} belongs to {' and '.join(stored)}, not to {wanted}")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The streaming part of the plan."""

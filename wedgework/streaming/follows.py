@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wedgework.jobs.upkeep import EdgeSupportTable
+from wedgework.jobs.upkeep import SNAPSHOT, EdgeSupportTable
 from wedgework.operators.changes import common_neighbors
 from wedgework.operators.events import FOLLOW, PAIR, is_proper_pair
-from wedgework.operators.graph import ordered_ends
+from wedgework.operators.graph import canonical_edges, ordered_ends
 from wedgework.plans.checkpoints import materialize_counted
 from wedgework.plans.sizes import table_bytes
 from wedgework.plans.skew import profiled_join
-from wedgework.sources.tables import AppendTable
+from wedgework.sources.tables import BY_EITHER_END, AppendTable
 from wedgework.streaming.base import StreamJob
 
 
@@ -35,11 +35,15 @@ class EdgeSupportUpkeep(StreamJob):
 
 
 class FollowTagger(StreamJob):
-    """Appends each follow once, with its ``common_neighbors`` in the fixed graph of ``snapshot``."""
+    """Appends each follow once, with its ``common_neighbors`` in the fixed graph of ``snapshot``.
+
+    The snapshot is loaded once, when ``path`` is new.
+    """
 
     def __init__(self, spark: SparkSession, path: str, snapshot: DataFrame):
         super().__init__(spark, path)
-        self.edges = snapshot.where(is_proper_pair()).select(*ordered_ends(*PAIR))
+        self.edges = AppendTable(spark, f"{path}/edges", "u long, v long", BY_EITHER_END)
+        self.edges.append(SNAPSHOT, canonical_edges(snapshot, *PAIR))
         schema = "event_id long, user_id long, follower_id long, common_neighbors long, already_linked boolean"
         self.tagged = AppendTable(spark, f"{path}/tagged", schema)
 
@@ -49,7 +53,7 @@ class FollowTagger(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         unseen = self.tagged.absent(batch.distinct(), batch.columns, version)
         follows, count = materialize_counted(unseen.select("*", *ordered_ends(*PAIR)))
-        tags = common_neighbors(self.edges, follows)
+        tags = common_neighbors(self.edges.around(follows), follows)
         size = table_bytes(tags, count)
         self.tagged.append(version, profiled_join(follows, tags, ["u", "v"], size=size, spread=["event_id"]))
 

@@ -12,7 +12,7 @@ from wedgework.operators.graph import canonical_edges, ordered_ends
 from wedgework.operators.wedges import as_results
 from wedgework.plans.totals import sum_columns
 from wedgework.sources.files import exists
-from wedgework.sources.tables import AppendTable, KeyedTable
+from wedgework.sources.tables import BY_EITHER_END, AppendTable, KeyedTable
 from wedgework.sources.text import (
     classify_edge_lines,
     classify_key_value_lines,
@@ -48,21 +48,22 @@ class TriangleTotal(StreamJob):
     """Keeps the triangle total, adding for each batch only the triangles that its new edges complete.
 
     With ``keep_one_in`` above 1, only that share of the edges is held, picked by hash so that repeats
-    cannot bias it, and the total is scaled up to an estimate. A restart must use the same share. After each
-    batch the total is published as ``result<TAB>n`` in a new folder under ``published``.
+    cannot bias it, and the total is scaled up to an estimate. After each batch the total is published as
+    ``result<TAB>n`` in a new folder under ``published``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_one_in: int = 1):
-        super().__init__(spark, path)
+        super().__init__(spark, path, keep_one_in=keep_one_in)
         self.keep_one_in = keep_one_in
-        self.edges = AppendTable(spark, f"{path}/edges", "u long, v long")
+        self.edges = AppendTable(spark, f"{path}/edges", "u long, v long", BY_EITHER_END)
         self.increments = AppendTable(spark, f"{path}/increments", "pair_lines long, edges long, triangles long")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return classify_edge_lines(source).where("src != dst").select(*ordered_ends("src", "dst"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        around = surroundings(self.edges.read(version), batch.where(is_sampled_edge(self.keep_one_in)))
+        sampled = batch.where(is_sampled_edge(self.keep_one_in))
+        around = surroundings(self.edges.around(sampled, version), sampled)
         new_edges = around.edges.where(F.col("flags") == MARKED)
         self.edges.append(version, new_edges)
         counted = {"pair_lines": batch, "edges": new_edges, "triangles": added_triangles(around)}

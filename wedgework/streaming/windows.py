@@ -42,8 +42,10 @@ class _WindowedGraphs(StreamJob):
         length: timedelta,
         slide: timedelta,
         max_delay: timedelta,
+        **settings: int,
     ):
-        super().__init__(spark, path)
+        spans = {"length": length, "slide": slide, "max_delay": max_delay}
+        super().__init__(spark, path, **{f"{name}_micros": _micros(span) for name, span in spans.items()}, **settings)
         self.results = results
         self.edges = AppendTable(spark, f"{path}/edges", "start_micros long, u long, v long")
         self.set_aside = AppendTable(spark, f"{path}/set_aside", SCHEMAS["follow_events"])
@@ -106,7 +108,8 @@ class BurstAlerts(_WindowedGraphs):
     def __init__(self, spark: SparkSession, path: str, min_triangles: int = 3, max_delay: timedelta = MAX_DELAY):
         schema = "hour_start timestamp, vertex long, triangles long, degree long"
         results = KeyedTable(spark, f"{path}/alerts", schema, ["hour_start", "vertex"])
-        super().__init__(spark, path, results, timedelta(hours=1), timedelta(hours=1), max_delay)
+        hour = timedelta(hours=1)
+        super().__init__(spark, path, results, hour, hour, max_delay, min_triangles=min_triangles)
         self.min_triangles = min_triangles
 
     def measure(self, windows: Graph) -> DataFrame:
