@@ -110,7 +110,8 @@ def _write_shard(store: str, segments: Iterator[Segment]) -> Iterator[dict]:
     with file_system.open_output_stream(f"{folder}/{shard}") as file:
         for segment in segments:
             place = {"shard": shard, "byte_offset": file.tell(), "bytes": file.write(segment.to_bytes())}
-            yield {"part": part, "start": start, "tokens": len(segment.codes), "documents": len(segment.doc_ids)} | place
+            sizes = {"tokens": len(segment.codes), "documents": len(segment.doc_ids)}
+            yield {"part": part, "start": start} | sizes | place
             start += len(segment.codes)
 
 
