@@ -1,14 +1,15 @@
 """The iterative queries against brute force."""
 
+import logging
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
 from tests.support import brute
 from tests.support.compare import assert_rows, rows
-from wedgework import Graph
+from wedgework import Graph, settings
 from wedgework.operators.cliques import find_maximal_cliques
 from wedgework.operators.components import connected_components
 from wedgework.operators.partition import cohesive_partition
@@ -26,6 +27,25 @@ def graph_of(spark, pairs) -> Graph:
     return Graph.from_pairs(spark.createDataFrame(list(pairs), "src long, dst long"))
 
 
+@pytest.fixture
+def passes(caplog):
+    """Gives the figures that an iteration has logged for each of its passes."""
+    caplog.set_level(logging.INFO, "wedgework.operators")
+    return lambda: [record.args for record in caplog.records if record.name.startswith("wedgework.operators")]
+
+
+def sharded(spark, rows_per_shard: int):
+    session = spark.newSession()
+    session.conf.set(settings.CHUNK_ROWS, rows_per_shard)
+    return session
+
+
+def strip(spark, length: int, *gaps: int) -> Graph:
+    """Each of a row of vertices with scattered ids is linked to those that lie these gaps ahead."""
+    steps = spark.range(length).selectExpr("id", f"explode(array{gaps + gaps}) AS gap")
+    return Graph.from_pairs(steps.selectExpr("xxhash64(id) AS src", "xxhash64(id + gap) AS dst"))
+
+
 def test_k_truss_edges(spark, odd_dir):
     expected = brute.truss(brute.follow_graph(odd_dir), 5)
     assert_rows(groups.k_truss_edges(spark, odd_dir), [(*edge, support) for edge, support in expected.items()])
@@ -114,6 +134,14 @@ def test_cohesive_partition_finds_planted_cliques(spark):
     assert_rows(found, [(vertex, clique[0]) for clique in cliques for vertex in clique])
 
 
+def test_the_search_for_cohesion_ends_only_when_moves_stop_raising_it(spark, small_dir, passes):
+    found = groups.triangle_cohesion_partition(spark, small_dir)
+    *earlier, last_but_one, last = passes()
+    assert all(after <= before for before, after in (last_but_one, last))
+    assert any(before < after < before * 101 / 100 for before, after in earlier)
+    assert sum(row.cohesion for row in found.collect()) >= float(max(after for _, after in earlier)) - 1e-6
+
+
 def test_densest_group_finds_a_clique_in_a_sparse_web(spark):
     rng = random.Random(3)
     web = [tuple(rng.sample(range(120), 2)) for _ in range(700)]
@@ -147,6 +175,30 @@ def test_cascades_thousands_of_steps_long(spark):
     assert_rows(truss_numbers(graph_of(spark, tube)).agg({"trussness": "max"}), [(3,)])
 
 
+@pytest.mark.parametrize("rows_per_shard", [None, 50_000], ids=["default", "eight_shards"])
+def test_a_long_path_takes_one_pass(spark, passes, rows_per_shard):
+    path = strip(sharded(spark, rows_per_shard) if rows_per_shard else spark, 200_000, 1)
+    assert_rows(core_decomposition(path).groupBy("core_number").count(), [(1, 200_001)])
+    assert len(passes()) == 1
+
+
+def test_a_long_strip_of_triangles_takes_one_pass_per_level(spark, passes):
+    assert_rows(core_decomposition(strip(spark, 50_000, 1, 2)).select("core_number").distinct(), [(1,), (2,)])
+    assert len(passes()) == 2
+    grades = truss_numbers(strip(sharded(spark, 20_000), 50_000, 1, 2))
+    assert_rows(grades.groupBy("trussness").count(), [(2, 1), (3, 99_999)])
+    assert len(passes()) == 3
+
+
+def test_levels_that_span_shards_equal_brute_force(spark, odd_dir):
+    session = sharded(spark, 60)
+    session.conf.set(settings.HOT_KEY_ROWS, 3)
+    follows, friends = brute.follow_graph(odd_dir), brute.friend_graph(odd_dir)
+    assert_rows(groups.core_numbers(session, odd_dir).drop("degree"), brute.core_numbers(follows).items())
+    expected = [(*edge, grade) for edge, grade in brute.trussness(friends).items()]
+    assert_rows(groups.truss_decomposition(session, odd_dir), expected)
+
+
 def test_a_truss_unravels_from_one_weak_edge(spark):
     ladder = [(step, step + gap) for step in range(8) for gap in (1, 2)]
     graph = graph_of(spark, [*ladder, *combinations(range(100, 104), 2)])
@@ -155,6 +207,14 @@ def test_a_truss_unravels_from_one_weak_edge(spark):
         k_truss(graph, 2)
 
 
+def test_a_large_clique_with_a_few_edges_missing(spark):
+    missing = [(0, 1), (500, 999), (7, 640)]
+    pairs = spark.range(1000 * 1000).selectExpr("id div 1000 AS src", "id % 1000 AS dst").where("src < dst")
+    pairs = pairs.where(f"1000 * src + dst NOT IN {tuple(1000 * u + v for u, v in missing)}")
+    expected = [(sorted(set(range(1000)) - set(left_out)),) for left_out in product(*missing)]
+    assert_rows(find_maximal_cliques(Graph.from_pairs(pairs)), expected)
+
+
 def test_maximal_cliques_of_many_dense_graphs(spark):
     rng = random.Random(5)
     graphs = [[pair for pair in combinations(range(13), 2) if rng.random() < share / 20] for share in range(6, 21)]
