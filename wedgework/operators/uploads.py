@@ -6,6 +6,8 @@ other graph.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from wedgework.operators.graph import Graph, canonical_edges, ordered_ends
 from wedgework.operators.triangles import corners, count_triangles, triangles
 from wedgework.operators.wedges import EDGE_MARK
 from wedgework.plans.checkpoints import materialize
+from wedgework.plans.sizes import materialize_sized
+from wedgework.plans.skew import profiled_join
 from wedgework.plans.totals import stack, sum_columns
 from wedgework.sources.text import BLANK, ONE_TOKEN, classify_edge_lines, is_malformed
 
@@ -22,6 +26,11 @@ def _classified(lines: DataFrame) -> DataFrame:
     return materialize(classify_edge_lines(lines).drop("line_text"))
 
 
+def _of_clean_uploads(classified: DataFrame) -> DataFrame:
+    failed, size = materialize_sized(classified.where(is_malformed()).select("upload_id").distinct())
+    return profiled_join(classified, failed, ["upload_id"], size=size, spread=["line_no"], how="left_anti")
+
+
 def line_report(lines: DataFrame) -> DataFrame:
     """For each upload, how its lines divide into blank, one-token, malformed, loop, edge and repeat lines."""
 
@@ -49,7 +58,7 @@ def line_report(lines: DataFrame) -> DataFrame:
 def strict_totals(lines: DataFrame) -> DataFrame:
     """Each upload's edges and triangles, or ``exit_code`` 1 and its ``first_bad_line`` if one is malformed."""
     classified = _classified(lines)
-    graph = Graph.from_pairs(classified, scope=["upload_id"])
+    graph = Graph.from_pairs(_of_clean_uploads(classified), scope=["upload_id"])
     bad_lines = classified.select("upload_id", F.when(is_malformed(), F.col("line_no")).alias("bad_line"))
     is_clean = F.count("bad_line") == 0
     return (
@@ -65,27 +74,31 @@ def strict_totals(lines: DataFrame) -> DataFrame:
 
 
 def reconcile_totals(lines: DataFrame) -> DataFrame:
-    """For each well-formed upload with a pair, its true count beside what the text stages would report.
+    """``text_stage_totals`` for each well-formed upload with a pair."""
+    return text_stage_totals(_of_clean_uploads(_classified(lines)), ["upload_id"])
+
+
+def text_stage_totals(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """For each graph with a pair, its true count beside what the text stages would report.
 
     ``loops_kept_total`` also counts the wedges that self-loops close. ``legacy_total`` further shows the
     effect of passing wedges through text: those with apex -1 are lost, and turn into edge marks between
     all *shadowed* vertices, the neighbours of -1 from -1 upwards. Those marks are counted, never listed.
     """
-    classified = _classified(lines)
-    edges = materialize(canonical_edges(classified, self_loops="keep", scope=["upload_id"]))
+    edges = materialize(canonical_edges(pairs, self_loops="keep", scope=scope))
     flags = (
         edges.where(F.col("u").isin(EDGE_MARK, F.col("v")))
-        .groupBy("upload_id", F.col("v").alias("vertex"))
+        .groupBy(*scope, F.col("v").alias("vertex"))
         .agg(F.bool_or(F.col("u") == EDGE_MARK).alias("shadowed"), F.bool_or(F.expr("u = v")).alias("looped"))
     )
-    graph = Graph.over(edges.where("u < v"), ["upload_id"]).with_vertex_values(flags)
+    graph = Graph.over(edges.where("u < v"), scope).with_vertex_values(flags)
 
     # A closed wedge with two shadowed ends is left to the count of all such wedges below.
     by_triangle = (
         corners(triangles(graph, vertex_value="shadowed"))
         .where("a < b AND a < c")
         .select(
-            "upload_id",
+            *scope,
             F.lit(1).alias("triangles"),
             F.lit(1).alias("loops_kept_total"),
             F.when(F.col("a") != EDGE_MARK, 1 - one_if(F.expr("b_value AND c_value"))).alias("legacy_total"),
@@ -94,15 +107,12 @@ def reconcile_totals(lines: DataFrame) -> DataFrame:
     loop_wedges = F.count_if("u_looped")
     by_apex = (
         graph.lookup_ends(graph.edges, graph.vertices.drop("degree"))
-        .groupBy("upload_id", "u")
+        .groupBy(*scope, "u")
         .agg(
             loop_wedges.alias("loops_kept_total"),
             F.when(F.col("u") != EDGE_MARK, loop_wedges + pair_count(F.count_if("v_shadowed"))).alias("legacy_total"),
         )
         .drop("u")
     )
-    by_line = classified.select(
-        "upload_id", one_if(is_malformed()).alias("bad_lines"), one_if(F.isnotnull("src")).alias("pairs")
-    )
-    totals = sum_columns(["upload_id"], by_triangle, by_apex, by_line)
-    return totals.where("pairs > 0 AND bad_lines = 0").drop("pairs", "bad_lines")
+    by_edge = edges.selectExpr(*scope, "1 AS pairs")
+    return sum_columns(scope, by_triangle, by_apex, by_edge).where("pairs > 0").drop("pairs")

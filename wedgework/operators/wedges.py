@@ -17,6 +17,7 @@ from wedgework.functions.text import comma_list
 from wedgework.operators.graph import Graph, SelfLoops, canonical_edges
 from wedgework.operators.triangles import count_stored_triangles, in_id_order, triangles
 from wedgework.plans.checkpoints import materialize_counted
+from wedgework.plans.sizes import fits_broadcast, table_bytes
 from wedgework.plans.tiles import combinations
 from wedgework.plans.totals import add_sums, each_of, stack
 
@@ -37,14 +38,11 @@ def adjacency_pages(edges: DataFrame) -> DataFrame:
 def forward_adjacency(edges: DataFrame) -> DataFrame:
     """One row per ``u`` with its ``forward_degree`` and all its larger ``neighbors`` as one text.
 
-    Use ``adjacency_pages`` where a single list may be too long for one value.
+    The edges ``(u, v)`` may repeat. Use ``adjacency_pages`` where a single list may be too long for one value.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("page", comma_list(F.col("neighbors")).alias("text"))))
-    return (
-        adjacency_pages(edges)
-        .groupBy("u")
-        .agg(F.sum(F.size("neighbors")).alias("forward_degree"), F.array_join(pieces["text"], ",").alias("neighbors"))
-    )
+    lists = edges.groupBy("u").agg(F.sort_array(F.collect_set("v")).alias("ids"))
+    degree = F.size("ids").cast("long").alias("forward_degree")
+    return lists.select("u", degree, comma_list(F.col("ids")).alias("neighbors"))
 
 
 def wedges(edges: DataFrame) -> DataFrame:
@@ -70,6 +68,14 @@ def close_wedges(records: DataFrame, pair: Sequence[str] = ("u", "v")) -> DataFr
     return pair_stats(records, pair).where("is_edge").select(*pair, F.col("wedge_count").alias("closed"))
 
 
+def close_stored_wedges(records: DataFrame) -> DataFrame:
+    """``close_wedges`` for stored records. If the edges fit a broadcast, open wedges are not even shuffled."""
+    edges = records.where("apex IS NULL").select("u", "v")
+    if fits_broadcast(edges, table_bytes(edges, edges.count())):
+        records = records.join(F.broadcast(edges), ["u", "v"], "left_semi")
+    return close_wedges(records)
+
+
 def edge_closures(graph: Graph) -> DataFrame:
     """The result of ``close_wedges`` for a graph without loops, found without listing any wedge."""
     credits = in_id_order(triangles(graph)).selectExpr(*graph.scope, "b AS u", "c AS v", "1 AS closed")
