@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.arithmetic import total
 from wedgework.operators.graph import canonical_edges
-from wedgework.operators.wedges import as_results, close_wedges, edge_wedge_records, sum_by_key
+from wedgework.operators.wedges import as_results, close_stored_wedges, edge_wedge_records, sum_by_key
 from wedgework.plans.checkpoints import materialize, temporary_checkpoints
 from wedgework.plans.totals import stack
-from wedgework.sources.files import attempt_folder, exists, finished_attempts, read_folders, require_absent
+from wedgework.sources.files import attempt_folder, exists, fingerprint, finished_attempts, read_folders, require_absent
 from wedgework.sources.text import read_edge_list, write_key_values
 
 STAGE_SCHEMAS = {
@@ -27,24 +25,27 @@ class StagedRun:
     """Edge lists at ``source`` to ``result<TAB>sum`` at ``output``, with self-loops kept.
 
     Each stage stores Parquet in its own folder under ``work``, so -1 is an ordinary id. A stage counts as
-    finished only once it is marked so, and only for the source path that it was computed from.
+    finished only once it is marked so, and only for the very files that it was computed from: after any change
+    to them, all stages run again. An existing output is refused unless it was published for these files.
     """
 
     def __init__(self, spark: SparkSession, source: str, work: str, output: str):
         self.spark, self.source, self.work, self.output = spark, source, work, output
-        self._label = hashlib.sha256(source.encode()).hexdigest()[:16]
+        self._label = fingerprint(spark, source)
 
     def run(self, stop_after: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to ``stop_after`` in order, and return their names."""
-        if not self._folder("total"):
+        mark = f"_TOTAL_OF_{self._label}"
+        is_published = exists(self.spark, f"{self.output}/{mark}")
+        if not is_published:
             require_absent(self.spark, self.output)
         pending = [stage for stage in STAGES[: STAGES.index(stop_after) + 1] if not self._folder(stage)]
         for stage in pending:
             attempt = attempt_folder(self.spark, f"{self.work}/{stage}", self._label)
             with temporary_checkpoints(self.spark), attempt as folder:
                 self._compute(stage).write.parquet(folder)
-        if self._folder("total") and not exists(self.spark, self.output):
-            write_key_values(self.read("total"), self.output)
+        if self._folder("total") and not is_published:
+            write_key_values(self.read("total"), self.output, mark)
         return pending
 
     def read(self, stage: str) -> DataFrame:
@@ -68,7 +69,7 @@ class StagedRun:
             pairs = read_edge_list(self.spark, self.source)
             return edge_wedge_records(materialize(canonical_edges(pairs, self_loops="keep")))
         if stage == "closures":
-            return close_wedges(self.read("records"))
+            return close_stored_wedges(self.read("records"))
         return sum_by_key(as_results(self.read("closures"), "closed"))
 
 

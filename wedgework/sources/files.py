@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _FINISHED_MARK = "_FINISHED"
@@ -18,6 +20,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
 class PrivateFolder:
     """A folder with a fresh name that this process chose; the only kind the library ever removes."""
 
@@ -59,6 +66,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def fingerprint(spark: SparkSession, source: str) -> str:
+    """A digest of the names, sizes and modification times of the files in a file, folder or glob."""
+    files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+    summary = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    return hashlib.sha256(repr((source, *summary.first())).encode()).hexdigest()[:16]
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if an output path is taken."""
     if exists(spark, path):
@@ -66,13 +80,18 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def published_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a hidden draft folder to write to, which becomes ``path`` only if the block succeeds."""
+def published_folder(spark: SparkSession, path: str, mark: str | None = None) -> Iterator[str]:
+    """Yield a hidden draft folder to write to, which becomes ``path`` only if the block succeeds.
+
+    An empty file named ``mark`` is published with it, by which a later run can know the folder.
+    """
     require_absent(spark, path)
     file_system, target = _locate(spark, path)
     draft = PrivateFolder(spark, file_system.makeQualified(target).getParent().toString(), "_draft")
     try:
         yield draft.path
+        if mark:
+            _touch(spark, f"{draft.path}/{mark}")
         require_absent(spark, path)
         if not file_system.rename(_locate(spark, draft.path)[1], target):
             raise OSError(f"Could not publish {path}")
@@ -94,8 +113,7 @@ def attempt_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str
     except Exception:
         attempt.remove()
         raise
-    file_system, mark = _locate(spark, f"{attempt.path}/{_FINISHED_MARK}")
-    file_system.create(mark).close()
+    _touch(spark, f"{attempt.path}/{_FINISHED_MARK}")
 
 
 def finished_attempts(spark: SparkSession, parent: str) -> dict[str, str]:

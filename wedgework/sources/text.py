@@ -84,11 +84,11 @@ def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     return loaded_or_fail(classify_key_value_lines(read_lines(spark, path))).select("key", "value")
 
 
-def write_key_values(rows: DataFrame, path: str) -> None:
+def write_key_values(rows: DataFrame, path: str, mark: str | None = None) -> None:
     """Write a two-column table as ``key<TAB>value`` lines, with no header or quoting.
 
     An existing folder is refused, and a failed write leaves no output.
     """
     key, value = rows.columns
-    with published_folder(rows.sparkSession, path) as draft:
+    with published_folder(rows.sparkSession, path, mark) as draft:
         rows.select(tab_line(key, value)).write.text(draft)
