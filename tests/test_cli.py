@@ -22,6 +22,12 @@ def test_a_query_writes_a_new_table_and_never_replaces_one(spark, odd_dir, tmp_p
     assert_rows(spark.read.parquet(command[-1]), [(len(brute.triangles(brute.follow_graph(odd_dir))),)])
 
 
+def test_a_model_and_its_report_go_to_the_named_folder(spark, odd_dir, tmp_path):
+    command = ["query", "tie_strength_prediction", odd_dir, str(tmp_path / "rows"), "--folder", str(tmp_path / "kept")]
+    assert main(command) == 0
+    assert {path.name for path in (tmp_path / "kept").iterdir()} == {"model", "quality"}
+
+
 def test_a_query_without_its_tables_leaves_no_output(spark, tmp_path):
     assert main(["query", "follow_triangle_count", str(tmp_path / "nowhere"), str(tmp_path / "count")]) == 1
     assert not any(tmp_path.iterdir())

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tests.support import brute, tables
 from tests.support.compare import assert_rows, rows
 from wedgework import Graph, edge_triangles
-from wedgework.learning import spectral
+from wedgework.learning import spectral, ties
 from wedgework.learning.accounts import score_spam, structural_roles
+from wedgework.learning.homes import infer_home_areas
+from wedgework.plans.checkpoints import materialize
 from wedgework.queries import models
-from wedgework.queries.inputs import FRIENDSHIP_CUTOFF, directed_follow_graph
+from wedgework.queries.inputs import FRIENDSHIP_CUTOFF, directed_follow_graph, follow_graph, friend_graph, friendships
 from wedgework.sources.dataset import read_table
 
 
@@ -63,6 +65,49 @@ def test_tie_strength_model_beats_the_mean(spark, medium_dir):
     assert ((tested.observed - tested.predicted) ** 2).mean() <= 0.95 * ((tested.observed - mean) ** 2).mean()
 
 
+def test_the_link_model_is_blind_to_held_out_friendships(spark, small_dir, tmp_path):
+    edges = friendships(spark, small_dir)
+    variants = (edges, edges.where((F.col("since") < FRIENDSHIP_CUTOFF) | (F.col("u") % 5 != 0)))
+    first, second = (ties.predict_links(seen, FRIENDSHIP_CUTOFF, f"{tmp_path}/{n}") for n, seen in enumerate(variants))
+    assert second.where("held_out AND formed").count() == 0 < first.where("held_out AND formed").count()
+    assert_rows(second.drop("formed"), rows(first.drop("formed")))
+
+
+def test_the_unfollow_model_is_blind_to_held_out_unfollows(spark, small_dir, tmp_path):
+    graph, events = directed_follow_graph(spark, small_dir), read_table(spark, small_dir, "follow_events")
+    variants = (events, events.where("follower_id % 5 != 0"))
+    first, second = (ties.score_unfollow_risk(graph, seen, f"{tmp_path}/{n}") for n, seen in enumerate(variants))
+    assert second.where("held_out AND unfollowed").count() == 0 < first.where("held_out AND unfollowed").count()
+    assert_rows(second.drop("unfollowed"), rows(first.drop("unfollowed")))
+
+
+def test_the_strength_model_is_blind_to_held_out_messages(spark, small_dir, tmp_path):
+    counts = ("abs(messages)", "IF(least(user_id, friend_id) % 5 = 0, 999, abs(messages))")
+    graphs = (friend_graph(spark, small_dir, F.expr(f"max({count}) AS messages")) for count in counts)
+    first, second = (ties.predict_tie_strength(graph, f"{tmp_path}/{n}") for n, graph in enumerate(graphs))
+    assert_rows(second.where("held_out").select("observed").distinct(), [(math.log(1000),)])
+    assert_rows(second.drop("observed"), rows(first.drop("observed")))
+
+
+def test_home_areas_beat_the_majority_and_are_blind_to_held_out_areas(spark, medium_dir, tmp_path):
+    found = models.home_area_inference(spark, medium_dir, str(tmp_path / "first"))
+    graph, listed = brute.follow_graph(medium_dir), rows(found)
+    training = {account: area for account, area, held_out, _ in listed if area and not held_out}
+    errors = majority_errors = 0
+    for account, area, _, predicted in (row for row in listed if row[1] and row[2]):
+        votes = sorted(training[neighbor] for neighbor in graph.get(account, ()) if neighbor in training)
+        errors += predicted != area
+        majority_errors += max(votes, key=votes.count, default=None) != area
+    [quality] = report(tmp_path / "first" / "quality")
+    assert (quality["errors"], quality["majority_errors"]) == (errors, majority_errors)
+    assert errors < 0.85 * majority_errors
+
+    moved = F.expr("IF(account_id % 5 = 0, 'Elsewhere', home_area)")
+    accounts = read_table(spark, medium_dir, "accounts").withColumn("home_area", moved)
+    again = infer_home_areas(follow_graph(spark, medium_dir), accounts, str(tmp_path / "second"))
+    assert_rows(again.drop("known_area"), rows(found.drop("known_area")))
+
+
 def test_roles_are_tight_and_nearest(spark, medium_dir):
     found = models.structural_role_clusters(spark, medium_dir).toPandas()
     clustering = found.triangles / (found.degree * (found.degree - 1) / 2).clip(lower=1)
@@ -95,6 +140,13 @@ def test_every_account_is_scored(case):
     assert_rows(found, [(x, len(graph.get(x, ())), closed[x], x % 5 == 0) for (x,) in accounts])
 
 
+def test_every_account_gets_the_area_of_some_training_account(case):
+    stated = tables.read(case[1], "accounts", "account_id", "home_area")
+    accounts = [(account, area or None, account % 5 == 0) for account, area in stated]
+    is_seen = F.col("predicted_area").isin([area for _, area, held_out in accounts if area and not held_out])
+    assert_rows(models.home_area_inference(*case).where(is_seen).drop("predicted_area"), accounts)
+
+
 def test_every_open_pair_is_scored(case):
     dated = [row for row in tables.read(case[1], "friend_edges", "user_id", "friend_id", "befriended_at") if row[2]]
     old = brute.adjacency(row[:2] for row in dated if row[2] < FRIENDSHIP_CUTOFF)
@@ -151,17 +203,38 @@ def test_spectral_clusters_find_planted_groups(spark):
 
 
 def test_spectral_clusters_of_fewer_vertices_than_clusters(spark):
-    found = spectral.spectral_clusters(graph_of(spark, combinations(range(3), 2)), clusters=8, sweeps=1)
+    found = spectral.spectral_clusters(graph_of(spark, combinations(range(3), 2)), clusters=8, max_sweeps=1)
     assert_rows(found.where("cluster_id < 3").select("vertex", "triangles"), [(0, 1), (1, 1), (2, 1)])
 
 
-def test_embedding_spans_the_leading_eigenvectors(spark):
-    graph = graph_of(spark, PLANTED_PAIRS)
-    embedding = spectral.spectral_embedding(graph, edge_triangles(graph), 3)
-    vectors = np.array([row[1:] for row in sorted(rows(embedding))])
-    weights = np.zeros((len(vectors), len(vectors)))
-    for (u, v), support in brute.supports(brute.adjacency(PLANTED_PAIRS)).items():
-        weights[u, v] = weights[v, u] = support
+def leading_eigenvectors(graph: dict, count: int) -> np.ndarray:
+    """From an exact solver, with a row for each vertex in a triangle, in id order."""
+    row = {vertex: at for at, vertex in enumerate(sorted(brute.vertex_triangles(graph)))}
+    weights = np.zeros((len(row), len(row)))
+    for (u, v), support in brute.supports(brute.within(graph, row)).items():
+        weights[row[u], row[v]] = weights[row[v], row[u]] = support
     scale = np.sqrt(weights.sum(axis=0) + spectral.REGULARIZATION * weights.sum(axis=0).mean())
-    leading = np.linalg.eigh(weights / np.outer(scale, scale)).eigenvectors[:, -3:]
+    return np.linalg.eigh(weights / scale / scale[:, None]).eigenvectors[:, -count:]
+
+
+def embedded(graph: Graph, dimensions: int, **options) -> np.ndarray:
+    supports = materialize(edge_triangles(graph).where("support > 0"))
+    embedding = spectral.spectral_embedding(graph, supports, dimensions, **options)
+    return np.array([row[1:] for row in sorted(rows(embedding))])
+
+
+def test_embedding_spans_the_leading_eigenvectors(spark):
+    vectors = embedded(graph_of(spark, PLANTED_PAIRS), 3)
+    leading = leading_eigenvectors(brute.adjacency(PLANTED_PAIRS), 3)
     assert vectors @ vectors.T == pytest.approx(leading @ leading.T, abs=1e-6)
+
+
+def test_embedding_converges_where_eigenvalues_lie_close_together(spark, medium_dir):
+    vectors = embedded(follow_graph(spark, medium_dir), 8)
+    cosines = np.linalg.svdvals(vectors.T @ leading_eigenvectors(brute.follow_graph(medium_dir), 8))
+    assert cosines == pytest.approx(np.ones(8), abs=1e-3)
+
+
+def test_an_embedding_that_has_not_converged_is_an_error(spark, small_dir):
+    with pytest.raises(ArithmeticError, match="After 1 sweeps"):
+        embedded(follow_graph(spark, small_dir), 8, max_sweeps=1)

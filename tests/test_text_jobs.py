@@ -40,7 +40,7 @@ def test_total(source, tmp_path, text, mode, lines):
     assert text_lines(tmp_path / "out") == lines
 
 
-@pytest.mark.parametrize("command", ["total", "records", "closures", "sum"])
+@pytest.mark.parametrize("command", ["total", "records", "closures", "sum", "chained", "renumber"])
 def test_a_malformed_line_fails_the_job_and_blocks_no_later_run(source, tmp_path, caplog, command):
     source.write_text(EDGES + "user follower\n")
     assert run(command, source, tmp_path / "out") == 1
@@ -50,7 +50,7 @@ def test_a_malformed_line_fails_the_job_and_blocks_no_later_run(source, tmp_path
     assert run(command, source, tmp_path / "out") == 0
 
 
-@pytest.mark.parametrize("command", ["total", "records", "closures", "sum", "staged"])
+@pytest.mark.parametrize("command", ["total", "records", "closures", "sum", "chained", "renumber", "staged"])
 def test_an_existing_output_is_refused_and_kept(source, tmp_path, caplog, command):
     options = ["--work", tmp_path / "work"] if command == "staged" else []
     assert run(command, source, tmp_path, *options) == 1
@@ -72,6 +72,23 @@ def test_three_text_stages_in_a_row(source, tmp_path):
     assert text_lines(total) == ["result\t1"]
 
 
+def test_the_chained_total_is_that_of_the_three_stages(source, tmp_path):
+    records, closures, total, direct = (tmp_path / name for name in ("records", "closures", "total", "direct"))
+    source.write_text(EDGES + "-1 3\n-1 4\n-1 5\n-1 -1\n-2 -1\n-2 5\n")
+    assert [run("records", source, records), run("closures", records, closures), run("sum", closures, total)] == [0] * 3
+    assert run("chained", source, direct) == 0
+    assert text_lines(direct) == text_lines(total) == ["result\t8"]
+
+
+def test_renumbering_puts_hubs_last(spark, source, tmp_path):
+    source.write_text(EDGES + "-1 3\n")
+    found = text_jobs.write_renumbered_edges(spark, str(source), str(tmp_path / "out"))
+    expected = [(-1, 0, 1, 1), (5, 1, 1, 1), (2, 2, 2, 2), (1, 3, 3, 2), (4, 4, 3, 1), (3, 5, 4, 0)]
+    assert_rows(found, expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "dictionary")), [row[:3] for row in expected])
+    assert text_lines(tmp_path / "out" / "edges") == ["0\t5", "1\t3", "2\t4", "2\t5", "3\t4", "3\t5", "4\t5"]
+
+
 def test_closing_compares_pairs_as_text_and_marks_as_numbers(spark, source, tmp_path):
     source.write_text("3,4 -01\n3,4 -1\n3,4 1\n3,4 1 extra\n4,3 2\n5,6 -1\n")
     assert_rows(text_jobs.write_edge_closures(spark, str(source), str(tmp_path / "out")), [("3,4", 2), ("5,6", 0)])
@@ -82,17 +99,36 @@ def staged(spark, source, tmp_path):
     return StagedRun(spark, str(source), str(tmp_path / "work"), str(tmp_path / "out"))
 
 
-def test_a_restart_does_not_redo_finished_stages(staged, source, tmp_path):
+def test_a_restart_does_not_redo_finished_stages(spark, source, tmp_path):
     source.write_text(EDGES + "-1 3\n-1 4\n")
+    paths = str(source), str(tmp_path / "work"), str(tmp_path / "out")
+    staged = StagedRun(spark, *paths)
     assert staged.run(stop_after="records") == ["records"]
     assert not (tmp_path / "out").exists()
-    source.write_text("would fail if read again")
+    assert StagedRun(spark, *paths).run() == ["closures", "total"]
     assert run("staged", source, tmp_path / "out", "--work", tmp_path / "work") == 0
     assert staged.run() == []
     assert text_lines(tmp_path / "out") == ["result\t6"]
     assert_rows(staged.report(), [("records", 17, 8), ("closures", 9, 6), ("total", 1, 6)])
 
 
+def test_a_changed_source_is_counted_again_and_never_passes_for_the_old_one(tmp_path):
+    folder, work = tmp_path / "input", ("--work", tmp_path / "work")
+    folder.mkdir()
+    (folder / "first.txt").write_text("1 2\n2 3\n3 1\n")
+    assert run("staged", folder, tmp_path / "old", *work) == 0
+    (folder / "second.txt").write_text("4 1\n4 2\n4 3\n")
+    assert [run("staged", folder, tmp_path / name, *work) for name in ("old", "new")] == [1, 0]
+    assert [text_lines(tmp_path / name) for name in ("old", "new")] == [["result\t1"], ["result\t4"]]
+
+
+def test_a_finished_run_refuses_an_output_that_it_did_not_publish(staged, source, tmp_path):
+    staged.run()
+    (tmp_path / "foreign").mkdir()
+    assert run("staged", source, tmp_path / "foreign", "--work", staged.work) == 1
+    assert not any((tmp_path / "foreign").iterdir())
+
+
 def test_a_half_written_stage_is_done_again(staged, tmp_path):
     staged.run(stop_after="closures")
     [attempt] = (tmp_path / "work" / "closures").iterdir()

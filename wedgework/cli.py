@@ -61,6 +61,8 @@ def _add_text_jobs(add_parser: _AddParser) -> None:
     command("records", text_jobs.write_edge_wedge_records, "stage 1: edge lists to edge marks and wedges")
     command("closures", text_jobs.write_edge_closures, "stage 2: edge marks and wedges to a count per edge")
     command("sum", text_jobs.write_key_totals, "stage 3: key/value lines to a total per key")
+    command("chained", text_jobs.write_chained_total, "edge lists to the total of stages 1 to 3, without their files")
+    command("renumber", text_jobs.write_renumbered_edges, "edge lists to dense ids in degree order, and a dictionary")
     stages = command("staged", staged.run_stages, "all three stages, resuming an earlier run")
     stages.add_argument("--work", required=True, help="the folder that holds the stages' results")
     stages.add_argument("--stop-after", choices=staged.STAGES, default=staged.STAGES[-1])
@@ -73,6 +75,8 @@ def _add_queries(command: argparse.ArgumentParser) -> None:
         added = _add_documented(names.add_parser, name, query)
         added.add_argument("data_dir", help="the folder of input tables")
         added.add_argument("output", help="a folder that does not exist yet")
+        if "folder" in inspect.signature(query).parameters:
+            added.add_argument("--folder", help="a new folder for what the query stores, such as a model and a report")
 
 
 def _add_streams(command: argparse.ArgumentParser) -> None:
@@ -105,4 +109,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SystemExit as help_or_misuse:
         return 1 if help_or_misuse.code else 0
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("wedgework").setLevel(logging.INFO)
     return text_jobs.exit_code(arguments.pop("job"), build_session(), **arguments)

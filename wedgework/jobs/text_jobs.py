@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wedgework.functions.text import tab_line
-from wedgework.operators.graph import SelfLoops, canonical_edges
+from wedgework.operators.graph import Graph, SelfLoops, canonical_edges, ordered_ends
+from wedgework.operators.uploads import text_stage_totals
 from wedgework.operators.wedges import (
     EDGE_MARK,
     as_results,
@@ -25,7 +26,9 @@ from wedgework.operators.wedges import (
     sum_by_key,
 )
 from wedgework.plans.checkpoints import materialize, temporary_checkpoints
-from wedgework.sources.files import require_absent
+from wedgework.plans.ranking import number_rows
+from wedgework.plans.totals import add_sums
+from wedgework.sources.files import published_folder, require_absent
 from wedgework.sources.text import read_edge_list, read_key_values, write_key_values
 
 log = logging.getLogger(__name__)
@@ -36,7 +39,7 @@ def exit_code(job: Callable[..., object], spark: SparkSession, **arguments: str)
     try:
         with temporary_checkpoints(spark):
             job(spark, **arguments)
-    except (OSError, PySparkException, Py4JJavaError) as error:
+    except (OSError, ValueError, ArithmeticError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", job.__name__, error)
         return 1
     return 0
@@ -58,7 +61,7 @@ def write_edge_wedge_records(spark: SparkSession, source: str, output: str) -> D
     """
     require_absent(spark, output)
     edges = materialize(canonical_edges(read_edge_list(spark, source), self_loops="keep"))
-    records = edge_wedge_records(edges).select(
+    records = materialize(edge_wedge_records(edges)).select(
         "u", "v", F.coalesce("apex", F.lit(EDGE_MARK)).alias("apex"), F.isnull("apex").alias("is_edge")
     )
     pair = F.concat_ws(",", "u", "v")
@@ -83,6 +86,35 @@ def write_key_totals(spark: SparkSession, source: str, output: str) -> DataFrame
     return totals
 
 
+def write_chained_total(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Edge lists to the line that the three stages in a row would write, without writing any wedge.
+
+    Like theirs, this total counts self-loops and miscounts a vertex -1. Returns ``(key, total)``.
+    """
+    require_absent(spark, output)
+    totals = materialize(as_results(text_stage_totals(read_edge_list(spark, source)), "legacy_total"))
+    write_key_values(totals, output)
+    return totals.toDF("key", "total")
+
+
+def write_renumbered_edges(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Edge lists to ``edges``, a text edge list with ids from 0 in degree order, and a Parquet ``dictionary``.
+
+    Hubs get the largest ids, so the stages find few wedges in the result. Each edge is written once, the smaller
+    id first, and self-loops are dropped. Returns the dictionary ``(vertex, new_id, degree)``, with the number of
+    ``forward_lines`` that start with each id.
+    """
+    require_absent(spark, output)
+    graph = Graph.from_pairs(read_edge_list(spark, source))
+    dictionary = number_rows(graph.vertices, ["degree", "vertex"], "new_id")[0].select("vertex", "new_id", "degree")
+    renumbered = materialize(graph.lookup_ends(graph.edges, dictionary.drop("degree")))
+    with published_folder(spark, output) as draft:
+        renumbered.select(tab_line(*ordered_ends("u_new_id", "v_new_id"))).write.text(f"{draft}/edges")
+        dictionary.write.parquet(f"{draft}/dictionary")
+    lines = renumbered.selectExpr("IF(u_new_id < v_new_id, u, v) AS vertex", "1 AS forward_lines")
+    return add_sums(dictionary, ["vertex"], lines)
+
+
 def export_edge_list(pairs: DataFrame, output: str, src: str = "src", dst: str = "dst") -> None:
     """Write a table's distinct non-null directed pairs as an edge list that these jobs can read."""
     ids = pairs.select(F.col(src).cast("long"), F.col(dst).cast("long"))

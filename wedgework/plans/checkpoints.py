@@ -6,6 +6,7 @@ measured size instead of an estimate that drifts with every join.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+log = logging.getLogger(__name__)
 _block_folder: ContextVar[PrivateFolder | None] = ContextVar("block_folder", default=None)
 
 
@@ -42,8 +44,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that outlives the application."""
-    return PrivateFolder(spark, shared_folder(spark), label).path
+    """An unused path in the shared folder, for output that outlives the application. It is logged."""
+    path = PrivateFolder(spark, shared_folder(spark), label).path
+    log.info("Storing %s in %s", label, path)
+    return path
 
 
 @cache

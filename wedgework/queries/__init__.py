@@ -6,5 +6,5 @@ are ignored, and an account is in a graph if it has an edge there.
 
 Where SQL can state a query's result, a constant ``<QUERY>_SQL`` beside it does so in the plainest way, in
 DuckDB's dialect. The tests hold each query to its SQL. Queries that store tables or models put them in a
-fresh folder under ``spark.checkpoint.dir``; call the jobs directly to choose the place.
+fresh folder under ``spark.checkpoint.dir`` and log its path. Those with a model or report also take a ``folder``.
 """

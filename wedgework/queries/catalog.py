@@ -19,7 +19,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def write_query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+def write_query(spark: SparkSession, name: str, data_dir: str, output: str, **options: str | None) -> None:
     """Run a query on the tables in ``data_dir``, and write its rows as a new Parquet table."""
     require_absent(spark, output)
-    write_table(QUERIES[name](spark, data_dir), output)
+    write_table(QUERIES[name](spark, data_dir, **options), output)
