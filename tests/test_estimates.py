@@ -1,8 +1,10 @@
 """Samples and estimates against exact answers."""
 
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import combinations
 from math import comb
+from operator import or_
 
 import pytest
 
@@ -99,3 +101,16 @@ def test_closure_delay_quantiles(case):
             assert quantile in delays[month]
             assert sum(delay < quantile for delay in delays[month]) <= (share + 0.01) * count
             assert sum(delay <= quantile for delay in delays[month]) >= (share - 0.01) * count
+
+
+def test_degrees_of_separation(case):
+    graph = brute.friend_graph(case[1])
+    balls, within = {x: 1 << at for at, x in enumerate(graph)}, []
+    while (wider := {x: reduce(or_, map(balls.get, graph[x]), balls[x]) for x in graph}) != balls:
+        balls = wider
+        within.append(sum(ball.bit_count() - 1 for ball in balls.values()) // 2)
+    found = sorted(rows(estimates.degrees_of_separation(*case)))
+    assert found[:1] == [(1, pairs, within[-1]) for pairs in within[:1]]
+    expected = [(hops, pytest.approx(pairs, rel=0.03), within[-1]) for hops, pairs in enumerate(within, 1)]
+    assert found == expected[: len(found)]
+    assert not graph or within[len(found) - 1] >= 0.99 * within[-1]
