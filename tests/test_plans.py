@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from datetime import UTC, datetime
 from math import comb
 from types import SimpleNamespace
 
@@ -16,10 +17,11 @@ from wedgework.operators.baskets import bundle_gaps, count_basket_triangles
 from wedgework.operators.changes import surroundings, toggled_triangles
 from wedgework.operators.layers import strongest_triangles
 from wedgework.operators.similarity import similar_sets
-from wedgework.operators.suggestions import suggest_links
+from wedgework.operators.suggestions import closure_rates, suggest_links
 from wedgework.operators.triangles import in_id_order
+from wedgework.plans import giants
 from wedgework.plans.checkpoints import materialize, repeat, shared_folder
-from wedgework.plans.ranking import first_per_key, number_per_key, top_places
+from wedgework.plans.ranking import first_for_each, first_per_key, number_per_key, number_rows, top_places
 from wedgework.plans.sizes import build_side
 from wedgework.plans.skew import count_keys
 from wedgework.plans.tiles import combinations
@@ -72,6 +74,15 @@ def test_numbers_and_rankings_span_shards(unmerged):
     assert_rows(first, [(0, member) for member in range(0, 210, 3)])
 
 
+def test_all_rows_are_numbered_and_requests_get_their_first_rows(unmerged):
+    numbered, count = number_rows(skewed(unmerged), ["key", F.desc("member")], "number")
+    in_order = sorted(rows(skewed(unmerged)), key=lambda row: (row[0], -row[1]))
+    assert_rows(numbered, [(*row, number) for number, row in zip(range(count), in_order, strict=True)])
+    requests = unmerged.createDataFrame([("few", 0, 2), ("all", 7, 999), ("none", -1, 5)], ["name", "key", "wanted"])
+    found = first_for_each(requests, skewed(unmerged), "key", ["member"], spread=["name"]).select("name", "member")
+    assert_rows(found, [("few", 0), ("few", 3), *(("all", member) for key, member in in_order if key == 7)])
+
+
 def test_tiles_spread_one_large_group(unmerged):
     pairs = combinations(unmerged.range(600).selectExpr("0 AS key", "id"), ["key"], "id", ["x", "y"])
     assert pairs.count() == pairs.distinct().count() == comb(600, 2)
@@ -163,6 +174,70 @@ def test_suggestions_beside_a_hub_with_billions_of_pairs(spark):
     assert_rows(found.select("vertex", "place", "candidate"), [(1, 1, 2), (1, 2, 3), (777, 1, 1), (777, 2, 2)])
 
 
+GIANTS, GIANT_SIZE, SHIFT = 20, 50_000, 500
+
+
+def overlapping_giants(spark):
+    """Group ``-1 - n`` holds the ``GIANT_SIZE`` members from ``n * SHIFT`` on."""
+    number, seat = f"id div {GIANT_SIZE}", f"id % {GIANT_SIZE}"
+    return spark.range(GIANTS * GIANT_SIZE).selectExpr(f"-1 - {number} AS u", f"{number} * {SHIFT} + {seat} AS v")
+
+
+def test_many_overlapping_giant_baskets(spark):
+    def trios_of_an_item_in(baskets: int) -> int:
+        return baskets * comb(GIANT_SIZE - 1, 2) - (baskets - 1) * comb(GIANT_SIZE - SHIFT - 1, 2)
+
+    total = GIANTS * comb(GIANT_SIZE, 3) - (GIANTS - 1) * comb(GIANT_SIZE - SHIFT, 3)
+    assert_rows(count_basket_triangles(overlapping_giants(spark), "u", "v"), [(total,)])
+    baskets = {0: 1, 3 * SHIFT: 4, 30_000: GIANTS}
+    expected = [(x, GIANT_SIZE - 1 + (n - 1) * SHIFT, *[trios_of_an_item_in(n)] * 2, 0) for x, n in baskets.items()]
+    assert_rows(bundle_gaps(overlapping_giants(spark), "u", "v").where(F.col("item").isin(*baskets)), expected)
+
+
+def test_many_overlapping_hubs(spark):
+    def pairs_with_at_least(hubs: int) -> int:
+        runs, overlap = GIANTS - hubs + 1, GIANT_SIZE - (hubs - 1) * SHIFT
+        return runs * comb(overlap, 2) - max(runs - 1, 0) * comb(overlap - SHIFT, 2)
+
+    dated = overlapping_giants(spark).withColumn("since", F.timestamp_seconds(F.lit(0)))
+    expected = [(n, pairs_with_at_least(n) - pairs_with_at_least(n + 1), 0, 0.0) for n in range(1, GIANTS + 1)]
+    expected += [(GIANT_SIZE - gap * SHIFT, GIANTS - gap, 0, 0.0) for gap in range(1, GIANTS)]
+    assert_rows(closure_rates(dated, datetime(2024, 1, 1, tzinfo=UTC)), expected)
+
+    in_all = (GIANTS - 1) * SHIFT
+    found = suggest_links(Graph.over(overlapping_giants(spark)), places=1).where(F.col("vertex").isin(-1, 0, in_all))
+    expected = [(-1, -2, GIANT_SIZE - SHIFT), (0, 1, 1), (in_all, in_all + 1, GIANTS)]
+    assert_rows(found.select("vertex", "candidate", "common_friends"), expected)
+
+
+def test_members_of_very_many_giants_are_classes_by_themselves(spark, monkeypatch):
+    monkeypatch.setattr(giants, "LONGEST_SIGNATURE", 2)
+    groups = {0: [1, 2, 3, 4], 1: [1, 2, 3, 4], 2: [1, 2, 5, 6]}
+    memberships = [(group, 4, member) for group, members in groups.items() for member in members]
+    found = giants.Giants.of(spark.createDataFrame(memberships, ["group", "group_size", "member"]))
+    assert_rows(found.classes.select("size"), [(1,), (1,), (2,), (2,)])
+    shared = [(1, 2, 3), (1, 3, 2), (3, 4, 2), (2, 6, 1), (4, 5, 0), (1, 99, 0), (98, 99, 0)]
+    pairs = spark.createDataFrame([row[:2] for row in shared], ["u", "v"])
+    assert_rows(found.with_shared(pairs).select("u", "v", "shared"), shared)
+
+
+def test_disjoint_sets_with_the_same_fingerprint_are_not_alike(spark):
+    # Among more than 64 hashes some cancel out, and the two halves of these have the same XOR.
+    basis, cancelling = {}, []
+    for member, bits in rows(spark.range(100).selectExpr("id", "xxhash64(1, id)")):
+        bits, members = bits % 2**64, {member}
+        while bits.bit_length() in basis:
+            other_bits, others = basis[bits.bit_length()]
+            bits, members = bits ^ other_bits, members ^ others
+        if bits:
+            basis[bits.bit_length()] = bits, members
+        elif len(members) % 2 == 0:
+            cancelling = sorted(members)
+    sets = {1: cancelling[::2], 2: cancelling[1::2], 3: cancelling[::2], 4: cancelling[1::2]}
+    table = spark.createDataFrame([(owner, x) for owner, xs in sets.items() for x in xs], "owner long, x long")
+    assert_rows(similar_sets(table, "owner", "x", min_size=1), [(1, 3, len(sets[1]), 1.0), (2, 4, len(sets[1]), 1.0)])
+
+
 def test_similar_sets_that_span_unequal_numbers_of_chunks(spark):
     sets = spark.range(9000).selectExpr("explode(array(1, 2, 3)) AS owner", "id")
     sets = sets.where("id < element_at(array(9000, 8000, 5500), owner)")
