@@ -100,7 +100,8 @@ def first_for_each(
     The work follows the result: no request meets a row beyond those, and no task sorts all rows of a key.
     """
     numbered, count = number_rows(rows, [key, *order], "_number")
-    bounds = materialize_sized(numbered.groupBy(key).agg(F.min("_number").alias("_from"), F.max("_number").alias("_to")))
+    ends = F.min("_number").alias("_from"), F.max("_number").alias("_to")
+    bounds = materialize_sized(numbered.groupBy(key).agg(*ends))
     numbers = (
         profiled_join(requests, bounds.rows, [key], size=bounds.size, spread=spread)
         .withColumn("_to", F.expr("least(_to, _from + wanted - 1)"))
