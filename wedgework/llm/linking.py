@@ -20,7 +20,7 @@ from wedgework.functions.arithmetic import draw
 from wedgework.llm.arrays import run_offsets
 from wedgework.llm.batches import Batches
 from wedgework.operators.components import connected_components
-from wedgework.plans.checkpoints import Checkpoint
+from wedgework.plans.checkpoints import Checkpoint, materialize_counted
 from wedgework.plans.sizes import SizedTable, build_side, table_bytes
 from wedgework.plans.skew import count_keys
 
@@ -30,6 +30,7 @@ Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 _TILE = ("group", "block", "loose_block")
 _MEMBER = ("group", "blocks", "pivot", "node", "weight")
 _BLOCK_SEED = 101
+_LINKS_PER_TASK = 250_000
 
 
 def connect_similar(members: DataFrame, payloads: SizedTable, matcher: Matcher, block_weight: int) -> DataFrame:
@@ -53,8 +54,9 @@ def connect_similar(members: DataFrame, payloads: SizedTable, matcher: Matcher,
     tiles = placed.withColumn("block", _blocks_to_join("blocks", everywhere=F.col("node") == F.col("pivot")))
     alone = tiles.withColumns({"loose_block": F.lit(0), "passive": F.lit(False), "root": F.col("node")})
     is_loose = (F.col("blocks") > 1) & (F.col("root") != F.col("pivot"))
-    first = Checkpoint(components(alone), loose=F.count_if(is_loose))
-    found = first.rows
+    is_link = F.col("node") != F.col("root")
+    first = Checkpoint(components(alone), loose=F.count_if(is_loose), links=F.count_if(is_link))
+    links, count = first.rows.where(is_link), first.metrics["links"]
     if first.metrics["loose"]:
         large = first.rows.where((F.col("blocks") > 1) & (F.col("node") != F.col("pivot")))
         loose_sizes = large.where(is_loose).groupBy("group").agg(blocks("loose_blocks"))
@@ -66,9 +68,11 @@ def connect_similar(members: DataFrame, payloads: SizedTable, matcher: Matcher,
             .withColumn("block", _blocks_to_join("blocks", everywhere=~F.col("passive")))
             .withColumn("loose_block", _blocks_to_join("loose_blocks", everywhere=F.col("passive")))
         )
-        found = found.unionByName(components(tiles))
-    links = found.where("node != root").selectExpr("root AS u", "node AS v").distinct()
-    return connected_components(links).toDF("node", "component")
+        further, further_count = materialize_counted(components(tiles).where(is_link))
+        links, count = links.unionByName(further), count + further_count
+    # A task merges all the links that it holds, so a few full tasks need fewer passes than many thin ones.
+    edges = links.selectExpr("root AS u", "node AS v").coalesce(1 + count // _LINKS_PER_TASK)
+    return connected_components(edges).toDF("node", "component")
 
 
 def _blocks_to_join(count: str, everywhere: Column) -> Column:

@@ -123,7 +123,7 @@ class _Search:
 
         wanted = materialize_sized(families.join(self.texts.select("node", "key"), "node"))
         keyed = self._docs.select(_row_key(_digest()).alias("key"), whole_text().alias("payload"))
-        texts = materialize_sized(keyed.join(build_side(*wanted), "key").dropDuplicates(["node"]).drop("key"))
+        texts = materialize_sized(keyed.join(build_side(*wanted), "key").dropDuplicates(["key"]).drop("key"))
         weight = F.octet_length("payload") + similarity.block_bytes // similarity.block_rows
         members = texts.rows.select(F.col("component").alias("group"), "node", weight.alias("weight"))
         payloads = SizedTable(texts.rows.select("node", "payload"), texts.size)
