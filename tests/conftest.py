@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import tables
+from tests.support import tables, workers
 from wedgework import build_session, settings
 
 LOCAL = {
@@ -28,6 +28,10 @@ STRAIN = {
 }
 
 
+def pytest_runtestloop(session):
+    return workers.run_side_by_side(session)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("wedgework-tests", LOCAL)
