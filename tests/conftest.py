@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.support import tables, workers
@@ -12,6 +13,8 @@ LOCAL = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    # Short jobs repay neither the optimising compiler nor a large young generation.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m",
     # Every sort and aggregate clears a whole memory page, however few its rows.
     "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
@@ -27,6 +30,10 @@ STRAIN = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
+# Generated examples are the same on every run, and a busy machine does not fail them.
+hypothesis.settings.register_profile("repeatable", derandomize=True, deadline=None)
+hypothesis.settings.load_profile("repeatable")
+
 
 def pytest_runtestloop(session):
     return workers.run_side_by_side(session)
