@@ -20,7 +20,6 @@ PIECES = [*"aAbéJİẞЖ東🙂~'s1.,!<Σ́\xa0\x85\x1c \t\n\r\v\f", "<|endofte
 TEXTS = strategies.lists(strategies.lists(strategies.sampled_from(PIECES)).map("".join), min_size=1, max_size=4)
 
 
-@settings(deadline=None)
 @given(TEXTS)
 def test_words_are_split_at_ascii_white_space_only(texts):
     found = Words.of(pa.array(["sliced off", *texts])[1:])
@@ -28,7 +27,6 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert [spelled[start:stop] for start, stop in zip(found.offsets, found.offsets[1:])] == list(map(words, texts))
 
 
-@settings(deadline=None)
 @given(strategies.lists(strategies.integers(0, 30), max_size=30), strategies.integers(1, 8))
 def test_chunks_are_bounded_and_do_not_depend_on_the_batches(weights, batch_rows):
     def cut(batches):
@@ -47,7 +45,7 @@ def encoders(request):
     return Encoder(Path(path).read_bytes()), Tokenizer.from_file(path)
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(TEXTS)
 def test_the_encoder_gives_the_ids_of_whole_texts(encoders, texts):
     encoder, library = encoders

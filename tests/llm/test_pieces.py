@@ -42,7 +42,7 @@ def tools(request):
     return Lattice(model), PieceCodec(model)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(TEXTS)
 def test_ids_and_counts_are_those_of_the_library(tools, texts):
     pieces, codec = tools

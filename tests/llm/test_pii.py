@@ -40,7 +40,7 @@ def base_spans(text: str | None) -> list[tuple]:
 PIECES = [*"@@..+- ()a_é🙂\n012", "255", "256", "0007", "1.2", "x.org", "+1 555", "4111 1111 1111 1111", "00000000"]
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500)
 @given(strategies.lists(strategies.sampled_from(PIECES), min_size=4, max_size=40).map("".join))
 def test_base_spans_are_those_of_the_regular_expressions(text):
     assert [span for span in SCANNER.spans(text) if span[0] in BASE_KINDS] == base_spans(text)
