@@ -21,6 +21,8 @@ from wedgework.plans.sizes import build_side, fits_broadcast, table_bytes
 # A key is hot above a quarter of an average partition, so at most this many per partition are hot.
 HOT_KEYS_PER_PARTITION = 4
 ROWS_WORTH_A_TASK = 15_000
+ROWS_WORTH_A_FILE = 200_000
+_FILES_WORTH_MERGING = 16
 _SHARD_SEED = 11
 
 
@@ -33,6 +35,13 @@ def spread_out(rows: DataFrame, key: Sequence[Column | str], count: int) -> Data
     return rows.repartition(width, *key)
 
 
+def in_few_files(rows: DataFrame, count: int) -> DataFrame:
+    """Gather at most ``count`` rows that are about to be stored, if one file per shuffle partition would be tiny."""
+    files = 1 + count // ROWS_WORTH_A_FILE
+    is_thin = files * _FILES_WORTH_MERGING <= settings.shuffle_partitions(rows.sparkSession)
+    return rows.repartition(files) if is_thin else rows
+
+
 def shard_of(shards: Column, spread: Sequence[str]) -> Column:
     """A row's shard. It hashes the ``spread`` columns, so a retried task picks the same one."""
     return draw(shards, _SHARD_SEED, *spread).cast("int")
@@ -128,15 +137,17 @@ class KeyProfile:
 
 
 def count_keys(
-    rows: DataFrame, key: Sequence[str], name: str, *aggregates: Column, at_least: int = 1
+    rows: DataFrame, key: Sequence[str], name: str, *aggregates: Column, at_least: int = 1, count: int | None = None
 ) -> tuple[DataFrame, KeyProfile]:
     """Store each key's row count as ``name``, with any further aggregates, and find the hot keys.
 
-    Keys with fewer rows than ``at_least`` are left out, also from the profile.
+    Keys with fewer rows than ``at_least`` are left out, also from the profile. Where the ``count`` of rows is
+    known, a small result is stored in few files.
     """
     spark = rows.sparkSession
+    counted = rows.groupBy(*key).agg(F.count("*").alias(name), *aggregates).where(F.col(name) >= at_least)
     counts = Checkpoint(
-        rows.groupBy(*key).agg(F.count("*").alias(name), *aggregates).where(F.col(name) >= at_least),
+        counted if count is None else in_few_files(counted, count // at_least),
         keys=F.count("*"),
         total=total(name),
         largest=F.coalesce(F.max(name), F.lit(0)),
