@@ -22,41 +22,47 @@ from wedgework.llm.batches import Batches
 from wedgework.operators.components import connected_components
 from wedgework.plans.checkpoints import Checkpoint, materialize_counted
 from wedgework.plans.sizes import SizedTable, build_side, table_bytes
-from wedgework.plans.skew import count_keys
+from wedgework.plans.skew import count_keys, in_few_files
 
 # Takes the payloads of a tile. The result takes a row and other rows, and gives those that are similar to it.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 _TILE = ("group", "block", "loose_block")
-_MEMBER = ("group", "blocks", "pivot", "node", "weight")
+_MEMBER = ("group", "blocks", "pivot", "node", "weight", "payload")
 _BLOCK_SEED = 101
 _LINKS_PER_TASK = 250_000
 
 
-def connect_similar(members: DataFrame, payloads: SizedTable, matcher: Matcher, block_weight: int) -> DataFrame:
+def connect_similar(
+    members: DataFrame, count: int, matcher: Matcher, block_weight: int, payloads: SizedTable | None = None
+) -> DataFrame:
     """``(node, component)`` in the graph of all similar pairs that share a group. A node in no pair has no row.
 
-    ``members`` holds distinct ``(group, node, weight)`` and is read twice. ``payloads`` holds each ``node`` once, with
-    the ``payload`` that the matcher compares. A block's members weigh about ``block_weight`` at most.
+    ``members`` holds up to ``count`` distinct ``(group, node, weight)`` and is read twice. The ``payload`` that the
+    matcher compares is a further column, or else comes from a table of ``payloads`` by ``node``. A block's members
+    weigh about ``block_weight`` at most.
     """
 
     def blocks(name: str) -> Column:
         return F.least(F.count("*"), F.ceil(F.sum("weight") / block_weight)).cast("int").alias(name)
 
     def components(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(build_side(*payloads), "node")
-        ordered = loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, "passive", "node")
+        ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "passive", "node")
         schema = tiles.select(*_MEMBER, "root").schema.toNullable()
         return ordered.mapInArrow(lambda batches: _merge_tiles(batches, matcher), schema)
 
-    sizes, profile = count_keys(members, ["group"], "size", blocks("blocks"), F.min("node").alias("pivot"), at_least=2)
+    pivot = F.min("node").alias("pivot")
+    sizes, profile = count_keys(members, ["group"], "size", blocks("blocks"), pivot, at_least=2, count=count)
     placed = profile.lookup(members, sizes.drop("size"), ["group"], spread=["node"])
+    if payloads:
+        placed = placed.join(build_side(*payloads), "node")
     tiles = placed.withColumn("block", _blocks_to_join("blocks", everywhere=F.col("node") == F.col("pivot")))
     alone = tiles.withColumns({"loose_block": F.lit(0), "passive": F.lit(False), "root": F.col("node")})
     is_loose = (F.col("blocks") > 1) & (F.col("root") != F.col("pivot"))
     is_link = F.col("node") != F.col("root")
-    first = Checkpoint(components(alone), loose=F.count_if(is_loose), links=F.count_if(is_link))
-    links, count = first.rows.where(is_link), first.metrics["links"]
+    merged = components(alone).withColumn("payload", F.when(F.col("blocks") > 1, F.col("payload")))
+    first = Checkpoint(in_few_files(merged, profile.rows), loose=F.count_if(is_loose), links=F.count_if(is_link))
+    links, link_count = first.rows.where(is_link).select("root", "node"), first.metrics["links"]
     if first.metrics["loose"]:
         large = first.rows.where((F.col("blocks") > 1) & (F.col("node") != F.col("pivot")))
         loose_sizes = large.where(is_loose).groupBy("group").agg(blocks("loose_blocks"))
@@ -68,10 +74,11 @@ def connect_similar(members: DataFrame, payloads: SizedTable, matcher: Matcher,
             .withColumn("block", _blocks_to_join("blocks", everywhere=~F.col("passive")))
             .withColumn("loose_block", _blocks_to_join("loose_blocks", everywhere=F.col("passive")))
         )
-        further, further_count = materialize_counted(components(tiles).where(is_link))
-        links, count = links.unionByName(further), count + further_count
+        further = components(tiles).where(is_link).select(links.columns)
+        further, further_count = materialize_counted(in_few_files(further, profile.rows))
+        links, link_count = links.unionByName(further), link_count + further_count
     # A task merges all the links that it holds, so a few full tasks need fewer passes than many thin ones.
-    edges = links.selectExpr("root AS u", "node AS v").coalesce(1 + count // _LINKS_PER_TASK)
+    edges = links.toDF("u", "v").coalesce(1 + link_count // _LINKS_PER_TASK)
     return connected_components(edges).toDF("node", "component")
 
 

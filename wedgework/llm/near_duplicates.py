@@ -28,7 +28,7 @@ from wedgework.llm.batches import over_texts, spare_name, whole_text
 from wedgework.llm.linking import connect_similar
 from wedgework.plans.checkpoints import materialize, materialize_counted
 from wedgework.plans.sizes import SizedTable, build_side, materialize_sized
-from wedgework.plans.skew import profiled_join
+from wedgework.plans.skew import count_keys, in_few_files
 
 # The chance that a pair at the threshold is wrongly ruled out by the agreement of its signatures.
 _RULED_OUT = 1e-7
@@ -94,12 +94,16 @@ class _Search:
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self._docs, self._similarity = docs, similarity
         signature = over_texts(similarity.sign, "signature binary", _SIGNING_BYTES)["signature"]
-        self.rows = materialize(docs.select("doc_id", _digest().alias("digest"), signature.alias("signature")))
+        signed = docs.select("doc_id", _digest().alias("digest"), signature.alias("signature"))
+        self.rows, self.count = materialize_counted(signed)
         first = F.min(F.struct(_row_key(F.col("digest")).alias("key"), "doc_id", "signature")).alias("first")
-        distinct = self.rows.groupBy("digest").agg(first).select("digest", "first.*")
-        self.texts, self.count = materialize_counted(distinct.withColumn("node", F.monotonically_increasing_id()))
+        distinct = in_few_files(self.rows.groupBy("digest").agg(first).select("digest", "first.*"), self.count)
+        self.texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
         self.moves = self._first_rows(self._verified_classes(self._families()))
 
+    def _store(self, rows: DataFrame) -> SizedTable:
+        return materialize_sized(in_few_files(rows, self.count))
+
     def _families(self) -> DataFrame:
         similarity, least = self._similarity, self._similarity.least_agreement()
 
@@ -113,7 +117,7 @@ class _Search:
         members = banded.select(bucket.alias("group"), "node", F.lit(1).alias("weight"))
         size = self.count * (similarity.components * _COMPONENT.itemsize + _KEY_ROW_BYTES)
         signatures = SizedTable(self.texts.selectExpr("node", "signature AS payload"), size)
-        return connect_similar(members, signatures, plausible, similarity.block_rows)
+        return connect_similar(members, self.count * similarity.bands, plausible, similarity.block_rows, signatures)
 
     def _verified_classes(self, families: DataFrame) -> DataFrame:
         similarity = self._similarity
@@ -121,19 +125,19 @@ class _Search:
         def overlaps(texts: pa.Array) -> Overlaps:
             return Overlaps(Bags.of(texts, similarity.shingle_words), similarity.threshold)
 
-        wanted = materialize_sized(families.join(self.texts.select("node", "key"), "node"))
+        wanted = self._store(families.join(self.texts.select("node", "key"), "node"))
         keyed = self._docs.select(_row_key(_digest()).alias("key"), whole_text().alias("payload"))
-        texts = materialize_sized(keyed.join(build_side(*wanted), "key").dropDuplicates(["key"]).drop("key"))
+        texts = self._store(keyed.join(build_side(*wanted), "key").dropDuplicates(["key"]).drop("key")).rows
         weight = F.octet_length("payload") + similarity.block_bytes // similarity.block_rows
-        members = texts.rows.select(F.col("component").alias("group"), "node", weight.alias("weight"))
-        payloads = SizedTable(texts.rows.select("node", "payload"), texts.size)
-        return connect_similar(members, payloads, overlaps, similarity.block_bytes)
+        members = texts.withColumnRenamed("component", "group").withColumn("weight", weight)
+        return connect_similar(members, self.count, overlaps, similarity.block_bytes)
 
     def _first_rows(self, classes: DataFrame) -> SizedTable:
-        members = materialize(classes.join(self.texts.select("node", "key", "doc_id"), "node"))
-        firsts = materialize_sized(members.groupBy("component").agg(F.min(F.struct("key", "doc_id")).alias("first")))
-        moves = profiled_join(members, firsts.rows, ["component"], size=firsts.size, spread=["node"])
-        return materialize_sized(moves.select("node", "first"))
+        members, size = self._store(classes.join(self.texts.select("node", "key", "doc_id"), "node"))
+        first = F.min(F.struct("key", "doc_id")).alias("first")
+        firsts, by_class = count_keys(members, ["component"], "size", first, count=self.count)
+        moves = by_class.lookup(members, firsts, ["component"], spread=["node"], size=size)
+        return self._store(moves.select("node", "first"))
 
     def classes(self) -> DataFrame:
         """Each distinct text's ``digest`` and own ``key``, and the key and id of the ``first`` row of its class."""
@@ -150,7 +154,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     search = _Search(docs, similarity)
     rows, classes = search.rows.select("doc_id", "digest"), search.classes().drop("key")
-    classed = profiled_join(rows, classes, ["digest"], size=search.count * 2 * _KEY_ROW_BYTES, spread=["doc_id"])
+    _, by_text = count_keys(rows, ["digest"], "copies", at_least=2, count=search.count)
+    classed = by_text.lookup(rows, classes, ["digest"], spread=["doc_id"], size=search.count * 2 * _KEY_ROW_BYTES)
     kept = _row_key(F.col("digest")) == F.col("first.key")
     return classed.select("doc_id", F.col("first.doc_id").alias("class_id"), kept.alias("kept"))
 
