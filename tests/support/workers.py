@@ -17,9 +17,9 @@ _modules: list[list[pytest.Item]] = []
 
 
 def _run_module(number: int) -> list[dict]:
-    # Naming a test of another module as the next one ends this module's fixtures, but not the session's.
-    steps = pairwise([*_modules[number], _modules[number - 1][0]])
-    config = _modules[number][0].config
+    session, config = _modules[number][0].session, _modules[number][0].config
+    # Naming the session as what comes after the last test ends all fixtures but the session's own.
+    steps = pairwise([*_modules[number], session])
     reports = (report for item, following in steps for report in runtestprotocol(item, log=False, nextitem=following))
     return [config.hook.pytest_report_to_serializable(config=config, report=report) for report in reports]
 
