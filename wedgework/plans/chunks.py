@@ -39,9 +39,11 @@ def map_chunks(
     return rows.sortWithinPartitions(rows.columns).select(*inputs).mapInArrow(on_batches, _schema(names))
 
 
-def map_groups(rows: DataFrame, key: Sequence[str], function: ArrayFunction, names: Sequence[str]) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: Sequence[str], function: ArrayFunction, names: Sequence[str], **arguments: int
+) -> DataFrame:
     """Apply ``function`` to the rows of each ``key``. The caller must have checked that each fits one chunk."""
-    return rows.groupBy(*key).applyInArrow(_on_tables(function, names, {}), _schema(names))
+    return rows.groupBy(*key).applyInArrow(_on_tables(function, names, arguments), _schema(names))
 
 
 def _schema(names: Sequence[str]) -> str:
