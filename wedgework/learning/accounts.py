@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.learning.models import assign_clusters, classify, is_held_out, ranking_quality, write_report
+from wedgework.learning.models import assign_clusters, classify, is_held_out, ranking_quality
 from wedgework.operators.clustering import clustering_coefficient, local_clustering
 from wedgework.operators.directed import tie_counts
 from wedgework.operators.graph import Graph, both_directions
 from wedgework.operators.triangles import edge_triangles
 from wedgework.plans.checkpoints import Checkpoint, materialize
+from wedgework.sources.tables import write_report
 
 SPAM_FEATURES = (
     "log1p(degree)",

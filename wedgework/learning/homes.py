@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.learning.models import is_held_out, write_report
+from wedgework.learning.models import is_held_out
 from wedgework.operators.graph import Graph, both_directions
 from wedgework.operators.triangles import edge_triangles
 from wedgework.plans.checkpoints import materialize
 from wedgework.plans.sizes import materialize_sized
 from wedgework.plans.totals import stack
+from wedgework.sources.tables import write_report
 
 
 def infer_home_areas(graph: Graph, accounts: DataFrame, path: str) -> DataFrame:

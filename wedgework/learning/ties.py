@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.learning.models import classify, is_held_out, ranking_quality, regress, write_report
+from wedgework.learning.models import classify, is_held_out, ranking_quality, regress
 from wedgework.operators.clustering import edge_overlap
 from wedgework.operators.directed import MUTUAL, points_to
 from wedgework.operators.events import PAIR, UNFOLLOW
@@ -18,6 +18,7 @@ from wedgework.operators.graph import Graph
 from wedgework.operators.suggestions import shared_neighbors, split_in_time
 from wedgework.plans.checkpoints import materialize
 from wedgework.plans.totals import each_of
+from wedgework.sources.tables import write_report
 
 _END_DEGREES = ("ln(least(u_degree, v_degree))", "ln(greatest(u_degree, v_degree))")
 _EMBEDDING = ("log1p(support)", "int(support = 0)", "overlap")

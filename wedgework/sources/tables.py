@@ -28,6 +28,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_folders(rows.sparkSession, rows.schema, path)
 
 
+def write_report(report: DataFrame, path: str) -> None:
+    """Write a few rows of figures as one JSON file in a new folder."""
+    with published_folder(report.sparkSession, path) as draft:
+        report.repartition(1).write.json(draft)
+
+
 class _Folder(NamedTuple):
     """The ``rows`` that the versions from ``since`` to ``version`` added or changed, hashed into ``parts``."""
 
