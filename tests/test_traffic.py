@@ -1,13 +1,18 @@
 """Jobs keep their results while they shuffle, write and hold little. All graphs and accounts are made up."""
 
+import logging
 import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.traffic import traffic
+from tests.test_learning import embedded, leading_eigenvectors
 from wedgework import Graph
+from wedgework.learning import spectral
 from wedgework.operators.partition import cohesive_partition
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -44,3 +49,15 @@ def test_settled_communities_are_not_rated_again(spark, tmp_path):
         found = cohesive_partition(graph).select("vertex", "community_id", "cohesion")
         assert_rows(found, [(vertex, vertex // 12 * 12, 1.0) for vertex in range(600)])
     assert used["written"] < 25_000
+
+
+def test_concentrated_eigenvectors_take_one_sweep_over_the_whole_graph(spark, monkeypatch, caplog):
+    monkeypatch.setattr(spectral, "SMALLEST_REGION", 60)
+    caplog.set_level(logging.INFO, spectral.__name__)
+    strip = [(step, step + gap) for step in range(600) for gap in (1, 2)]
+    groups = [pair for group in (range(-14, 0), range(-30, -15)) for pair in combinations(group, 2)]
+    pairs = [*strip, *groups, (-1, 100), (-1, 101), (-20, 400), (-20, 401)]
+    vectors = embedded(graph_of(session_with(spark, {}), pairs), 2)
+    cosines = np.linalg.svdvals(vectors.T @ leading_eigenvectors(brute.adjacency(pairs), 2))
+    assert cosines == pytest.approx(np.ones(2), abs=1e-6)
+    assert [record.args[0] for record in caplog.records if record.name == spectral.__name__].count(len(vectors)) == 1
