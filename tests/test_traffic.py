@@ -11,9 +11,10 @@ from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.traffic import traffic
 from tests.test_learning import embedded, leading_eigenvectors
-from wedgework import Graph
+from wedgework import Graph, settings
 from wedgework.learning import spectral
 from wedgework.operators.partition import cohesive_partition
+from wedgework.streaming.follows import FollowTagger
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 TWO_TASKS = {"spark.sql.shuffle.partitions": 2, "spark.sql.leafNodeDefaultParallelism": 2}
@@ -61,3 +62,11 @@ def test_concentrated_eigenvectors_take_one_sweep_over_the_whole_graph(spark, mo
     cosines = np.linalg.svdvals(vectors.T @ leading_eigenvectors(brute.adjacency(pairs), 2))
     assert cosines == pytest.approx(np.ones(2), abs=1e-6)
     assert [record.args[0] for record in caplog.records if record.name == spectral.__name__].count(len(vectors)) == 1
+
+
+def test_follows_are_tagged_once_in_a_table_of_several_parts(spark, tmp_path):
+    session = session_with(spark, {settings.PART_ROWS: 4})
+    tagger = FollowTagger(session, str(tmp_path), frame(session, [(1, 2), (2, 3)], "user_id", "follower_id"))
+    for version, ids in enumerate([range(10), range(5, 15)], 1):
+        tagger.apply(frame(session, [(number, 1, 3) for number in ids], "event_id", "user_id", "follower_id"), version)
+    assert_rows(tagger.read(), [(number, 1, 3, 1, False) for number in range(15)])

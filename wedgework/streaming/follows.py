@@ -45,7 +45,7 @@ class FollowTagger(StreamJob):
         self.edges = AppendTable(spark, f"{path}/edges", "u long, v long", BY_EITHER_END)
         self.edges.append(SNAPSHOT, canonical_edges(snapshot, *PAIR))
         schema = "event_id long, user_id long, follower_id long, common_neighbors long, already_linked boolean"
-        self.tagged = AppendTable(spark, f"{path}/tagged", schema)
+        self.tagged = AppendTable(spark, f"{path}/tagged", schema, [["event_id", *PAIR]])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.where((F.col("kind") == FOLLOW) & is_proper_pair()).select("event_id", *PAIR)
