@@ -2,6 +2,7 @@
 
 import logging
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests.support.compare import assert_rows
 from tests.support.traffic import traffic
 from tests.test_learning import embedded, leading_eigenvectors
 from wedgework import Graph, settings
+from wedgework.functions import switches
 from wedgework.learning import spectral
 from wedgework.operators.partition import cohesive_partition
 from wedgework.streaming.follows import FollowTagger
@@ -70,3 +72,14 @@ def test_follows_are_tagged_once_in_a_table_of_several_parts(spark, tmp_path):
     for version, ids in enumerate([range(10), range(5, 15)], 1):
         tagger.apply(frame(session, [(number, 1, 3) for number in ids], "event_id", "user_id", "follower_id"), version)
     assert_rows(tagger.read(), [(number, 1, 3, 1, False) for number in range(15)])
+
+
+def test_a_few_switches_do_not_sort_all_pairs():
+    present = switches._Pairs(np.arange(0, 1_000_000, 2))
+    tracemalloc.start()
+    first = present.switch(np.array([[0, 2, 4], [1, 3, 5]]), np.array([[1, 8, 7], [3, 5, 9]]))
+    second = present.switch(np.array([[10, 12, 14, 16], [11, 13, 15, 17]]), np.array([[0, 1, 21, 21], [2, 13, 23, 25]]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (first.tolist(), second.tolist()) == ([True, False, False], [True, False, False, False])
+    assert peak < 100_000
