@@ -15,6 +15,7 @@ from tests.test_learning import embedded, leading_eigenvectors
 from wedgework import Graph, settings
 from wedgework.functions import switches
 from wedgework.learning import spectral
+from wedgework.operators import peeling
 from wedgework.operators.partition import cohesive_partition
 from wedgework.streaming.follows import FollowTagger
 
@@ -83,3 +84,13 @@ def test_a_few_switches_do_not_sort_all_pairs():
     tracemalloc.stop()
     assert (first.tolist(), second.tolist()) == ([True, False, False], [True, False, False, False])
     assert peak < 100_000
+
+
+def test_calm_vertices_of_a_large_core_are_not_shuffled_in_every_pass(spark, tmp_path):
+    pairs = [*cliques(1000, 3), *((step, step + gap) for step in range(-14, -2) for gap in (1, 2))]
+    pairs += [(u + 5000, v + 5000) for u, v in cliques(500, 4)] + [(u + 9000, v + 9000) for u, v in cliques(300, 5)]
+    graph = graph_of(session_with(spark, {settings.CHUNK_ROWS: 1000}), pairs)
+    with traffic(spark, tmp_path) as used:
+        found = peeling.core_decomposition(graph).drop("degree")
+        assert_rows(found, brute.core_numbers(brute.adjacency(pairs)).items())
+    assert used["shuffled"] < 58_000
