@@ -15,8 +15,9 @@ from tests.test_learning import embedded, leading_eigenvectors
 from wedgework import Graph, settings
 from wedgework.functions import switches
 from wedgework.learning import spectral
-from wedgework.operators import peeling
+from wedgework.operators import changes, peeling
 from wedgework.operators.partition import cohesive_partition
+from wedgework.operators.triangles import in_id_order
 from wedgework.streaming.follows import FollowTagger
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -94,3 +95,14 @@ def test_calm_vertices_of_a_large_core_are_not_shuffled_in_every_pass(spark, tmp
         found = peeling.core_decomposition(graph).drop("degree")
         assert_rows(found, brute.core_numbers(brute.adjacency(pairs)).items())
     assert used["shuffled"] < 58_000
+
+
+def test_a_batch_takes_in_only_the_triangles_on_its_pairs(spark):
+    session = session_with(spark, NO_BROADCASTS | {settings.HOT_KEY_ROWS: 10, "spark.sql.shuffle.partitions": 8})
+    edges, toggled = set(cliques(3, 20)), {(0, 1), (1, 2), (5, 25), (6, 25), (41, 99), (42, 99), (97, 98)}
+    around = changes.surroundings(frame(session, edges, "u", "v"), frame(session, toggled, "u", "v"))
+    touched = (trio for trio in brute.triangles(brute.adjacency(edges | toggled)) if toggled & {*combinations(trio, 2)})
+    assert_rows(around.edges.select("u", "v"), toggled.union(*(combinations(trio, 2) for trio in touched)))
+    before, after = (brute.triangles(brute.adjacency(pairs)) for pairs in (edges, edges ^ toggled))
+    expected = [(*trio, 1 if trio in after else -1) for trio in before ^ after]
+    assert_rows(in_id_order(changes.toggled_triangles(around)), expected)

@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wedgework import settings
-from wedgework.functions.arithmetic import one_if
+from wedgework.functions.arithmetic import one_if, total
 from wedgework.operators.graph import Graph, both_directions, ordered_ends
 from wedgework.operators.triangles import corners, triangles
-from wedgework.plans.checkpoints import materialize_counted
+from wedgework.plans.checkpoints import Checkpoint, materialize_counted
 from wedgework.plans.sizes import table_bytes
-from wedgework.plans.skew import count_keys, profiled_join
-from wedgework.plans.totals import add_sums, stack
+from wedgework.plans.skew import count_keys, profiled_join, salted_join
+from wedgework.plans.totals import add_sums, each_of, stack
 
 STORED = 0b01
 MARKED = 0b10
 # Beyond this many stored arcs per marked pair, hubs dominate, and trimming them repays its extra scans.
 ARCS_PER_MARKED_PAIR = 64
+# Beyond this many, searching from the marked pairs costs less than listing all triangles around them.
+ARCS_WORTH_A_SEARCH = 8
 
 
 def surroundings(edges: DataFrame, marked: DataFrame) -> Graph:
@@ -31,12 +33,41 @@ def surroundings(edges: DataFrame, marked: DataFrame) -> Graph:
     marked, count = materialize_counted(marked.select("u", "v", F.lit(MARKED).alias("flags")).distinct())
     arcs = both_directions(edges.select("u", "v"))
     near, near_count = materialize_counted(_arcs_at(arcs, _ends(marked), at_most=2 * count))
-    if near_count > max(ARCS_PER_MARKED_PAIR * count, settings.hot_key_rows(edges.sparkSession)):
-        near = _without_idle_hub_arcs(near, marked, count)
-    stored = near.select(*ordered_ends("vertex", "neighbor"), F.lit(STORED).alias("flags"))
+    few_rows = settings.hot_key_rows(edges.sparkSession)
+    is_sparse = near_count > max(ARCS_WORTH_A_SEARCH * count, few_rows)
+    stored = _sides_on_marked_pairs(near, marked, count, near_count) if is_sparse else None
+    if stored is None:
+        if near_count > max(ARCS_PER_MARKED_PAIR * count, few_rows):
+            near = _without_idle_hub_arcs(near, marked, count)
+        stored = near.select(*ordered_ends("vertex", "neighbor"), F.lit(STORED).alias("flags"))
     return Graph.from_pairs(stack(marked, stored), "u", "v", values=[F.bit_or("flags").alias("flags")])
 
 
+def _sides_on_marked_pairs(near: DataFrame, marked: DataFrame, count: int, most_wedges: int) -> DataFrame | None:
+    """The edges that are a marked pair or in a triangle with one; ``None`` if finding them takes too many wedges.
+
+    Each neighbour of a pair's end of lower degree is looked up at the other end.
+    """
+    arcs = stack(near.withColumn("flags", F.lit(STORED)), both_directions(marked))
+    degrees, profile = count_keys(arcs, ["vertex"], "degree")
+    ranked = profile.lookup_each(marked, degrees, ["vertex"], ["u", "v"]).selectExpr(
+        "IF(u_degree <= v_degree, u, v) AS vertex",
+        "IF(u_degree <= v_degree, v, u) AS far",
+        "least(u_degree, v_degree) AS wedges",
+    )
+    pairs = Checkpoint(ranked, wedges=total("wedges"))
+    if pairs.metrics["wedges"] > most_wedges:
+        return None
+    ends = pairs.rows.drop("wedges")
+    wedges = profile.lookup(arcs, ends, ["vertex"], spread=["neighbor"], size=table_bytes(ends, count))
+    closing, key = arcs.selectExpr("vertex AS far", "neighbor", "flags AS far_flags"), ["far", "neighbor"]
+    shards = F.least(*(profile.shards([end]) for end in key)) if profile.hot else None
+    size = table_bytes(closing, profile.rows)
+    closed = salted_join(wedges, closing, key, size=size, shards=shards, spread=["vertex"], how="left")
+    sides = ({"u": end, "v": "neighbor", "flags": flags} for end, flags in (("vertex", "flags"), ("far", "far_flags")))
+    return closed.where("far_flags IS NOT NULL OR neighbor = far").select(each_of(*sides))
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("u", "v"))).distinct()
 
