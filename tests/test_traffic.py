@@ -3,7 +3,7 @@
 import logging
 import random
 import tracemalloc
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -17,6 +17,7 @@ from wedgework.functions import switches
 from wedgework.learning import spectral
 from wedgework.operators import changes, peeling
 from wedgework.operators.partition import cohesive_partition
+from wedgework.operators.propagation import support_rank
 from wedgework.operators.triangles import in_id_order
 from wedgework.streaming.follows import FollowTagger
 
@@ -115,3 +116,12 @@ def test_a_batch_takes_in_only_the_triangles_on_its_pairs(spark):
     before, after = (brute.triangles(brute.adjacency(pairs)) for pairs in (edges, edges ^ toggled))
     expected = [(*trio, 1 if trio in after else -1) for trio in before ^ after]
     assert_rows(in_id_order(changes.toggled_triangles(around)), expected)
+
+
+def test_steps_of_a_ranking_share_their_shuffle_of_the_arcs(spark, tmp_path):
+    pairs = list(product(range(50), range(50, 90)))
+    graph = graph_of(session_with(spark, NO_BROADCASTS), pairs)
+    expected = [(vertex, *values) for vertex, values in brute.support_rank(brute.adjacency(pairs), 9).items()]
+    with traffic(spark, tmp_path) as used:
+        assert_rows(support_rank(graph, steps=9), expected)
+    assert used["shuffled"] < 18_000
