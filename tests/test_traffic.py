@@ -14,6 +14,7 @@ from tests.support.traffic import traffic
 from tests.test_learning import embedded, leading_eigenvectors
 from wedgework import Graph, settings
 from wedgework.functions import switches
+from wedgework.functions.arrays import peel_level
 from wedgework.learning import spectral
 from wedgework.operators import changes, peeling
 from wedgework.operators.partition import cohesive_partition
@@ -125,3 +126,16 @@ def test_steps_of_a_ranking_share_their_shuffle_of_the_arcs(spark, tmp_path):
     with traffic(spark, tmp_path) as used:
         assert_rows(support_rank(graph, steps=9), expected)
     assert used["shuffled"] < 18_000
+
+
+def test_peeling_takes_less_memory_than_its_input():
+    count, rng = 200_000, np.random.default_rng(0)
+    member = rng.integers(count // 8, size=count)
+    mates = np.where(rng.random((2, count)) < 0.5, member, rng.integers(count // 4, size=(2, count)))
+    ones = np.ones(count, np.int64)
+    columns = [4 * ones, 0 * ones, member, rng.choice([2, 3, 4, 4, 4, 4], count), ones, *mates]
+    tracemalloc.start()
+    peel_level(*columns)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < sum(column.nbytes for column in columns)

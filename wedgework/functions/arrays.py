@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # An odd factor, so that multiplying by it reorders the 64-bit integers without merging any two.
@@ -41,10 +43,10 @@ def peel_level(
     left without a spare cell also gets a row for every mate that it depends on.
     """
     needed, level = own_level[0], level.copy()
-    members, owner = np.unique(member, return_inverse=True)
+    members = np.unique(member)
+    owner = members.searchsorted(member).astype(np.int32)
     held = np.bincount(owner, cells * (level == needed))
-    by_mate = np.argsort(mate := np.concatenate(mates))
-    mate, row_of_mate = mate[by_mate], by_mate % len(member)
+    mate, row_of_mate = _rows_by_mate(mates, [(level == needed) & (mate != member) for mate in mates])
     falling = members[held < needed]
     while len(falling):
         rows = row_of_mate[_ranges(mate.searchsorted(falling), mate.searchsorted(falling, "right"))]
@@ -53,14 +55,24 @@ def peel_level(
         standing = np.unique(owner[rows][held[owner[rows]] >= needed])
         np.subtract.at(held, owner[rows], cells[rows])
         falling = members[standing[held[standing] < needed]]
-    fallen, lower = members[held < needed], _h_indexes(owner, level, cells)[held < needed]
+    fallen, rows = members[held < needed], np.flatnonzero((held < needed)[owner])
+    lower = _h_indexes(owner[rows], level[rows], cells[rows])
 
-    depends = (held[owner] == needed) & (level == needed) & (not np.isin(mate, members).all())
-    depends = depends[row_of_mate] & (member[row_of_mate] != mate)
+    mates_here = (mate.searchsorted(members, "right") - mate.searchsorted(members)).sum()
+    depends = ((held == needed)[owner] & (level == needed) & (mates_here < len(mate)))[row_of_mate]
     endangered = (member[row_of_mate[depends]], own_level[row_of_mate[depends]] - 1, mate[depends])
     return tuple(map(np.concatenate, zip((fallen, lower, fallen), endangered, strict=True)))
 
 
+def _rows_by_mate(mates: Sequence[np.ndarray], matter: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The mates that ``matter`` in ascending order, and the row of each."""
+    rows = [np.flatnonzero(chosen).astype(np.int32) for chosen in matter]
+    mate = np.concatenate([column[chosen] for column, chosen in zip(mates, rows, strict=True)])
+    rows = np.concatenate(rows)[mate.argsort()]
+    mate.sort()
+    return mate, rows
+
+
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """All integers from each start up to its stop, in one array."""
     lengths = stops - starts
@@ -68,9 +80,9 @@ def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 def _h_indexes(owner: np.ndarray, values: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-    """For the owners 0, 1, ..., the largest ``h`` such that ``h`` of their repeated values reach ``h``."""
+    """For each owner in ascending order, the largest ``h`` such that ``h`` of its repeated values reach ``h``."""
     order = np.lexsort((-values, owner))
-    owner, values, repeats = owner[order], values[order], repeats[order]
-    firsts = owner.searchsorted(np.arange(owner[-1] + 1))
-    as_high = repeats.cumsum() - (repeats.cumsum() - repeats)[firsts][owner]
-    return np.maximum.reduceat(np.minimum(values, as_high), firsts)
+    firsts, as_high = np.flatnonzero(np.diff(owner[order], prepend=np.int32(-1))), repeats[order]
+    as_high[firsts[1:]] -= np.add.reduceat(as_high, firsts)[:-1]
+    as_high.cumsum(out=as_high)
+    return np.maximum.reduceat(np.minimum(values[order], as_high, out=as_high), firsts)
