@@ -4,6 +4,7 @@ import logging
 import random
 import tracemalloc
 from itertools import combinations, product
+from math import comb
 
 import numpy as np
 import pytest
@@ -17,6 +18,8 @@ from wedgework.functions import switches
 from wedgework.functions.arrays import peel_level
 from wedgework.learning import spectral
 from wedgework.operators import changes, peeling
+from wedgework.operators.directed import directed_graph
+from wedgework.operators.motifs import butterflies
 from wedgework.operators.partition import cohesive_partition
 from wedgework.operators.propagation import support_rank
 from wedgework.operators.triangles import in_id_order
@@ -139,3 +142,11 @@ def test_peeling_takes_less_memory_than_its_input():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < sum(column.nbytes for column in columns)
+
+
+def test_the_paths_of_butterflies_are_not_shuffled_one_by_one(spark, tmp_path):
+    graph = directed_graph(frame(session_with(spark, NO_BROADCASTS), product(range(30), range(30, 50)), "src", "dst"))
+    expected = [(x, 29 * comb(20, 2), 0) if x < 30 else (x, 0, 19 * comb(30, 2)) for x in range(50)]
+    with traffic(spark, tmp_path) as used:
+        assert_rows(butterflies(graph), expected)
+    assert used["shuffled"] < 4500

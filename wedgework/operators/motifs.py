@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wedgework.functions.arithmetic import WIDE_INTEGER, pair_count, ratio_or_zero
-from wedgework.operators.directed import points_to
+from wedgework.functions.arithmetic import WIDE_INTEGER, pair_count, quotient, ratio_or_zero, total
+from wedgework.operators.directed import DOWNWARD, UPWARD
 from wedgework.operators.graph import Graph
 from wedgework.operators.triangles import closing_vertices, edges_with_lists, later_neighbors, side_counts
-from wedgework.plans.checkpoints import materialize
 from wedgework.plans.sizes import SizedTable
-from wedgework.plans.skew import count_keys, profiled_join
+from wedgework.plans.skew import profiled_join, salted_join, spread_out
 from wedgework.plans.totals import add_sums, each_of, sum_columns
 
 # How many copies of a shape each denser shape on the same four vertices contains, densest first.
@@ -47,14 +46,14 @@ def four_cliques(graph: Graph) -> DataFrame:
     return counted.where("triangles > 0").withColumn("clique_closure", closure)
 
 
-def _rising_paths(graph: Graph, ranked_lists: SizedTable, *edge_columns: str) -> DataFrame:
+def _rising_paths(graph: Graph, ranked_lists: SizedTable) -> DataFrame:
     """The paths ``vertex, neighbor, last`` that end in the latest of the three in degree order.
 
     Two such paths with the same ends are a four-cycle, and every four-cycle is one such pair. The work per
     edge is the smaller of its ends' degrees (Chiba and Nishizeki 1985).
     """
     degrees = graph.vertices.select(*graph.key("vertex", "degree"))
-    arcs = graph.lookup(graph.arcs(*edge_columns), degrees, "vertex", spread=["neighbor"])
+    arcs = graph.lookup(graph.arcs(), degrees, "vertex", spread=["neighbor"])
     return (
         graph.lookup(arcs, ranked_lists.rows, "neighbor", spread=["vertex"], size=ranked_lists.size)
         .selectExpr("*", "posexplode(later) AS (position, last)")
@@ -74,27 +73,65 @@ def butterflies(graph: Graph) -> DataFrame:
     A butterfly is two sources that both point to the same two targets. It is to a two-sided group what the
     triangle is to a circle. Butterflies are counted from shared paths, never listed (Wang et al. 2019).
     """
-    lists = later_neighbors(graph, edge_value="directions", vertex_value="degree")
-    ends = {"vertex": "directions", "last": "edge_values[position]"}
-    inward = [points_to(end, "neighbor", bits) for end, bits in ends.items()]
-    outward = [points_to("neighbor", end, bits) for end, bits in ends.items()]
-    readings = each_of({"inward": 1, "holds": inward[0] & inward[1]}, {"inward": 0, "holds": outward[0] & outward[1]})
-    either_way = _rising_paths(graph, lists, "directions").select(*graph.key("vertex", "neighbor", "last"), readings)
-    paths = materialize(either_way.where("holds").drop("holds"))
-    key = graph.key("vertex", "last", "inward")
-    counts, profile = count_keys(paths, key, "paths")
-    shared = counts.where("paths > 1")
-
-    def credits(rows: DataFrame, vertex: str, count: str, is_source: str) -> DataFrame:
-        roles = f"IF({is_source}, {count}, 0) AS as_source", f"IF({is_source}, 0, {count}) AS as_target"
-        return rows.selectExpr(*graph.scope, f"{vertex} AS vertex", *roles)
-
-    return add_sums(
-        graph.vertices.select(*graph.key("vertex")),
-        graph.key("vertex"),
-        credits(shared, "explode(array(vertex, last))", "paths * (paths - 1) div 2", "inward = 1"),
-        credits(profile.lookup(paths, shared, key, spread=["neighbor"]), "neighbor", "paths - 1", "inward = 0"),
+    lists = later_neighbors(graph, edge_value="directions")
+    fans, key = _like_paths(graph, lists), graph.key("vertex", "inward")
+    if graph.profile.hot:
+        key.append("shard")
+        fans = (
+            fans.withColumn("shards", graph.profile.shards(graph.key("vertex")))
+            .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+            .withColumn("lasts", F.expr("IF(shards = 1, lasts, filter(lasts, x -> pmod(hash(x), shards) = shard))"))
+        )
+    # The paths travel as arrays, and become rows only in tasks that are small enough to sort them in memory.
+    middles = lists.rows.select(*graph.key("vertex"), F.size("later").alias("lasts"))
+    (at_most,) = middles.join(graph.vertices, graph.key("vertex")).agg(total(F.expr("(degree - 1) * lasts"))).first()
+    shared = (
+        spread_out(fans.where("size(lasts) > 0").select(*key, "neighbor", "lasts"), key, at_most)
+        .select(*key, "neighbor", F.explode("lasts").alias("last"))
+        .withColumn("others", F.count("*").over(Window.partitionBy(*key, "last")) - 1)
+        .where("others > 0")
     )
+    # Both paths of a butterfly credit its ends, so all credits are doubled.
+    roles = each_of(
+        *({"vertex": end, "is_source": "inward", "twice": "others"} for end in ("vertex", "last")),
+        {"vertex": "neighbor", "is_source": ~F.col("inward"), "twice": 2 * F.col("others")},
+    )
+    credits = shared.select(*graph.scope, roles).selectExpr(
+        *graph.key("vertex"), "IF(is_source, twice, 0) AS as_source", "IF(is_source, 0, twice) AS as_target"
+    )
+    doubled = add_sums(graph.vertices.select(*graph.key("vertex")), graph.key("vertex"), credits)
+    return doubled.withColumns({role: quotient(role, 2) for role in ("as_source", "as_target")})
+
+
+def _like_paths(graph: Graph, lists: SizedTable) -> DataFrame:
+    """The rising paths whose edges both point ``inward`` or both outward, as ``vertex``, ``neighbor`` and ``lasts``.
+
+    If the vertex comes before its neighbour, all later neighbours of that can be last. Otherwise it is one of them,
+    and only those after it can.
+    """
+
+    def later_ones(if_smaller: int, if_larger: int) -> Column:
+        return F.expr(f"filter(later, (x, i) -> (edge_values[i] & IF(x < vertex, {if_smaller}, {if_larger})) != 0)")
+
+    readings = each_of(
+        {"inward": F.lit(True), "later": later_ones(UPWARD, DOWNWARD)},
+        {"inward": F.lit(False), "later": later_ones(DOWNWARD, UPWARD)},
+    )
+    sided = lists.rows.select(*graph.key("vertex"), readings).where("size(later) > 0")
+    ties = sided.selectExpr("*", "posexplode(later) AS (position, other)")
+    falling = ties.selectExpr(
+        *graph.key("other AS vertex", "vertex AS neighbor", "inward"),
+        "slice(later, position + 2, size(later)) AS lasts",
+    )
+    rising = salted_join(
+        ties.selectExpr(*graph.key("vertex"), "other AS neighbor", "NOT inward AS inward"),
+        sided.withColumnsRenamed({"vertex": "neighbor", "later": "lasts"}),
+        graph.key("neighbor", "inward"),
+        size=lists.size,
+        shards=graph.profile.shards(graph.key("neighbor")),
+        spread=["vertex"],
+    )
+    return falling.unionByName(rising)
 
 
 def motif_census(graph: Graph) -> DataFrame:

@@ -57,6 +57,11 @@ def fits_broadcast(table: DataFrame, size: int) -> bool:
     return size <= settings.broadcast_bytes(table.sparkSession)
 
 
+def tasks_for(table: DataFrame, size: int) -> int:
+    """The width of a shuffle, or more if tasks could not otherwise hold their share of ``size`` bytes in memory."""
+    return max(settings.shuffle_partitions(table.sparkSession), -(-size // HASH_TABLE_BYTES))
+
+
 def build_side(table: DataFrame, size: int) -> DataFrame:
     """Hint the join that suits a table of ``size`` bytes: broadcast, hash, or else sort-merge.
 

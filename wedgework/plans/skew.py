@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wedgework import settings
 from wedgework.functions.arithmetic import draw, total
 from wedgework.plans.checkpoints import Checkpoint
-from wedgework.plans.sizes import build_side, fits_broadcast, table_bytes
+from wedgework.plans.sizes import build_side, fits_broadcast, table_bytes, tasks_for
 
 # A key is hot above a quarter of an average partition, so at most this many per partition are hot.
 HOT_KEYS_PER_PARTITION = 4
@@ -29,9 +29,10 @@ _SHARD_SEED = 11
 def spread_out(rows: DataFrame, key: Sequence[Column | str], count: int) -> DataFrame:
     """Shuffle about ``count`` rows by ``key`` ahead of a step that multiplies them.
 
-    Spark would size the partitions by their few bytes, and leave the real work to too few tasks.
+    Spark would size the partitions by their few bytes, and leave the real work to too few tasks. Very many rows
+    get more tasks than a shuffle has, so that each can sort its share in memory.
     """
-    width = min(settings.shuffle_partitions(rows.sparkSession), 1 + count // ROWS_WORTH_A_TASK)
+    width = min(tasks_for(rows, table_bytes(rows, count)), 1 + count // ROWS_WORTH_A_TASK)
     return rows.repartition(width, *key)
 
 
