@@ -17,7 +17,7 @@ from wedgework import Graph, settings
 from wedgework.functions import switches
 from wedgework.functions.arrays import peel_level
 from wedgework.learning import spectral
-from wedgework.operators import changes, peeling
+from wedgework.operators import baskets, changes, peeling
 from wedgework.operators.directed import directed_graph
 from wedgework.operators.motifs import butterflies
 from wedgework.operators.partition import cohesive_partition
@@ -150,3 +150,11 @@ def test_the_paths_of_butterflies_are_not_shuffled_one_by_one(spark, tmp_path):
     with traffic(spark, tmp_path) as used:
         assert_rows(butterflies(graph), expected)
     assert used["shuffled"] < 4500
+
+
+def test_the_trios_of_ordinary_baskets_are_not_shuffled(spark, tmp_path):
+    lines = frame(session_with(spark, NO_BROADCASTS), [(x // 20, -x) for x in range(200)] * 2, "basket", "item")
+    with traffic(spark, tmp_path) as used:
+        found = baskets.bundle_gaps(lines, "basket", "item")
+        assert_rows(found, [(-item, 19, comb(19, 2), comb(19, 2), 0) for item in range(200)])
+    assert used["shuffled"] < 5000
