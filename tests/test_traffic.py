@@ -17,12 +17,13 @@ from wedgework import Graph, settings
 from wedgework.functions import switches
 from wedgework.functions.arrays import peel_level
 from wedgework.learning import spectral
-from wedgework.operators import baskets, changes, peeling
+from wedgework.operators import baskets, changes, estimates, peeling
 from wedgework.operators.directed import directed_graph
 from wedgework.operators.motifs import butterflies
 from wedgework.operators.partition import cohesive_partition
 from wedgework.operators.propagation import support_rank
 from wedgework.operators.triangles import in_id_order
+from wedgework.plans import sizes
 from wedgework.streaming.follows import FollowTagger
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -158,3 +159,14 @@ def test_the_trios_of_ordinary_baskets_are_not_shuffled(spark, tmp_path):
         found = baskets.bundle_gaps(lines, "basket", "item")
         assert_rows(found, [(-item, 19, comb(19, 2), comb(19, 2), 0) for item in range(200)])
     assert used["shuffled"] < 5000
+
+
+def test_many_sketches_are_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "HASH_TABLE_BYTES", 3000)
+    pairs = [*cliques(10, 4), *((-1, vertex) for vertex in range(30))]
+    graph, near = graph_of(session_with(spark, {settings.HOT_KEY_ROWS: 5}), pairs), brute.adjacency(pairs)
+    expected = [(x, len(near[x]), len(set(near[x]).union(*(near[y] for y in near[x])))) for x in near]
+    with traffic(spark, tmp_path) as used:
+        assert_rows(estimates.two_hop_reach(graph), expected)
+    assert graph.profile.hot
+    assert used["tasks"] > 3
