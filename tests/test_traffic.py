@@ -24,6 +24,7 @@ from wedgework.operators.partition import cohesive_partition
 from wedgework.operators.propagation import support_rank
 from wedgework.operators.triangles import in_id_order
 from wedgework.plans import sizes
+from wedgework.sources.tables import BY_EITHER_END, AppendTable
 from wedgework.streaming.follows import FollowTagger
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -161,6 +162,13 @@ def test_the_trios_of_ordinary_baskets_are_not_shuffled(spark, tmp_path):
     assert used["shuffled"] < 5000
 
 
+def test_a_batch_that_touches_all_parts_reads_each_edge_once(spark, tmp_path):
+    session = session_with(spark, {settings.PART_ROWS: 100})
+    table, edges = AppendTable(session, str(tmp_path), "u long, v long", BY_EITHER_END), cliques(20, 4)
+    table.append(0, frame(session, edges, "u", "v"))
+    assert_rows(table.around(frame(session, edges[::2], "u", "v")), edges)
+
+
 def test_many_sketches_are_merged_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizes, "HASH_TABLE_BYTES", 3000)
     pairs = [*cliques(10, 4), *((-1, vertex) for vertex in range(30))]

@@ -107,10 +107,11 @@ class _VersionedTable:
         """Each live folder's rows in the parts that the ``wanted`` rows hash to, by the columns of these layouts."""
         live = self._live(before)
         finest = max((folder.parts for folder in live), default=1)
-        if finest == 1:
-            return [self._scan(folder).where("_copy = 0") for folder in live]
         # At most MOST_PARTS rows are collected.
-        touched = [part for (part,) in wanted.select(F.explode(self._parts(layouts, finest))).distinct().collect()]
+        hit = wanted.select(F.explode(self._parts(layouts, finest))).distinct().collect() if finest > 1 else [(0,)]
+        touched = [part for (part,) in hit]
+        if len(touched) == finest:
+            return [self._scan(folder).where("_copy = 0") for folder in live]
 
         def listed(parts: int) -> str:
             return ", ".join(map(str, {part % parts for part in touched})) or "NULL"
