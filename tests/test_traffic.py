@@ -169,6 +169,13 @@ def test_a_batch_that_touches_all_parts_reads_each_edge_once(spark, tmp_path):
     assert_rows(table.around(frame(session, edges[::2], "u", "v")), edges)
 
 
+def test_the_links_of_ordinary_baskets_are_shuffled_once(spark, tmp_path):
+    lines = frame(session_with(spark, NO_BROADCASTS), [(item // 20, item) for item in range(200)], "basket", "item")
+    with traffic(spark, tmp_path) as used:
+        assert_rows(baskets.count_basket_triangles(lines, "basket", "item"), [(10 * comb(20, 3),)])
+    assert used["shuffled"] < 4500
+
+
 def test_many_sketches_are_merged_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizes, "HASH_TABLE_BYTES", 3000)
     pairs = [*cliques(10, 4), *((-1, vertex) for vertex in range(30))]
