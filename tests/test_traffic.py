@@ -17,6 +17,7 @@ from wedgework import Graph, settings
 from wedgework.functions import switches
 from wedgework.functions.arrays import peel_level
 from wedgework.learning import spectral
+from wedgework.learning.homes import infer_home_areas
 from wedgework.operators import baskets, changes, estimates, peeling
 from wedgework.operators.directed import directed_graph
 from wedgework.operators.motifs import butterflies
@@ -185,3 +186,13 @@ def test_many_sketches_are_merged_by_more_tasks(spark, tmp_path, monkeypatch):
         assert_rows(estimates.two_hop_reach(graph), expected)
     assert graph.profile.hot
     assert used["tasks"] > 3
+
+
+def test_both_ballots_on_home_areas_share_one_lookup_of_all_ties(spark, tmp_path):
+    session = session_with(spark, NO_BROADCASTS)
+    graph = graph_of(session, cliques(10, 20))
+    accounts = session.range(200).selectExpr("id AS account_id", "string(id div 20) AS home_area")
+    with traffic(spark, tmp_path) as used:
+        found = infer_home_areas(graph, accounts, str(tmp_path / "homes")).select("account_id", "predicted_area")
+        assert_rows(found, [(account, str(account // 20)) for account in range(200)])
+    assert used["shuffled"] < 22_000

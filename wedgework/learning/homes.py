@@ -25,30 +25,26 @@ def infer_home_areas(graph: Graph, accounts: DataFrame, path: str) -> DataFrame:
     graph.require_single()
     known = accounts.select("account_id", F.expr("nullif(home_area, '') AS known_area"), is_held_out("account_id"))
     training = known.where("known_area IS NOT NULL AND NOT held_out")
-    training = training.selectExpr("account_id AS vertex", "known_area AS area", "1D AS firmness")
-    ties = graph.store_arcs(both_directions(edge_triangles(graph).select("u", "v", "support")))
-
-    def elect(voters: DataFrame, weight: str = "firmness * ln(2 + support) / sqrt(degree)") -> DataFrame:
-        voters, size = materialize_sized(voters.join(graph.vertices.select("vertex", "degree"), "vertex"))
-        # Decimals keep the order of floating-point sums from deciding a tie.
-        votes = F.sum(F.expr(weight).cast("decimal(28,12)")).alias("votes")
-        winner = F.expr("min(struct(-votes, area)).area AS area")
-        return (
-            graph.lookup(ties, voters, "neighbor", spread=["vertex"], size=size)
-            .groupBy("vertex", "area")
-            .agg(votes)
-            .groupBy("vertex")
-            .agg(winner, F.expr("double(try_divide(max(votes), sum(votes))) AS firmness"))
-        )
+    training = training.selectExpr("account_id AS vertex", "known_area AS area")
+    voters, size = materialize_sized(graph.vertices.select("vertex", "degree").join(training, "vertex", "left"))
+
+    def with_voters(ties: DataFrame) -> DataFrame:
+        return graph.lookup(ties, voters, "neighbor", spread=["vertex"], size=size)
 
-    guesses = elect(training).join(training, "vertex", "left_anti")
+    arcs = both_directions(edge_triangles(graph).select("u", "v", "support"))
+    ties = materialize(with_voters(arcs).sortWithinPartitions("area", "neighbor"))
+    undecided = ties.where("area IS NULL").drop("area")
+    # Only vertices without a training area need the first ballot. Their ties are the undecided ones, turned round.
+    asking = undecided.selectExpr("neighbor AS vertex", "vertex AS neighbor", "support")
+    first, first_size = materialize_sized(_elect(with_voters(asking)))
+    guessed = graph.lookup(undecided, first.drop("majority"), "neighbor", spread=["vertex"], size=first_size)
     commonest = training.groupBy("area").count().orderBy(F.desc("count"), "area").first()
     predicted = materialize(
-        known.join(elect(stack(training, guesses)).selectExpr("vertex AS account_id", "area"), "account_id", "left")
+        known.join(_elect(ties, guessed).selectExpr("vertex AS account_id", "area"), "account_id", "left")
         .withColumn("predicted_area", F.coalesce("area", F.lit(commonest and commonest.area)))
         .drop("area")
     )
-    majority = elect(training, weight="1").selectExpr("vertex AS account_id", "area")
+    majority = first.selectExpr("vertex AS account_id", "majority AS area")
     tested = predicted.where("held_out AND known_area IS NOT NULL").join(majority, "account_id", "left")
     quality = tested.selectExpr(
         "count(*) AS held_out_accounts",
@@ -57,3 +53,21 @@ def infer_home_areas(graph: Graph, accounts: DataFrame, path: str) -> DataFrame:
     )
     write_report(quality, f"{path}/quality")
     return predicted
+
+
+def _elect(certain: DataFrame, *guessed: DataFrame) -> DataFrame:
+    """Each ``vertex``'s winning ``area``, the ``firmness`` of that win, and the area of a plain ``majority``."""
+    ties = stack(certain.withColumn("firmness", F.lit(1.0)), *guessed)
+    # Decimals keep the order of floating-point sums from deciding a tie.
+    votes = F.sum(F.expr("firmness * ln(2 + support) / sqrt(degree)").cast("decimal(28,12)")).alias("votes")
+    return (
+        ties.where("area IS NOT NULL")
+        .groupBy("vertex", "area")
+        .agg(votes, F.count("*").alias("heads"))
+        .groupBy("vertex")
+        .agg(
+            F.expr("min(struct(-votes, area)).area AS area"),
+            F.expr("double(try_divide(max(votes), sum(votes))) AS firmness"),
+            F.expr("min(struct(-heads, area)).area AS majority"),
+        )
+    )
