@@ -196,3 +196,11 @@ def test_both_ballots_on_home_areas_share_one_lookup_of_all_ties(spark, tmp_path
         found = infer_home_areas(graph, accounts, str(tmp_path / "homes")).select("account_id", "predicted_area")
         assert_rows(found, [(account, str(account // 20)) for account in range(200)])
     assert used["shuffled"] < 22_000
+
+
+def test_pairs_are_tested_against_many_edges_without_being_sorted(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sizes, "HASH_TABLE_BYTES", 4000)
+    found = estimates.local_triangle_estimates(graph_of(session_with(spark, NO_BROADCASTS), cliques(10, 12)))
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert_rows(found, [(vertex, 11, 55, 55.0) for vertex in range(120)])
