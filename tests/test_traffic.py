@@ -20,6 +20,7 @@ from wedgework.learning import spectral
 from wedgework.learning.homes import infer_home_areas
 from wedgework.operators import baskets, changes, estimates, peeling
 from wedgework.operators.directed import directed_graph
+from wedgework.operators.egos import social_circles
 from wedgework.operators.motifs import butterflies
 from wedgework.operators.partition import cohesive_partition
 from wedgework.operators.propagation import support_rank
@@ -204,3 +205,13 @@ def test_pairs_are_tested_against_many_edges_without_being_sorted(spark, monkeyp
     found.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert_rows(found, [(vertex, 11, 55, 55.0) for vertex in range(120)])
+
+
+def test_circles_of_ordinary_vertices_need_no_table_of_edge_ends(spark, tmp_path):
+    pairs = [*cliques(300, 4), *web(30, 120), *((-1, vertex) for vertex in range(101))]
+    graph, near = graph_of(session_with(spark, {settings.HOT_KEY_ROWS: 50}), pairs), brute.adjacency(pairs)
+    circles = {ego: list(map(len, brute.components(brute.within(near, near[ego])))) for ego in near}
+    expected = [(ego, sum(counts), len(counts), counts.count(1), max(counts)) for ego, counts in circles.items()]
+    with traffic(spark, tmp_path) as used:
+        assert_rows(social_circles(graph), expected)
+    assert used["written"] < 5500

@@ -26,6 +26,15 @@ def group_linked(u: np.ndarray, v: np.ndarray, seed: int) -> tuple[np.ndarray, n
     return vertices, vertices[first]
 
 
+def count_circles(_group: np.ndarray, ego: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each ego, the number of components that the links among its neighbours form, their members, and the largest."""
+    egos, owner = np.unique(ego, return_inverse=True)
+    neighbors, ends = np.unique(np.stack([one, other]), return_inverse=True)
+    circles, sizes = np.unique(group_linked(*(owner * len(neighbors) + ends), seed=0)[1], return_counts=True)
+    firsts = circles.searchsorted(np.arange(len(egos)) * len(neighbors))
+    return egos, np.diff(firsts, append=len(sizes)), np.add.reduceat(sizes, firsts), np.maximum.reduceat(sizes, firsts)
+
+
 def peel_level(
     own_level: np.ndarray,
     _shard: np.ndarray,

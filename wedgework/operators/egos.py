@@ -1,19 +1,28 @@
 """Measures of a vertex's ego network: the vertex, its neighbours and the edges among them.
 
-All follow from degrees and triangles, so no neighbourhood is ever gathered in one place.
+All follow from degrees and triangles, so no large neighbourhood is ever gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wedgework.functions.arithmetic import one_if, ratio
+from wedgework import settings
+from wedgework.functions.arithmetic import draw, ratio
+from wedgework.functions.arrays import count_circles
 from wedgework.operators.components import connected_components
 from wedgework.operators.graph import Graph, both_directions, ordered_ends
 from wedgework.operators.triangles import corner_counts, corners, count_corners, triangles, vertex_triangles
-from wedgework.plans.checkpoints import Checkpoint, materialize
-from wedgework.plans.totals import add_sums, each_of
+from wedgework.plans.checkpoints import Checkpoint, materialize, materialize_counted
+from wedgework.plans.chunks import map_groups
+from wedgework.plans.sizes import table_bytes, tasks_for
+from wedgework.plans.skew import count_keys, salted_join
+from wedgework.plans.totals import add_sums, stack
+
+# Groups of vertices are made this much smaller than a chunk, which leaves room for their uneven sizes.
+_GROUPS_PER_CHUNK = 16
+_GROUP_SEED = 19
 
 
 def ego_conductance(graph: Graph) -> DataFrame:
@@ -81,31 +90,58 @@ def ego_anomalies(graph: Graph) -> DataFrame:
 def social_circles(graph: Graph) -> DataFrame:
     """The connected components among each vertex's neighbours: how many, how many of one, and the largest.
 
-    Every end of an edge is a node, and a triangle links the two ends that meet at each corner. One run
-    of connected components over these nodes splits all neighbourhoods. A vertex's links are brought together
-    first, so only the hubs, whose links are spread over many tasks, need more than one pass.
+    A triangle links two neighbours of each of its corners. A task gets all links of many ordinary vertices and
+    reports just their circles. The links of a vertex with very many triangles stay spread over all tasks.
     """
-    numbered = graph.with_edge_ids()
-    found = materialize(triangles(numbered, "edge_id"))
-    _, by_corner = count_corners(found)
+    found, key = materialize(triangles(graph)), graph.key("vertex")
+    spark = found.sparkSession
+    limit = min(settings.hot_key_rows(spark), settings.chunk_rows(spark) // _GROUPS_PER_CHUNK)
+    links = corners(found).selectExpr(*graph.scope, "a AS vertex", "b", "c")
+    counts, profile = count_keys(links, key, "links")
+    if graph.scope:
+        summaries = _spread_circles(graph, links, graph.arcs())
+    elif profile.largest <= limit:
+        summaries = _gathered_circles(links, profile.rows)
+    else:
+        hubs = counts.where(F.col("links") > limit).select("vertex")
+        size = table_bytes(hubs, profile.rows // (limit + 1))
+        ordinary, crowded = (
+            profile.lookup(links, hubs, key, spread=["b", "c"], how=how, size=size)
+            for how in ("left_anti", "left_semi")
+        )
+        arcs = graph.lookup(graph.arcs(), hubs, "vertex", spread=["neighbor"], how="left_semi", size=size)
+        summaries = stack(_gathered_circles(ordinary, profile.rows), _spread_circles(graph, crowded, arcs))
+    return add_sums(graph.vertices.select(*key, "degree"), key, summaries).selectExpr(
+        *key,
+        "degree",
+        "circles + degree - members AS circles",
+        "degree - members AS lone_neighbors",
+        "greatest(largest, 1) AS largest_circle",
+    )
 
-    def end_id(edge_id: str, near: str, far: str) -> Column:
-        return 2 * F.col(edge_id) + one_if(F.col(near) > F.col(far))
 
-    links = corners(found).select("a", end_id("ab", "a", "b").alias("u"), end_id("ac", "a", "c").alias("v"))
-    ends = each_of(
-        {"ego": "u", "vertex": end_id("edge_id", "u", "v")}, {"ego": "v", "vertex": end_id("edge_id", "v", "u")}
-    )
+def _gathered_circles(links: DataFrame, count: int) -> DataFrame:
+    """Each ``vertex``'s ``circles`` of two or more, their ``members`` and the ``largest``, from ``count`` links."""
+    groups = 1 + _GROUPS_PER_CHUNK * count // settings.chunk_rows(links.sparkSession)
+    grouped = links.select(draw(groups, _GROUP_SEED, "vertex").alias("group"), "vertex", "b", "c")
+    spread = grouped.repartition(min(groups, tasks_for(grouped, table_bytes(grouped, count))), "group")
+    return map_groups(spread, ["group"], count_circles, ["vertex", "circles", "members", "largest"])
+
+
+def _spread_circles(graph: Graph, links: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The same for vertices of any size. Each of their ``arcs`` is a node in one run of connected components."""
+    key = graph.key("vertex")
+    nodes, count = materialize_counted(arcs.withColumn("node", F.monotonically_increasing_id()))
+    for end, other, name in ("bcu", "cbv"):
+        named = nodes.withColumnsRenamed({"neighbor": end, "node": name})
+        # An arc can have very many links only if both its ends are hubs.
+        both = (graph.profile.shards(graph.key(column)) for column in ("vertex", end))
+        shards = F.least(*both) if graph.profile.hot else None
+        links = salted_join(links, named, [*key, end], size=table_bytes(nodes, count), shards=shards, spread=[other])
     return (
-        numbered.edges.select(*graph.scope, ends)
-        .join(connected_components(by_corner.cluster(links, ["a"], spread=["u", "v"])), "vertex", "left")
-        .groupBy(*graph.key("ego"), F.coalesce("component", "vertex"))
-        .agg(F.count("*").alias("members"))
-        .groupBy(*graph.scope, F.col("ego").alias("vertex"))
-        .agg(
-            F.sum("members").alias("degree"),
-            F.count("*").alias("circles"),
-            F.count_if(F.col("members") == 1).alias("lone_neighbors"),
-            F.max("members").alias("largest_circle"),
-        )
+        nodes.join(connected_components(links.select("u", "v")).toDF("node", "component"), "node")
+        .groupBy(*key, "component")
+        .count()
+        .groupBy(key)
+        .agg(F.count("*").alias("circles"), F.sum("count").alias("members"), F.max("count").alias("largest"))
     )
