@@ -18,6 +18,7 @@ from wedgework.functions import switches
 from wedgework.functions.arrays import peel_level
 from wedgework.learning import spectral
 from wedgework.learning.homes import infer_home_areas
+from wedgework.learning.ties import score_unfollow_risk
 from wedgework.operators import baskets, changes, estimates, peeling
 from wedgework.operators.directed import directed_graph
 from wedgework.operators.egos import social_circles
@@ -215,3 +216,13 @@ def test_circles_of_ordinary_vertices_need_no_table_of_edge_ends(spark, tmp_path
     with traffic(spark, tmp_path) as used:
         assert_rows(social_circles(graph), expected)
     assert used["written"] < 5500
+
+
+def test_unfollows_reach_the_follows_without_a_shuffle_of_their_own(spark, tmp_path):
+    session, pairs = session_with(spark, NO_BROADCASTS), cliques(200, 3)
+    graph = directed_graph(frame(session, pairs + [pair[::-1] for pair in pairs], "src", "dst"))
+    events = frame(session, [(0, 1), (0, 1), (0, 7), (4, 4)], "user_id", "follower_id")
+    with traffic(spark, tmp_path) as used:
+        found = score_unfollow_risk(graph, events.selectExpr("*", "'unfollow' AS kind"), str(tmp_path / "risks"))
+        assert_rows(found.where("unfollowed").select("user_id", "follower_id"), [(0, 1)])
+    assert used["shuffled"] < 6500

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from wedgework.learning.models import classify, is_held_out, ranking_quality, regress
 from wedgework.operators.clustering import edge_overlap
-from wedgework.operators.directed import MUTUAL, points_to
+from wedgework.operators.directed import MUTUAL, directions, points_to
 from wedgework.operators.events import PAIR, UNFOLLOW
-from wedgework.operators.graph import Graph
+from wedgework.operators.graph import Graph, canonical_edges
 from wedgework.operators.suggestions import shared_neighbors, split_in_time
 from wedgework.plans.checkpoints import materialize
 from wedgework.plans.totals import each_of
@@ -54,14 +54,16 @@ def score_unfollow_risk(graph: Graph, events: DataFrame, path: str) -> DataFrame
         {"follower_id": "u", "follower_degree": "u_degree", "user_id": "v", "user_degree": "v_degree"},
         {"follower_id": "v", "follower_degree": "v_degree", "user_id": "u", "user_degree": "u_degree"},
     )
-    follows = (
-        edge_overlap(graph)
-        .select(either_way, "support", "overlap", "directions")
+    unfollows = events.where(F.col("kind") == UNFOLLOW)
+    dropped = canonical_edges(unfollows, *PAIR, values=[directions("follower_id", "user_id").alias("dropped")])
+    rows = materialize(
+        edge_overlap(graph, dropped)
+        .select(either_way, "support", "overlap", "directions", "dropped")
         .where(points_to("follower_id", "user_id", "directions"))
         .select("*", (F.col("directions") == MUTUAL).alias("is_mutual"), is_held_out("follower_id"))
+        .withColumn("unfollowed", points_to("follower_id", "user_id", "dropped"))
+        .drop("directions", "dropped")
     )
-    dropped = events.where(F.col("kind") == UNFOLLOW).selectExpr(*PAIR, "true AS unfollowed").distinct()
-    rows = materialize(follows.join(dropped, list(PAIR), "left").fillna(False, ["unfollowed"]))
     scored = classify(rows, UNFOLLOW_FEATURES, "unfollowed", f"{path}/model")
     rankings = {"model": F.col("score"), "lowest_support": -F.col("support")}
     write_report(ranking_quality(scored, "unfollowed", rankings), f"{path}/quality")

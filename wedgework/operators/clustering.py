@@ -62,9 +62,12 @@ def weighted_local_clustering(graph: Graph, weight: str = "weight") -> DataFrame
     )
 
 
-def edge_overlap(graph: Graph) -> DataFrame:
-    """Each edge's ``support``, end degrees and ``overlap``: the shared part of its ends' other neighbours."""
-    return graph.with_end_degrees(edge_triangles(graph)).withColumn(
+def edge_overlap(graph: Graph, *amounts: DataFrame) -> DataFrame:
+    """Each edge's ``support``, end degrees and ``overlap``: the shared part of its ends' other neighbours.
+
+    Any ``amounts`` are summed as in ``edge_triangles``.
+    """
+    return graph.with_end_degrees(edge_triangles(graph, *amounts)).withColumn(
         "overlap", ratio_or_zero("support", F.expr("u_degree + v_degree - 2 - support"))
     )
 

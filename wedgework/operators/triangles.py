@@ -207,6 +207,13 @@ def vertex_triangles(graph: Graph, lists: SizedTable | None = None) -> DataFrame
     return add_sums(graph.vertices, graph.key("vertex"), credits.where("triangles > 0"))
 
 
-def edge_triangles(graph: Graph) -> DataFrame:
-    """The edge table with each edge's ``support``: the number of triangles that hold it."""
-    return add_sums(graph.edges, graph.key("u", "v"), side_counts(triangles(graph), *graph.scope))
+def edge_triangles(graph: Graph, *amounts: DataFrame) -> DataFrame:
+    """The edge table with each edge's ``support``: the number of triangles that hold it.
+
+    The other columns of any ``amounts`` are summed by ``(u, v)`` in the same shuffle; pairs without an edge drop out.
+    """
+    key, sides = graph.key("u", "v"), side_counts(triangles(graph), *graph.scope)
+    if not amounts:
+        return add_sums(graph.edges, key, sides)
+    edges = graph.edges.withColumn("_is_edge", F.lit(True))
+    return add_sums(edges, key, sides, *amounts).where("_is_edge").drop("_is_edge")
