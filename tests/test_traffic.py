@@ -116,6 +116,24 @@ def test_calm_edges_of_a_large_truss_are_not_shuffled_in_every_pass(spark, tmp_p
     assert used["shuffled"] < 35_000
 
 
+def test_the_triangles_of_a_large_truss_are_not_moved_in_every_wave(spark, tmp_path):
+    pairs = cliques(100, 8) + web(24, 110)
+    graph = graph_of(session_with(spark, NO_BROADCASTS | {settings.CHUNK_ROWS: 3000}), pairs)
+    expected = [(*edge, support) for edge, support in brute.truss(brute.adjacency(pairs), 5).items()]
+    with traffic(spark, tmp_path) as used:
+        assert_rows(peeling.k_truss(graph, 5), expected)
+    assert used["shuffled"] + used["written"] < 35_000
+
+
+def test_falls_too_many_to_broadcast_shuffle_only_the_cells_they_touch(spark, tmp_path):
+    pairs = cliques(60, 20) + [(-vertex, -vertex - 1) for vertex in range(1, 400, 2)]
+    graph = graph_of(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}), pairs)
+    with traffic(spark, tmp_path) as used:
+        found = peeling.core_decomposition(graph).drop("degree")
+        assert_rows(found, [(vertex, 1 if vertex < 0 else 19) for vertex in range(-400, 1200)])
+    assert used["shuffled"] < 8000
+
+
 def test_a_batch_takes_in_only_the_triangles_on_its_pairs(spark):
     session = session_with(spark, NO_BROADCASTS | {settings.HOT_KEY_ROWS: 10, "spark.sql.shuffle.partitions": 8})
     edges, toggled = set(cliques(3, 20)), {(0, 1), (1, 2), (5, 25), (6, 25), (41, 99), (42, 99), (97, 98)}
