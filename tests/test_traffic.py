@@ -134,6 +134,24 @@ def test_falls_too_many_to_broadcast_shuffle_only_the_cells_they_touch(spark, tm
     assert used["shuffled"] < 8000
 
 
+def test_the_edges_of_a_large_graph_move_only_when_their_core_falls(spark, tmp_path):
+    pairs = cliques(100, 12) + web(60, 200)
+    graph = graph_of(session_with(spark, NO_BROADCASTS | {settings.CHUNK_ROWS: 3000}), pairs)
+    with traffic(spark, tmp_path) as used:
+        found = peeling.core_decomposition(graph).drop("degree")
+        assert_rows(found, brute.core_numbers(brute.adjacency(pairs)).items())
+    assert used["shuffled"] + used["written"] < 8 * len(pairs)
+
+
+def test_the_triangles_of_a_large_graph_move_only_when_their_truss_falls(spark, tmp_path):
+    pairs = cliques(30, 12) + web(24, 110)
+    graph = graph_of(session_with(spark, NO_BROADCASTS | {settings.CHUNK_ROWS: 3000}), pairs)
+    expected = [(*edge, grade) for edge, grade in brute.trussness(brute.adjacency(pairs)).items()]
+    with traffic(spark, tmp_path) as used:
+        assert_rows(peeling.truss_numbers(graph), expected)
+    assert used["shuffled"] + used["written"] < 16 * 30 * comb(12, 3)
+
+
 def test_a_batch_takes_in_only_the_triangles_on_its_pairs(spark):
     session = session_with(spark, NO_BROADCASTS | {settings.HOT_KEY_ROWS: 10, "spark.sql.shuffle.partitions": 8})
     edges, toggled = set(cliques(3, 20)), {(0, 1), (1, 2), (5, 25), (6, 25), (41, 99), (42, 99), (97, 98)}

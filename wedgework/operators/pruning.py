@@ -15,11 +15,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wedgework import settings
 from wedgework.operators.graph import Graph, ordered_ends
 from wedgework.operators.triangles import closing_vertices, edge_starts, neighbor_lists
-from wedgework.plans.buckets import BucketedTable
-from wedgework.plans.skew import ROWS_WORTH_A_FILE, shard_of
+from wedgework.plans.buckets import BucketedTable, buckets_for, home_of, to_all_homes
 from wedgework.plans.totals import stack
 
 # A task hashes or sorts the lists and tallies of this many edges in memory.
@@ -30,8 +28,8 @@ log = logging.getLogger(__name__)
 
 def prune_edges(graph: Graph, needed: int, waves: int) -> tuple[DataFrame, bool]:
     """The edges left after at most so many ``waves``, with their ``support``, and whether all have what is needed."""
-    spark, count = graph.edges.sparkSession, graph.edge_count
-    buckets = max(2, min(settings.shuffle_partitions(spark), count // ROWS_WORTH_A_FILE), -(-count // BUCKET_EDGES))
+    spark = graph.edges.sparkSession
+    buckets = buckets_for(spark, graph.edge_count, BUCKET_EDGES)
 
     def table(column: str) -> BucketedTable:
         return BucketedTable(spark, graph.key(column), buckets)
@@ -40,38 +38,27 @@ def prune_edges(graph: Graph, needed: int, waves: int) -> tuple[DataFrame, bool]
         with table("home") as lists:
             lists.append(_to_all_homes(graph, neighbor_lists(graph, least_degree=needed + 1, partitions=buckets)))
             by_b.append(_find_triangles(graph, lists))
-        by_a.append(_send(by_b.rows.drop("home", "step"), by_a, F.col("a")))
+        by_a.append(by_a.send(by_b.rows.drop("home", "step"), F.col("a")))
         tallies.append(_count_sides(graph, by_a.rows, by_b.rows))
         for _ in range(waves):
             weak = by_b.align(_weak_lists(graph, tallies.touched(), needed), "home")
             hit_at_a, hit_at_b = _triangles_on(graph, weak, by_a.rows, "a"), _triangles_on(graph, weak, by_b.rows, "b")
-            broken.append(stack(hit_at_a, _send(hit_at_b, broken, F.col("a"))))
+            broken.append(stack(hit_at_a, broken.send(hit_at_b, F.col("a"))))
             if not broken.added:
                 return _edges(graph, tallies.rows), True
             log.info("A wave hits %d triangles", broken.added)
             lost = _newly_broken(graph, broken)
-            losses = _count_sides(graph, lost, _send(lost, by_b, _home_of_b(graph)))
+            losses = _count_sides(graph, lost, by_b.send(lost, _home_of_b(graph)))
             tallies.append(losses.withColumn("support", -F.col("support")))
         return _edges(graph, tallies.rows), False
 
 
 def _home_of_b(graph: Graph) -> Column:
-    shards = graph.profile.shards(graph.key("b"))
-    return F.col("b") if shards is None else F.col("b").bitwiseXOR(shard_of(shards, ["a"]))
+    return home_of("b", graph.profile.shards(graph.key("b")), ["a"])
 
 
 def _to_all_homes(graph: Graph, lists: DataFrame) -> DataFrame:
-    """A copy of each ``vertex``'s row for each ``home`` that it has."""
-    shards = graph.profile.shards(graph.key("vertex"))
-    if shards is None:
-        return lists.withColumn("home", F.col("vertex"))
-    copies = lists.withColumn("home", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return copies.withColumn("home", F.expr("vertex ^ home"))
-
-
-def _send(rows: DataFrame, table: BucketedTable, home: Column) -> DataFrame:
-    """Shuffle rows to their new ``home``, which need not travel with them."""
-    return table.align(rows, home).withColumn("home", home)
+    return to_all_homes(lists, "vertex", graph.profile.shards(graph.key("vertex")))
 
 
 def _with_lists(graph: Graph, rows: DataFrame, lists: DataFrame, corner: str) -> DataFrame:
@@ -82,7 +69,7 @@ def _with_lists(graph: Graph, rows: DataFrame, lists: DataFrame, corner: str) ->
 
 def _find_triangles(graph: Graph, lists: BucketedTable) -> DataFrame:
     """Each edge ``a, b`` that starts a triangle, with the ``thirds`` that close one, at a ``home`` of ``b``."""
-    starts = _send(edge_starts(graph, lists.rows.where("home = vertex")), lists, _home_of_b(graph))
+    starts = lists.send(edge_starts(graph, lists.rows.where("home = vertex")), _home_of_b(graph))
     closed = _with_lists(graph, starts, lists.rows, "b").withColumn("thirds", closing_vertices())
     # Spark would repeat the intersection in a filter, but not in a generator.
     return closed.selectExpr(*graph.key("home", "a", "b"), "explode(IF(size(thirds) > 0, array(thirds), NULL)) thirds")
